@@ -1,0 +1,79 @@
+"""Who is using the network: sessions per customer and active users per service."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from dialstar.functions.dates import clock_slot, month_of, slot_start
+from dialstar.operators.sessions import merge_sessions, session_fragments
+from dialstar.operators.upserts import add_to_totals, append_unseen, merge_into_months
+from dialstar.sources.schemas import STG_CDR
+from dialstar.sources.store import MONTH, Store
+from dialstar.streaming.runner import BATCH_BYTES, StreamJob
+
+SESSION_GAP_MINUTES = 30
+WINDOW_MINUTES = 60
+SLIDE_MINUTES = 15
+
+SESSIONS = "usage_sessions"
+ACTIVE_USERS = "active_users"
+
+
+def update_sessions(store: Store, records: DataFrame) -> None:
+    """Fold the activity not seen before into the sessions, which it may extend or unite."""
+    activity = records.withColumn(MONTH, month_of("usage_start"))
+    unseen = append_unseen(store, "session_activity", activity)
+    fragments = session_fragments(unseen, "customer_id", "usage_start", SESSION_GAP_MINUTES)
+    merge_into_months(store, SESSIONS, _merged(fragments), _merged, _sessions_within_reach)
+
+
+def update_active_users(store: Store, records: DataFrame) -> None:
+    """Raise each window's count by the customers who appear in it for the first time."""
+    newest_slot = clock_slot("usage_start", SLIDE_MINUTES)
+    slots = F.explode(F.sequence(newest_slot - (WINDOW_MINUTES // SLIDE_MINUTES - 1), newest_slot))
+    window_start = slot_start("slot", SLIDE_MINUTES)
+    presence = records.select("service_id", "customer_id", slots.alias("slot"))
+    unseen = append_unseen(store, "window_users", presence.withColumn(MONTH, month_of(window_start)))
+    newcomers = unseen.groupBy(window_start.alias("window_start"), "service_id", MONTH).agg(
+        F.count("*").alias("active_users")
+    )
+    add_to_totals(store, ACTIVE_USERS, newcomers, ["window_start", "service_id"], "active_users")
+
+
+SESSION_STREAM = StreamJob(SESSIONS, STG_CDR, ("customer_id", "usage_start"), update_sessions)
+ACTIVE_USER_STREAM = StreamJob(
+    ACTIVE_USERS, STG_CDR, ("customer_id", "service_id", "usage_start"), update_active_users
+)
+
+
+def stream_usage_sessions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Group each customer's usage into sessions that end after 30 quiet minutes."""
+    store = SESSION_STREAM.catch_up(spark, data_dir, output_dir, batch_bytes)
+    return store.read(SESSIONS).drop(MONTH)
+
+
+def stream_active_users(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Count exactly the customers using each service in the hour from every quarter hour."""
+    store = ACTIVE_USER_STREAM.catch_up(spark, data_dir, output_dir, batch_bytes)
+    window_end = F.col("window_start") + F.expr(f"INTERVAL {WINDOW_MINUTES} MINUTES")
+    return store.read(ACTIVE_USERS).select(
+        "window_start", window_end.alias("window_end"), "service_id", "active_users"
+    )
+
+
+def _merged(fragments: DataFrame) -> DataFrame:
+    sessions = merge_sessions(fragments, "customer_id", SESSION_GAP_MINUTES)
+    return sessions.withColumn(MONTH, month_of("session_start"))
+
+
+def _sessions_within_reach(stored: DataFrame, fragments: DataFrame) -> DataFrame:
+    """The stored sessions near a customer's new activity, even if they began in another month."""
+    gap = F.expr(f"INTERVAL {SESSION_GAP_MINUTES} MINUTES")
+    reach = fragments.groupBy("customer_id").agg(
+        (F.min("session_start") - gap).alias("earliest"), (F.max("session_end") + gap).alias("latest")
+    )
+    near = (F.col("session_end") >= F.col("earliest")) & (F.col("session_start") <= F.col("latest"))
+    return stored.join(reach, "customer_id").where(near)
