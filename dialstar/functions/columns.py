@@ -29,3 +29,8 @@ def first_label(otherwise: str | None = None, **conditions: Column) -> Column:
 def whole_quotient(dividend: ColumnLike, divisor: int) -> Column:
     """Integer division that stays exact for 64-bit values."""
     return F.call_function("div", column(dividend), F.lit(divisor))
+
+
+def single_bit(position: Column) -> Column:
+    """A 64-bit number in which only the bit at that position is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))

@@ -5,15 +5,37 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from dialstar.plans.billing import audits, invoicing, periods, receivables
-from dialstar.plans.kpis import concentration, mart, network_usage, revenue, subscriber_base
+from dialstar.plans.kpis import (
+    breakdowns,
+    concentration,
+    mart,
+    network_usage,
+    revenue,
+    subscriber_base,
+)
 from dialstar.plans.models import churn, forecast, fraud, lifetime_value, payment, segments
-from dialstar.plans.quality import assignments, declared, gate, source_counts
+from dialstar.plans.quality import (
+    assignments,
+    declared,
+    freshness,
+    gate,
+    integrity,
+    plausibility,
+    source_counts,
+)
 from dialstar.plans.staging import cleanse, extract, usage_files
-from dialstar.plans.subscribers import migration, product_base, profiles, retention, shared_numbers
+from dialstar.plans.subscribers import (
+    changes,
+    migration,
+    product_base,
+    profiles,
+    retention,
+    shared_numbers,
+)
 from dialstar.plans.synthetic import customers, source_system, transactions
 from dialstar.plans.usage import assurance, records, sketches, traffic
 from dialstar.plans.warehouse import audit, customer_merge, full_load, incremental
-from dialstar.streaming import activity, load_monitor, spend_alerts, warehouse_feeds
+from dialstar.streaming import active_users, load_monitor, sessions, spend_alerts, warehouse_feeds
 
 Job = Callable[..., DataFrame]
 
@@ -39,6 +61,11 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         source_counts.source_validation_report,
         source_counts.customer_distribution,
         source_counts.bills_per_customer,
+        assignments.product_type_mismatches,
+        plausibility.check_business_rules,
+        freshness.missed_customer_changes,
+        freshness.usage_arrival_delays,
+        integrity.check_warehouse_integrity,
     ),
     "Warehouse": (
         full_load.master_etl_load,
@@ -57,6 +84,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         audit.load_rejects,
         audit.load_reconciliation,
         audit.preview_warehouse,
+        audit.preview_staging,
     ),
     "KPIs": (
         mart.refresh_kpi_mart,
@@ -69,14 +97,19 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         subscriber_base.monthly_churn_rate,
         subscriber_base.churn_by_product,
         subscriber_base.new_subscribers,
+        subscriber_base.subscriber_movement,
         network_usage.minutes_of_use,
         network_usage.data_usage,
+        network_usage.usage_by_service,
+        breakdowns.arpu_by_segment,
+        breakdowns.calendar_activity,
     ),
     "Billing": (
         invoicing.postpaid_billing_run,
         periods.billing_periods,
         audits.billing_completeness,
         audits.invoice_amount_audit,
+        audits.unbilled_usage,
         receivables.receivables_aging,
         receivables.customer_running_balance,
         receivables.collection_performance,
@@ -93,6 +126,8 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         product_base.recurring_fee_movement,
         migration.plan_migration_matrix,
         migration.plan_mix_projection,
+        changes.customer_moves,
+        changes.reactivated_customers,
         shared_numbers.shared_number_groups,
     ),
     "Usage": (
@@ -112,8 +147,8 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         warehouse_feeds.stream_daily_usage,
         warehouse_feeds.stream_invoice_upsert,
         warehouse_feeds.stream_dim_customer,
-        activity.stream_usage_sessions,
-        activity.stream_active_users,
+        sessions.stream_usage_sessions,
+        active_users.stream_active_users,
         load_monitor.stream_load_monitor,
         spend_alerts.stream_spend_alerts,
     ),

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialstar.functions.columns import ColumnLike, column
+from dialstar.functions.columns import ColumnLike, any_of, column
 
 
 def count_violations(rows: DataFrame, rules: Mapping[str, Column], label: str) -> DataFrame:
@@ -24,12 +24,13 @@ def count_violations(rows: DataFrame, rules: Mapping[str, Column], label: str) -
     return per_rule.select(label, "rows_checked", "violations")
 
 
-def count_repeats(rows: DataFrame, value: ColumnLike) -> DataFrame:
-    """One row: ``repeated_values`` and their ``surplus_rows``. Nulls repeat freely."""
-    repeated = _value_counts(rows, value).where(F.col("value").isNotNull() & (F.col("rows") > 1))
+def count_repeats(rows: DataFrame, *key: ColumnLike) -> DataFrame:
+    """One row: a key's ``repeated_values`` and their ``surplus_rows``. Nulls repeat freely."""
+    complete = rows.where(~any_of(column(part).isNull() for part in key))
+    repeated = complete.groupBy(*key).count().where(F.col("count") > 1)
     return repeated.agg(
         F.count("*").alias("repeated_values"),
-        F.zeroifnull(F.sum(F.col("rows") - 1)).alias("surplus_rows"),
+        F.zeroifnull(F.sum(F.col("count") - 1)).alias("surplus_rows"),
     )
 
 
@@ -56,5 +57,5 @@ def values_outside(rows: DataFrame, name: str, allowed: Sequence[str]) -> DataFr
     return _value_counts(offending, name).withColumnRenamed("rows", "violations")
 
 
-def _value_counts(rows: DataFrame, value: ColumnLike) -> DataFrame:
-    return rows.groupBy(column(value).alias("value")).agg(F.count("*").alias("rows"))
+def _value_counts(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy(F.col(name).alias("value")).agg(F.count("*").alias("rows"))

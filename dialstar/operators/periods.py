@@ -57,17 +57,24 @@ def members_by_month(
     """Count, for each ``month`` of a period, the rows whose range of months includes it.
 
     Ranges run from ``first_month`` to ``last_month``, and a null end is open. ``members`` is
-    the count, and ``leavers`` the part of it whose range ends in that month. Equal ranges are
-    counted before any is expanded, so the expansion does not grow with the table.
+    the count; ``joiners`` and ``leavers`` are those whose range begins or ends in that month.
+    Equal ranges are counted before any is expanded, so the expansion does not grow with the table.
     """
     equal_ranges = ranges.groupBy(*keys, "first_month", "last_month").agg(
         F.sum(F.lit(weight)).alias("_weight")
     )
     first = F.greatest("first_month", period.first_month)
     last = F.least("last_month", period.last_month)
-    ending = F.when(F.col("month") == F.col("last_month"), F.col("_weight")).otherwise(0)
+
+    def at(end: str) -> Column:
+        return F.sum(F.when(F.col("month") == F.col(end), F.col("_weight")).otherwise(0))
+
     return (
         explode_months(equal_ranges, first, last)
         .groupBy("month", *keys)
-        .agg(F.sum("_weight").alias("members"), F.sum(ending).alias("leavers"))
+        .agg(
+            F.sum("_weight").alias("members"),
+            at("first_month").alias("joiners"),
+            at("last_month").alias("leavers"),
+        )
     )

@@ -13,7 +13,7 @@ SALT = "_salt"
 SALTS = "_salts"
 
 # A catalog or calendar up to this estimated size is sent to every executor.
-CATALOG_BYTES = 16 << 20
+CATALOG_BYTES = 8 << 20
 
 # Heavy keys are found by counting one row in PROBE_STEP.
 PROBE_STEP = 100

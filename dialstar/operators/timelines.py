@@ -6,6 +6,7 @@ behind it, and joining events to a timeline never multiplies them.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,6 +56,11 @@ def winning_spans(
     )
 
 
+def in_force_on(timeline: DataFrame, day: date) -> DataFrame:
+    """Each key's attributes on one day. A key without a span then is left out."""
+    return timeline.where(F.lit(day).between(F.col(FROM), F.col(TO))).drop(FROM, TO)
+
+
 def join_in_force(
     events: DataFrame,
     timelines: Sequence[DataFrame],

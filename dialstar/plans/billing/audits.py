@@ -1,7 +1,7 @@
 """Revenue assurance: were the right invoices raised, for the right amounts?
 
-Both audits stack what was due and what was billed and total them per customer and month. That
-is one aggregation, which a customer with very many invoices cannot unbalance as it would a join.
+What was due and what was billed are compared only as totals per customer and month, which a
+customer with very many invoices cannot unbalance.
 """
 
 from datetime import date
@@ -9,14 +9,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialstar.business import BUSINESS_DATE
-from dialstar.functions.amounts import INVOICE_TOTAL, total
+from dialstar.business import BUSINESS_DATE, POSTPAID
+from dialstar.functions.amounts import INVOICE_TOTAL, REVENUE_TOTAL, total
 from dialstar.functions.columns import ColumnLike, first_label
-from dialstar.functions.dates import month_of
+from dialstar.functions.dates import last_month_end, month_of
 from dialstar.operators.stacking import stack
 from dialstar.plans.billing.invoicing import monthly_usage_charges
 from dialstar.plans.billing.periods import expand_periods, postpaid_assignments
 from dialstar.plans.staging.cleanse import Staging
+from dialstar.plans.warehouse.star import open_star
 
 
 def billing_completeness(
@@ -37,6 +38,19 @@ def invoice_amount_audit(
     return misbilled_months(periods, staging.invoices, staging.usage)
 
 
+def unbilled_usage(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    as_of: date = BUSINESS_DATE,
+) -> DataFrame:
+    """Find complete months in which a postpaid customer ran up charges but got no invoice."""
+    staging = Staging(spark, data_dir)
+    usage = open_star(staging, warehouse_dir).usage
+    due = (F.col("customer_type") == POSTPAID) & (F.col("usage_date") <= last_month_end(as_of))
+    return uninvoiced_months(usage.where(due), staging.invoices)
+
+
 def miscounted_months(due_periods: DataFrame, invoices: DataFrame) -> DataFrame:
     """The customer-months in which periods and invoices differ in number."""
     entries = stack(
@@ -73,5 +87,14 @@ def misbilled_months(periods: DataFrame, invoices: DataFrame, usage: DataFrame)
     return sums.withColumn("difference", difference).where(F.col("difference") != 0)
 
 
-def _entries(rows: DataFrame, value: ColumnLike) -> DataFrame:
-    return rows.select("customer_id", month_of("billing_period_start").alias("month"), value)
+def uninvoiced_months(daily_usage: DataFrame, invoices: DataFrame) -> DataFrame:
+    """The customer-months with a positive ``unbilled_charge`` and no invoice for that period."""
+    charges = daily_usage.groupBy("customer_id", month_of("usage_date").alias("month")).agg(
+        total("total_revenue", REVENUE_TOTAL).alias("unbilled_charge")
+    )
+    uninvoiced = charges.join(_entries(invoices).distinct(), ["customer_id", "month"], "left_anti")
+    return uninvoiced.where(F.col("unbilled_charge") > 0)
+
+
+def _entries(rows: DataFrame, *values: ColumnLike) -> DataFrame:
+    return rows.select("customer_id", month_of("billing_period_start").alias("month"), *values)

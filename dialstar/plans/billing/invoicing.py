@@ -40,7 +40,8 @@ def postpaid_billing_run(
         periods, charges = _still_unbilled(periods, charges, store.read(BILLING))
 
     last_id = store.properties.get(_LAST_ID, 0)
-    invoices = number_rows(raise_invoices(periods, charges), _INVOICE_KEY, "billing_id", last_id + 1)
+    raised = raise_invoices(periods, charges)
+    invoices = number_rows(raised, _INVOICE_KEY, "billing_id", last_id + 1)
     store.properties[_LAST_ID] = last_id + store.append(BILLING, invoices).rows
     store.commit()
     return store.read(BILLING).drop("billing_id")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialstar.business import BUSINESS_DATE, MEGABYTES, MINUTES
-from dialstar.functions.amounts import QUANTITY_TOTAL, ratio, total
+from dialstar.functions.amounts import QUANTITY_TOTAL, REVENUE_TOTAL, ratio, total
 from dialstar.functions.dates import month_of
 from dialstar.functions.telecom import is_roaming
 from dialstar.plans.kpis.subscriber_base import active_subscribers, reporting_period
@@ -38,6 +38,20 @@ def data_usage(
     return monthly_megabytes(open_star(staging, warehouse_dir).usage, subscribers)
 
 
+def usage_by_service(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Report users, volume, charges and the price achieved, by month, service and region."""
+    usage = open_star(Staging(spark, data_dir), warehouse_dir).usage
+    service = ["service_id", "service_name", "unit_of_measure"]
+    return usage.groupBy(month_of("usage_date").alias("month"), *service, "region").agg(
+        F.count_distinct("customer_id").alias("users"),
+        total("total_quantity", QUANTITY_TOTAL).alias("quantity"),
+        total("total_revenue", REVENUE_TOTAL).alias("charges"),
+        ratio(F.sum("total_revenue"), F.sum("total_quantity")).alias("charge_per_unit"),
+    )
+
+
 def monthly_minutes(usage: DataFrame, subscribers: DataFrame) -> DataFrame:
     """Recorded minutes, not call durations, for each month of ``subscribers``."""
     minutes = F.col("total_quantity")

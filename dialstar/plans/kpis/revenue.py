@@ -55,13 +55,13 @@ def revenue_growth(
 
 
 def revenue_facts(star: Star, with_products: bool = False) -> DataFrame:
-    """Every fact that is revenue, with its month, customer and region.
+    """Every fact that is revenue, with its month, customer, region and customer type.
 
     Each has either ``billed_revenue`` or ``prepaid_revenue``. ``with_products`` adds the
     ``product_id`` held that day, which for usage costs a join.
     """
     prepaid = star.usage.where(F.col("customer_type") == PREPAID)
-    shared = ["customer_id", "region"]
+    shared = ["customer_id", "region", "customer_type"]
     if with_products:
         prepaid = join_in_force(prepaid, [star.holdings], "customer_id", "usage_date")
         shared.append("product_id")

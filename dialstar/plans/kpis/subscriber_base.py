@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dialstar.business import BUSINESS_DATE, CALENDAR_START
 from dialstar.functions.amounts import ratio
-from dialstar.functions.dates import month_after, month_of
+from dialstar.functions.dates import month_after, month_of, or_open_end
 from dialstar.operators.periods import Period, members_by_month
 from dialstar.operators.stacking import stack
 from dialstar.operators.timelines import FROM, TO
@@ -34,19 +34,32 @@ def new_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     return activations(Staging(spark, data_dir).customers)
 
 
+def subscriber_movement(
+    spark: SparkSession, data_dir: str, as_of: date = BUSINESS_DATE
+) -> DataFrame:
+    """Lead from each month's opening to its closing base, by present region and customer type."""
+    return base_movements(Staging(spark, data_dir).customers, reporting_period(as_of))
+
+
 def reporting_period(as_of: date) -> Period:
     """From the start of the calendar up to the day reported on."""
     return Period(CALENDAR_START, as_of)
 
 
-def active_subscribers(customers: DataFrame, period: Period) -> DataFrame:
-    """For every month, the customers activated by its end and not gone by its first day."""
-    lives = customers.select(
+def active_months(customers: DataFrame) -> DataFrame:
+    """The range of months by whose end a customer is activated, and by whose start not gone."""
+    return customers.select(
+        "customer_id",
         month_of("activation_date").alias("first_month"),
         month_of(F.date_sub("deactivation_date", 1)).alias("last_month"),
     )
+
+
+def active_subscribers(customers: DataFrame, period: Period) -> DataFrame:
+    """The number of ``active_subscribers`` for every month of the period."""
+    counts = members_by_month(active_months(customers), period)
     months = period.months(customers.sparkSession)
-    return months.join(members_by_month(lives, period), "month", "left").select(
+    return months.join(counts, "month", "left").select(
         "month", F.zeroifnull("members").alias("active_subscribers")
     )
 
@@ -59,9 +72,27 @@ def activations(customers: DataFrame) -> DataFrame:
     )
 
 
+def base_movements(customers: DataFrame, period: Period) -> DataFrame:
+    """Opening base plus activations less deactivations. Impossible lives are left out."""
+    lives = customers.where(F.col("activation_date") <= or_open_end("deactivation_date"))
+    ranges = lives.withColumns(
+        {"first_month": month_of("activation_date"), "last_month": month_of("deactivation_date")}
+    )
+    members, joiners, leavers = F.col("members"), F.col("joiners"), F.col("leavers")
+    return members_by_month(ranges, period, ["region", "customer_type"]).select(
+        "month",
+        "region",
+        "customer_type",
+        (members - joiners).alias("opening_base"),
+        joiners.alias("activated"),
+        leavers.alias("deactivated"),
+        (members - leavers).alias("closing_base"),
+    )
+
+
 def churn_by_month(customers: DataFrame, period: Period) -> DataFrame:
     """The opening base, the leavers among it and their share, for every month."""
-    counts = members_by_month(_months_in_base(customers), period)
+    counts = members_by_month(_months_in_base(customers), period).drop("joiners")
     months = period.months(customers.sparkSession)
     return _as_churn(months.join(counts, "month", "left").fillna(0))
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dialstar.business import MINUTES, POSTPAID, PREPAID
+from dialstar.functions.columns import single_bit
 from dialstar.functions.dates import day_of
 from dialstar.functions.telecom import is_roaming
 from dialstar.operators.skew import broadcast_if_small
@@ -42,7 +43,7 @@ def daily_signals(usage: DataFrame, services: DataFrame, customers: DataFrame) -
     def volume(amount: Column) -> Column:
         return F.sum(F.greatest(amount, F.lit(0))).cast("double")
 
-    hours_seen = F.bit_or(F.call_function("shiftleft", F.lit(1), hour))
+    hours_seen = F.bit_or(single_bit(hour))
     days = (
         usage.join(broadcast_if_small(services), "service_id", "left")
         .groupBy("customer_id", day_of("usage_start").alias("usage_date"))

@@ -10,7 +10,7 @@ from dialstar.functions.amounts import ratio
 from dialstar.functions.columns import first_label
 from dialstar.functions.dates import day_of
 from dialstar.operators.skew import broadcast_if_small
-from dialstar.operators.timelines import FROM, TO
+from dialstar.operators.timelines import in_force_on
 from dialstar.plans.models.payment import TIME_TO_PAY
 from dialstar.plans.staging.cleanse import Staging
 from dialstar.plans.subscribers.retention import tenures
@@ -118,7 +118,7 @@ def value_customers(
 
 
 def _current_plans(staging: Staging, as_of: date) -> DataFrame:
-    held = product_holdings(staging.assignments).where(F.lit(as_of).between(F.col(FROM), F.col(TO)))
+    held = in_force_on(product_holdings(staging.assignments), as_of)
     return held.join(broadcast_if_small(staging.products), "product_id").select(
         "customer_id",
         F.col("monthly_fee").cast("double"),

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialstar.business import BUSINESS_DATE
-from dialstar.functions.amounts import ratio
 from dialstar.operators.skew import lookup_join
 from dialstar.plans.models.risk import RiskModel, StagingBefore, score_quality
 from dialstar.plans.staging.cleanse import Staging

@@ -2,9 +2,9 @@
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialstar.functions.amounts import ratio
@@ -47,38 +47,36 @@ def service_mix(usage: DataFrame, services: DataFrame) -> DataFrame:
 
 
 def assign_segments(mixes: DataFrame, segments: int) -> DataFrame:
-    """Add each customer's ``segment``, numbered from the most voice-heavy one down."""
-    if mixes.isEmpty():
-        return mixes.withColumn("segment", F.lit(0))
-    model = _fit(mixes, segments)
-    centres = [centre.tolist() for centre in model.clusterCenters()]
-    numbers = [sorted(centres, reverse=True).index(centre) for centre in centres]
-    clustered = model.transform(mixes.withColumn("features", array_to_vector(_grid_cell())))
-    return clustered.select(*mixes.columns, F.get(F.lit(numbers), "prediction").alias("segment"))
+    """Add each customer's nearest ``segment``, numbered from the most voice-heavy one down."""
+    distances = [
+        sum((F.col(share) - level) ** 2 for share, level in zip(SHARES, centre, strict=True))
+        for centre in sorted(_find_centres(mixes, segments), reverse=True)
+    ]
+    options = F.array(*distances).cast("array<double>")
+    nearest = F.array_position(options, F.array_min(options)) - 1
+    return mixes.withColumn("segment", nearest.cast("int"))
 
 
-def _fit(mixes: DataFrame, segments: int) -> KMeansModel:
+def _find_centres(mixes: DataFrame, segments: int) -> list[list[float]]:
     """The best of a few k-means runs on the customers counted per cell of a 1% grid.
 
     The grid's size does not grow with the base. It is laid out in the same way on any cluster,
     which k-means needs if a seed is to give the same segments again.
     """
     cells = (
-        mixes.groupBy(_grid_cell().alias("cell"))
+        mixes.groupBy(F.array(*(F.round(share, 2) for share in SHARES)).alias("cell"))
         .count()
         .repartition(_GRID_PARTITIONS, "cell")
         .sortWithinPartitions("cell")
-        .select(array_to_vector("cell").alias("features"), "count")
+        .withColumn("features", array_to_vector("cell"))
         .persist()
     )
     try:
-        cells.count()
+        if cells.count() <= segments:
+            return [row.cell for row in cells.collect()]
         runs = [KMeans(k=segments, weightCol="count", seed=seed) for seed in range(_RESTARTS)]
         models = run_together(mixes.sparkSession, [partial(run.fit, cells) for run in runs])
     finally:
         cells.unpersist()
-    return min(models, key=lambda model: model.summary.trainingCost)
-
-
-def _grid_cell() -> Column:
-    return F.array(*(F.round(share, 2) for share in SHARES))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]

@@ -1,15 +1,20 @@
 """Checks of product assignments, on which the placing of every invoice depends."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dialstar.business import POSTPAID
+from dialstar.business import BUSINESS_DATE, POSTPAID
 from dialstar.functions.columns import first_label
 from dialstar.functions.dates import or_open_end
+from dialstar.functions.telecom import is_active_on
 from dialstar.operators.skew import broadcast_if_small, lookup_join
 from dialstar.operators.stacking import stack
+from dialstar.operators.timelines import in_force_on
 from dialstar.plans.quality.source_counts import count_bills
 from dialstar.plans.staging.cleanse import Staging
+from dialstar.plans.warehouse.dimensions import product_holdings
 from dialstar.sources.schemas import SRC_CUSTOMER
 
 
@@ -28,6 +33,24 @@ def postpaid_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage(postpaid, staging.assignments, staging.products, staging.invoices)
 
 
+def product_type_mismatches(
+    spark: SparkSession, data_dir: str, as_of: date = BUSINESS_DATE
+) -> DataFrame:
+    """List active customers who hold a product of another type than their own.
+
+    Revenue follows the customer's type but invoices the product's, so such a customer's usage
+    is counted either twice or not at all.
+    """
+    staging = Staging(spark, data_dir)
+    return (
+        staging.customers.where(is_active_on(as_of))
+        .join(in_force_on(product_holdings(staging.assignments), as_of), "customer_id")
+        .join(broadcast_if_small(staging.products), "product_id")
+        .where(~F.col("customer_type").eqNullSafe(F.col("product_type")))
+        .select("customer_id", "customer_type", "cust_prod_id", "product_id", "product_type")
+    )
+
+
 def interval_problems(assignments: DataFrame) -> DataFrame:
     """Compare each assignment with the furthest end among its customer's earlier ones.
 
@@ -38,7 +61,9 @@ def interval_problems(assignments: DataFrame) -> DataFrame:
     start_days = (
         assignments.where(~is_reversed)
         .groupBy("customer_id", "start_date")
-        .agg(F.min("cust_prod_id").alias("cust_prod_id"), F.max(or_open_end("end_date")).alias("end"))
+        .agg(
+            F.min("cust_prod_id").alias("cust_prod_id"), F.max(or_open_end("end_date")).alias("end")
+        )
     )
     by_start = Window.partitionBy("customer_id").orderBy("start_date")
     reach = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))

@@ -12,7 +12,9 @@ WITH checked (table_name, column_name, all_values) AS (
     UNION ALL SELECT 'stg_product', 'product_code', list(product_code) FROM latest_products
 ), counted AS (
     SELECT table_name, column_name, count(value) AS holders
-    FROM (SELECT table_name, column_name, unnest(list_append(all_values, NULL)) AS value FROM checked)
+    FROM (
+        SELECT table_name, column_name, unnest(list_append(all_values, NULL)) AS value FROM checked
+    )
     GROUP BY table_name, column_name, trim(value, ' ')
 )
 SELECT table_name, column_name, count(*) FILTER (holders > 1) AS repeated_values,

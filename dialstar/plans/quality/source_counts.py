@@ -7,7 +7,7 @@ from dialstar.business import POSTPAID, PREPAID
 from dialstar.operators.ordering import number_rows
 from dialstar.operators.stacking import labelled, stack
 from dialstar.plans.staging.cleanse import Staging
-from dialstar.sources.schemas import SRC_CUSTOMER
+from dialstar.sources.schemas import SRC_CUSTOMER, STG_BILLING, STG_CDR
 
 
 def source_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,14 +21,11 @@ def source_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     counts = [F.count_if(is_of_kind).alias(metric) for metric, is_of_kind in kinds.items()]
     customers = staging.read(SRC_CUSTOMER).agg(*counts).unpivot([], list(kinds), "metric", "value")
-    size = F.count("*").alias("value")
-    return stack(
-        [
-            customers,
-            labelled(staging.invoices.agg(size), metric="Billing Records"),
-            labelled(staging.usage.agg(size), metric="CDR Records"),
-        ]
-    )
+    records = [
+        labelled(staging.read(table).agg(F.count_distinct(table.id).alias("value")), metric=metric)
+        for metric, table in (("Billing Records", STG_BILLING), ("CDR Records", STG_CDR))
+    ]
+    return stack([customers, *records])
 
 
 def customer_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

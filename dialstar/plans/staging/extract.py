@@ -4,7 +4,7 @@ import logging
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialstar.functions.dates import wall_clock
@@ -41,8 +41,8 @@ def stage_customer_changes(
     if table not in store:
         store.replace(table, inputs.read(STG_CUSTOMER))
 
-    mark = store.read(table).agg(F.max("last_updated")).first()[0]
-    changed = beyond_mark(source, "last_updated", mark, run_time)
+    mark = customer_mark(store.read(table))
+    changed = source.where(is_beyond_mark("last_updated", mark, run_time))
     audited = with_audit_columns(changed, run_time, source_system)
     written = store.append(table, audited, mark=F.max("last_updated"))
     _record_extracts(store, [(table, run_time, written.rows, written.metrics["mark"] or mark)])
@@ -80,19 +80,22 @@ def stage_source_tables(
     return store.read(EXTRACT_AUDIT).where(F.col("run_time") == wall_clock(run_time))
 
 
-def beyond_mark(
-    rows: DataFrame, column: str, mark: datetime | None, limit: datetime | None
-) -> DataFrame:
-    """The rows with ``mark < column <= limit``, as a filter that reaches the scan.
+def customer_mark(staged_customers: DataFrame) -> datetime | None:
+    """The time of the newest source change that has been staged."""
+    return staged_customers.agg(F.max("last_updated")).first()[0]
+
+
+def is_beyond_mark(column: str, mark: datetime | None, limit: datetime | None = None) -> Column:
+    """Whether ``mark < column <= limit``, in a form that is pushed down to the scan.
 
-    A bound that is None does not apply. A row whose column is null is never taken.
+    A bound that is None does not apply. It is false where the column is null.
     """
     taken = F.col(column).isNotNull()
     if mark:
         taken &= F.col(column) > wall_clock(mark)
     if limit:
         taken &= F.col(column) <= wall_clock(limit)
-    return rows.where(taken)
+    return taken
 
 
 def with_audit_columns(rows: DataFrame, run_time: datetime, source_system: str) -> DataFrame:

@@ -1,7 +1,7 @@
 -- uses: cleanse_customer
 WITH lives AS (
     SELECT customer_type, coalesce(deactivation_date <= DATE '2025-09-10', false) AS has_left,
-           (if(has_left, deactivation_date, DATE '2025-09-10') - activation_date)::INT AS tenure_days
+           (least(deactivation_date, DATE '2025-09-10') - activation_date)::INT AS tenure_days
     FROM cleanse_customer
     WHERE activation_date <= DATE '2025-09-10'
       AND coalesce(deactivation_date >= activation_date, true)

@@ -28,7 +28,9 @@ def peak_concurrent_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def busiest_hours(usage: DataFrame, versions: DataFrame) -> DataFrame:
     """A record counts in the region its customer had that day. Ties go to the earlier hour."""
     customer_hours = usage.groupBy(
-        "customer_id", day_of("usage_start").alias("usage_date"), F.hour("usage_start").alias("hour")
+        "customer_id",
+        day_of("usage_start").alias("usage_date"),
+        F.hour("usage_start").alias("hour"),
     ).agg(F.count("*").alias("records"))
     timelines = [version_timeline(versions)]
     hours = (

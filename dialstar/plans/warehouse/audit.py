@@ -18,6 +18,7 @@ from dialstar.sources.schemas import (
     DIM_DATE,
     FACT_BILLING,
     FACT_USAGE,
+    STAGED_FEEDS,
     STAR_TABLES,
 )
 from dialstar.sources.store import Store
@@ -80,6 +81,19 @@ def preview_warehouse(
     )
 
 
+def preview_staging(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
+    """Show the first rows of each staged feed, both as staged and as cleansed."""
+    staging = Staging(spark, data_dir)
+    cleansed = (staging.customers, staging.assignments, staging.invoices, staging.usage)
+    previews = []
+    for table, view in zip(STAGED_FEEDS, cleansed, strict=True):
+        previews += [
+            preview(staging.read(table), table.name, [table.id, "load_date"], count),
+            preview(view, table.name.replace("stg_", "cleansed_"), [table.id], count),
+        ]
+    return stack(previews)
+
+
 def preview(rows: DataFrame, table_name: str, key: Sequence[str], count: int) -> DataFrame:
     """The first rows in key order: the key joined by ``|``, and the whole row as JSON."""
     shown = first_rows(rows, key, count).select(

@@ -69,12 +69,15 @@ def absorb_invoices(store: Store, staged: DataFrame) -> list[date] | None:
         F.col("load_date").alias("last_loaded"),
         month_of("invoice_issued_date").alias(MONTH),
     )
-    newest = partial(
-        latest_per_key,
-        keys=["billing_id"],
-        order_by="last_loaded",
-        first_loaded=F.min("first_loaded"),
-    )
+
+    def newest(rows: DataFrame) -> DataFrame:
+        state = F.struct(*rows.drop("first_loaded").columns)
+        merged = rows.groupBy("billing_id").agg(
+            F.max_by(state, "last_loaded").alias("state"),
+            F.min("first_loaded").alias("first_loaded"),
+        )
+        return merged.select("state.*", "first_loaded").select(*rows.columns)
+
     # A correction may move an invoice out of the month in which it is stored.
     same_invoices = partial(rows_with_ids, id_column="billing_id")
     return merge_into_months(store, INVOICES, newest(arrivals), newest, same_invoices)

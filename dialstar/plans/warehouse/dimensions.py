@@ -28,7 +28,7 @@ def calendar_days(
     day = F.col("cal_date")
     day_name, month_name = F.date_format(day, "EEEE"), F.date_format(day, "MMMM")
     offsets = spark.range((period.last - period.first).days + 1, numPartitions=1)
-    days = offsets.select(F.date_add(F.lit(period.first), F.col("id").cast("int")).alias("cal_date"))
+    days = offsets.select(F.date_add(F.lit(period.first), F.col("id").cast("int"))).toDF("cal_date")
     return days.select(
         date_key(day).alias("date_sk"),
         day,

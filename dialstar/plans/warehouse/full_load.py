@@ -9,7 +9,6 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dialstar.business import CALENDAR_END, CALENDAR_START
 from dialstar.operators.ordering import number_rows
@@ -18,7 +17,7 @@ from dialstar.plans.staging.cleanse import Staging
 from dialstar.plans.warehouse.dimensions import CALENDAR, customer_versions
 from dialstar.plans.warehouse.incremental import reset_increments
 from dialstar.plans.warehouse.placement import daily_totals
-from dialstar.plans.warehouse.writer import LOAD_AUDIT, StarWriter, warehouse_run
+from dialstar.plans.warehouse.writer import StarWriter, last_audit, warehouse_run
 from dialstar.session import run_together
 from dialstar.sources import schemas
 from dialstar.sources.schemas import Table
@@ -47,7 +46,7 @@ def master_etl_load(
     store = Store(spark, warehouse_dir)
     staging = Staging(spark, data_dir, verify=True)
     reload_tables(store, staging, schemas.STAR_TABLES, Period(calendar_start, calendar_end))
-    return store.read(LOAD_AUDIT).where(F.col("run") == store.version).drop("run")
+    return last_audit(store)
 
 
 def load_dim_date(

@@ -1,7 +1,11 @@
-"""Bringing a stored warehouse up to date from the rows staged since its last run."""
+"""Bringing a stored warehouse up to date from the rows staged since its last run.
+
+A run first folds the new rows into the present state of each table and updates the dimensions.
+It then works out facts and rejects again, but only for the months that either step touched.
+"""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from functools import partial
 
@@ -10,16 +14,16 @@ from pyspark.sql import functions as F
 
 from dialstar.functions.amounts import INVOICE_TOTAL, QUANTITY_TOTAL, REVENUE_TOTAL, total
 from dialstar.operators.stacking import labelled, stack
-from dialstar.operators.upserts import distinct_months
 from dialstar.plans.staging.cleanse import BOOKKEEPING, Staging
-from dialstar.plans.staging.extract import beyond_mark
+from dialstar.plans.staging.extract import is_beyond_mark
 from dialstar.plans.warehouse import current_state as state
-from dialstar.plans.warehouse.dimensions import CALENDAR, bridged_assignments
+from dialstar.plans.warehouse.dimensions import CALENDAR
+from dialstar.plans.warehouse.staleness import stale_billing_months, stale_usage_months
 from dialstar.plans.warehouse.star import StoredStar
-from dialstar.plans.warehouse.writer import LOAD_AUDIT, StarWriter, warehouse_run
+from dialstar.plans.warehouse.writer import StarWriter, last_audit, warehouse_run
 from dialstar.session import run_together
 from dialstar.sources import schemas
-from dialstar.sources.schemas import DIM_CUSTOMER, DIM_CUSTOMER_PRODUCT, DIM_SERVICE, Table
+from dialstar.sources.schemas import Table
 from dialstar.sources.store import MONTH, Store
 
 log = logging.getLogger(__name__)
@@ -28,6 +32,26 @@ MARKED_TABLES = (*schemas.STAGED_FEEDS, schemas.STG_PRODUCT)
 CATCH_UP_LIMITS = (datetime(2025, 9, 1), datetime(2025, 9, 9))
 _MARKS = "high_water_marks"
 
+# The new rows of each staged table that has any.
+Arrivals = dict[Table, DataFrame]
+# The months of a fact that must be written again; None for all.
+Months = list[date] | None
+
+
+def load_increment(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    up_to: datetime | None = None,
+) -> DataFrame:
+    """Take in what was staged since the last run, and return this run's load audit.
+
+    The first run, and the first after any other kind of load, takes in all of staging.
+    """
+    store = Store(spark, warehouse_dir)
+    apply_increment(store, Staging(spark, data_dir, verify=True), up_to)
+    return last_audit(store)
+
 
 def incremental_daily_load(
     spark: SparkSession,
@@ -46,52 +70,38 @@ def incremental_daily_load(
     return _fact_summary(StoredStar(store))
 
 
-def load_increment(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None = None,
-    up_to: datetime | None = None,
-) -> DataFrame:
-    """Take in what was staged since the last run, and return this run's load audit."""
-    store = Store(spark, warehouse_dir)
-    run = store.version + 1
-    apply_increment(store, Staging(spark, data_dir, verify=True), up_to)
-    return store.read(LOAD_AUDIT).where(F.col("run") == run).drop("run")
-
-
 def apply_increment(store: Store, staging: Staging, up_to: datetime | None) -> None:
     """Load the rows beyond each table's high-water mark, up to ``up_to`` if that is given.
 
-    Facts and rejects are worked out again only for the months that new rows or changed
-    dimensions touch. The marks are committed together with the tables, so a run that is
-    stopped at any point can be started again without loss or double counting.
+    The marks are committed together with the tables, so a run that is stopped at any point can
+    be started again without loss or double counting.
     """
-    before = Store(store.spark, store.root)
-    marks = high_water_marks(store)
+    before, marks = Store(store.spark, store.root), high_water_marks(store)
     arrivals = {
-        table: beyond_mark(staging.read(table), "load_date", marks.get(table.name), up_to)
+        table: staging.read(table).where(is_beyond_mark("load_date", marks.get(table.name), up_to))
         for table in MARKED_TABLES
     }
     reached = _last_loads(arrivals)
     if _MARKS in store.properties:
         arrivals = {table: rows for table, rows in arrivals.items() if table.name in reached}
+    else:
+        reset_increments(store)
+
+    def absorb(table: Table, step: Callable[[Store, DataFrame], Months]) -> Months:
+        return step(store, arrivals[table]) if table in arrivals else []
 
     with warehouse_run(store) as writer:
-        _, billing_months, usage_months = run_together(
-            store.spark,
-            [
-                lambda: _update_dimensions(writer, arrivals, staging.services),
-                lambda: _absorb(store, arrivals, schemas.STG_BILLING, state.absorb_invoices),
-                lambda: _absorb(store, arrivals, schemas.STG_CDR, state.absorb_usage),
-            ],
-        )
-        run_together(
-            store.spark,
-            [
-                lambda: _update_billing(writer, before, billing_months),
-                lambda: _update_usage(writer, before, usage_months),
-            ],
-        )
+        inputs = [
+            partial(_update_dimensions, writer, arrivals, staging.services),
+            partial(absorb, schemas.STG_BILLING, state.absorb_invoices),
+            partial(absorb, schemas.STG_CDR, state.absorb_usage),
+        ]
+        _, billing_months, usage_months = run_together(store.spark, inputs)
+        facts = [
+            partial(_update_billing, writer, before, billing_months),
+            partial(_update_usage, writer, before, usage_months),
+        ]
+        run_together(store.spark, facts)
         marks |= reached
         store.properties[_MARKS] = {name: mark.isoformat() for name, mark in marks.items()}
     log.info("High-water marks are now %s", store.properties[_MARKS])
@@ -110,20 +120,14 @@ def reset_increments(store: Store) -> None:
         store.forget(table)
 
 
-def _last_loads(arrivals: dict[Table, DataFrame]) -> dict[str, datetime]:
+def _last_loads(arrivals: Arrivals) -> dict[str, datetime]:
     loads = stack(
         labelled(rows.select("load_date"), table=table.name) for table, rows in arrivals.items()
     )
     return dict(loads.groupBy("table").agg(F.max("load_date")).collect())
 
 
-def _absorb(store: Store, arrivals: dict[Table, DataFrame], table: Table, step) -> list[date] | None:
-    return step(store, arrivals[table]) if table in arrivals else []
-
-
-def _update_dimensions(
-    writer: StarWriter, arrivals: dict[Table, DataFrame], services: DataFrame
-) -> None:
+def _update_dimensions(writer: StarWriter, arrivals: Arrivals, services: DataFrame) -> None:
     store = writer.store
 
     def update_products(rows: DataFrame) -> None:
@@ -131,7 +135,7 @@ def _update_dimensions(
         writer.write_dimension(schemas.DIM_PRODUCT, products)
 
     def update_customers(rows: DataFrame) -> None:
-        writer.write_dimension(DIM_CUSTOMER, state.absorb_customers(store, rows))
+        writer.write_dimension(schemas.DIM_CUSTOMER, state.absorb_customers(store, rows))
 
     def update_assignments(rows: DataFrame) -> None:
         state.absorb_latest(store, state.ASSIGNMENTS, rows, "cust_prod_id")
@@ -141,73 +145,29 @@ def _update_dimensions(
         schemas.STG_CUSTOMER: update_customers,
         schemas.STG_CUSTOMER_PRODUCT: update_assignments,
     }
-    bridge_inputs = [partial(updates[table], arrivals[table]) for table in updates.keys() & arrivals]
-    steps = [*bridge_inputs, partial(writer.write_dimension, DIM_SERVICE, services)]
+    changed = [partial(updates[table], arrivals[table]) for table in updates if table in arrivals]
+    steps = [*changed, partial(writer.write_dimension, schemas.DIM_SERVICE, services)]
     if schemas.DIM_DATE.name not in store:
         steps.append(partial(writer.write_calendar, CALENDAR))
     run_together(store.spark, steps)
-    if bridge_inputs:
+    if changed:
         writer.write_bridge(store.read(state.ASSIGNMENTS).drop(*BOOKKEEPING))
 
 
-def _update_billing(writer: StarWriter, before: Store, months: list[date] | None) -> None:
-    store = writer.store
-    invoices = store.read(state.INVOICES)
-    if months is not None:
-        changes = stack(
-            _differences(turns(before), turns(store)) for turns in (_version_turns, _holding_turns)
-        )
-        affected = _dated_after(invoices, "invoice_issued_date", changes)
-        months = sorted({*months, *distinct_months(affected)})
-        invoices = invoices.where(F.col(MONTH).isin(months))
-    if months != []:
-        writer.write_billing(invoices, months)
-
-
-def _update_usage(writer: StarWriter, before: Store, months: list[date] | None) -> None:
-    store = writer.store
-    totals = store.read(state.DAILY_USAGE)
-    if months is not None:
-        changes = _differences(_version_turns(before), _version_turns(store))
-        affected = [_dated_after(totals, "usage_date", changes)]
-        if _service_ids_changed(before, store):
-            affected = [totals]
-        months = sorted({*months, *distinct_months(*affected)})
-        totals = totals.where(F.col(MONTH).isin(months))
-    if months != []:
-        writer.write_usage(totals.drop(MONTH), months)
-
-
-def _version_turns(store: Store) -> DataFrame:
-    """The days on which a customer's version changes."""
-    versions = store.read(DIM_CUSTOMER.name)
-    return versions.select("customer_id", F.col("effective_from").alias("day"))
-
-
-def _holding_turns(store: Store) -> DataFrame:
-    """The days on which a customer's loaded assignments begin or cease to apply."""
-    assignments = bridged_assignments(store.read(DIM_CUSTOMER_PRODUCT.name))
-    days = F.explode(F.array("start_date", F.date_add("end_date", 1)))
-    return assignments.withColumn("day", days).drop("end_date")
-
-
-def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The distinct rows that only one of the two tables holds."""
-    sides = stack([old.withColumn("_side", F.lit(0)), new.withColumn("_side", F.lit(1))])
-    one_sided = (F.min("_side") == F.max("_side")).alias("_one_sided")
-    return sides.groupBy(*old.columns).agg(one_sided).where("_one_sided").drop("_one_sided")
-
-
-def _dated_after(rows: DataFrame, day: str, changes: DataFrame) -> DataFrame:
-    """The months with rows dated on or after their customer's first changed day."""
-    since = changes.groupBy("customer_id").agg(F.min("day").alias("since"))
-    last_days = rows.groupBy("customer_id", MONTH).agg(F.max(day).alias("last_day"))
-    return last_days.join(since, "customer_id").where(F.col("last_day") >= F.col("since"))
+def _update_billing(writer: StarWriter, before: Store, touched: Months) -> None:
+    invoices = writer.store.read(state.INVOICES)
+    if touched is None:
+        writer.write_billing(invoices)
+    elif months := sorted({*touched, *stale_billing_months(before, writer.store)}):
+        writer.write_billing(invoices.where(F.col(MONTH).isin(months)), months)
 
 
-def _service_ids_changed(before: Store, after: Store) -> bool:
-    old, new = (store.read(DIM_SERVICE.name).select("service_id") for store in (before, after))
-    return not _differences(old, new).isEmpty()
+def _update_usage(writer: StarWriter, before: Store, touched: Months) -> None:
+    totals = writer.store.read(state.DAILY_USAGE)
+    if touched is None:
+        writer.write_usage(totals)
+    elif months := sorted({*touched, *stale_usage_months(before, writer.store)}):
+        writer.write_usage(totals.where(F.col(MONTH).isin(months)), months)
 
 
 def _fact_summary(star: StoredStar) -> DataFrame:

@@ -31,6 +31,11 @@ class Star(ABC):
     def holdings(self) -> DataFrame:
         """The timeline of the loaded assignment that each customer holds."""
 
+    @property
+    @abstractmethod
+    def versions(self) -> DataFrame:
+        """The customer dimension."""
+
     @property
     @abstractmethod
     def products(self) -> DataFrame:
@@ -84,10 +89,13 @@ class StoredStar(Star):
     def calendar(self) -> DataFrame:
         return self._store.read(schemas.DIM_DATE.name)
 
+    @cached_property
+    def versions(self) -> DataFrame:
+        return self._store.read(schemas.DIM_CUSTOMER.name)
+
     @cached_property
     def _customers(self) -> DataFrame:
-        versions = self._store.read(schemas.DIM_CUSTOMER.name)
-        return versions.select("cust_sk", "region", "customer_type")
+        return self.versions.select("cust_sk", "region", "customer_type")
 
 
 class StagedStar(Star):

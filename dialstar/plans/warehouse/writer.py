@@ -54,6 +54,11 @@ def rejects_table(table: Table) -> str:
     return f"{table.name}_rejects"
 
 
+def last_audit(store: Store) -> DataFrame:
+    """What the load that made the store's last commit wrote to each table."""
+    return store.read(LOAD_AUDIT).where(F.col("run") == store.version).drop("run")
+
+
 @contextmanager
 def warehouse_run(store: Store) -> Iterator["StarWriter"]:
     """One load: on success its tables and audit are published together, on failure nothing."""
@@ -118,6 +123,7 @@ class StarWriter:
 
     def write_usage(self, totals: DataFrame, months: Sequence[date] | None = None) -> None:
         """Replace the usage fact, or only the ``months`` whose daily totals are given."""
+        totals = totals.select(*placement.DAILY_USAGE_KEYS, "total_quantity", "total_revenue")
         placed = placement.place_usage(
             totals, self._read(DIM_DATE), self._version_keys(), self._keys_of(DIM_SERVICE)
         )

@@ -18,7 +18,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from dialstar.sources.folders import Folder
 from dialstar.sources.literals import literal_table
@@ -73,7 +73,8 @@ class Store:
         if not folders:
             return literal_table(self.spark, [], schema)
         base = f"{self.root}/{table}"
-        reader = self.spark.read.schema(schema).option("basePath", base)
+        with_folder = StructType([*schema, StructField("write", StringType())])
+        reader = self.spark.read.schema(with_folder).option("basePath", base)
         return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(*schema.names)
 
     def read_or_empty(self, table: str, like: DataFrame) -> DataFrame:
@@ -131,6 +132,19 @@ class Store:
         for table in self._tables:
             self.read(table).createOrReplaceTempView(table)
 
+    def unused_folders(self) -> list[str]:
+        """The paths of writes that were superseded or never committed.
+
+        An operator may delete them once no job that started earlier is still running.
+        """
+        unused = []
+        for table in Folder(self.spark, self.root).names():
+            used = {folder.split("/")[0] for folder in self._folders(table)}
+            for name in Folder(self.spark, f"{self.root}/{table}").names():
+                if name.startswith("write=") and name not in used:
+                    unused.append(f"{self.root}/{table}/{name}")
+        return unused
+
     def _folders(self, table: str) -> list[str]:
         return self._tables[table]["folders"] if table in self else []
 

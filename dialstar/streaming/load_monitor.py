@@ -21,7 +21,10 @@ _EXPECTED = ("service_id", "usage_end", "quantity", "charge")
 
 
 def stream_load_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Count each feed's rows per load day, and the late, future, incomplete and orphaned ones."""
     store = load_monitor_stream(data_dir).catch_up(spark, data_dir, output_dir, batch_bytes)

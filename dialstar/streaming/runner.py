@@ -32,7 +32,10 @@ class StreamJob:
         batch_bytes: int | None = None,
         interval: str | None = None,
     ) -> StreamingQuery:
-        """Start the stream. Without an ``interval`` such as '5 minutes', it stops once caught up."""
+        """Start the stream. Without an ``interval``, such as '5 minutes', it ends when idle."""
+        store = Store(spark, output_dir)
+        if store.version and self._last_batch not in store.properties:
+            raise ValueError(f"{output_dir} is another job's store; a stream needs its own.")
         rows = Inputs(spark, data_dir).stream(self.source, batch_bytes).select(*self.columns)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (

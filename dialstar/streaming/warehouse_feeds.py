@@ -23,7 +23,14 @@ DAILY_USAGE_STREAM = StreamJob(
 INVOICE_STREAM = StreamJob(
     "invoices",
     STG_BILLING,
-    ("billing_id", "customer_id", "invoice_issued_date", "total_charge", "amount_paid", "load_date"),
+    (
+        "billing_id",
+        "customer_id",
+        "invoice_issued_date",
+        "total_charge",
+        "amount_paid",
+        "load_date",
+    ),
     state.absorb_invoices,
 )
 CUSTOMER_STREAM = StreamJob(
@@ -32,7 +39,10 @@ CUSTOMER_STREAM = StreamJob(
 
 
 def stream_daily_usage(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep totals per customer, service and day, as records, repeats and corrections arrive."""
     store = DAILY_USAGE_STREAM.catch_up(spark, data_dir, output_dir, batch_bytes)
@@ -40,7 +50,10 @@ def stream_daily_usage(
 
 
 def stream_invoice_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep every invoice's payment status current. An older row never overwrites a newer one."""
     store = INVOICE_STREAM.catch_up(spark, data_dir, output_dir, batch_bytes)
@@ -48,7 +61,10 @@ def stream_invoice_upsert(
 
 
 def stream_dim_customer(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Maintain the Type 2 customer dimension from extracts that may arrive in any order."""
     store = CUSTOMER_STREAM.catch_up(spark, data_dir, output_dir, batch_bytes)
