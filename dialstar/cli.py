@@ -1,4 +1,4 @@
-"""The command line: run a job, query a store, or list what a store no longer needs."""
+"""The command line: run a job, query a store, or tidy a store up."""
 
 import argparse
 import inspect
@@ -23,8 +23,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("dialstar").setLevel(logging.INFO)
     spark = build_session(f"dialstar {command}")
 
-    if command == "unused":
-        print(*Store(spark, options["store_dir"]).unused_folders(), sep="\n")
+    if command == "tidy":
+        _tidy(Store(spark, options["store_dir"]), options["compact"])
         return
     if command == "sql":
         Store(spark, options["store_dir"]).create_views()
@@ -55,20 +55,32 @@ def build_parser() -> argparse.ArgumentParser:
     sql = commands.add_parser("sql", parents=[output], help="Query the tables of a store.")
     sql.add_argument("store_dir")
     sql.add_argument("statement")
-    unused = commands.add_parser("unused", help="List the folders that a store no longer needs.")
-    unused.add_argument("store_dir")
+    tidy = commands.add_parser("tidy", help="List the folders that a store no longer needs.")
+    tidy.add_argument("store_dir")
+    tidy.add_argument("--compact", nargs="+", default=[], help="first rewrite these tables")
     return parser
 
 
+def _tidy(store: Store, scattered_tables: Sequence[str]) -> None:
+    for table in scattered_tables:
+        store.compact(table)
+        store.commit()
+    for path in store.unused_folders():
+        print(path)
+
+
 def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
     parser.add_argument("data_dir", help="the folder that holds the input tables")
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
-        kind = parameter.annotation
+        option, kind = f"--{parameter.name.replace('_', '-')}", parameter.annotation
+        if kind is bool:
+            parser.add_argument(option, action="store_true")
+            continue
         is_list = get_origin(kind) is Sequence
         if is_list or isinstance(kind, UnionType):
             kind = next(member for member in get_args(kind) if member is not NoneType)
         parser.add_argument(
-            f"--{parameter.name.replace('_', '-')}",
+            option,
             type=_PARSERS.get(kind, kind),
             nargs="*" if is_list else None,
             default=parameter.default,

@@ -22,6 +22,11 @@ def wall_clock(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def midnight(day: date) -> Column:
+    """The moment at which a day begins."""
+    return F.lit(day).cast("timestamp_ntz")
+
+
 def day_of(moment: ColumnLike) -> Column:
     """The date of a timestamp."""
     return column(moment).cast("date")
@@ -52,7 +57,7 @@ def clock_slot(moment: ColumnLike, minutes: int) -> Column:
 def slot_start(slot: ColumnLike, minutes: int) -> Column:
     """The moment at which a period numbered by :func:`clock_slot` begins."""
     elapsed = column(slot) * F.expr(f"INTERVAL {minutes} MINUTES")
-    return wall_clock(datetime(1970, 1, 1)) + elapsed
+    return midnight(date(1970, 1, 1)) + elapsed
 
 
 def or_open_end(last_day: ColumnLike) -> Column:

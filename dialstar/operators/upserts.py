@@ -25,7 +25,7 @@ def rows_with_ids(stored: DataFrame, arrivals: DataFrame, id_column: str) -> Dat
     """
     low, high = arrivals.agg(F.min(id_column), F.max(id_column)).first()
     in_range = stored.where(F.col(id_column).between(F.lit(low), F.lit(high)))
-    return in_range.join(arrivals.select(id_column), id_column, "left_semi")
+    return in_range.join(arrivals.select(id_column).distinct(), id_column, "left_semi")
 
 
 def append_unseen(store: Store, table: str, rows: DataFrame) -> DataFrame:

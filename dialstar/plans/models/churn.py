@@ -47,7 +47,7 @@ def customer_behaviour(staging: StagingBefore) -> DataFrame:
     today = F.lit(staging.day)
     age = F.datediff(today, day_of("usage_start"))
     usage = (
-        staging.usage.where(age.between(1, _HISTORY_DAYS))
+        staging.usage_between(staging.day - timedelta(days=_HISTORY_DAYS), staging.day)
         .groupBy("customer_id")
         .agg(
             F.count_if(age <= _RECENT_DAYS).alias("recent_records"),

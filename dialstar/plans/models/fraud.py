@@ -63,11 +63,17 @@ def daily_signals(usage: DataFrame, services: DataFrame, customers: DataFrame) -
 
 
 def learn_norms(days: DataFrame) -> DataFrame:
-    """The mean and spread of each signal's logarithm in each of the three peer groups."""
+    """The mean and spread of each signal's logarithm in each of the three peer groups.
+
+    Only the days that show a signal count. Otherwise any roaming at all would look extreme.
+    """
     norms = []
     for signal in SIGNALS:
-        spread = F.greatest(F.stddev_pop(F.log1p(signal)), F.lit(_MIN_SPREAD))
-        norms += [F.avg(F.log1p(signal)).alias(f"{signal}_mean"), spread.alias(f"{signal}_spread")]
+        level = F.when(F.col(signal) > 0, F.log1p(signal))
+        norms += [
+            F.zeroifnull(F.avg(level)).alias(f"{signal}_mean"),
+            F.greatest(F.stddev_pop(level), F.lit(_MIN_SPREAD)).alias(f"{signal}_spread"),
+        ]
     return days.groupBy("peer_group").agg(*norms)
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from dialstar.business import BUSINESS_DATE, POSTPAID, PREPAID
 from dialstar.functions.amounts import ratio
 from dialstar.functions.columns import first_label
-from dialstar.functions.dates import day_of
 from dialstar.operators.skew import broadcast_if_small
 from dialstar.operators.timelines import in_force_on
 from dialstar.plans.models.payment import TIME_TO_PAY
@@ -63,9 +62,8 @@ def customer_histories(staging: Staging, as_of: date) -> DataFrame:
             "has_left",
         )
     )
-    usage_day = day_of("usage_start")
     spending = (
-        staging.usage.where((usage_day >= since) & (usage_day < as_of))
+        staging.usage_between(since, as_of)
         .join(broadcast_if_small(staging.services), "service_id", "left_semi")
         .groupBy("customer_id")
         .agg(F.greatest(F.sum("charge").cast("double"), F.lit(0.0)).alias("usage_charge"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialstar.functions.amounts import ratio
+from dialstar.functions.dates import midnight
 from dialstar.plans.staging.cleanse import Staging
 from dialstar.sources.literals import literal_table
 from dialstar.sources.schemas import Table
@@ -37,7 +38,7 @@ class StagingBefore(Staging):
         rows = self._staging.read(table)
         if "load_date" not in table.columns:
             return rows
-        return rows.where(F.col("load_date") < F.lit(self.day).cast("timestamp_ntz"))
+        return rows.where(F.col("load_date") < midnight(self.day))
 
 
 class RiskModel:

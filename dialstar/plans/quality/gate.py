@@ -43,21 +43,11 @@ def judge_rows(inputs: Inputs, table: Table) -> DataFrame:
 
     Only an id's latest row is examined, after trimming its text; the others are 'superseded'.
     """
-    staged, row_id = inputs.read(table), [table.id, "load_date"]
-    rows = staged.groupBy(*table.columns).agg(F.count("*").alias("copies"))
-
-    # Both lookups list only the exceptions, so they are small on all but badly broken feeds.
-    loads = staged.groupBy(table.id).agg(
-        F.min("load_date").alias("_oldest"), F.max("load_date").alias("_newest")
-    )
-    restaged = loads.where(F.col("_oldest") < F.col("_newest")).drop("_oldest")
-    rows = lookup_join(rows, restaged, [table.id], row_id, "left", like=staged)
-    references = [field for field in table.fields if field.references]
-    for field in references:
-        known = inputs.read(field.references).select(field.name).distinct()
-        unknown = staged.select(field.name).distinct().join(known, field.name, "left_anti")
-        flagged = unknown.withColumn(f"_unknown_{field.name}", F.lit(True))
-        rows = lookup_join(rows, materialize(flagged), [field.name], row_id, "left", like=staged)
+    staged = inputs.read(table)
+    distinct = staged.groupBy(*table.columns).agg(F.count("*").alias("copies"))
+    exceptions = _restaged_or_orphaned(inputs, table)
+    row_id = [table.id, "load_date"]
+    rows = lookup_join(distinct, exceptions, [table.id], row_id, "left", like=staged)
 
     fields = table.fields
     outcome = first_label(
@@ -69,12 +59,37 @@ def judge_rows(inputs: Inputs, table: Table) -> DataFrame:
         length=any_of(
             F.length(F.trim(field.name)) > field.max_length for field in fields if field.max_length
         ),
-        orphan=any_of(F.col(f"_unknown_{field.name}") for field in references),
+        orphan=F.col("_orphan"),
         otherwise="passed",
     )
     return rows.select(*table.columns, "copies", outcome.alias("outcome"))
 
 
+def _restaged_or_orphaned(inputs: Inputs, table: Table) -> DataFrame:
+    """The ids with older rows, or whose latest row refers to something unknown.
+
+    Everything that takes more than one row to decide is worked out here on the key columns
+    alone, so that the whole rows need just one join.
+    """
+    references = [field for field in table.fields if field.references]
+    ids = (
+        inputs.read(table)
+        .groupBy(table.id)
+        .agg(
+            F.min("load_date").alias("_oldest"),
+            F.max("load_date").alias("_newest"),
+            *(F.max_by(field.name, "load_date").alias(field.name) for field in references),
+        )
+    )
+    for field in references:
+        parents = inputs.read(field.references).select(field.name).distinct()
+        known = parents.withColumn(f"_has_{field.name}", F.lit(True))
+        ids = lookup_join(ids, known, [field.name], [table.id], "left", like=inputs.read(table))
+    orphan = any_of(F.col(f"_has_{field.name}").isNull() for field in references)
+    exceptions = ids.where(orphan | (F.col("_oldest") < F.col("_newest")))
+    return exceptions.select(table.id, "_newest", orphan.alias("_orphan"))
+
+
 def _gate(store: Store, inputs: Inputs, table: Table) -> dict[str, int]:
     """Write one table's passed and quarantined rows, and count the staged rows by outcome."""
     judged = materialize(judge_rows(inputs, table))

@@ -56,16 +56,20 @@ def stage_source_tables(
     staging_dir: str | None = None,
     run_time: datetime = NEXT_RUN_TIME,
     source_system: str = "full_extract",
+    convert: bool = False,
 ) -> DataFrame:
     """Stage a full extract of all six ``src_`` tables, and return the rows staged per table.
 
     The service catalog is replaced; the others are appended with audit columns. Repeating the
-    last extract's ``run_time`` stages nothing again.
+    last extract's ``run_time`` stages nothing again. With ``convert``, columns are renamed and
+    cast to the declared ones; otherwise any difference is an error.
     """
-    inputs, store = Inputs(spark, data_dir, verify=True), Store(spark, staging_dir)
+    inputs, store = Inputs(spark, data_dir), Store(spark, staging_dir)
 
     def stage(table: Table) -> tuple:
-        rows = inputs.read(source_of(table))
+        source = source_of(table)
+        exported = inputs.read_as_stored(source.name)
+        rows = source.convert(exported) if convert else source.conform(exported)
         if "load_date" in table.columns:
             written = store.append(table.name, with_audit_columns(rows, run_time, source_system))
         else:

@@ -1,12 +1,12 @@
 """Synthetic customers and the products that they hold."""
 
-from datetime import date, datetime, time, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialstar.business import BUSINESS_DATE, CALENDAR_START, POSTPAID, PREPAID
-from dialstar.functions.dates import wall_clock
+from dialstar.functions.dates import midnight
 from dialstar.functions.draws import DEFAULT_SEED, Draws
 from dialstar.operators.ordering import number_rows
 from dialstar.operators.skew import broadcast_if_small
@@ -22,6 +22,7 @@ LEFT_WITHIN_DAYS = 100
 NAME_FORMAT = "Customer_%05d"
 NUMBER_FORMAT = "942%09d"
 
+_IDS_PER_TASK = 5_000_000
 _NUMBERS = 10**9
 # Shares no factor with _NUMBERS, so stepping by it visits every number once.
 _NUMBER_STEP = 618_033_989
@@ -52,6 +53,12 @@ def generate_subscriptions(
     return stored.select("customer_id", "cust_prod_id", "product_id", "start_date", "end_date")
 
 
+def consecutive_ids(spark: SparkSession, size: int, name: str) -> DataFrame:
+    """The ids 1 to ``size``, in tasks that stay short however many there are."""
+    tasks = max(spark.sparkContext.defaultParallelism, size // _IDS_PER_TASK)
+    return spark.range(1, size + 1, numPartitions=tasks).toDF(name)
+
+
 def synthetic_customers(spark: SparkSession, size: int, as_of: date, seed: int) -> DataFrame:
     """Customers 1 to ``size``, activated evenly since the calendar began, with unique numbers."""
     if not 0 <= size <= _NUMBERS:
@@ -64,8 +71,7 @@ def synthetic_customers(spark: SparkSession, size: int, as_of: date, seed: int)
     may_leave = F.greatest(activated, F.lit(as_of - timedelta(days=LEFT_WITHIN_DAYS)))
     left = F.when(draws.weighted("left", HAS_LEFT_TENTHS), draws.day("leaving", may_leave, eve))
     number = (customer_id + seed % _NUMBERS) * _NUMBER_STEP % _NUMBERS
-    ids = spark.range(1, size + 1).toDF("customer_id")
-    return ids.select(
+    return consecutive_ids(spark, size, "customer_id").select(
         customer_id,
         F.format_string(NAME_FORMAT, customer_id).alias("customer_name"),
         F.format_string(NUMBER_FORMAT, number).alias("msisdn"),
@@ -73,7 +79,7 @@ def synthetic_customers(spark: SparkSession, size: int, as_of: date, seed: int)
         draws.weighted("type", TYPE_TENTHS).alias("customer_type"),
         activated.alias("activation_date"),
         left.alias("deactivation_date"),
-        wall_clock(datetime.combine(as_of, time.min)).alias("last_updated"),
+        midnight(as_of).alias("last_updated"),
     )
 
 

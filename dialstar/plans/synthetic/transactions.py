@@ -14,6 +14,7 @@ from dialstar.operators.ordering import number_rows
 from dialstar.operators.skew import broadcast_if_small
 from dialstar.plans.billing.periods import expand_periods, postpaid_assignments
 from dialstar.plans.staging.cleanse import Staging
+from dialstar.plans.synthetic.customers import consecutive_ids
 from dialstar.sources.schemas import SRC_BILLING, SRC_CDR, SRC_CUSTOMER
 from dialstar.sources.store import Store
 
@@ -95,7 +96,7 @@ def synthetic_usage(
     draws, unit = Draws(seed, "cdr_id"), F.col("unit_of_measure")
     active = customers.where(is_active_on(as_of) & (F.col("activation_date") < as_of))
     domestic = services.where(unit.isin(*MAX_QUANTITY) & ~is_roaming())
-    records = customers.sparkSession.range(1, size + 1).toDF("cdr_id")
+    records = consecutive_ids(customers.sparkSession, size, "cdr_id")
     records = _with_random_row(records, active.select("customer_id", "activation_date"), draws)
     records = _with_random_row(records, domestic, draws)
 

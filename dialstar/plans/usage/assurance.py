@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dialstar.functions.amounts import REVENUE_TOTAL, ratio, total
 from dialstar.functions.columns import first_label
 from dialstar.functions.dates import day_of
-from dialstar.operators.skew import lookup_join
+from dialstar.operators.duplicates import later_copies
 from dialstar.plans.staging.cleanse import Staging
 
 # Records that agree in all of these are one event, whatever their ids and charges.
@@ -64,19 +64,8 @@ def stray_usage(usage: DataFrame, customers: DataFrame) -> DataFrame:
 
 def repeated_events(usage: DataFrame) -> DataFrame:
     """Every record of an event but the first, with that one's id as ``original_cdr_id``."""
-    # As a struct, the event matches itself even where a column is null.
-    records = usage.withColumn("event", F.struct(*EVENT_COLUMNS))
-    originals = (
-        usage.groupBy(*EVENT_COLUMNS)
-        .agg(F.min("cdr_id").alias("original_cdr_id"), F.count("*").alias("records"))
-        .where(F.col("records") > 1)
-        .select(F.struct(*EVENT_COLUMNS).alias("event"), "original_cdr_id")
-    )
-    return (
-        lookup_join(records, originals, ["event"], ["cdr_id"])
-        .where(F.col("cdr_id") != F.col("original_cdr_id"))
-        .select("cdr_id", "original_cdr_id", "customer_id", "charge")
-    )
+    copies = later_copies(usage, EVENT_COLUMNS, "cdr_id", "original_cdr_id")
+    return copies.select("cdr_id", "original_cdr_id", "customer_id", "charge")
 
 
 def spike_days(

@@ -21,6 +21,7 @@ from dialstar.plans.warehouse.writer import StarWriter, last_audit, warehouse_ru
 from dialstar.session import run_together
 from dialstar.sources import schemas
 from dialstar.sources.schemas import Table
+from dialstar.sources.scratch import scratch_scope
 from dialstar.sources.store import Store
 
 # The tables of one tier depend only on earlier tiers, so they load side by side.
@@ -113,7 +114,7 @@ def reload_tables(
     store: Store, staging: Staging, tables: Collection[Table], calendar: Period = CALENDAR
 ) -> None:
     """Replace the given tables from all staged rows, dimensions first, and commit."""
-    with warehouse_run(store) as writer:
+    with scratch_scope(store.spark), warehouse_run(store) as writer:
         reset_increments(store)
         for tier in LOAD_ORDER:
             wanted = [table for table in tier if table in tables]

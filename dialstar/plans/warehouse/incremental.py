@@ -24,6 +24,7 @@ from dialstar.plans.warehouse.writer import StarWriter, last_audit, warehouse_ru
 from dialstar.session import run_together
 from dialstar.sources import schemas
 from dialstar.sources.schemas import Table
+from dialstar.sources.scratch import scratch_scope
 from dialstar.sources.store import MONTH, Store
 
 log = logging.getLogger(__name__)
@@ -90,7 +91,7 @@ def apply_increment(store: Store, staging: Staging, up_to: datetime | None) -> N
     def absorb(table: Table, step: Callable[[Store, DataFrame], Months]) -> Months:
         return step(store, arrivals[table]) if table in arrivals else []
 
-    with warehouse_run(store) as writer:
+    with scratch_scope(store.spark), warehouse_run(store) as writer:
         inputs = [
             partial(_update_dimensions, writer, arrivals, staging.services),
             partial(absorb, schemas.STG_BILLING, state.absorb_invoices),
@@ -158,7 +159,7 @@ def _update_billing(writer: StarWriter, before: Store, touched: Months) -> None:
     invoices = writer.store.read(state.INVOICES)
     if touched is None:
         writer.write_billing(invoices)
-    elif months := sorted({*touched, *stale_billing_months(before, writer.store)}):
+    elif months := stale_billing_months(before, writer.store, touched):
         writer.write_billing(invoices.where(F.col(MONTH).isin(months)), months)
 
 
@@ -166,7 +167,7 @@ def _update_usage(writer: StarWriter, before: Store, touched: Months) -> None:
     totals = writer.store.read(state.DAILY_USAGE)
     if touched is None:
         writer.write_usage(totals)
-    elif months := sorted({*touched, *stale_usage_months(before, writer.store)}):
+    elif months := stale_usage_months(before, writer.store, touched):
         writer.write_usage(totals.where(F.col(MONTH).isin(months)), months)
 
 

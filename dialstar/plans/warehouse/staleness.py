@@ -9,28 +9,32 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dialstar.functions.dates import month_of
 from dialstar.operators.stacking import stack
 from dialstar.operators.upserts import distinct_months
 from dialstar.plans.warehouse.current_state import DAILY_USAGE, INVOICES
 from dialstar.plans.warehouse.dimensions import bridged_assignments
 from dialstar.sources.schemas import DIM_CUSTOMER, DIM_CUSTOMER_PRODUCT, DIM_SERVICE
+from dialstar.sources.scratch import materialize
 from dialstar.sources.store import MONTH, Store
 
 
-def stale_billing_months(before: Store, after: Store) -> list[date]:
-    """The months with an invoice whose customer version or assignment may have changed."""
+def stale_billing_months(before: Store, after: Store, touched: list[date]) -> list[date]:
+    """``touched``, plus the months with an invoice whose version or assignment may differ now."""
     turns = stack(_differences(view, before, after) for view in (_version_turns, _holding_turns))
-    return distinct_months(_dated_after(after.read(INVOICES), "invoice_issued_date", turns))
+    others = after.read(INVOICES).where(~F.col(MONTH).isin(touched))
+    return sorted(touched + _months_reached(others, "invoice_issued_date", turns))
 
 
-def stale_usage_months(before: Store, after: Store) -> list[date]:
-    """The months with usage whose customer version may have changed, or whose service has."""
-    totals = after.read(DAILY_USAGE)
-    used = totals.select(MONTH, "service_id").distinct()
-    return distinct_months(
-        _dated_after(totals, "usage_date", _differences(_version_turns, before, after)),
-        used.join(_differences(_service_ids, before, after), "service_id"),
-    )
+def stale_usage_months(before: Store, after: Store, touched: list[date]) -> list[date]:
+    """``touched``, plus the months with usage whose version or service may differ now."""
+    others = after.read(DAILY_USAGE).where(~F.col(MONTH).isin(touched))
+    stale = _months_reached(others, "usage_date", _differences(_version_turns, before, after))
+    added_or_dropped = _differences(_service_ids, before, after)
+    if not added_or_dropped.isEmpty():
+        used = others.select(MONTH, "service_id").distinct()
+        stale += distinct_months(used.join(added_or_dropped, "service_id"))
+    return sorted({*touched, *stale})
 
 
 def _version_turns(store: Store) -> DataFrame:
@@ -58,8 +62,20 @@ def _differences(view: Callable[[Store], DataFrame], before: Store, after: Store
     return sides.groupBy(*old.columns).agg(one_sided).where("_one_sided").drop("_one_sided")
 
 
-def _dated_after(rows: DataFrame, day: str, turns: DataFrame) -> DataFrame:
-    """The customer-months with rows dated on or after their customer's first changed day."""
-    since = turns.groupBy("customer_id").agg(F.min("day").alias("since"))
-    last_days = rows.groupBy("customer_id", MONTH).agg(F.max(day).alias("last_day"))
-    return last_days.join(since, "customer_id").where(F.col("last_day") >= F.col("since"))
+def _months_reached(rows: DataFrame, day: str, turns: DataFrame) -> list[date]:
+    """The months with rows dated on or after their customer's first changed day.
+
+    Months before the earliest change of all are not even read.
+    """
+    since = materialize(turns.groupBy("customer_id").agg(F.min("day").alias("since")))
+    first_month = since.agg(F.min(month_of("since"))).first()[0]
+    if first_month is None:
+        return []
+    reached = (
+        rows.where(F.col(MONTH) >= first_month)
+        .groupBy("customer_id", MONTH)
+        .agg(F.max(day).alias("last_day"))
+        .join(since, "customer_id")
+        .where(F.col("last_day") >= F.col("since"))
+    )
+    return distinct_months(reached)

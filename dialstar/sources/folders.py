@@ -38,12 +38,20 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(target.toString())
 
-    def create_temporary(self, prefix: str) -> str:
-        """Create a new subfolder that lasts until the application ends, and give its path."""
-        child = self._child(f"{prefix}-{uuid4().hex}")
-        self._files.mkdirs(child)
-        self._files.deleteOnExit(child)
-        return child.toString()
-
     def _child(self, name: str):
         return self._hadoop.fs.Path(self._path, name)
+
+
+class TemporaryFolder(Folder):
+    """A new folder under ``parent``, which is removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/scratch-{uuid4().hex}"
+        super().__init__(spark, self.path)
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -27,6 +27,12 @@ class Inputs:
             self._opened.setdefault(table.name, self._open(table))
         return self._opened[table.name]
 
+    def read_as_stored(self, name: str) -> DataFrame:
+        """A table with whatever columns its files have."""
+        if name in self._store:
+            return self._store.read(name)
+        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+
     def stream(self, table: Table, max_batch_bytes: int | None = None) -> DataFrame:
         """A table as a stream of the files that arrive in ``NAME.parquet``, oldest first."""
         reader = self.spark.readStream.schema(table.schema)
@@ -40,9 +46,6 @@ class Inputs:
         return Store(self.spark, self.folder)
 
     def _open(self, table: Table) -> DataFrame:
-        if table.name in self._store:
-            return table.conform(self._store.read(table.name))
-        path = f"{self.folder}/{table.name}.parquet"
-        if self._verify:
-            return table.conform(self.spark.read.parquet(path))
-        return self.spark.read.schema(table.schema).parquet(path)
+        if self._verify or table.name in self._store:
+            return table.conform(self.read_as_stored(table.name))
+        return self.spark.read.schema(table.schema).parquet(f"{self.folder}/{table.name}.parquet")

@@ -79,6 +79,20 @@ class Table:
             raise SchemaError(f"{self.name}: {'; '.join(problems)}")
         return rows.select(*selected)
 
+    def convert(self, rows: DataFrame) -> DataFrame:
+        """Rename and cast another system's export to the declared columns.
+
+        Names match whatever their case and underscores, so ``CustomerID`` is ``customer_id``.
+        """
+        found = {_bare(name): name for name in rows.columns}
+        present = [field for field in self.fields if _bare(field.name) in found]
+        casts = [rows[found[_bare(f.name)]].cast(f.type).alias(f.name) for f in present]
+        return self.conform(rows.select(*casts))
+
+
+def _bare(name: str) -> str:
+    return name.replace("_", "").lower()
+
 
 # Staging is append-only: an id comes again in later loads, and its latest row is its state.
 

@@ -1,12 +1,17 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dialstar.sources.folders import Folder
+from dialstar.sources.folders import TemporaryFolder
+
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,17 +31,31 @@ def new_shared_path(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now, and read them back from a table that lasts for this application.
+    """Compute the rows now, and read them back from a table in the shared folder.
 
     This cuts the lineage, fixes anything that could differ on recomputation, and gives the
-    optimizer the true size of the result.
+    optimizer the true size of the result. The table lasts until the enclosing
+    :func:`scratch_scope` ends, or else until the application does.
     """
     spark = rows.sparkSession
-    path = Folder(spark, shared_folder(spark)).create_temporary("scratch")
-    rows.write.mode("append").parquet(path)
+    folder = _scope.get() or TemporaryFolder(spark, shared_folder(spark))
+    path = f"{folder.path}/{uuid4().hex}"
+    rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables materialized within the block at its end, so that they don't pile up."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
+
+
 @cache
 def _local_folder() -> str:
     return tempfile.mkdtemp(prefix="dialstar-")

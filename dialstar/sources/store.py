@@ -72,10 +72,9 @@ class Store:
         folders = only.folders if only else self._folders(table)
         if not folders:
             return literal_table(self.spark, [], schema)
-        base = f"{self.root}/{table}"
         with_folder = StructType([*schema, StructField("write", StringType())])
-        reader = self.spark.read.schema(with_folder).option("basePath", base)
-        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(*schema.names)
+        reader = self.spark.read.schema(with_folder).option("basePath", f"{self.root}/{table}")
+        return reader.parquet(*(f"{self.root}/{folder}" for folder in folders)).select(schema.names)
 
     def read_or_empty(self, table: str, like: DataFrame) -> DataFrame:
         """A table, or before its first write no rows with the columns of ``like``."""
@@ -132,19 +131,29 @@ class Store:
         for table in self._tables:
             self.read(table).createOrReplaceTempView(table)
 
+    def compact(self, table: str) -> None:
+        """Rewrite a table that many small appends have scattered over many folders."""
+        by_month = any(f"/{MONTH}=" in folder for folder in self._folders(table))
+        self._write(table, self.read(table), [], by_month, {})
+
     def unused_folders(self) -> list[str]:
-        """The paths of writes that were superseded or never committed.
+        """The paths of the writes, or months of writes, that were superseded or never committed.
 
         An operator may delete them once no job that started earlier is still running.
         """
+        used = {folder for table in self._tables for folder in self._folders(table)}
+        partly_used = {folder.rsplit("/", 1)[0] for folder in used}
         unused = []
         for table in Folder(self.spark, self.root).names():
-            used = {folder.split("/")[0] for folder in self._folders(table)}
-            for name in Folder(self.spark, f"{self.root}/{table}").names():
-                if name.startswith("write=") and name not in used:
-                    unused.append(f"{self.root}/{table}/{name}")
+            for write in self._subfolders(table, "write"):
+                parts = self._subfolders(write, MONTH) if write in partly_used else [write]
+                unused += [f"{self.root}/{part}" for part in parts if part not in used]
         return unused
 
+    def _subfolders(self, parent: str, column: str) -> list[str]:
+        names = Folder(self.spark, f"{self.root}/{parent}").names()
+        return [f"{parent}/{name}" for name in names if name.startswith(f"{column}=")]
+
     def _folders(self, table: str) -> list[str]:
         return self._tables[table]["folders"] if table in self else []
 
@@ -156,17 +165,15 @@ class Store:
         by_month: bool,
         metrics: dict[str, Column],
     ) -> Written:
-        folder = f"write={uuid4().hex}"
-        path = f"{self.root}/{table}/{folder}"
+        folder = f"{table}/write={uuid4().hex}"
         observation = Observation()
         measures = [value.alias(name) for name, value in metrics.items()]
         writer = rows.observe(observation, F.count("*").alias("_rows"), *measures).write
-        writer.parquet(path, partitionBy=MONTH if by_month else None)
+        writer.parquet(f"{self.root}/{folder}", partitionBy=MONTH if by_month else None)
         measured = dict(observation.get)
         count = measured.pop("_rows")
         if by_month:
-            names = Folder(self.spark, path).names()
-            added = [f"{folder}/{name}" for name in names if name.startswith(f"{MONTH}=")]
+            added = self._subfolders(folder, MONTH)
         else:
             added = [folder] if count else []
         schema = rows.schema.toNullable().jsonValue()

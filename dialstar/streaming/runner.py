@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dialstar.sources.inputs import Inputs
 from dialstar.sources.literals import literal_table
 from dialstar.sources.schemas import Table
+from dialstar.sources.scratch import scratch_scope
 from dialstar.sources.store import Store
 
 # A backlog is worked off in batches of about this size, so that a stop loses little work.
@@ -71,6 +72,7 @@ class StreamJob:
         if number < last:
             raise RuntimeError(f"{root} holds batch {last}, but its stream is back at {number}.")
         if number > last:
-            self.apply(store, batch)
+            with scratch_scope(store.spark):
+                self.apply(store, batch)
             store.properties[self._last_batch] = number
             store.commit()

@@ -6,11 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialstar.functions.amounts import REVENUE_TOTAL, total
+from dialstar.functions.amounts import REVENUE_TOTAL, or_zero, total
 from dialstar.functions.dates import month_of
 from dialstar.operators.latest import earliest_per_key
 from dialstar.operators.ordering import with_running
-from dialstar.operators.stacking import stack
+from dialstar.operators.skew import lookup_join
 from dialstar.operators.upserts import add_to_totals, rows_with_ids
 from dialstar.sources.schemas import STG_CDR
 from dialstar.sources.scratch import materialize
@@ -48,40 +48,51 @@ def spend_alert_stream(limit: Decimal = SPEND_LIMIT) -> StreamJob:
     return StreamJob(ALERTS, STG_CDR, columns, partial(_update_alerts, limit))
 
 
-def limit_crossings(records: DataFrame, spend_so_far: DataFrame, limit: Decimal) -> DataFrame:
-    """For each customer and month, the first record at which the running spend reaches the limit.
+def limit_crossings(records: DataFrame, accounts: DataFrame, limit: Decimal) -> DataFrame:
+    """For each of the customer-months, the first record that takes its spend to the limit.
 
-    The spend so far enters as a row without a load date, which sorts before every record.
+    ``accounts`` holds each one's ``opening_spend``, from before these records.
     """
     running = with_running(
-        stack([records, spend_so_far.select(*_ACCOUNT, "charge")]),
+        lookup_join(records, accounts, _ACCOUNT, ["cdr_id"]),
         group_by=_ACCOUNT,
         order_by=["load_date", "cdr_id"],
-        sums={"spend": F.col("charge")},
+        sums={"added": F.col("charge")},
     )
-    reached = running.where(F.col("cdr_id").isNotNull() & (F.col("spend") >= limit))
-    return earliest_per_key(reached, _ACCOUNT, "position").select(
-        *_ACCOUNT,
-        "cdr_id",
-        F.col("load_date").alias("alerted_at"),
-        F.col("spend").cast(REVENUE_TOTAL),
+    spend = (F.col("opening_spend") + F.col("added")).cast(REVENUE_TOTAL)
+    return earliest_per_key(running.where(spend >= limit), _ACCOUNT, "position").select(
+        *_ACCOUNT, "cdr_id", F.col("load_date").alias("alerted_at"), spend.alias("spend")
     )
 
 
 def _update_alerts(limit: Decimal, store: Store, batch: DataFrame) -> None:
+    records = _count_once(store, batch)
+    spend = records.groupBy(*_ACCOUNT).agg(
+        F.count("*").alias("records"), total("charge", REVENUE_TOTAL).alias("spend")
+    )
+    accounts = _within_reach(records, store.read_or_empty(MONTHLY_SPEND, like=spend), limit)
+    if ALERTS in store:
+        accounts = accounts.join(store.read(ALERTS), _ACCOUNT, "left_anti")
+    store.append(ALERTS, limit_crossings(records, materialize(accounts), limit))
+    add_to_totals(store, MONTHLY_SPEND, spend, ["customer_id"], count="records")
+
+
+def _count_once(store: Store, batch: DataFrame) -> DataFrame:
+    """Log and return the batch's records that no earlier batch held, each as first loaded."""
     monthly = batch.withColumn(MONTH, month_of("usage_start")).drop("usage_start")
     records = earliest_per_key(monthly, ["cdr_id"], "load_date")
     if COUNTED_RECORDS in store:
         counted = rows_with_ids(store.read(COUNTED_RECORDS), batch, "cdr_id")
         records = records.join(counted, "cdr_id", "left_anti")
-    records = materialize(records)
+    return store.read(COUNTED_RECORDS, only=store.append(COUNTED_RECORDS, records))
 
-    spend = records.groupBy(*_ACCOUNT).agg(
-        F.count("*").alias("records"), total("charge", REVENUE_TOTAL).alias("charge")
-    )
-    so_far = store.read_or_empty(MONTHLY_SPEND, like=spend).join(spend, _ACCOUNT, "left_semi")
-    crossings = limit_crossings(records, so_far, limit)
-    raised = store.read_or_empty(ALERTS, like=crossings)
-    store.append(ALERTS, crossings.join(raised, _ACCOUNT, "left_anti"))
-    store.append(COUNTED_RECORDS, records.select("cdr_id"))
-    add_to_totals(store, MONTHLY_SPEND, spend, ["customer_id"], count="records")
+
+def _within_reach(records: DataFrame, spend_so_far: DataFrame, limit: Decimal) -> DataFrame:
+    """The customer-months that would reach the limit if no refund came in between.
+
+    Only their records need to be put in order.
+    """
+    rises = records.groupBy(*_ACCOUNT).agg(F.sum(F.greatest("charge", F.lit(0))).alias("rise"))
+    opening = or_zero("spend", REVENUE_TOTAL)
+    accounts = rises.join(spend_so_far, _ACCOUNT, "left").where(opening + F.col("rise") >= limit)
+    return accounts.select(*_ACCOUNT, opening.alias("opening_spend"))

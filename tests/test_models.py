@@ -133,6 +133,7 @@ def test_planted_fraud_outscores_ordinary_days(spark, tmp_path):
     resold_traffic = [(1, first + timedelta(days=20, minutes=10 * n)) for n in range(144)]
     usage = [record(number, *call) for number, call in enumerate(calls + resold_traffic)]
     roaming_abuse = record(-1, 99, "2025-08-05 12:00", service_id=3, quantity="90", charge="900")
+    usage += [record(-10 - n, *calls[n], service_id=3, charge=str(2 + n % 5)) for n in range(200)]
     refund = record(-2, 2, "2025-08-05 12:00", quantity=None, charge="-900")
     customers = [customer(number) for number in (*range(30), 99)]
     data = write_inputs(tmp_path, stg_cdr=[*usage, roaming_abuse, refund], stg_customer=customers)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from dialstar.operators import skew
 from dialstar.operators.components import connected_components
+from dialstar.operators.duplicates import later_copies
 from dialstar.operators.latest import earliest_per_key, latest_per_key
 from dialstar.operators.ordering import number_rows, with_predecessor, with_running
 from dialstar.operators.periods import Period
@@ -102,6 +103,14 @@ def test_only_heavy_keys_are_spread(spark):
     assert set(salts.values()) == {1}
 
 
+def test_copies_name_their_original_across_salts(spark):
+    rows, originals = skewed_rows(300), {}
+    expected = [(*row, originals.setdefault((row[0], row[2]), row[1])) for row in rows]
+    table = frame(spark, "key long, id long, value long", rows)
+    copies = later_copies(table, ["key", "value"], "id", "original")
+    assert_same_rows(copies, [row for row in expected if row[1] != row[3]])
+
+
 def test_a_catalog_is_broadcast_only_while_it_is_small(spark, monkeypatch):
     rows, catalog = spark.range(1000), spark.range(100)
     assert "BroadcastHashJoin" in executed_plan(rows.join(broadcast_if_small(catalog), "id"))

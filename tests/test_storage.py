@@ -4,13 +4,16 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
+from dialstar.cli import main
+from dialstar.session import run_together
 from dialstar.sources.inputs import Inputs
 from dialstar.sources.schemas import SRC_PRODUCT, SchemaError
-from dialstar.sources.scratch import materialize, shared_folder
+from dialstar.sources.scratch import materialize, scratch_scope, shared_folder
 from dialstar.sources.store import ConcurrentCommitError, Store
 from tests.support.compare import tuples
 from tests.support.plans import executed_plan
@@ -27,6 +30,13 @@ def test_a_default_fills_an_absent_column_but_not_a_null(spark):
     assert SRC_PRODUCT.conform(with_null).first().monthly_fee is None
 
 
+def test_an_export_is_renamed_and_cast(spark):
+    schema = "ProductID int, ProductCode string, ProductName string, PRODUCT_TYPE string, x int"
+    converted = SRC_PRODUCT.convert(frame(spark, schema, [(1, "P", "Plan", "Prepaid", 5)]))
+    assert converted.schema.simpleString() == SRC_PRODUCT.schema.simpleString()
+    assert tuples(converted) == [(1, "P", "Plan", "Prepaid", 0)]
+
+
 def test_a_verified_read_names_every_missing_or_mistyped_column(spark, tmp_path):
     rows = frame(spark, "product_id string, product_code string", [("1", "P")])
     rows.write.parquet(str(tmp_path / "src_product.parquet"))
@@ -68,6 +78,18 @@ def test_replacing_months_empties_those_without_rows_and_keeps_the_others(spark,
     assert tuples(store.read("facts")) == [(1, JANUARY), (4, MARCH)]
     one_month = store.read("facts").where(F.col("month") == MARCH)
     assert "PartitionFilters: [isnotnull(month" in executed_plan(one_month)
+    superseded = [path.rsplit("=")[-1] for path in store.unused_folders()]
+    assert superseded == [str(FEBRUARY), str(MARCH)]
+
+
+def test_compacting_keeps_the_rows_and_frees_the_scattered_folders(spark, tmp_path, capsys):
+    store, rows = Store(spark, tmp_path), [(1, JANUARY), (2, JANUARY), (3, MARCH)]
+    for row in rows:
+        store.append("log", frame(spark, "id int, month date", [row]), by_month=True)
+    store.commit()
+    main(["tidy", str(tmp_path), "--compact", "log"])
+    assert len(capsys.readouterr().out.splitlines()) == 3
+    assert tuples(Store(spark, tmp_path).read("log")) == rows
 
 
 def test_an_empty_table_keeps_its_columns_and_an_unknown_one_is_an_error(spark, tmp_path):
@@ -82,6 +104,16 @@ def test_intermediate_tables_go_to_the_configured_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scope_removes_its_own_intermediate_tables_and_no_others(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inside = run_together(spark, [lambda: materialize(spark.range(3))] * 2)
+        files = [Path(urlparse(file).path) for rows in inside for file in rows.inputFiles()]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert outside.count() == 3
+
+
 def test_only_a_local_session_may_lack_a_shared_folder():
     def session(master: str) -> SimpleNamespace:
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

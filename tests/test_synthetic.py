@@ -118,10 +118,10 @@ def test_no_usage_without_active_customers(spark, tmp_path):
 
 
 @pytest.mark.parametrize("table", ["customers", "subscriptions", "invoices", "usage"])
-def test_only_the_seed_decides_the_rows(spark, awkward, configure, table):
+def test_only_the_seed_decides_the_rows(spark, awkward, configure, monkeypatch, table):
     generate = JOBS[f"generate_{table}"]
     first = tuples(generate(spark, awkward))
-    configure("spark.sql.leafNodeDefaultParallelism", "3")
+    monkeypatch.setattr("dialstar.plans.synthetic.customers._IDS_PER_TASK", 3)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     assert tuples(generate(spark, awkward)) == first != tuples(generate(spark, awkward, seed=7))
 
