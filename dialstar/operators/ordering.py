@@ -5,6 +5,7 @@ which cuts even a single huge group into even slices, and then stitch the slices
 """
 
 from collections.abc import Mapping, Sequence
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,8 +13,6 @@ from pyspark.sql import functions as F
 from dialstar.functions.columns import ColumnLike, whole_quotient
 from dialstar.sources.scratch import materialize
 
-BLOCK_ROWS = 25_000
-
 
 def number_rows(
     rows: DataFrame, order_by: Sequence[ColumnLike], name: str, start: int = 1
@@ -21,8 +20,15 @@ def number_rows(
     """``row_number()`` over the whole table, counted from ``start``, in column ``name``.
 
     The numbers are repeatable if ``order_by`` is unique. The sorted rows are materialized, so
-    the result is cheap to use several times. Only one count per slice is collected.
+    the result is cheap to use several times.
     """
+    return number_and_count(rows, order_by, name, start)[0]
+
+
+def number_and_count(
+    rows: DataFrame, order_by: Sequence[ColumnLike], name: str, start: int = 1
+) -> tuple[DataFrame, int]:
+    """:func:`number_rows`, and how many rows there are. One count per slice is collected."""
     ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     sliced = materialize(
         ordered.withColumns(
@@ -31,11 +37,13 @@ def number_rows(
     )
     slices = sliced.groupBy("_slice").agg(F.min("_serial"), F.count("*")).collect()
     shifts = [0] * (max((index for index, _, _ in slices), default=0) + 1)
+    count = 0
     for index, first_serial, size in sorted(slices):
-        shifts[index] = start - first_serial
-        start += size
+        shifts[index] = start + count - first_serial
+        count += size
+    # As one literal, even a list of many thousand shifts reaches the JVM in a single call.
     shift = F.get(F.from_json(F.lit(str(shifts)), "array<bigint>"), F.col("_slice"))
-    return sliced.withColumn(name, F.col("_serial") + shift).drop("_slice", "_serial")
+    return sliced.withColumn(name, F.col("_serial") + shift).drop("_slice", "_serial"), count
 
 
 def first_rows(
@@ -71,14 +79,15 @@ def with_running(
     """Add running sums and maxima within each group, up to and including each row.
 
     Rows first get a ``position`` that rises in steps of 1 along a group, which the expressions
-    may use. A task then handles one block of ``BLOCK_ROWS`` positions at a time, starting from
-    what the group gathered in earlier blocks. Nulls add nothing.
+    may use. Each block of positions then starts from what its group gathered in earlier blocks.
+    Blocks are as long as they are many, so no window exceeds the square root of the table's rows.
+    Nulls add nothing.
     """
     maxima = maxima or {}
     aggregates = {name: F.sum(value) for name, value in sums.items()}
     aggregates |= {name: F.max(value) for name, value in maxima.items()}
-    numbered = number_rows(rows, [*group_by, *order_by], position)
-    blocked = numbered.withColumn("_block", whole_quotient(position, BLOCK_ROWS))
+    numbered, count = number_and_count(rows, [*group_by, *order_by], position)
+    blocked = numbered.withColumn("_block", whole_quotient(position, isqrt(count) + 1))
 
     parts = blocked.groupBy("_block", *group_by).agg(
         F.max(position).alias("_until"), *(value.alias(name) for name, value in aggregates.items())

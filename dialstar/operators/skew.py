@@ -15,12 +15,13 @@ SALTS = "_salts"
 # A catalog or calendar up to this estimated size is sent to every executor.
 CATALOG_BYTES = 8 << 20
 
-# Heavy keys are found by counting one row in PROBE_STEP.
+# A key's size is estimated from one row in PROBE_STEP. From HEAVY_ROWS on, it gets one salt per
+# ROWS_PER_SALT, so the copies of its lookup rows stay a tiny share of the data.
 PROBE_STEP = 100
-HEAVY_ROWS = 2_000
+HEAVY_ROWS = 1_000
+ROWS_PER_SALT = 500
 MAX_HEAVY_KEYS = 10_000
 MAX_SALTS = 20_000
-ROWS_PER_SALT = 10_000
 
 
 def broadcast_if_small(catalog: DataFrame) -> DataFrame:
@@ -57,6 +58,7 @@ class HeavyKeys:
     The list only decides which task a row goes to; a key that is not on it is joined in the
     ordinary way. It holds two numbers for at most ``MAX_HEAVY_KEYS`` keys, so it is safe to
     broadcast, and it is the same on every evaluation, so both sides of a join agree on it.
+    ``coarseness`` multiplies the rows per salt, for lookups that are costly to copy.
     """
 
     def __init__(

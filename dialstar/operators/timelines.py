@@ -80,7 +80,7 @@ def join_in_force(
         return events
 
     # Lanes already divide a heavy key, so it needs fewer salts, and fewer copies of its spans.
-    heavy = HeavyKeys(events, [key], [event_id], coarseness=10)
+    heavy = HeavyKeys(events, [key], [event_id], coarseness=100)
     routed = heavy.spread(events).withColumn("_lane", F.pmod(_period(day), LANES)).drop(SALTS)
     periods = F.sequence(_period(FROM), F.least(_period(TO), _period(FROM) + (LANES - 1)))
     for timeline in timelines:

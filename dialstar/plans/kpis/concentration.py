@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dialstar.functions.amounts import REVENUE_TOTAL, ratio, total
 from dialstar.functions.columns import whole_quotient
-from dialstar.operators.ordering import number_rows
+from dialstar.operators.ordering import number_and_count
 from dialstar.plans.kpis.revenue import revenue_facts, revenue_sums
 from dialstar.plans.staging.cleanse import Staging
 from dialstar.plans.warehouse.star import open_star
@@ -59,8 +59,8 @@ def top_customers(revenue: DataFrame, count: int) -> DataFrame:
 def customer_deciles(revenue: DataFrame) -> DataFrame:
     """Exact tenths of the customers by their revenue over all time, with cumulative shares."""
     customers = revenue.groupBy("customer_id").agg(*revenue_sums()).select("customer_id", "revenue")
-    ranked = number_rows(customers, [F.desc("revenue"), "customer_id"], "place", start=0)
-    decile = whole_quotient(F.col("place") * 10, max(ranked.count(), 1)) + 1
+    ranked, count = number_and_count(customers, [F.desc("revenue"), "customer_id"], "place", 0)
+    decile = whole_quotient(F.col("place") * 10, max(count, 1)) + 1
     deciles = ranked.groupBy(decile.cast("int").alias("decile")).agg(
         F.count("*").alias("customers"),
         total("revenue", REVENUE_TOTAL).alias("revenue"),

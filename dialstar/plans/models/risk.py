@@ -36,7 +36,7 @@ class StagingBefore(Staging):
 
     def read(self, table: Table) -> DataFrame:
         rows = self._staging.read(table)
-        if "load_date" not in table.columns:
+        if not table.is_append_only:
             return rows
         return rows.where(F.col("load_date") < midnight(self.day))
 

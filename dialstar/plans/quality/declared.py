@@ -36,7 +36,7 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     staging, reports = Staging(spark, data_dir), []
     for table in STAGED_TABLES:
-        if "load_date" in table.columns:
+        if table.is_append_only:
             repeats = count_repeats(staging.read(table), table.id)
             reports.append(labelled(repeats, table_name=table.name, column_name=table.id))
     for table, field in _staged_fields():

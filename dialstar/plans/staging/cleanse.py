@@ -1,13 +1,11 @@
 """The cleansed views: one present-state row per id of each append-only staged table."""
 
-from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialstar.functions.amounts import CHARGE, INVOICE_AMOUNT, or_zero
-from dialstar.functions.dates import midnight
 from dialstar.functions.telecom import payment_status
 from dialstar.operators.latest import latest_per_key
 from dialstar.sources import schemas
@@ -61,20 +59,10 @@ class Staging(Inputs):
     def services(self) -> DataFrame:
         return self.present(schemas.STG_SERVICE)
 
-    def usage_between(self, first_day: date, end_day: date) -> DataFrame:
-        """The records from ``first_day`` until before ``end_day``, without reading older loads.
-
-        That misses only records which were loaded before they supposedly happened.
-        """
-        recent = F.col("load_date") >= midnight(first_day)
-        usage = present_state(self.read(schemas.STG_CDR).where(recent), schemas.STG_CDR)
-        started = F.col("usage_start")
-        return usage.where((started >= midnight(first_day)) & (started < midnight(end_day)))
-
     def present(self, table: Table) -> DataFrame:
-        """One row per id. A table without audit columns is staged whole and has no history."""
+        """One row per id, as staged."""
         rows = self.read(table)
-        return present_state(rows, table) if "load_date" in table.columns else rows
+        return present_state(rows, table) if table.is_append_only else rows
 
 
 def cleanse_customer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,15 +33,18 @@ def stage_customer_changes(
     """Append the source customers changed since the high-water mark to staging, and return them.
 
     The mark is the newest ``last_updated`` already staged, so it moves only together with the
-    rows, and a second run appends nothing. A new store starts from the ``stg_customer`` of
-    ``data_dir``. The row count and the new mark go to ``extract_audit``.
+    rows, and a second run appends nothing. If ``staging_dir`` has no ``stg_customer`` yet, it
+    gets a copy of that in ``data_dir``. The row count and the new mark go to ``extract_audit``.
     """
     inputs, store = Inputs(spark, data_dir, verify=True), Store(spark, staging_dir)
     source, table = inputs.read(SRC_CUSTOMER), STG_CUSTOMER.name
-    if table not in store:
-        store.replace(table, inputs.read(STG_CUSTOMER))
+    staging = Inputs(spark, store.root, verify=True)
+    if STG_CUSTOMER in staging:
+        mark = customer_mark(staging.read(STG_CUSTOMER))
+    else:
+        copied = store.replace(table, inputs.read(STG_CUSTOMER), mark=F.max("last_updated"))
+        mark = copied.metrics["mark"]
 
-    mark = customer_mark(store.read(table))
     changed = source.where(is_beyond_mark("last_updated", mark, run_time))
     audited = with_audit_columns(changed, run_time, source_system)
     written = store.append(table, audited, mark=F.max("last_updated"))
@@ -68,9 +71,9 @@ def stage_source_tables(
 
     def stage(table: Table) -> tuple:
         source = source_of(table)
-        exported = inputs.read_as_stored(source.name)
+        exported = inputs.read_unchecked(source)
         rows = source.convert(exported) if convert else source.conform(exported)
-        if "load_date" in table.columns:
+        if table.is_append_only:
             written = store.append(table.name, with_audit_columns(rows, run_time, source_system))
         else:
             written = store.replace(table.name, rows)

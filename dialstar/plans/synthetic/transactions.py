@@ -10,7 +10,7 @@ from dialstar.business import BUSINESS_DATE, MEGABYTES, MESSAGES, MINUTES
 from dialstar.functions.amounts import INVOICE_AMOUNT, QUANTITY, rated_charge
 from dialstar.functions.draws import DEFAULT_SEED, Draws
 from dialstar.functions.telecom import is_active_on, is_roaming
-from dialstar.operators.ordering import number_rows
+from dialstar.operators.ordering import number_and_count, number_rows
 from dialstar.operators.skew import broadcast_if_small
 from dialstar.plans.billing.periods import expand_periods, postpaid_assignments
 from dialstar.plans.staging.cleanse import Staging
@@ -120,6 +120,6 @@ def synthetic_usage(
 
 def _with_random_row(rows: DataFrame, candidates: DataFrame, draws: Draws) -> DataFrame:
     """Join each row to one candidate drawn at random, by numbering them and drawing a number."""
-    numbered = number_rows(candidates, candidates.columns[:1], "_pick")
-    pick = draws.integer(candidates.columns[0], 1, max(numbered.count(), 1))
+    numbered, count = number_and_count(candidates, candidates.columns[:1], "_pick")
+    pick = draws.integer(candidates.columns[0], 1, max(count, 1))
     return rows.withColumn("_pick", pick).join(broadcast_if_small(numbered), "_pick").drop("_pick")

@@ -28,14 +28,16 @@ def merge_dim_customer(
     """Merge ``src_customer`` into the stored dimension, and return each version with its action.
 
     A warehouse without the dimension first gets it from staging. The run day defaults to the
-    business date, or to the day of the last staged load if that is later.
+    business date, or to the day of the last staged load if that is later. Facts and bridge are
+    not touched: reload them to let them use the new versions.
     """
     staging, store = Staging(spark, data_dir, verify=True), Store(spark, warehouse_dir)
+    last_load = staging.read(STG_CUSTOMER).agg(F.max(day_of("load_date"))).first()[0] or date.min
+    run_day = run_day or max(BUSINESS_DATE, last_load)
+    if run_day < last_load:
+        raise ValueError(f"Cannot merge {run_day}: staging already reflects {last_load}.")
     if DIM_CUSTOMER.name not in store:
         reload_tables(store, staging, [DIM_CUSTOMER])
-    if run_day is None:
-        last_load_day = staging.read(STG_CUSTOMER).agg(F.max(day_of("load_date"))).first()[0]
-        run_day = max(BUSINESS_DATE, last_load_day or date.min)
     return merge_snapshot(store, staging.read(SRC_CUSTOMER), run_day)
 
 

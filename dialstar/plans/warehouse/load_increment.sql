@@ -1,0 +1,3 @@
+-- A first run takes in all of staging.
+-- uses: master_etl_load
+SELECT * FROM master_etl_load

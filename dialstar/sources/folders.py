@@ -13,9 +13,13 @@ class Folder:
         self._path = self._hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        """Whether there is anything at the path."""
+        return self._files.exists(self._path)
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 

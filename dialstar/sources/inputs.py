@@ -4,14 +4,18 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dialstar.sources.folders import Folder
 from dialstar.sources.schemas import Table
 from dialstar.sources.store import Store
 
 
 class Inputs:
-    """The tables of one folder: each a file or folder ``NAME.parquet``, or part of a store.
+    """The tables of one folder.
 
-    With ``verify``, a table's files are first checked against its declaration, which takes a
+    A table is the file or folder ``NAME.parquet`` that a feed delivers, or what this library's
+    jobs have written to a store in the folder. An append-only table can be both together.
+
+    With ``verify``, delivered files are first checked against their declaration, which takes a
     small job. Jobs that publish tables do that; reports read what those have accepted.
     """
 
@@ -21,31 +25,54 @@ class Inputs:
         self._verify = verify
         self._opened: dict[str, DataFrame] = {}
 
+    def __contains__(self, table: Table) -> bool:
+        return table.name in self._store or self._is_delivered(table)
+
     def read(self, table: Table) -> DataFrame:
         """A table. Its files are listed once, so every use in a job sees the same rows."""
         if table.name not in self._opened:
             self._opened.setdefault(table.name, self._open(table))
         return self._opened[table.name]
 
-    def read_as_stored(self, name: str) -> DataFrame:
-        """A table with whatever columns its files have."""
-        if name in self._store:
-            return self._store.read(name)
-        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+    def read_unchecked(self, table: Table) -> DataFrame:
+        """A source table with whatever columns its files have."""
+        if table.name in self._store:
+            return self._store.read(table.name)
+        return self.spark.read.parquet(self._path(table))
 
     def stream(self, table: Table, max_batch_bytes: int | None = None) -> DataFrame:
-        """A table as a stream of the files that arrive in ``NAME.parquet``, oldest first."""
-        reader = self.spark.readStream.schema(table.schema)
+        """An append-only table as a stream of its files, oldest first.
+
+        The stream also sees files that a staging job wrote but did not commit, or that
+        compaction rewrote. Those arrive as repeated rows.
+        """
+        if table not in self:
+            raise LookupError(f"There is no table {table.name} in {self.folder}.")
+        # By default Spark would ignore a file that is dated a week before the newest one.
+        reader = self.spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
         if max_batch_bytes:
             reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-        # The file source takes a folder or a pattern. As a pattern, the name can be either.
-        return reader.parquet(f"{self.folder}/{{{table.name}.parquet}}")
+        return reader.parquet(f"{self.folder}/{{{table.name}.parquet,{table.name}/write=*}}")
 
     @cached_property
     def _store(self) -> Store:
         return Store(self.spark, self.folder)
 
+    def _path(self, table: Table) -> str:
+        return f"{self.folder}/{table.name}.parquet"
+
+    def _is_delivered(self, table: Table) -> bool:
+        return Folder(self.spark, self._path(table)).exists()
+
     def _open(self, table: Table) -> DataFrame:
-        if self._verify or table.name in self._store:
-            return table.conform(self.read_as_stored(table.name))
-        return self.spark.read.schema(table.schema).parquet(f"{self.folder}/{table.name}.parquet")
+        if table.name not in self._store:
+            return self._delivered(table)
+        stored = table.conform(self._store.read(table.name))
+        if table.is_append_only and self._is_delivered(table):
+            return stored.unionByName(self._delivered(table))
+        return stored
+
+    def _delivered(self, table: Table) -> DataFrame:
+        if self._verify:
+            return table.conform(self.spark.read.parquet(self._path(table)))
+        return self.spark.read.schema(table.schema).parquet(self._path(table))

@@ -54,6 +54,11 @@ class Table:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def is_append_only(self) -> bool:
+        """Whether the table gathers the rows of many loads, rather than holding one state."""
+        return "load_date" in self.columns
+
     @property
     def schema(self) -> T.StructType:
         return T.StructType([T.StructField(field.name, field.type) for field in self.fields])

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from dialstar.operators import ordering, skew
+from dialstar.operators import skew
 from dialstar.session import build_session
 from tests.support.awkward import write_awkward_tables
 
@@ -68,7 +68,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure, monkeypatch):
-    """Make a few rows take the paths of a large table: shuffles, salts, slices and blocks."""
+    """Make a few rows take the paths of a large table: shuffles, salts and slices."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.shuffle.partitions", "3")
@@ -76,4 +76,3 @@ def as_if_large(configure, monkeypatch):
     monkeypatch.setattr(skew, "HEAVY_ROWS", 8)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 3)
     monkeypatch.setattr(skew, "MAX_HEAVY_KEYS", 5)
-    monkeypatch.setattr(ordering, "BLOCK_ROWS", 7)

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from dialstar.plans.quality.gate import staging_quality_gate
 from dialstar.plans.staging.extract import stage_customer_changes
 from dialstar.plans.staging.usage_files import parse_usage_lines, stage_cdr_files
+from dialstar.plans.usage.records import daily_usage
 from dialstar.plans.warehouse.audit import preview_staging
 from dialstar.sources.inputs import Inputs
-from dialstar.sources.schemas import CDR_EXPORT, STAGED_FEEDS, STG_CDR
+from dialstar.sources.schemas import CDR_EXPORT, STAGED_FEEDS, STG_CDR, STG_CUSTOMER
 from dialstar.sources.store import Store
+from dialstar.streaming.warehouse_feeds import stream_daily_usage
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.faults import Stopped, stopped_at_commit
 from tests.support.tables import customer, moment, record, write_inputs
@@ -82,6 +84,21 @@ def test_customer_changes_are_appended_once(spark, tmp_path):
     assert tuples(audit) == [(0, mark), (2, mark)]
 
 
+def test_jobs_and_streams_see_appended_rows_beside_delivered_ones(spark, tmp_path):
+    data = write_inputs(
+        tmp_path,
+        stg_cdr=[record(1, 1, "2025-01-01")],
+        cdr_export=[line(1, f"2|2|3|{TIMES}|1|1")],
+        stg_customer=[customer(1)],
+        src_customer=[customer(1), customer(2, last_updated="2025-02-01")],
+    )
+    stage_cdr_files(spark, data, staging_dir=data)
+    stage_customer_changes(spark, data, staging_dir=data)
+    assert tuples(Inputs(spark, data).read(STG_CUSTOMER).select("customer_id")) == [(1,), (2,)]
+    assert daily_usage(spark, data).count() == 2
+    assert_same_rows(stream_daily_usage(spark, data), daily_usage(spark, data))
+
+
 def test_the_gate_loses_no_row_and_passes_each_id_at_most_once(spark, awkward, tmp_path):
     staging_quality_gate(spark, awkward, tmp_path)
     store = Store(spark, tmp_path)

@@ -115,6 +115,18 @@ def test_a_running_stream_unites_sessions_across_a_month_end(spark, tmp_path):
     assert tuples(sessions) == [(1, moment(times[0]), moment(times[1]), 3)]
 
 
+def test_a_file_that_is_dated_long_ago_is_not_ignored(spark, tmp_path):
+    write_file(tmp_path / "stg_cdr.parquet" / "new.parquet", STG_CDR, [record(1, 1, "2025-01-01")])
+    stream_daily_usage(spark, tmp_path, tmp_path / "out")
+    deliver(tmp_path, STG_CDR, [record(2, 1, "2025-01-01")])
+    assert stream_daily_usage(spark, tmp_path, tmp_path / "out").first().records == 2
+
+
+def test_a_stream_of_a_missing_table_is_an_error(spark, tmp_path):
+    with pytest.raises(LookupError, match="no table stg_cdr"):
+        stream_daily_usage(spark, tmp_path)
+
+
 def test_a_stream_refuses_the_store_of_another_job(spark, awkward, tmp_path):
     Store(spark, tmp_path).commit()
     with pytest.raises(ValueError, match="needs its own"):

@@ -216,13 +216,14 @@ def test_a_merge_closes_opens_inserts_and_then_overwrites(spark, warehouse_dir,
     "snapshot, run_day, complaint",
     [
         ([customer(1), customer(1)], "2025-03-10", "more than once"),
-        ([customer(1)], "2025-02-14", "already reflects 2025-02-15"),
+        ([customer(1)], "2025-02-14", "dimension already reflects 2025-02-15"),
+        ([customer(1)], "2024-12-31", "staging already reflects 2025-01-01"),
     ],
 )
 def test_a_merge_refuses_what_would_make_versions_overlap(
     spark, loaded, warehouse_dir, tmp_path, snapshot, run_day, complaint
 ):
-    data = write_inputs(tmp_path / "data", src_customer=snapshot)
+    data = write_inputs(tmp_path / "data", src_customer=snapshot, stg_customer=[customer(1)])
     with pytest.raises(ValueError, match=complaint):
         merge_dim_customer(spark, data, warehouse_dir, day(run_day))
     assert Store(spark, warehouse_dir).version == loaded.version
