@@ -1,6 +1,6 @@
 """General helpers for building column expressions."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import or_
 
@@ -26,6 +26,12 @@ def first_label(otherwise: str | None = None, **conditions: Column) -> Column:
     return F.coalesce(*labels, F.lit(otherwise).cast("string"))
 
 
+def row_for_each(*rows: Mapping[str, object]) -> Column:
+    """A generator that turns a row into several, each given as its named columns or constants."""
+    structs = [F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows]
+    return F.inline(F.array(*structs))
+
+
 def whole_quotient(dividend: ColumnLike, divisor: int) -> Column:
     """Integer division that stays exact for 64-bit values."""
     return F.call_function("div", column(dividend), F.lit(divisor))

@@ -11,6 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dialstar.functions.columns import row_for_each
 from dialstar.operators.skew import lookup_join
 from dialstar.sources.scratch import materialize
 
@@ -38,12 +39,9 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
 
 def _both_ways(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Each link between different nodes, once in each direction."""
-    directions = [
-        F.struct(F.col(node).alias("node"), F.col(neighbour).alias("neighbour"))
-        for node, neighbour in ((left, right), (right, left))
-    ]
-    links = edges.where(F.col(left) != F.col(right))
-    return links.select(F.inline(F.array(*directions))).distinct()
+    one, other = F.col(left), F.col(right)
+    directions = row_for_each({"node": one, "neighbour": other}, {"node": other, "neighbour": one})
+    return edges.where(one != other).select(directions).distinct()
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialstar.functions.columns import ColumnLike
-from dialstar.functions.dates import or_open_end
+from dialstar.functions.dates import month_of, or_open_end
 from dialstar.operators.latest import latest_per_key
 from dialstar.operators.skew import SALT, SALTS, HeavyKeys
 
@@ -61,6 +61,16 @@ def in_force_on(timeline: DataFrame, day: date) -> DataFrame:
     return timeline.where(F.lit(day).between(F.col(FROM), F.col(TO))).drop(FROM, TO)
 
 
+def at_month_ends(timeline: DataFrame) -> DataFrame:
+    """Each span as the months whose last day it covers, from ``first_month`` to ``last_month``.
+
+    A span that covers no month's end is left out.
+    """
+    last_month = F.add_months(month_of(F.date_add(TO, 1)), -1)
+    ranges = timeline.withColumns({"first_month": month_of(FROM), "last_month": last_month})
+    return ranges.where(F.col("first_month") <= F.col("last_month")).drop(FROM, TO)
+
+
 def join_in_force(
     events: DataFrame,
     timelines: Sequence[DataFrame],

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from dialstar.business import BUSINESS_DATE
 from dialstar.functions.amounts import INVOICE_TOTAL, REVENUE_TOTAL, ratio, total
-from dialstar.functions.dates import month_of
 from dialstar.operators.periods import Period, members_by_month
 from dialstar.operators.stacking import stack
+from dialstar.operators.timelines import FROM, at_month_ends
 from dialstar.plans.kpis.revenue import revenue_facts, revenue_sums
 from dialstar.plans.kpis.subscriber_base import active_months, reporting_period
 from dialstar.plans.staging.cleanse import Staging
+from dialstar.plans.warehouse.dimensions import version_timeline
 from dialstar.plans.warehouse.star import open_star
 
 _SEGMENT = ["region", "customer_type"]
@@ -61,13 +62,10 @@ def subscribers_by_segment(customers: DataFrame, versions: DataFrame, period: Pe
 
     A first version also stands for earlier months, which a corrected activation date can add.
     """
-    is_first = F.row_number().over(Window.partitionBy("customer_id").orderBy("effective_from")) == 1
-    reigns = versions.select(
-        "customer_id",
-        *_SEGMENT,
-        F.when(~is_first, month_of("effective_from")).alias("from_month"),
-        F.add_months(month_of(F.date_add("effective_to", 1)), -1).alias("to_month"),
-    )
+    is_first = F.row_number().over(Window.partitionBy("customer_id").orderBy(FROM)) == 1
+    first_day = F.when(is_first, period.first).otherwise(F.col(FROM))
+    reigns = at_month_ends(version_timeline(versions).withColumn(FROM, first_day))
+    reigns = reigns.withColumnsRenamed({"first_month": "from_month", "last_month": "to_month"})
     ranges = active_months(customers).join(reigns, "customer_id")
     narrowed = ranges.select(
         *_SEGMENT,

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from dialstar.business import BUSINESS_DATE, CALENDAR_START
 from dialstar.functions.amounts import ratio
+from dialstar.functions.columns import row_for_each
 from dialstar.functions.dates import month_after, month_of, or_open_end
 from dialstar.operators.periods import Period, members_by_month
 from dialstar.operators.stacking import stack
-from dialstar.operators.timelines import FROM, TO
+from dialstar.operators.timelines import at_month_ends
 from dialstar.plans.staging.cleanse import Staging
 from dialstar.plans.warehouse.dimensions import product_holdings
 
@@ -100,22 +101,24 @@ def churn_by_month(customers: DataFrame, period: Period) -> DataFrame:
 def churn_by_holding(customers: DataFrame, holdings: DataFrame, period: Period) -> DataFrame:
     """Churn per month and ``product_id``, from ranges of months and not from customer-months.
 
-    The group without a product is the whole base less the holders of every product.
+    Everyone starts in the group without a product, and each holding moves them out of it.
     """
     base = _months_in_base(customers)
-    held = base.join(holdings.where(F.col("product_id").isNotNull()), "customer_id").select(
-        "product_id",
-        F.greatest("first_month", month_after(FROM)).alias("first_month"),
-        F.least("last_month", month_of(F.date_add(TO, 1))).alias("last_month"),
-        (F.col("last_month") <= F.date_add(TO, 1)).alias("ends_by_leaving"),
+    opened_with = at_month_ends(holdings).select(
+        "customer_id",
+        F.col("product_id").alias("held"),
+        month_after("first_month").alias("held_from"),
+        month_after("last_month").alias("held_to"),
     )
-    product_and_none = F.posexplode(F.array("product_id", F.lit(None))).alias("is_none", "product")
-    signed = held.select("*", product_and_none).withColumns(
-        {"product_id": F.col("product"), "sign": 1 - 2 * F.col("is_none")}
+    moves = base.join(opened_with, "customer_id").select(
+        F.greatest("first_month", "held_from").alias("first_month"),
+        F.least("last_month", "held_to").alias("last_month"),
+        (F.col("last_month") <= F.col("held_to")).alias("ends_by_leaving"),
+        row_for_each({"product_id": F.col("held"), "sign": 1}, {"product_id": None, "sign": -1}),
     )
     everyone = base.withColumns({"ends_by_leaving": F.lit(True), "sign": F.lit(1)})
     counts = members_by_month(
-        stack([signed, everyone]), period, ["product_id", "ends_by_leaving"], F.col("sign")
+        stack([everyone, moves]), period, ["product_id", "ends_by_leaving"], F.col("sign")
     )
     totals = counts.groupBy("month", "product_id").agg(
         F.sum("members").alias("members"),

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from dialstar.business import BUSINESS_DATE, CALENDAR_START
 from dialstar.functions.amounts import ratio
-from dialstar.functions.dates import last_month_end, month_index
+from dialstar.functions.columns import row_for_each
+from dialstar.functions.dates import last_month_end, month_after, month_index
 from dialstar.operators.ordering import with_predecessor
 from dialstar.operators.periods import Period
 from dialstar.operators.skew import broadcast_if_small
 from dialstar.operators.stacking import stack
-from dialstar.operators.timelines import FROM, TO
+from dialstar.operators.timelines import at_month_ends
 from dialstar.plans.staging.cleanse import Staging
 from dialstar.plans.warehouse.dimensions import product_holdings
 from dialstar.sources.scratch import materialize
@@ -66,32 +67,9 @@ def transition_rates(holdings: DataFrame, products: DataFrame, observed: Period)
     Every product has a row for staying, which also carries its ``holders`` at the period's end.
     A product that was never held keeps all its customers.
     """
-    final = month_index(observed.last_month)
-    first, last, product = F.col("first"), F.col("last"), F.col("product_id")
-    runs = holdings.select(
-        "customer_id",
-        product,
-        F.greatest(month_index(FROM), month_index(observed.first_month)).alias("first"),
-        F.least(month_index(F.date_add(TO, 1)) - 1, final).alias("last"),
-    ).where(first <= last)
-    in_order = Window.partitionBy("customer_id").orderBy(first)
-    successor = F.when(F.lead(first).over(in_order) == last + 1, F.lead(product).over(in_order))
-    endings = (
-        runs.withColumn("successor", successor)
-        .groupBy(product, "successor")
-        .agg(
-            F.sum(last - first).alias("stays"),
-            F.count_if(last < final).alias("exits"),
-            F.count_if(last == final).alias("holders"),
-        )
-    )
-    outcomes = F.stack(F.lit(2), product, "stays", "holders", "successor", "exits", F.lit(None))
-    flows = stack(
-        [
-            endings.select(product, outcomes.alias("next_product_id", "cases", "holders")),
-            products.select(product, product.alias("next_product_id")),
-        ]
-    )
+    product = F.col("product_id")
+    staying_put = products.select(product, product.alias("next_product_id"))
+    flows = stack([_observed_flows(holdings, observed), staying_put])
     totals = flows.groupBy(product, "next_product_id").agg(
         F.zeroifnull(F.sum("cases")).alias("cases"), F.zeroifnull(F.sum("holders")).alias("holders")
     )
@@ -116,3 +94,24 @@ def project_mix(rates: DataFrame, months: int) -> DataFrame:
         )
     steps = F.posexplode("path").alias("months_ahead", "expected_customers")
     return mix.select("product_id", steps)
+
+
+def _observed_flows(holdings: DataFrame, observed: Period) -> DataFrame:
+    """Each run of month ends with one holding, as many ``cases`` of staying and one of leaving."""
+    first, last, product = F.col("first_month"), F.col("last_month"), F.col("product_id")
+    runs = (
+        at_month_ends(holdings)
+        .withColumn("first_month", F.greatest(first, observed.first_month))
+        .withColumn("last_month", F.least(last, observed.last_month))
+        .where(first <= last)
+    )
+    in_order = Window.partitionBy("customer_id").orderBy(first)
+    is_followed = F.lead(first).over(in_order) == month_after(last)
+    linked = runs.withColumn("successor", F.when(is_followed, F.lead(product).over(in_order)))
+    stays = month_index(last) - month_index(first)
+    still_held = (last == observed.last_month).cast("int")
+    outcomes = row_for_each(
+        {"next_product_id": product, "cases": stays, "holders": still_held},
+        {"next_product_id": F.col("successor"), "cases": 1 - still_held, "holders": 0},
+    )
+    return linked.select(product, outcomes)

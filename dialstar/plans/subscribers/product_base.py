@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from dialstar.business import BUSINESS_DATE
 from dialstar.functions.amounts import FEE, INVOICE_TOTAL, total
-from dialstar.functions.columns import first_label
-from dialstar.functions.dates import month_of
+from dialstar.functions.columns import first_label, row_for_each
+from dialstar.functions.dates import month_after
 from dialstar.operators.periods import Period, explode_months
 from dialstar.operators.skew import broadcast_if_small
 from dialstar.operators.stacking import stack
-from dialstar.operators.timelines import FROM, TO, covered_spans
+from dialstar.operators.timelines import FROM, TO, at_month_ends, covered_spans
 from dialstar.plans.kpis.subscriber_base import reporting_period
 from dialstar.plans.staging.cleanse import Staging
 from dialstar.plans.warehouse.dimensions import product_holdings
@@ -40,9 +40,11 @@ def recurring_fee_movement(
 def holders_by_day(assignments: DataFrame, products: DataFrame, period: Period) -> DataFrame:
     """A running sum of arrivals and departures, so no assignment is expanded into its days."""
     spans = covered_spans(assignments, ["customer_id", "product_id"], "start_date", "end_date")
-    edges = F.create_map(F.lit(1), F.col(FROM), F.lit(-1), F.date_add(TO, 1))
+    edges = row_for_each(
+        {"day": F.col(FROM), "change": 1}, {"day": F.date_add(TO, 1), "change": -1}
+    )
     changes = (
-        spans.select("product_id", F.explode(edges).alias("change", "day"))
+        spans.select("product_id", edges)
         .groupBy("product_id", F.greatest("day", F.lit(period.first)).alias("cal_date"))
         .agg(F.sum("change").alias("change"))
     )
@@ -53,31 +55,11 @@ def holders_by_day(assignments: DataFrame, products: DataFrame, period: Period)
     )
 
 
-def month_end_changes(holdings: DataFrame, value: str) -> DataFrame:
-    """The months in which a customer's holding at the month's end differs from the last one.
-
-    ``opening`` and ``closing`` are the column ``value`` of the holdings at the two month ends,
-    or null where there is none. Months in which a holding simply goes on give no row.
-    """
-    first_month, month_past = month_of(FROM), month_of(F.date_add(TO, 1))
-    edges = F.create_map(F.lit(True), first_month, F.lit(False), month_past)
-    seen_at_month_end = holdings.where(first_month < month_past)
-    begins = F.col("begins")
-    return (
-        seen_at_month_end.select("customer_id", value, F.explode(edges).alias("begins", "month"))
-        .groupBy("customer_id", "month")
-        .agg(
-            F.max(F.when(~begins, F.col(value))).alias("opening"),
-            F.max(F.when(begins, F.col(value))).alias("closing"),
-        )
-    )
-
-
 def fee_movements(holdings: DataFrame, products: DataFrame, period: Period) -> DataFrame:
     """One row per month: opening fees, the four signed movements, and closing fees."""
     fees = broadcast_if_small(products.select("product_id", "monthly_fee"))
-    changes = month_end_changes(holdings.join(fees, "product_id"), "monthly_fee")
-    opening, closing = (F.coalesce(name, F.lit(0).cast(FEE)) for name in ("opening", "closing"))
+    changes = _fee_changes(holdings.join(fees, "product_id"))
+    opening, closing = F.col("opening"), F.col("closing")
     movement = first_label(
         gained=opening == 0, lost=closing == 0, upgraded=closing > opening, otherwise="downgraded"
     )
@@ -98,3 +80,21 @@ def fee_movements(holdings: DataFrame, products: DataFrame, period: Period) -> D
         .groupBy("month")
         .agg(*(total(part, INVOICE_TOTAL).alias(name) for name, part in parts.items()))
     )
+
+
+def _fee_changes(priced_holdings: DataFrame) -> DataFrame:
+    """A customer's ``opening`` and ``closing`` fee, for only the months in which a holding turns.
+
+    A holding sets the closing fee of its first month, and the opening fee of that after its last.
+    """
+    fee, nothing = F.col("monthly_fee"), F.lit(0).cast(FEE)
+    edges = row_for_each(
+        {"month": F.col("first_month"), "opening": nothing, "closing": fee},
+        {"month": month_after("last_month"), "opening": fee, "closing": nothing},
+    )
+    return (
+        at_month_ends(priced_holdings)
+        .select("customer_id", edges)
+        .groupBy("customer_id", "month")
+        .agg(total("opening", FEE).alias("opening"), total("closing", FEE).alias("closing"))
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialstar.business import BUSINESS_DATE, CALENDAR_START, POSTPAID, PREPAID
+from dialstar.functions.columns import row_for_each
 from dialstar.functions.dates import midnight
 from dialstar.functions.draws import DEFAULT_SEED, Draws
 from dialstar.operators.ordering import number_rows
@@ -95,11 +96,14 @@ def synthetic_assignments(
     )
     switch = F.lit(switch_day).cast("date")
     first_end = F.coalesce(F.date_sub(switch, 1), "deactivation_date")
-    spans = F.stack(F.lit(2), "activation_date", first_end, switch, "deactivation_date")
+    spans = row_for_each(
+        {"start_date": F.col("activation_date"), "end_date": first_end},
+        {"start_date": switch, "end_date": F.col("deactivation_date")},
+    )
     order = ["customer_id", "start_date"]
     assignments = (
         customers.join(broadcast_if_small(offers), "customer_type")
-        .select("customer_id", "offers", "last_updated", spans.alias("start_date", "end_date"))
+        .select("customer_id", "offers", "last_updated", spans)
         .where(F.col("start_date").isNotNull())
         .withColumn("product_id", Draws(seed, *order).element("product", "offers"))
         .drop("offers")

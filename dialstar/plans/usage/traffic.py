@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dialstar.functions.amounts import ratio
+from dialstar.functions.columns import row_for_each
 from dialstar.functions.dates import clock_slot, day_of
 from dialstar.operators.timelines import join_in_force
 from dialstar.plans.staging.cleanse import Staging
@@ -38,12 +39,12 @@ def busiest_hours(usage: DataFrame, versions: DataFrame) -> DataFrame:
         .groupBy("region", "usage_date", "hour")
         .agg(F.sum("records").alias("records"), F.count("*").alias("customers"))
     )
-    busiest = F.col("records") * 24 - F.col("hour")
+    most_then_earliest = F.col("records") * 24 - F.col("hour")
     return hours.groupBy("region", "usage_date").agg(
         F.sum("records").alias("day_records"),
-        F.max_by("hour", busiest).alias("busy_hour"),
+        F.max_by("hour", most_then_earliest).alias("busy_hour"),
         F.max("records").alias("busy_records"),
-        F.max_by("customers", busiest).alias("busy_customers"),
+        F.max_by("customers", most_then_earliest).alias("busy_customers"),
         ratio(F.max("records"), F.sum("records")).alias("busy_share"),
     )
 
@@ -54,10 +55,12 @@ def concurrency_peaks(usage: DataFrame) -> DataFrame:
     Each few minutes of a service are swept on their own, and yield only their own peak and net
     change. A second sweep over those summaries adds what was already open when a slot began.
     """
-    edges = F.stack(F.lit(2), "usage_start", F.lit(1), "usage_end", F.lit(-1))
+    edges = row_for_each(
+        {"at": F.col("usage_start"), "change": 1}, {"at": F.col("usage_end"), "change": -1}
+    )
     instants = (
         usage.where(F.col("usage_end") > F.col("usage_start"))
-        .select("service_id", edges.alias("at", "change"))
+        .select("service_id", edges)
         .groupBy("service_id", "at")
         .agg(F.sum("change").alias("change"), (F.max("change") > 0).alias("has_start"))
         .withColumn("slot", clock_slot("at", _SLOT_MINUTES))

@@ -42,7 +42,7 @@ def master_etl_load(
     """Rebuild all seven tables from staging, and return the rows loaded and rejected per table.
 
     The tables appear together at the end, so a run that fails leaves the previous warehouse
-    whole. Running again over the same input changes no count, amount or dimension key.
+    whole. Running again over the same input gives the same tables, keys included.
     """
     store = Store(spark, warehouse_dir)
     staging = Staging(spark, data_dir, verify=True)

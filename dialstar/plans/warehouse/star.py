@@ -72,7 +72,7 @@ class StoredStar(Star):
         return (
             self._store.read(schemas.FACT_USAGE.name)
             .join(broadcast_if_small(services), "service_sk")
-            .join(self._customers, "cust_sk")
+            .join(self._customers, "cust_sk", "left")
             .withColumn("usage_date", key_date("date_sk"))
         )
 
@@ -95,7 +95,9 @@ class StoredStar(Star):
 
     @cached_property
     def _customers(self) -> DataFrame:
-        return self.versions.select("cust_sk", "region", "customer_type")
+        # Knowing that the key is unique, Spark skips an outer join whose columns go unused.
+        unique = self.versions.dropDuplicates(["cust_sk"])
+        return unique.select("cust_sk", "region", "customer_type")
 
 
 class StagedStar(Star):

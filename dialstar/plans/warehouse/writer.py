@@ -133,8 +133,10 @@ class StarWriter:
         self, table: Table, placed: DataFrame, amount: str, months: Sequence[date] | None
     ) -> None:
         # One range sort both numbers the facts and clusters them by date for the month folders.
+        # Rejects have a reason, so they sort last and leave no gaps in the keys.
         order = dict.fromkeys(["reason", "date_sk", *table.natural_key])
-        keyed = number_rows(placed, list(order), table.id, self._next_key(table))
+        first_key = 1 if months is None else self._next_key(table)
+        keyed = number_rows(placed, list(order), table.id, first_key)
         typed = [F.col(field.name).cast(field.type) for field in table.fields]
         month = month_of(key_date("date_sk")).alias(MONTH)
         facts = placement.loadable(keyed).select(*typed, month)

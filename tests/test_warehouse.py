@@ -14,10 +14,12 @@ from dialstar.plans.quality.integrity import check_warehouse_integrity
 from dialstar.plans.warehouse.customer_merge import merge_dim_customer
 from dialstar.plans.warehouse.dimensions import calendar_days
 from dialstar.plans.warehouse.full_load import load_dim_product, load_dim_service, master_etl_load
+from dialstar.plans.warehouse.star import StoredStar
 from dialstar.sources.schemas import STAR_TABLES
 from dialstar.sources.store import Store
 from tests.support.compare import tuples
 from tests.support.faults import Stopped, stopped_at_commit
+from tests.support.plans import executed_plan
 from tests.support.tables import assignment, customer, day, invoice, record, service, write_inputs
 
 MOVE = {"region": "South", "load_date": "2025-02-15 02:00"}
@@ -134,11 +136,10 @@ def test_what_cannot_be_loaded_is_stored_once_with_its_reason(loaded):
     ]
 
 
-def test_a_second_run_changes_no_count_amount_or_dimension(spark, data, loaded, warehouse_dir):
+def test_a_second_run_changes_nothing(spark, data, loaded, warehouse_dir):
     audit = master_etl_load(spark, data, warehouse_dir)
     assert tuples(audit) == tuples(loaded.read("load_audit").drop("run"))
-    before, after = contents(loaded), contents(Store(spark, warehouse_dir))
-    assert all(after[name] == before[name] for name in before if name.startswith("dim_"))
+    assert contents(Store(spark, warehouse_dir)) == contents(loaded)
 
 
 def test_a_failed_run_leaves_the_warehouse_whole(spark, loaded, warehouse_dir, tmp_path, caplog):
@@ -182,6 +183,12 @@ def test_the_integrity_check_finds_exactly_the_damage_done(spark, data, warehous
     ]
 
 
+def test_usage_is_joined_to_customers_only_if_a_report_needs_them(loaded):
+    usage = StoredStar(loaded).usage
+    assert "region" in executed_plan(usage.groupBy("region").count())
+    assert "cust_sk" not in executed_plan(usage.groupBy("service_name").sum("total_quantity"))
+
+
 def test_a_failed_refresh_leaves_the_mart_as_it_was(spark, data, loaded, tmp_path):
     scorecard = refresh_kpi_mart(spark, data, loaded.root, tmp_path)
     february = scorecard.where(F.col("month") == day("2025-02-01")).first()
