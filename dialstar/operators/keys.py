@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialstar.operators.ordering import number_rows
+from dialstar.sources.scratch import materialize
 
 
-def fill_keys(rows: DataFrame, key: str, natural_key: Sequence[str], start: int) -> DataFrame:
-    """Number the rows whose ``key`` is null from ``start``, in natural-key order."""
-    numbered = number_rows(rows, [F.col(key).isNotNull(), *natural_key], "_new_key", start)
-    return numbered.withColumn(key, F.coalesce(key, "_new_key")).drop("_new_key")
+def fill_keys(rows: DataFrame, key: str, order_by: Sequence[str], start: int) -> DataFrame:
+    """Number the rows whose ``key`` is null from ``start``. The others need no sorting."""
+    rows, is_new = materialize(rows), F.col(key).isNull()
+    numbered = number_rows(rows.where(is_new).drop(key), order_by, key, start)
+    return rows.where(~is_new).unionByName(numbered)
 
 
 def carry_keys(

@@ -91,7 +91,7 @@ def absorb_usage(store: Store, staged: DataFrame) -> list[date] | None:
     """
     arrivals = latest_per_key(staged.drop("usage_end", "source_system"), ["cdr_id"], "load_date")
     if USAGE_LOG in store:
-        revisions = materialize(_revisions(store.read(USAGE_LOG), arrivals, staged))
+        revisions = materialize(_revisions(store.read(USAGE_LOG), materialize(arrivals)))
         store.append(USAGE_LOG, revisions.where(F.col("sign") > 0).drop("sign"))
         changes = daily_totals(revisions, F.col("sign"))
     else:
@@ -101,9 +101,9 @@ def absorb_usage(store: Store, staged: DataFrame) -> list[date] | None:
     return add_to_totals(store, DAILY_USAGE, monthly, DAILY_USAGE_KEYS, count="records")
 
 
-def _revisions(log: DataFrame, arrivals: DataFrame, staged: DataFrame) -> DataFrame:
+def _revisions(log: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The arrivals that are news, with ``sign`` 1, and the rows they supersede, with -1."""
-    logged = latest_per_key(rows_with_ids(log, staged, "cdr_id"), ["cdr_id"], "load_date")
+    logged = latest_per_key(rows_with_ids(log, arrivals, "cdr_id"), ["cdr_id"], "load_date")
 
     def signed(rows: DataFrame, sign: int, name: str) -> DataFrame:
         return rows.select("cdr_id", F.struct(*log.columns, F.lit(sign).alias("sign")).alias(name))
