@@ -64,7 +64,9 @@ class HeavyKeys:
     def __init__(
         self, rows: DataFrame, keys: Sequence[str], row_id: Sequence[str], coarseness: int = 1
     ):
-        self._fingerprint = F.xxhash64(*keys)
+        # Equal keys hash alike only in the same type, which a lookup's keys need not have.
+        typed_keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
+        self._fingerprint = F.xxhash64(*typed_keys)
         self._row_id = row_id
         # A condition on the id is pushed below any de-duplication, down to the scan.
         probed = rows.where(F.xxhash64(*row_id) < 2**64 // PROBE_STEP - 2**63 - 1)

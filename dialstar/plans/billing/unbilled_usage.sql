@@ -1,6 +1,6 @@
--- uses: judged_usage, cleanse_billing
+-- uses: placed_usage, cleanse_billing
 SELECT customer_id, month, sum(total_revenue)::DECIMAL(24, 4) AS unbilled_charge
-FROM judged_usage u
+FROM placed_usage u
 WHERE reason IS NULL AND customer_type = 'Postpaid' AND month < DATE '2025-09-01'
   AND NOT EXISTS (
       SELECT * FROM cleanse_billing b

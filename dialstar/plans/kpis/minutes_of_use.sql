@@ -1,7 +1,7 @@
--- uses: monthly_subscribers, judged_usage
+-- uses: monthly_subscribers, placed_usage
 WITH calls AS (
     SELECT month, total_quantity, service_name ILIKE '%roaming%' AS abroad
-    FROM judged_usage WHERE reason IS NULL AND unit_of_measure = 'MIN'
+    FROM placed_usage WHERE reason IS NULL AND unit_of_measure = 'MIN'
 )
 SELECT month,
        sum(if(NOT abroad, total_quantity, 0))::DECIMAL(22, 3) AS voice_minutes,

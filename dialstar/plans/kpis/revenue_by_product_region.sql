@@ -2,7 +2,7 @@
 WITH held AS (
     SELECT r.customer_id, day, arg_max(a.product_id, (start_date, cust_prod_id)) AS product_id
     FROM (SELECT DISTINCT customer_id, day FROM revenue_items) r
-    JOIN judged_assignments a
+    JOIN placed_assignments a
       ON a.customer_id = r.customer_id AND a.reason IS NULL
      AND day BETWEEN start_date AND coalesce(end_date, DATE '9999-12-31')
     GROUP BY r.customer_id, day

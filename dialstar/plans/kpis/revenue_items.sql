@@ -1,8 +1,8 @@
 -- Every fact that is revenue. Only an invoice brings its product with it.
--- uses: judged_invoices, judged_usage
+-- uses: placed_invoices, placed_usage
 SELECT month, invoice_issued_date AS day, customer_id, region, product_id,
        total_charge AS billed, 0 AS prepaid
-FROM judged_invoices WHERE reason IS NULL
+FROM placed_invoices WHERE reason IS NULL
 UNION ALL
 SELECT month, usage_date, customer_id, region, NULL, 0, total_revenue
-FROM judged_usage WHERE reason IS NULL AND customer_type = 'Prepaid'
+FROM placed_usage WHERE reason IS NULL AND customer_type = 'Prepaid'

@@ -38,7 +38,7 @@ def staging_quality_gate(
     return store.publish(QUALITY_REPORT, literal_table(spark, counts, schema))
 
 
-def judge_rows(inputs: Inputs, table: Table) -> DataFrame:
+def classify_rows(inputs: Inputs, table: Table) -> DataFrame:
     """Each distinct staged row with its ``copies`` and the first ``outcome`` that applies.
 
     Only an id's latest row is examined, after trimming its text; the others are 'superseded'.
@@ -92,16 +92,16 @@ def _restaged_or_orphaned(inputs: Inputs, table: Table) -> DataFrame:
 
 def _gate(store: Store, inputs: Inputs, table: Table) -> dict[str, int]:
     """Write one table's passed and quarantined rows, and count the staged rows by outcome."""
-    judged = materialize(judge_rows(inputs, table))
+    graded = materialize(classify_rows(inputs, table))
     outcome, copies = F.col("outcome"), F.col("copies")
     is_latest = outcome != "superseded"
-    failed = judged.where(outcome != "passed").withColumn(
+    failed = graded.where(outcome != "passed").withColumn(
         "copies", F.when(is_latest, 1).otherwise(copies)
     )
-    repeats = judged.where(is_latest & (copies > 1)).withColumns(
+    repeats = graded.where(is_latest & (copies > 1)).withColumns(
         {"copies": copies - 1, "outcome": F.lit("superseded")}
     )
     counts = {name: F.sum(F.when(outcome == name, copies)) for name in FAILURES}
     quarantined = store.replace(f"{table.name}_quarantine", failed.unionByName(repeats), **counts)
-    passed = store.replace(f"{table.name}_passed", table.conform(judged.where(outcome == "passed")))
+    passed = store.replace(f"{table.name}_passed", table.conform(graded.where(outcome == "passed")))
     return {**quarantined.metrics, "passed": passed.rows}

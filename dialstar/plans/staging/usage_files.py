@@ -74,7 +74,7 @@ def parse_usage_lines(lines: DataFrame) -> DataFrame:
     texts = pieces.withColumns(
         {f"_{field.name}": F.trim(F.get("_pieces", index)) for index, field in enumerate(fields)}
     )
-    typed = texts.withColumns({field.name: _text(field).try_cast(field.type) for field in fields})
+    typed = texts.withColumns({field.name: _value(field) for field in fields})
     status = first_label(
         header=_text(fields[0]) == fields[0].name,
         field_count=F.col("line_text").isNull() | (F.size("_pieces") != len(fields)),
@@ -98,8 +98,16 @@ def _text(field: Field) -> Column:
     return F.col(f"_{field.name}")
 
 
+def _has_form(field: Field) -> Column:
+    return _text(field).rlike(_FORMS[type(field.type)])
+
+
+def _value(field: Field) -> Column:
+    """Only text in the right form is cast. Casting "1e-99999999" would stall or fail the task."""
+    return F.when(_has_form(field), _text(field).try_cast(field.type))
+
+
 def _is_malformed(field: Field) -> Column:
-    malformed = ~_text(field).rlike(_FORMS[type(field.type)])
-    if isinstance(field.type, TimestampNTZType):
-        return malformed | F.col(field.name).isNull()
-    return malformed
+    """A field without a value is malformed, unless it is a decimal that is merely too large."""
+    no_value = F.col(field.name).isNull()
+    return no_value & ~_has_form(field) if isinstance(field.type, DecimalType) else no_value

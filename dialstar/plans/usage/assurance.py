@@ -84,7 +84,7 @@ def spike_days(
         }
     )
     days, baseline = F.col("baseline_days"), F.col("baseline_total")
-    # Cross-multiplied, so that a charge exactly on the threshold is judged exactly.
+    # Cross-multiplied, because dividing could miss a charge that is exactly on the threshold.
     is_spike = (baseline > 0) & (F.col("day_charge") * days >= baseline * factor)
     spikes = measured.where((days >= min_baseline_days) & is_spike)
     return spikes.withColumn("baseline_mean", ratio(baseline, days)).drop("baseline_total")

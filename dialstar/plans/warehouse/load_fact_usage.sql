@@ -1,8 +1,8 @@
--- uses: judged_usage
+-- uses: placed_usage
 SELECT row_number() OVER (ORDER BY usage_date, customer_id, service_id) AS usage_sk,
        cust_sk, service_sk, customer_id, effective_from, service_id,
        strftime(usage_date, '%Y%m%d')::INT AS date_sk,
        total_quantity::DECIMAL(12, 3) AS total_quantity,
        total_revenue::DECIMAL(12, 4) AS total_revenue
-FROM judged_usage
+FROM placed_usage
 WHERE reason IS NULL

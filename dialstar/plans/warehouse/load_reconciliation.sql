@@ -1,8 +1,8 @@
--- uses: judged_invoices, judged_usage
+-- uses: placed_invoices, placed_usage
 WITH items (table_name, month, records, amount, reason) AS (
-    SELECT 'fact_billing', month, 1, total_charge, reason FROM judged_invoices
+    SELECT 'fact_billing', month, 1, total_charge, reason FROM placed_invoices
     UNION ALL
-    SELECT 'fact_usage', month, records, total_revenue, reason FROM judged_usage
+    SELECT 'fact_usage', month, records, total_revenue, reason FROM placed_usage
 )
 SELECT table_name, month,
        sum(records)::BIGINT AS source_records,

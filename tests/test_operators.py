@@ -91,7 +91,7 @@ def test_predecessors_stay_within_their_group(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, how):
     rows = frame(spark, "key long, id long, value long", skewed_rows(120))
-    lookup = frame(spark, "key long, label string", [(0, "a"), (0, "b"), (2, "c"), (None, "d")])
+    lookup = frame(spark, "key int, label string", [(0, "a"), (0, "b"), (2, "c"), (None, "d")])
     assert_same_rows(lookup_join(rows, lookup, ["key"], ["id"], how), rows.join(lookup, "key", how))
 
 

@@ -28,6 +28,7 @@ LINE_STATUSES = {
     f"1|2|3|{TIMES}|1|1|": "field_count",
     f"1| |x|{TIMES}|1|1": "missing",
     f"1|2|3|{TIMES}|1e3|1": "format",
+    f"1|2|3|{TIMES}|1e-99999999|1": "format",
     f"1|2|3|{TIMES}|1|1\n": "format",
     f"{'1' * 19}|2|3|{TIMES}|1|1": "format",
     "1|2|3|2025-02-29 00:00:00|2025-03-01 00:00:00|1|99999999": "format",
