@@ -2,7 +2,7 @@
 
 from datetime import date
 
-# The day that reports describe unless they are given another.
+# The day that reports describe unless they are given another. All default dates follow from it.
 BUSINESS_DATE = date(2025, 9, 10)
 
 # The span of the date dimension. Facts dated outside it are rejected.

@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     for leaders in reversed(passes):
         later = labels.toDF("leader", "final")
         followed = lookup_join(leaders, later, ["leader"], ["node"], "left")
-        labels = followed.select("node", F.coalesce("final", "leader").alias("leader"))
+        labels = materialize(followed.select("node", F.coalesce("final", "leader").alias("leader")))
     return labels.withColumnRenamed("leader", "component")
 
 

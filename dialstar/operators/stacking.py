@@ -1,4 +1,4 @@
-"""Stacking partial results into one table."""
+"""Stacking tables, to combine partial results or to compare two states."""
 
 from collections.abc import Iterable
 from functools import reduce
@@ -15,3 +15,11 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
 def labelled(rows: DataFrame, **labels: str) -> DataFrame:
     """The rows with constant text columns in front, which say what part they belong to."""
     return rows.select(*(F.lit(text).alias(name) for name, text in labels.items()), "*")
+
+
+def symmetric_difference(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The distinct rows that only one of two tables holds, in one aggregation."""
+    sides = stack([labelled(one, _side="one"), labelled(other, _side="other")])
+    in_one = F.col("_side") == "one"
+    one_sided = (F.min(in_one) == F.max(in_one)).alias("_one_sided")
+    return sides.groupBy(*one.columns).agg(one_sided).where("_one_sided").drop("_one_sided")

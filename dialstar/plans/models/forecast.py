@@ -5,12 +5,17 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dialstar.business import BUSINESS_DATE
 from dialstar.functions.amounts import ratio
 from dialstar.functions.dates import day_of
 from dialstar.operators.periods import Period
 from dialstar.plans.staging.cleanse import Staging
 from dialstar.sources.store import Store
 
+HORIZON_DAYS = 14
+# By default the forecast covers the end of the last complete month, whose traffic is known.
+BACKTEST_START = BUSINESS_DATE.replace(day=1) - timedelta(days=HORIZON_DAYS)
+
 _HISTORY = timedelta(weeks=52)
 _HALF_LIFE_DAYS = 42
 
@@ -19,8 +24,8 @@ def forecast_daily_traffic(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    first_day: date = date(2025, 8, 18),
-    days: int = 14,
+    first_day: date = BACKTEST_START,
+    days: int = HORIZON_DAYS,
 ) -> DataFrame:
     """Forecast each service's daily records from what came before, beside the actual counts.
 
@@ -59,12 +64,13 @@ def forecast_records(usage: DataFrame, services: DataFrame, horizon: Period) ->
     share = ratio(own.over(service), network.over(service))
     usual = ratio(network.over(weekday), F.sum(weight).over(weekday))
     any_day = ratio(network.over(service), F.sum(weight).over(service))
-    return grid.withColumn("weight", F.when(is_history, decay)).select(
+    forecast = grid.withColumn("weight", F.when(is_history, decay)).select(
         "service_id",
         day,
         F.round(F.zeroifnull(share * F.coalesce(usual, any_day)), 6).alias("forecast_records"),
         F.col("records").alias("actual_records"),
-    ).where(day >= horizon.first)
+    )
+    return forecast.where(day >= horizon.first)
 
 
 def forecast_errors(forecast: DataFrame) -> DataFrame:

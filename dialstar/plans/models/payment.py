@@ -14,13 +14,15 @@ from dialstar.sources.store import Store
 # An invoice younger than this may simply not have been paid yet.
 TIME_TO_PAY = timedelta(days=40)
 _TRAINING_SPAN = timedelta(days=210)
+# The start of a month long enough ago for the outcomes of two billing runs to be known.
+BACKTEST_CUTOFF = (BUSINESS_DATE - timedelta(days=90)).replace(day=1)
 
 
 def predict_unpaid_invoices(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    cutoff: date = date(2025, 6, 1),
+    cutoff: date = BACKTEST_CUTOFF,
     as_of: date = BUSINESS_DATE,
 ) -> DataFrame:
     """Score each invoice issued since the cutoff for the risk that it stays unsettled.

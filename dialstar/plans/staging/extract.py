@@ -1,12 +1,13 @@
 """Extracting source tables into staging, in full or from a high-water mark."""
 
 import logging
-from datetime import datetime
+from datetime import datetime, time, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dialstar.business import BUSINESS_DATE
 from dialstar.functions.dates import wall_clock
 from dialstar.session import run_together
 from dialstar.sources.inputs import Inputs
@@ -17,7 +18,7 @@ from dialstar.sources.store import Store
 log = logging.getLogger(__name__)
 
 # The nightly run that follows the business date.
-NEXT_RUN_TIME = datetime(2025, 9, 11, 2)
+NEXT_RUN_TIME = datetime.combine(BUSINESS_DATE + timedelta(days=1), time(hour=2))
 
 EXTRACT_AUDIT = "extract_audit"
 _AUDIT_SCHEMA = "table_name string, run_time timestamp_ntz, rows_staged bigint, mark timestamp_ntz"

@@ -6,14 +6,15 @@ It then works out facts and rejects again, but only for the months that either s
 
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, time, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dialstar.business import BUSINESS_DATE
 from dialstar.functions.amounts import INVOICE_TOTAL, QUANTITY_TOTAL, REVENUE_TOTAL, total
-from dialstar.operators.stacking import labelled, stack
+from dialstar.operators.stacking import labelled, stack, symmetric_difference
 from dialstar.plans.staging.cleanse import BOOKKEEPING, Staging
 from dialstar.plans.staging.extract import is_beyond_mark
 from dialstar.plans.warehouse import current_state as state
@@ -30,7 +31,11 @@ from dialstar.sources.store import MONTH, Store
 log = logging.getLogger(__name__)
 
 MARKED_TABLES = (*schemas.STAGED_FEEDS, schemas.STG_PRODUCT)
-CATCH_UP_LIMITS = (datetime(2025, 9, 1), datetime(2025, 9, 9))
+# By default a catch-up pauses at the start of the month, and at that of the last whole day.
+CATCH_UP_LIMITS = tuple(
+    datetime.combine(day, time.min)
+    for day in (BUSINESS_DATE.replace(day=1), BUSINESS_DATE - timedelta(days=1))
+)
 _MARKS = "high_water_marks"
 
 # The new rows of each staged table that has any.
@@ -141,13 +146,19 @@ def _update_dimensions(writer: StarWriter, arrivals: Arrivals, services: DataFra
     def update_assignments(rows: DataFrame) -> None:
         state.absorb_latest(store, state.ASSIGNMENTS, rows, "cust_prod_id")
 
+    def update_services() -> None:
+        table = schemas.DIM_SERVICE
+        stored = store.read_or_empty(table.name, like=services).drop(table.id)
+        if table.name not in store or not symmetric_difference(services, stored).isEmpty():
+            writer.write_dimension(table, services)
+
     updates = {
         schemas.STG_PRODUCT: update_products,
         schemas.STG_CUSTOMER: update_customers,
         schemas.STG_CUSTOMER_PRODUCT: update_assignments,
     }
     changed = [partial(updates[table], arrivals[table]) for table in updates if table in arrivals]
-    steps = [*changed, partial(writer.write_dimension, schemas.DIM_SERVICE, services)]
+    steps = [*changed, update_services]
     if schemas.DIM_DATE.name not in store:
         steps.append(partial(writer.write_calendar, CALENDAR))
     run_together(store.spark, steps)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialstar.functions.dates import month_of
-from dialstar.operators.stacking import stack
+from dialstar.operators.stacking import stack, symmetric_difference
 from dialstar.operators.upserts import distinct_months
 from dialstar.plans.warehouse.current_state import DAILY_USAGE, INVOICES
 from dialstar.plans.warehouse.dimensions import bridged_assignments
@@ -56,10 +56,7 @@ def _service_ids(store: Store) -> DataFrame:
 
 def _differences(view: Callable[[Store], DataFrame], before: Store, after: Store) -> DataFrame:
     """The distinct rows that a view shows in only one of the two states."""
-    old, new = view(before), view(after)
-    sides = stack([old.withColumn("_side", F.lit(0)), new.withColumn("_side", F.lit(1))])
-    one_sided = (F.min("_side") == F.max("_side")).alias("_one_sided")
-    return sides.groupBy(*old.columns).agg(one_sided).where("_one_sided").drop("_one_sided")
+    return symmetric_difference(view(before), view(after))
 
 
 def _months_reached(rows: DataFrame, day: str, turns: DataFrame) -> list[date]:

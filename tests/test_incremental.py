@@ -73,9 +73,13 @@ def test_marks_are_the_last_loads_taken_in(awkward_runs):
     assert (halfway, final) == (moment("2025-09-09 00:00"), moment("2025-09-10 02:00"))
 
 
-def test_a_run_without_new_rows_rewrites_no_fact(spark, awkward, awkward_runs):
-    audit = load_increment(spark, awkward, awkward_runs[1].root)
-    assert audit.where("table_name LIKE 'fact%'").isEmpty()
+def test_repeating_a_run_changes_no_file_of_any_table(spark, awkward, awkward_runs):
+    def files(store: Store) -> dict[str, set[str]]:
+        return {name: set(store.read(name).inputFiles()) for name in store.table_names}
+
+    before = awkward_runs[1]
+    assert load_increment(spark, awkward, before.root).isEmpty()
+    assert files(Store(spark, before.root)) == files(before)
 
 
 @pytest.mark.parametrize(

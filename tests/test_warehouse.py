@@ -14,6 +14,7 @@ from dialstar.plans.quality.integrity import check_warehouse_integrity
 from dialstar.plans.warehouse.customer_merge import merge_dim_customer
 from dialstar.plans.warehouse.dimensions import calendar_days
 from dialstar.plans.warehouse.full_load import load_dim_product, load_dim_service, master_etl_load
+from dialstar.plans.warehouse.incremental import load_increment
 from dialstar.plans.warehouse.star import StoredStar
 from dialstar.sources.schemas import STAR_TABLES
 from dialstar.sources.store import Store
@@ -142,6 +143,14 @@ def test_a_second_run_changes_nothing(spark, data, loaded, warehouse_dir):
     assert contents(Store(spark, warehouse_dir)) == contents(loaded)
 
 
+def test_a_longer_calendar_lets_rejects_load_and_increments_keep_it(spark, data, warehouse_dir):
+    master_etl_load(spark, data, warehouse_dir, calendar_end=day("2027-01-01"))
+    rebuilt = contents(Store(spark, warehouse_dir))
+    assert len(rebuilt["fact_usage"]) == 3
+    load_increment(spark, data, warehouse_dir)
+    assert contents(Store(spark, warehouse_dir)) == rebuilt
+
+
 def test_a_failed_run_leaves_the_warehouse_whole(spark, loaded, warehouse_dir, tmp_path, caplog):
     broken = write_inputs(tmp_path / "broken", stg_customer=[customer(8)])
     # Deliberately corrupted, so that the run fails after it has written the dimensions.
