@@ -64,8 +64,8 @@ def stage_source_tables(
 ) -> DataFrame:
     """Stage a full extract of all six ``src_`` tables, and return the rows staged per table.
 
-    The service catalog is replaced; the others are appended with audit columns. Repeating the
-    last extract's ``run_time`` stages nothing again. With ``convert``, columns are renamed and
+    The service catalog is replaced; the others are appended with audit columns. Repeating an
+    earlier ``run_time`` stages nothing again. With ``convert``, columns are renamed and
     cast to the declared ones; otherwise any difference is an error.
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, staging_dir)
@@ -80,10 +80,11 @@ def stage_source_tables(
             written = store.replace(table.name, rows)
         return table.name, run_time, written.rows, None
 
-    if store.properties.get("last_full_extract") != run_time.isoformat():
+    done = store.properties.setdefault("full_extracts", [])
+    if run_time.isoformat() not in done:
         extracts = run_together(spark, [partial(stage, table) for table in STAGED_TABLES])
         _record_extracts(store, extracts)
-        store.properties["last_full_extract"] = run_time.isoformat()
+        done.append(run_time.isoformat())
         store.commit()
     return store.read(EXTRACT_AUDIT).where(F.col("run_time") == wall_clock(run_time))
 

@@ -97,7 +97,11 @@ def project_mix(rates: DataFrame, months: int) -> DataFrame:
 
 
 def _observed_flows(holdings: DataFrame, observed: Period) -> DataFrame:
-    """Each run of month ends with one holding, as many ``cases`` of staying and one of leaving."""
+    """Count what became of holdings from one month end to the next, without expanding them.
+
+    A holding seen at n month ends in a row is n - 1 ``cases`` of staying. Unless it is still
+    held, it is also one case of going to its successor, which is null for a lost customer.
+    """
     first, last, product = F.col("first_month"), F.col("last_month"), F.col("product_id")
     runs = (
         at_month_ends(holdings)

@@ -11,6 +11,7 @@ unchanged, and can simply be run again. Nothing is ever overwritten or deleted.
 """
 
 import json
+import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
@@ -24,6 +25,8 @@ from dialstar.sources.folders import Folder
 from dialstar.sources.literals import literal_table
 from dialstar.sources.scratch import new_shared_path
 
+log = logging.getLogger(__name__)
+
 MONTH = "month"
 
 
@@ -119,6 +122,7 @@ class Store:
         except FileExistsError as error:
             raise ConcurrentCommitError(f"{self.root} changed while this job ran.") from error
         self.version = version
+        log.info("Committed version %d of %s", version, self.root)
 
     def publish(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table, commit, and read the table back."""

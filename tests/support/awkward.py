@@ -14,6 +14,7 @@ from tests.support.tables import day, moment
 
 HOT_CUSTOMER = 7
 CUSTOMER_IDS = range(-2, 38)
+QUIET_IDS = range(50, 65)
 
 DAYS = (
     "2016-03-31 2019-12-31 2020-01-01 2020-01-31 2020-02-29 2024-03-31 2024-04-01 2024-07-01 "
@@ -51,14 +52,17 @@ PIECES = (
 def write_awkward_tables(folder: Path, seed: int = 1) -> str:
     """Write all input tables to the folder."""
     draw = _Draws(seed)
+    # These customers have a product and a dummy number, but neither invoices nor usage.
+    quiet = [tables.customer(number, msisdn="0") for number in QUIET_IDS]
+    idle = [tables.assignment(1000 + number, number, "2025-01-01") for number in QUIET_IDS]
     return tables.write_inputs(
         folder,
-        stg_customer=draw.staged(CUSTOMER_IDS, draw.customer, loads=5),
+        stg_customer=draw.staged(CUSTOMER_IDS, draw.customer, loads=5) + quiet,
         stg_product=draw.staged(range(1, 7), draw.product, loads=3),
-        stg_customer_product=draw.staged(range(150), draw.assignment, loads=2),
+        stg_customer_product=draw.staged(range(150), draw.assignment, loads=2) + idle,
         stg_billing=draw.staged(range(400), draw.invoice, loads=3),
         stg_cdr=draw.staged(range(1500), draw.record, loads=2),
-        src_customer=[draw.source_customer(number) for number in range(3, 45)],
+        src_customer=[draw.source_customer(number) for number in range(3, 45)] + quiet,
         cdr_export=[draw.line(number) for number in range(300)],
     )
 

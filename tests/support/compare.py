@@ -51,7 +51,9 @@ def assert_matches_spec(result: DataFrame, spec: str, data_dir: str, ignore: str
         types = [str(column_type).lower() for column_type in expected.types]
         columns = [(n, _SPARK_TYPES.get(t, t)) for n, t in zip(expected.columns, types)]
         assert result.dtypes == columns, f"{result.dtypes} != {columns}"
-        assert_same_rows(result, expected.fetchall())
+        rows = expected.fetchall()
+    assert rows, f"{spec} has no rows on these tables, so comparing would prove nothing"
+    assert_same_rows(result, rows)
 
 
 def _same(got: object, wanted: object) -> bool:
