@@ -74,13 +74,13 @@ def interval_problems(assignments: DataFrame) -> DataFrame:
     problem = first_label(
         reversed=is_reversed, overlap=between.isNull() | (between < 0), gap=between > 0
     )
-    graded = assignments.join(firsts, "cust_prod_id", "left").select(
+    checked = assignments.join(firsts, "cust_prod_id", "left").select(
         "cust_prod_id",
         "customer_id",
         problem.alias("problem"),
         F.when(between > 0, between).alias("gap_days"),
     )
-    return graded.where(F.col("problem").isNotNull())
+    return checked.where(F.col("problem").isNotNull())
 
 
 def coverage(

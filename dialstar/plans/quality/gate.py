@@ -92,16 +92,17 @@ def _restaged_or_orphaned(inputs: Inputs, table: Table) -> DataFrame:
 
 def _gate(store: Store, inputs: Inputs, table: Table) -> dict[str, int]:
     """Write one table's passed and quarantined rows, and count the staged rows by outcome."""
-    graded = materialize(classify_rows(inputs, table))
+    checked = materialize(classify_rows(inputs, table))
     outcome, copies = F.col("outcome"), F.col("copies")
     is_latest = outcome != "superseded"
-    failed = graded.where(outcome != "passed").withColumn(
+    failed = checked.where(outcome != "passed").withColumn(
         "copies", F.when(is_latest, 1).otherwise(copies)
     )
-    repeats = graded.where(is_latest & (copies > 1)).withColumns(
+    repeats = checked.where(is_latest & (copies > 1)).withColumns(
         {"copies": copies - 1, "outcome": F.lit("superseded")}
     )
     counts = {name: F.sum(F.when(outcome == name, copies)) for name in FAILURES}
     quarantined = store.replace(f"{table.name}_quarantine", failed.unionByName(repeats), **counts)
-    passed = store.replace(f"{table.name}_passed", table.conform(graded.where(outcome == "passed")))
+    good = table.conform(checked.where(outcome == "passed"))
+    passed = store.replace(f"{table.name}_passed", good)
     return {**quarantined.metrics, "passed": passed.rows}

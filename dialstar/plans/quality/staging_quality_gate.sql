@@ -1,4 +1,4 @@
-WITH graded (table_name, recency, outcome) AS (
+WITH checked (table_name, recency, outcome) AS (
     SELECT 'stg_customer', row_number() OVER (PARTITION BY customer_id ORDER BY load_date DESC),
            CASE WHEN msisdn || customer_name || region || customer_type IS NULL THEN 'missing'
                 WHEN trim(customer_type, ' ') NOT IN ('Prepaid', 'Postpaid') THEN 'domain'
@@ -27,5 +27,5 @@ WITH graded (table_name, recency, outcome) AS (
 )
 SELECT table_name, if(recency > 1, 'superseded', coalesce(outcome, 'passed')) AS outcome,
        count(*) AS row_count
-FROM graded
+FROM checked
 GROUP BY 1, 2

@@ -1,7 +1,7 @@
 WITH split AS (
     SELECT *, [trim(piece, ' ') FOR piece IN string_split(line_text, '|')] AS f
     FROM cdr_export
-), graded AS (
+), checked AS (
     SELECT *,
            CASE WHEN f[1] = 'cdr_id' THEN 'header'
                 WHEN line_text IS NULL OR len(f) <> 7 THEN 'field_count'
@@ -18,7 +18,7 @@ WITH split AS (
                 ELSE 'ok' END AS status
     FROM split
 ), accepted AS (
-    SELECT *, CASE WHEN status = 'ok' THEN f END AS v FROM graded
+    SELECT *, CASE WHEN status = 'ok' THEN f END AS v FROM checked
 )
 SELECT line_id, status,
        v[1]::BIGINT AS cdr_id, v[2]::BIGINT AS customer_id, v[3]::BIGINT AS service_id,

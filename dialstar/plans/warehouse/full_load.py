@@ -57,7 +57,10 @@ def load_dim_date(
     calendar_start: date = CALENDAR_START,
     calendar_end: date = CALENDAR_END,
 ) -> DataFrame:
-    """Reload the calendar: one row per day, with its names, ISO week and fiscal periods."""
+    """Reload the calendar: one row per day, with its names, ISO week and fiscal periods.
+
+    It follows from the two dates alone, so nothing is read from ``data_dir``.
+    """
     calendar = Period(calendar_start, calendar_end)
     return _reload_one(spark, data_dir, warehouse_dir, schemas.DIM_DATE, calendar)
 

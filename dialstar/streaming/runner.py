@@ -35,7 +35,7 @@ class StreamJob:
     ) -> StreamingQuery:
         """Start the stream. Without an ``interval``, such as '5 minutes', it ends when idle."""
         store = Store(spark, output_dir)
-        if store.version and self._last_batch not in store.properties:
+        if store.version and self._batches_done not in store.properties:
             raise ValueError(f"{output_dir} is another job's store; a stream needs its own.")
         rows = Inputs(spark, data_dir).stream(self.source, batch_bytes).select(*self.columns)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -56,23 +56,28 @@ class StreamJob:
             query.awaitTermination()
         finally:
             query.stop()
-        if self._last_batch not in Store(spark, root).properties:
+        store = Store(spark, root)
+        if self._batches_done not in store.properties:
+            # No file has arrived yet. An empty batch creates the tables.
             nothing = literal_table(spark, [], self.source.schema).select(*self.columns)
-            self._apply_once(root, nothing, -1)
-        return Store(spark, root)
+            self._commit_batch(store, nothing, done=0)
+        return store
 
     @property
-    def _last_batch(self) -> str:
-        return f"{self.name}.last_batch"
+    def _batches_done(self) -> str:
+        return f"{self.name}.batches_done"
 
     def _apply_once(self, root: str, batch: DataFrame, number: int) -> None:
-        """Commit a batch's number with its writes, and skip it if a restart delivers it again."""
+        """Apply the next batch. Skip the previous one, which a restart may deliver again."""
         store = Store(batch.sparkSession, root)
-        last = store.properties.get(self._last_batch, number - 1)
-        if number < last:
-            raise RuntimeError(f"{root} holds batch {last}, but its stream is back at {number}.")
-        if number > last:
-            with scratch_scope(store.spark):
-                self.apply(store, batch)
-            store.properties[self._last_batch] = number
-            store.commit()
+        done = store.properties.get(self._batches_done, 0)
+        if number == done:
+            self._commit_batch(store, batch, done + 1)
+        elif number != done - 1:
+            raise RuntimeError(f"{root} holds {done} batches, but its stream is at batch {number}.")
+
+    def _commit_batch(self, store: Store, batch: DataFrame, done: int) -> None:
+        with scratch_scope(store.spark):
+            self.apply(store, batch)
+        store.properties[self._batches_done] = done
+        store.commit()

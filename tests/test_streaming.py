@@ -127,6 +127,15 @@ def test_a_stream_of_a_missing_table_is_an_error(spark, tmp_path):
         stream_daily_usage(spark, tmp_path)
 
 
+def test_a_stream_whose_store_has_lost_batches_stops(spark, tmp_path):
+    deliver(tmp_path, STG_CDR, [record(1, 1, "2025-01-01")])
+    stream_daily_usage(spark, tmp_path, tmp_path / "out")
+    shutil.copytree(tmp_path / "out" / "_streams", tmp_path / "position_only" / "_streams")
+    deliver(tmp_path, STG_CDR, [record(2, 1, "2025-01-01")])
+    with pytest.raises(StreamingQueryException, match="holds 0 batches"):
+        stream_daily_usage(spark, tmp_path, tmp_path / "position_only")
+
+
 def test_a_stream_refuses_the_store_of_another_job(spark, awkward, tmp_path):
     Store(spark, tmp_path).commit()
     with pytest.raises(ValueError, match="needs its own"):
