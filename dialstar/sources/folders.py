@@ -1,5 +1,6 @@
 """Small-file access to any file system that Spark can reach."""
 
+import os
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -13,6 +14,11 @@ class Folder:
         self._path = self._hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def qualified_path(self) -> str:
+        """The path with its file system's scheme, so that it means the same on every machine."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether there is anything at the path."""
         return self._files.exists(self._path)
@@ -31,15 +37,27 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. An existing one is an error."""
         draft, target = self._child(f".{uuid4().hex}.draft"), self._child(name)
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        try:
+            self._publish(draft, target)
+        finally:
+            self._files.delete(draft, False)
+
+    def _publish(self, draft, target) -> None:
+        """Give a file its name in one step that fails if the name is taken.
+
+        HDFS renames that way. On a mounted disk a rename would overwrite, but a link doesn't.
+        """
+        if self._files.getUri().getScheme() == "file":
+            os.link(*(self._files.pathToFile(path).getPath() for path in (draft, target)))
+        elif self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(target.toString())
 
     def _child(self, name: str):

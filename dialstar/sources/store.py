@@ -118,7 +118,7 @@ class Store:
         version = self.version + 1
         state = {"version": version, "properties": self.properties, "tables": self._tables}
         try:
-            self._commits.create_text(f"{version:010d}.json", json.dumps(state))
+            self._commits.create(f"{version:010d}.json", json.dumps(state).encode())
         except FileExistsError as error:
             raise ConcurrentCommitError(f"{self.root} changed while this job ran.") from error
         self.version = version
