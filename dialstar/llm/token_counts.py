@@ -134,7 +134,7 @@ class PrefixCounter:
             if run in self._special:
                 parts.append(run)
             else:
-                parts += [run[start:end] for _, (start, end) in self._splitter.pre_tokenize_str(run)]
+                parts += [run[slice(*span)] for _, span in self._splitter.pre_tokenize_str(run)]
         return parts
 
     def _resplit_spans(self, parts: list[str], origin: int) -> Iterator[tuple[int, int]]:
