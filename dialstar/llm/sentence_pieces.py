@@ -12,6 +12,7 @@ from collections.abc import Iterator, Sequence
 from functools import cached_property
 from itertools import accumulate
 from math import inf
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from dialstar.functions.columns import ColumnLike
-from dialstar.llm.corpus import or_empty, read_table
+from dialstar.llm.corpus import read_table, with_fields
 from dialstar.llm.lattice import NO_PIECE, SEPARATOR, BestScorePath, MergePath, PieceMatcher
 from dialstar.llm.memo import ChunkMemo
 from dialstar.llm.workers import (
@@ -62,12 +63,30 @@ class SentencePieces:
         model = self._model
 
         def to_ids(texts: pa.Array) -> pa.ListArray:
-            encoded = model.get().encode(texts.to_pylist())
-            ids = np.frombuffer(b"".join(encoded), np.int32)
-            return int_lists(ids, (len(each) // ids.itemsize for each in encoded))
+            return _as_lists(model.get().encode(texts.to_pylist()))
 
         return per_text(self._spark, text, to_ids, "array<int>")
 
+    def encode_checked(self, text: ColumnLike) -> Column:
+        """A text's ``ids``, ``n_tokens``, and ``round_trip``: whether they decode to it again.
+
+        This takes one Python worker per task, where encoding and then decoding would take two.
+        """
+        model = self._model
+
+        def to_checked_ids(texts: pa.Array) -> pa.StructArray:
+            originals = texts.to_pylist()
+            rows = model.get().encode(originals)
+            fields = {
+                "ids": _as_lists(rows),
+                "n_tokens": pa.array(map(len, rows), pa.int64()),
+                "round_trip": pa.array(map(eq, map(model.get().decode, rows), originals)),
+            }
+            return pa.StructArray.from_arrays(fields.values(), list(fields))
+
+        result_type = "struct<ids: array<int>, n_tokens: bigint, round_trip: boolean>"
+        return per_text(self._spark, text, to_checked_ids, result_type)
+
     def decode(self, ids: ColumnLike) -> Column:
         """The text of an array of ids: the encoded text, as the model normalizes it.
 
@@ -115,10 +134,10 @@ class PieceModel:
         self._byte_ids = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(0x100)]
         self._memo = ChunkMemo(_WORD, self._encode_words)
 
-    def encode(self, texts: Sequence[str]) -> list[bytes]:
-        """Each text's ids as 32-bit integers."""
-        normalize = self._library.normalize
-        return self._memo([normalize(text).replace(_SPACE_MARK, " ") for text in texts])
+    def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """Each text's ids."""
+        normalized = [self._library.normalize(text).replace(_SPACE_MARK, " ") for text in texts]
+        return [np.frombuffer(ids, np.int32) for ids in self._memo(normalized)]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of one row of ids."""
@@ -175,6 +194,10 @@ class PieceModel:
         return np.array(surfaces, object)
 
 
+def _as_lists(rows: Sequence[np.ndarray]) -> pa.ListArray:
+    return int_lists(np.concatenate(rows), map(len, rows))
+
+
 def _message_fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     """The number and value of each field of a protocol buffer."""
     at = 0
@@ -204,14 +227,7 @@ def with_piece_ids(docs: DataFrame, model_path: str) -> DataFrame:
     The new columns replace any of the same names.
     """
     pieces = SentencePieces(docs.sparkSession, model_path)
-    # Behind a generator, the ids are computed once, not again as the input of decoding.
-    encoded = docs.withColumn("ids", F.explode(F.array(pieces.encode("text"))))
-    return encoded.withColumns(
-        {
-            "n_tokens": F.size("ids").cast("long"),
-            "round_trip": pieces.decode("ids") == or_empty("text"),
-        }
-    )
+    return with_fields(docs, pieces.encode_checked("text"))
 
 
 def encode_documents(
