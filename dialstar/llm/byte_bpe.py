@@ -5,6 +5,7 @@ import re
 from array import array
 from collections.abc import Sequence
 
+import numpy as np
 from tokenizers import Tokenizer
 
 from dialstar.llm.memo import ChunkMemo
@@ -14,8 +15,8 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
-# No token runs from other text on into white space, so such chunks can be encoded one by one.
-CHUNK = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
+# What lies on both sides of any place at which :func:`chunk_starts` may cut.
+_CUT = re.compile(f"[{WHITE_SPACE}]|[A-Za-z][.,]")
 
 
 class ByteLevelEncoder:
@@ -23,7 +24,7 @@ class ByteLevelEncoder:
 
     def __init__(self, content: bytes):
         self._tokenizer = load_tokenizer(content)
-        self._memo = ChunkMemo(CHUNK, self._encode_chunks)
+        self._memo = ChunkMemo(chunk_starts, self._encode_chunks)
         self.largest_id = max(self._tokenizer.get_vocab().values())
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
@@ -36,6 +37,22 @@ class ByteLevelEncoder:
         return [array("I", encoding.ids).tobytes() for encoding in encodings]
 
 
+def chunk_starts(text: np.ndarray) -> np.ndarray:
+    """Places in UTF-8 text at which the tokenizer splits whatever lies around them.
+
+    Those are where a space or newline follows other text, and where a stop or comma follows an
+    ASCII letter. The chunks in between can be encoded one by one.
+    """
+    spaces = np.flatnonzero((text == ord(" ")) | (text == ord("\n")))
+    last, second_last, third_last = (text[np.maximum(spaces - back, 0)] for back in (1, 2, 3))
+    # All white space beyond ASCII begins with one of these bytes.
+    may_be_space = (last <= 0x20) | (second_last == 0xC2) | np.isin(third_last, (0xE1, 0xE2, 0xE3))
+    stops = np.flatnonzero((text == ord(".")) | (text == ord(",")))
+    lowered = text[stops - 1] | 0x20
+    after_letter = (lowered >= ord("a")) & (lowered <= ord("z"))
+    return np.concatenate([spaces[~may_be_space], stops[after_letter]])
+
+
 def load_tokenizer(content: bytes) -> Tokenizer:
     """The tokenizer, without truncation or padding. One whose tokens may span chunks is refused."""
     spec = json.loads(content)
@@ -47,9 +64,9 @@ def load_tokenizer(content: bytes) -> Tokenizer:
         "the byte-level splitter without a prefix space": splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space"),
-        "added tokens that leave white space alone": not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"]
-            or re.search(f"[{WHITE_SPACE}]", token["content"])
+        "added tokens that lie within a chunk": not any(
+            any(map(token.get, ("lstrip", "rstrip", "single_word")))
+            or _CUT.search(token["content"])
             for token in spec.get("added_tokens", [])
         ),
     }

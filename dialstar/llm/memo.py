@@ -1,8 +1,11 @@
 """Tokenizing each distinct chunk of text once. Nine in ten chunks of a corpus are repeats."""
 
-import re
 from collections.abc import Callable, Sequence
-from itertools import chain, filterfalse
+from itertools import chain
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # What a memo may hold between slices, and what Python spends on an entry beside its content.
 CAPACITY_BYTES = 160 << 20
@@ -10,29 +13,47 @@ _ENTRY_BYTES = 150
 
 
 class ChunkMemo:
-    """Cuts texts into the matches of ``pattern``, and joins what ``compute`` gives for each.
+    """Cuts texts into chunks, and joins what ``compute`` gives for each.
 
-    A full memo forgets its newest entries: the frequent chunks were among the first it saw.
+    ``find_cuts`` is given texts as UTF-8 bytes, and returns the positions at which a chunk may
+    begin. A full memo forgets its newest entries: the frequent chunks were among the first it saw.
     """
 
-    def __init__(self, pattern: re.Pattern, compute: Callable[[list[str]], Sequence[bytes]]):
-        self._pattern = pattern
+    def __init__(
+        self,
+        find_cuts: Callable[[np.ndarray], np.ndarray],
+        compute: Callable[[list[str]], Sequence[bytes]],
+    ):
+        self._find_cuts = find_cuts
         self._compute = compute
         self._known: dict[str, bytes] = {}
         self._size = 0
 
     def __call__(self, texts: Sequence[str]) -> list[bytes]:
-        known = self._known
-        chunked = [self._pattern.findall(text) for text in texts]
-        new = list(dict.fromkeys(filterfalse(known.__contains__, chain.from_iterable(chunked))))
-        if new:
-            values = self._compute(new)
-            known.update(zip(new, values, strict=True))
-            self._size += _ENTRY_BYTES * len(new) + sum(map(len, chain(new, values)))
-        results = [b"".join(map(known.__getitem__, chunks)) for chunks in chunked]
+        encoded = [text.encode() for text in texts]
+        content, text_bounds = b"".join(encoded), np.cumsum([0, *map(len, encoded)])
+        is_bound = np.zeros(len(content) + 1, bool)
+        is_bound[text_bounds] = is_bound[self._find_cuts(np.frombuffer(content, np.uint8))] = True
+        bounds = np.flatnonzero(is_bound)
+        buffers = map(pa.py_buffer, (bounds, content))
+        chunks = pa.LargeStringArray.from_buffers(len(bounds) - 1, *buffers).dictionary_encode()
+        values = pa.array(self._look_up(chunks.dictionary.to_pylist()), pa.large_binary())
+        by_text = pa.LargeListArray.from_arrays(
+            bounds.searchsorted(text_bounds), values.take(chunks.indices)
+        )
+        return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
+
+    def _look_up(self, chunks: list[str]) -> list[bytes]:
+        values = list(map(self._known.get, chunks))
+        if gaps := [index for index, value in enumerate(values) if value is None]:
+            new = [chunks[index] for index in gaps]
+            computed = self._compute(new)
+            for index, chunk, value in zip(gaps, new, computed, strict=True):
+                values[index] = self._known[chunk] = value
+            self._size += _ENTRY_BYTES * len(new) + sum(map(len, chain(new, computed)))
         if self._size > CAPACITY_BYTES:
             self._shrink_to(CAPACITY_BYTES * 3 // 4)
-        return results
+        return values
 
     def _shrink_to(self, size: int) -> None:
         while self._size > size:

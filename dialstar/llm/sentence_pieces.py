@@ -42,7 +42,7 @@ _MODEL_TYPE, _UNIGRAM, _BPE = 3, 1, 2
 _ADD_DUMMY_PREFIX, _REMOVE_EXTRA_SPACES = 3, 4
 
 _SPACE_MARK = "▁"
-_WORD = re.compile(" *[^ ]+| +")
+_WORD_BREAKS = " \n.,"
 _UNDECODABLE_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -50,7 +50,7 @@ class SentencePieces:
     """Column functions that encode and decode with a unigram or BPE model file.
 
     Every row is handled by itself and in full, so repeated rows and other columns don't matter.
-    Models with user-defined symbols, or with pieces that span words, are refused.
+    Models with user-defined symbols are refused.
     """
 
     def __init__(self, spark: SparkSession, model_path: str):
@@ -124,15 +124,13 @@ class PieceModel:
         self._kind = trainer.get(_MODEL_TYPE, _UNIGRAM)
         if self._kind not in (_UNIGRAM, _BPE) or {_USER_DEFINED, _UNUSED} & set(types):
             raise ValueError("Only unigram and BPE models without user-defined symbols will do.")
-        if not all(map(_WORD.fullmatch, self._pieces.values())):
-            raise ValueError("The model has pieces that span words.")
 
         self._trims_spaces = normalizer.get(_REMOVE_EXTRA_SPACES, True)
         self._adds_space = normalizer.get(_ADD_DUMMY_PREFIX, True)
         self._unknown = library.unk_id()
         # A model without byte fallback answers with the id for unknown text.
         self._byte_ids = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(0x100)]
-        self._memo = ChunkMemo(_WORD, self._encode_words)
+        self._memo = ChunkMemo(self._word_starts, self._encode_words)
 
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         """Each text's ids."""
@@ -149,6 +147,9 @@ class PieceModel:
             return text.lstrip(" ")
         return text.removeprefix(" ") if self._adds_space else text
 
+    def _word_starts(self, text: np.ndarray) -> np.ndarray:
+        return 1 + np.flatnonzero(self._is_word_start[text[:-1].astype(np.uint16) << 8 | text[1:]])
+
     def _encode_words(self, words: list[str]) -> list[bytes]:
         encoded = [SEPARATOR + word.encode() for word in words]
         text = b"".join(encoded)
@@ -168,6 +169,17 @@ class PieceModel:
             end -= 1
         return ids[::-1].tobytes()
 
+    @cached_property
+    def _is_word_start(self) -> np.ndarray:
+        """For each pair of bytes, whether the second begins a word. No piece spans such a pair."""
+        pieces, table = set(self._pieces.values()), np.zeros((0x100, 0x100), bool)
+        for sign in _WORD_BREAKS:
+            # A run of unknown text is a single token, and so must not be cut.
+            table[:, ord(sign)] = sign in pieces or self._byte_ids[ord(sign)] != self._unknown
+        joined = np.frombuffer(SEPARATOR.join(map(str.encode, pieces)), np.uint8)
+        table[joined[:-1], joined[1:]] = False
+        return table.ravel()
+
     @cached_property
     def _matcher(self) -> PieceMatcher:
         return PieceMatcher({id_: piece.encode() for id_, piece in self._pieces.items()})

@@ -18,7 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialstar.functions.columns import ColumnLike, column
-from dialstar.llm.byte_bpe import CHUNK, DEFAULT_FILE, WHITE_SPACE, byte_alphabet, load_tokenizer
+from dialstar.llm.byte_bpe import (
+    DEFAULT_FILE,
+    WHITE_SPACE,
+    byte_alphabet,
+    chunk_starts,
+    load_tokenizer,
+)
 from dialstar.llm.corpus import or_empty, read_table, with_fields
 from dialstar.llm.lattice import NO_PIECE, SEPARATOR, MergePath, PieceMatcher
 from dialstar.llm.memo import ChunkMemo
@@ -101,7 +107,7 @@ class PrefixCounter:
         self._matcher = PieceMatcher({id_: bytes(map(byte_of, t)) for id_, t in tokens.items()})
         self._path = MergePath(tokens, lambda left, right: ranks.get((left, right), inf))
         self._lengths = {id_: len(token) for id_, token in tokens.items()}
-        self._memo = ChunkMemo(CHUNK, self._steps)
+        self._memo = ChunkMemo(chunk_starts, self._steps)
 
     def prefix_counts(self, texts: Sequence[str]) -> list[np.ndarray]:
         """For each text, the token counts of its first 0, 1, 2, ... characters."""
