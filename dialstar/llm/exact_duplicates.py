@@ -15,6 +15,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from dialstar.functions.columns import ColumnLike, column
 from dialstar.llm.corpus import lower_ascii, or_empty, table_path, unused_name
@@ -73,19 +74,12 @@ class CopyIndex:
         )
         # A stream reads a single file only if a pattern names it.
         docs = reader.parquet(f"{parent or '.'}/{{{name}}}")
-        writer = (
-            _log_entries(docs)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self._root}/_stream")
-            .foreachBatch(self._record_batch)
-            .trigger(availableNow=True)
-        )
-        with _defaults(self._spark, _STATE_SETTINGS):
-            query = writer.start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        # The state's stream reads its input twice, so a first stream reduces the texts to digests.
+        digests, folder = _digests(docs), f"{self._root}/digests"
+        self._run("digests", digests.writeStream.format("parquet").option("path", folder))
+        digested = self._spark.readStream.schema(digests.schema).parquet(folder)
+        entries = _log_entries(digested).writeStream.outputMode("update")
+        self._run("state", entries.foreachBatch(self._record_batch))
         return self
 
     def verdicts(self) -> DataFrame:
@@ -111,6 +105,16 @@ class CopyIndex:
             "locator",
         )
 
+    def _run(self, name: str, writer: DataStreamWriter) -> None:
+        """Run a stream from its saved position until it has nothing left to read."""
+        resuming = writer.option("checkpointLocation", f"{self._root}/_streams/{name}")
+        with _defaults(self._spark, _STATE_SETTINGS):
+            query = resuming.trigger(availableNow=True).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
     def _record_batch(self, entries: DataFrame, number: int) -> None:
         """Store a batch's entries together with the outcome of checking its hits."""
         store = Store(self._spark, self._root)
@@ -176,12 +180,14 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     return kept.select(*names).toDF(*docs.columns)
 
 
-def _log_entries(docs: DataFrame) -> DataFrame:
-    """A row for each arriving document, and one for each entry of the state that it hits."""
+def _digests(docs: DataFrame) -> DataFrame:
     digest = F.unhex(F.sha2(lower_ascii("text"), 256))
-    # Both halves read this shuffle, so each text is scanned and digested once.
-    digested = docs.select("doc_id", _locator().alias("locator"), digest.alias("digest"))
-    arrivals = digested.repartition("locator").withColumn("key", F.substring("digest", 1, KEY_BYTES))
+    return docs.select("doc_id", _locator().alias("locator"), digest.alias("digest"))
+
+
+def _log_entries(digests: DataFrame) -> DataFrame:
+    """A row for each arriving document, and one for each entry of the state that it hits."""
+    arrivals = digests.withColumn("key", F.substring("digest", 1, KEY_BYTES))
     # A batch's time is saved with it, so neither a replay nor a later batch changes an anchor.
     timed = arrivals.withColumn("seen", F.current_timestamp())
     anchor = F.min(F.struct("seen", "doc_id", "locator"))["locator"]
