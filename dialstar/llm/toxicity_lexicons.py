@@ -20,6 +20,8 @@ from dialstar.llm.workers import map_batches, slices
 MAX_TERMS = 20_000
 MIN_TOXIC_TEXTS = 2
 
+_VOTE = ["view", "term"]
+
 
 def learn_lexicons(
     examples: DataFrame, label_counts: np.ndarray, listed: Collection[str]
@@ -37,7 +39,7 @@ def learn_lexicons(
     )
     toxic = examples.where(F.col("label") == 1).select("text", "fold")
     votes = map_batches(toxic, partial(_vote, terms, evidence), "view long, term string")
-    tally = votes.groupBy("view", "term").count()
+    tally = votes.groupBy(*_VOTE).count()
     elected = tally.where(F.col("count") >= MIN_TOXIC_TEXTS).collect()
 
     def lexicons(view: int) -> Lexicons:
@@ -101,4 +103,4 @@ def _vote(
             voters, choices = texts[eligible], found[eligible]
             order = np.lexsort((choices, -strengths[choices]))
             votes = choices[order][np.unique(voters[order], return_index=True)[1]]
-            yield pa.record_batch({"view": np.full(len(votes), view), "term": candidates.take(votes)})
+            yield pa.record_batch([np.full(len(votes), view), candidates.take(votes)], _VOTE)
