@@ -34,7 +34,8 @@ THRESHOLD = 0.7
 MAX_TRAINING_ROWS = 50_000
 
 FOLDS = 4
-TREES = {"maxIter": 10, "maxDepth": 3, "stepSize": 0.3, "minInstancesPerNode": 2}
+# Shallow trees and small steps keep a few hundred labels from being learned by heart.
+TREES = {"maxIter": 12, "maxDepth": 2, "stepSize": 0.1, "minInstancesPerNode": 5}
 
 _ROWS_PER_FITTING_TASK = 100_000
 

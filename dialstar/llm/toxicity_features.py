@@ -33,6 +33,9 @@ SECOND_PERSON = frozenset(
 # Beginnings of these lengths stand for a word's other forms. A space marks them as stems.
 STEM_LENGTHS = (4, 6)
 
+# The log odds with which a listed word marks a toxic text, until the labels show more.
+LISTED_WEIGHT = 2.0
+
 NEARBY_WORDS = 5
 PASSAGE_WORDS = 50
 
@@ -135,6 +138,7 @@ def text_features(texts: pa.Array, lexicons: Lexicons) -> dict[str, np.ndarray]:
     count, places = np.maximum(words.total(), 1), np.flatnonzero(hits["associated"])
 
     features = {"strongest_term": words.greatest(places, weights[places])}
+    features["term_weight"] = words.total(np.maximum(weights, hits["listed"] * LISTED_WEIGHT) ** 2)
     for lexicon, is_hit in hits.items():
         features[f"{lexicon}_words"] = words.total(is_hit)
         features[f"{lexicon}_density"] = features[f"{lexicon}_words"] / count
