@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dialstar.functions.dates import month_index, month_of
@@ -40,6 +40,21 @@ class Period:
         return explode_months(one_row, self.first_month, self.last_month).select("month")
 
 
+def first_busy_day(counts: DataFrame, day: str, count: str) -> date | None:
+    """The day on which a history of counted events really begins; None if there are none.
+
+    Events that lie more than a year before the next, and together make up less than a hundredth of
+    all, are taken to come from wrong clocks.
+    """
+    daily = counts.groupBy(day).agg(F.sum(count).alias("events"))
+    in_order, events = Window.orderBy(day), F.sum("events")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    silence = F.datediff(day, F.lag(day).over(in_order))
+    few_before = (events.over(in_order) - F.col("events")) * 100 < events.over(whole)
+    may_begin = F.when(silence.isNull() | ((silence > 365) & few_before), F.col(day))
+    return daily.select(may_begin.alias("start")).agg(F.max("start")).first()[0]
+
+
 def explode_months(rows: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
     """Repeat each row for every ``month`` from that of ``first_day`` to that of ``last_day``.
 

@@ -14,8 +14,9 @@ from dialstar.plans.staging.cleanse import Staging
 from dialstar.sources.store import Store
 
 HORIZON = timedelta(days=60)
+# All earlier usage counts. Its trend compares the last two weeks with the last ten.
 _RECENT_DAYS = 14
-_HISTORY_DAYS = 70
+_USUAL_DAYS = 70
 
 
 def predict_churn(
@@ -47,11 +48,12 @@ def customer_behaviour(staging: StagingBefore) -> DataFrame:
     today = F.lit(staging.day)
     age = F.datediff(today, day_of("usage_start"))
     usage = (
-        staging.usage.where(age.between(1, _HISTORY_DAYS))
+        staging.usage.where(age >= 1)
         .groupBy("customer_id")
         .agg(
             F.count_if(age <= _RECENT_DAYS).alias("recent_records"),
-            F.count("*").alias("records"),
+            F.count_if(age <= _USUAL_DAYS).alias("records"),
+            F.count("*").alias("records_ever"),
             F.min(age).alias("idle_days"),
         )
     )
@@ -70,13 +72,13 @@ def customer_behaviour(staging: StagingBefore) -> DataFrame:
 
 def churn_features() -> dict[str, Column]:
     """The model's inputs, from :func:`customer_behaviour`. A null counts as 0."""
-    observed_days = F.least("tenure_days", F.lit(_HISTORY_DAYS))
+    observed_days = F.least("tenure_days", F.lit(_USUAL_DAYS))
     steady_records = F.col("records") * F.least(ratio(F.lit(_RECENT_DAYS), observed_days), F.lit(1))
     return {
         "gave_notice": F.col("gave_notice"),
         "is_prepaid": F.col("customer_type") == PREPAID,
         "tenure": F.log1p("tenure_days"),
-        "has_no_usage": F.col("records").isNull(),
+        "has_no_usage": F.col("records_ever").isNull(),
         "activity": F.log1p("records"),
         "usage_trend": F.log1p("recent_records") - F.log1p(steady_records),
         "idleness": F.log1p("idle_days"),

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from dialstar.business import BUSINESS_DATE
 from dialstar.functions.amounts import ratio
 from dialstar.functions.dates import day_of
-from dialstar.operators.periods import Period
+from dialstar.operators.periods import Period, first_busy_day
 from dialstar.plans.staging.cleanse import Staging
+from dialstar.sources.scratch import materialize
 from dialstar.sources.store import Store
 
 HORIZON_DAYS = 14
 # By default the forecast covers the end of the last complete month, whose traffic is known.
 BACKTEST_START = BUSINESS_DATE.replace(day=1) - timedelta(days=HORIZON_DAYS)
 
-_HISTORY = timedelta(weeks=52)
 _HALF_LIFE_DAYS = 42
 
 
@@ -42,12 +42,14 @@ def forecast_daily_traffic(
 def forecast_records(usage: DataFrame, services: DataFrame, horizon: Period) -> DataFrame:
     """The network's usual traffic on that weekday, times the service's share of all traffic.
 
-    Both are means in which recent days weigh more. Taking the weekly pattern from the whole
-    network keeps the noise of a small service out of its forecast.
+    Both are means over the whole history, in which recent days weigh more. Taking the weekly
+    pattern from the whole network keeps the noise of a small service out of its forecast.
     """
     day = F.col("usage_date")
-    counts = usage.groupBy("service_id", day_of("usage_start").alias("usage_date")).count()
-    span = Period(horizon.first - _HISTORY, horizon.last)
+    dated = usage.withColumn("usage_date", day_of("usage_start"))
+    counts = materialize(dated.groupBy("service_id", day).count())
+    start = first_busy_day(counts.where(day < horizon.first), "usage_date", "count")
+    span = Period(start or horizon.first, horizon.last)
     grid = (
         services.select("service_id", span.each_day().alias("usage_date"))
         .join(counts, ["service_id", "usage_date"], "left")
@@ -56,7 +58,7 @@ def forecast_records(usage: DataFrame, services: DataFrame, horizon: Period) ->
     )
     service = Window.partitionBy("service_id")
     weekday = Window.partitionBy("service_id", F.dayofweek(day))
-    is_history = (day < horizon.first) & (F.sum("network").over(service.orderBy(day)) > 0)
+    is_history = day < horizon.first
     decay = F.pow(0.5, F.datediff(F.lit(horizon.first), day) / _HALF_LIFE_DAYS)
 
     weight = F.col("weight")

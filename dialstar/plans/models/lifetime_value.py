@@ -1,14 +1,16 @@
 """What each active customer can be expected to bring in."""
 
-from datetime import date, timedelta
+from datetime import date
+from math import inf
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialstar.business import BUSINESS_DATE, POSTPAID, PREPAID
 from dialstar.functions.amounts import ratio
-from dialstar.functions.columns import first_label
-from dialstar.functions.dates import day_of
+from dialstar.functions.columns import first_label, row_for_each
+from dialstar.functions.dates import day_of, or_open_end
+from dialstar.operators.periods import first_busy_day
 from dialstar.operators.skew import broadcast_if_small
 from dialstar.operators.timelines import in_force_on
 from dialstar.plans.models.payment import TIME_TO_PAY
@@ -19,8 +21,9 @@ from dialstar.sources.scratch import materialize
 from dialstar.sources.store import Store
 
 _SEGMENT = ["customer_type", "tenure_band"]
-_LOOKBACK_DAYS = 180
 _DAYS_PER_MONTH = 365.25 / 12
+# The months of tenure at which each band begins and ends.
+_BANDS = {"new": (0, 12), "settled": (12, 36), "loyal": (36, inf)}
 # A customer's own record is blended with this much of their segment's.
 _PRIOR_MONTHS = 1
 _PRIOR_INVOICES = 3
@@ -37,7 +40,8 @@ def customer_lifetime_value(
     """Estimate each active customer's discounted revenue over the next ``months``.
 
     It is their monthly fee and usage, times the share that they pay, over the months that they
-    are expected to stay. The rates learned per segment go to ``value_segments``.
+    are expected to stay, which end with any notice that they have given. The rates learned per
+    segment go to ``value_segments``.
     """
     histories = materialize(customer_histories(Staging(spark, data_dir), as_of))
     segments = Store(spark, output_dir).publish("value_segments", learn_segments(histories))
@@ -45,30 +49,31 @@ def customer_lifetime_value(
 
 
 def customer_histories(staging: Staging, as_of: date) -> DataFrame:
-    """Time as a subscriber, spending and payments, for all who were active in the look-back."""
-    since = as_of - timedelta(days=_LOOKBACK_DAYS)
-    first_day = F.greatest("activation_date", F.lit(since))
-    days_observed = F.datediff(F.least("deactivation_date", F.lit(as_of)), first_day)
-    # Measured at as_of for leavers too, or leaving would itself decide a customer's band.
-    years = F.datediff(F.lit(as_of), "activation_date") / 365.25
-    kind = F.col("customer_type")
-    customers = (
-        tenures(staging.customers, as_of)
-        .where(days_observed >= 0)
-        .select(
-            "customer_id",
-            F.when(kind.isin(PREPAID, POSTPAID), kind).otherwise("Other").alias("customer_type"),
-            first_label(new=years < 1, settled=years < 3, otherwise="loyal").alias("tenure_band"),
-            (days_observed / _DAYS_PER_MONTH).alias("months_observed"),
-            "has_left",
-        )
+    """Time as a subscriber, spending and payments, for all who have ever been active."""
+    day, today = F.col("usage_date"), F.lit(as_of)
+    daily = materialize(
+        staging.usage.join(broadcast_if_small(staging.services), "service_id", "left_semi")
+        .groupBy("customer_id", day_of("usage_start").alias("usage_date"))
+        .agg(F.count("*").alias("records"), F.sum("charge").alias("charge"))
+        .where(day < as_of)
     )
-    usage_day = day_of("usage_start")
-    spending = (
-        staging.usage.where((usage_day >= since) & (usage_day < as_of))
-        .join(broadcast_if_small(staging.services), "service_id", "left_semi")
-        .groupBy("customer_id")
-        .agg(F.greatest(F.sum("charge").cast("double"), F.lit(0.0)).alias("usage_charge"))
+    spending = daily.groupBy("customer_id").agg(
+        F.greatest(F.sum("charge").cast("double"), F.lit(0.0)).alias("usage_charge")
+    )
+    # Charges are set against only those months for which usage has been kept.
+    first_day = F.greatest("activation_date", F.lit(first_busy_day(daily, "usage_date", "records")))
+    days_observed = F.greatest(F.datediff(F.least("deactivation_date", today), first_day), F.lit(0))
+    days_left = F.datediff(or_open_end("deactivation_date"), today)
+    tenure, kind = F.col("tenure_days") / _DAYS_PER_MONTH, F.col("customer_type")
+    band = first_label(**{name: tenure < end for name, (_, end) in _BANDS.items()})
+    customers = tenures(staging.customers, as_of).select(
+        "customer_id",
+        F.when(kind.isin(PREPAID, POSTPAID), kind).otherwise("Other").alias("customer_type"),
+        band.alias("tenure_band"),
+        tenure.alias("tenure_months"),
+        (days_observed / _DAYS_PER_MONTH).alias("months_observed"),
+        (days_left / _DAYS_PER_MONTH).alias("months_left"),
+        "has_left",
     )
     paid_share = F.least(F.greatest(ratio("amount_paid", "total_charge"), F.lit(0)), F.lit(1))
     is_due = F.col("invoice_issued_date") < as_of - TIME_TO_PAY
@@ -83,16 +88,30 @@ def customer_histories(staging: Staging, as_of: date) -> DataFrame:
 
 
 def learn_segments(histories: DataFrame) -> DataFrame:
-    """Monthly churn, monthly usage and the share of invoices paid, per type and tenure band."""
-    exposure = F.sum("months_observed")
+    """Monthly churn, monthly usage and the share of invoices paid, per type and tenure band.
+
+    Churn is learned from every month of every tenure: a customer was at risk in each band that
+    they passed through, and a leaver counts in the last.
+    """
+    passed = [
+        {"band": name, "months": F.least("tenure_months", F.lit(float(end))) - start}
+        for name, (start, end) in _BANDS.items()
+    ]
+    stays = histories.select("*", row_for_each(*passed)).where(F.col("months") >= 0)
+
+    def in_last_band(name: str) -> Column:
+        return F.sum(F.when(F.col("band") == F.col("tenure_band"), F.col(name).cast("double")))
+
     # Half a leaver per year keeps a segment in which nobody has left yet from living for ever.
-    hazard = (F.count_if("has_left") + 0.5) / (exposure + 12)
-    collected = F.coalesce(ratio(F.sum("invoices_paid"), F.sum("invoices")), F.lit(1.0))
-    return histories.groupBy(*_SEGMENT).agg(
+    hazard = (F.zeroifnull(in_last_band("has_left")) + 0.5) / (F.sum("months") + 12)
+    usage = ratio(in_last_band("usage_charge"), in_last_band("months_observed"))
+    collected = ratio(in_last_band("invoices_paid"), in_last_band("invoices"))
+    segments = stays.groupBy("customer_type", "band").agg(
         (1 - F.exp(-hazard)).alias("monthly_churn"),
-        F.zeroifnull(ratio(F.sum("usage_charge"), exposure)).alias("segment_usage"),
-        collected.alias("segment_collection"),
+        F.zeroifnull(usage).alias("segment_usage"),
+        F.coalesce(collected, F.lit(1.0)).alias("segment_collection"),
     )
+    return segments.withColumnRenamed("band", "tenure_band")
 
 
 def value_customers(
@@ -103,8 +122,8 @@ def value_customers(
     collected = _blend("invoices_paid", "invoices", "segment_collection", _PRIOR_INVOICES)
     revenue = F.col("monthly_fee") + usage
     collection_rate = F.when(F.col("is_invoiced"), collected).otherwise(1.0)
-    stays = 1 - F.col("monthly_churn")
-    discounted_months = _geometric_sum(stays / (1 + yearly_discount) ** (1 / 12), months)
+    stays, horizon = 1 - F.col("monthly_churn"), F.least("months_left", F.lit(months))
+    discounted_months = _geometric_sum(stays / (1 + yearly_discount) ** (1 / 12), horizon)
     active = histories.where(~F.col("has_left")).join(broadcast_if_small(segments), _SEGMENT)
     return active.select(
         "customer_id",
@@ -112,7 +131,7 @@ def value_customers(
         revenue.alias("monthly_revenue"),
         collection_rate.alias("collection_rate"),
         "monthly_churn",
-        _geometric_sum(stays, months).alias("expected_months"),
+        _geometric_sum(stays, horizon).alias("expected_months"),
         (revenue * collection_rate * discounted_months).alias("lifetime_value"),
     )
 
@@ -130,6 +149,6 @@ def _blend(amount: str, exposure: str, prior: str, prior_weight: int) -> Column:
     return (F.col(amount) + F.col(prior) * prior_weight) / (F.col(exposure) + prior_weight)
 
 
-def _geometric_sum(factor: Column, terms: int) -> Column:
-    """``factor + factor^2 + ... + factor^terms``."""
-    return F.coalesce(ratio(factor * (1 - factor**terms), 1 - factor), F.lit(float(terms)))
+def _geometric_sum(factor: Column, terms: Column) -> Column:
+    """``factor + factor^2 + ... + factor^terms``, also for a fractional number of terms."""
+    return F.coalesce(ratio(factor * (1 - factor**terms), 1 - factor), terms)

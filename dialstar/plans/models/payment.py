@@ -13,7 +13,7 @@ from dialstar.sources.store import Store
 
 # An invoice younger than this may simply not have been paid yet.
 TIME_TO_PAY = timedelta(days=40)
-_TRAINING_SPAN = timedelta(days=210)
+TRAINING_DAYS = 210
 # The start of a month long enough ago for the outcomes of two billing runs to be known.
 BACKTEST_CUTOFF = (BUSINESS_DATE - timedelta(days=90)).replace(day=1)
 
@@ -24,14 +24,21 @@ def predict_unpaid_invoices(
     output_dir: str | None = None,
     cutoff: date = BACKTEST_CUTOFF,
     as_of: date = BUSINESS_DATE,
+    training_days: int = TRAINING_DAYS,
 ) -> DataFrame:
     """Score each invoice issued since the cutoff for the risk that it stays unsettled.
 
     Scores rest on the invoice itself and on rows loaded before the cutoff. ``payment_quality``
     assesses them on the invoices that by ``as_of`` have had time to be paid.
+
+    The labelled examples are the invoices of the last ``training_days`` before the cutoff. All
+    that was loaded before those days makes up their payment histories, so no row goes unused.
     """
+    if timedelta(days=training_days) <= TIME_TO_PAY:
+        raise ValueError(f"Outcomes are known only after {TIME_TO_PAY.days} days.")
     staging, store = Staging(spark, data_dir), Store(spark, output_dir)
-    known, earlier = StagingBefore(staging, cutoff), StagingBefore(staging, cutoff - _TRAINING_SPAN)
+    known = StagingBefore(staging, cutoff)
+    earlier = StagingBefore(staging, cutoff - timedelta(days=training_days))
     issued = F.col("invoice_issued_date")
     examples = known.invoices.where((issued >= earlier.day) & (issued < cutoff - TIME_TO_PAY))
     model = RiskModel(store, "payment_model", payment_features())

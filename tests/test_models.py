@@ -8,12 +8,14 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from dialstar.plans.models.churn import predict_churn
+from dialstar.plans.models.churn import customer_behaviour, predict_churn
 from dialstar.plans.models.forecast import forecast_daily_traffic
 from dialstar.plans.models.fraud import usage_fraud_scores
 from dialstar.plans.models.lifetime_value import customer_lifetime_value
 from dialstar.plans.models.payment import predict_unpaid_invoices
+from dialstar.plans.models.risk import StagingBefore
 from dialstar.plans.models.segments import usage_segments
+from dialstar.plans.staging.cleanse import Staging
 from dialstar.sources.store import Store
 from dialstar.sql_specs import sql_spec
 from tests.support.compare import assert_same_rows, query, tuples
@@ -61,6 +63,18 @@ def test_churn_is_scored_without_any_history(spark, tmp_path):
     assert tuples(scores) == [(1, 0.5, True), (2, 0.5, False)]
 
 
+def test_long_silence_is_not_taken_for_no_usage_at_all(spark, tmp_path):
+    data = write_inputs(tmp_path, stg_customer=[customer(1)], stg_cdr=[record(1, 1, "2024-07-12")])
+    known = customer_behaviour(StagingBefore(Staging(spark, data), date(2025, 7, 12))).first()
+    assert (known.records, known.records_ever, known.idle_days) == (0, 1, 365)
+
+
+def test_a_longer_training_span_reaches_older_invoices(spark, tmp_path):
+    unpaid = [invoice(number, number, "2024-02-01", amount_paid="0") for number in range(20)]
+    data = write_inputs(tmp_path, stg_billing=[*unpaid, invoice(99, 99, "2025-07-01")])
+    assert predict_unpaid_invoices(spark, data, training_days=730).first()[1] > 0.8
+
+
 def test_unpaid_invoices_are_predicted_without_later_payments(spark, medium_sample, tmp_path):
     scores = tuples(predict_unpaid_invoices(spark, medium_sample))
     issued = {row[0]: row[7] for row in query(medium_sample, sql_spec("cleanse_billing"))}
@@ -124,6 +138,15 @@ def test_the_forecast_learns_the_week_and_ignores_later_records(spark, tmp_path)
     ]
 
 
+def test_the_forecast_uses_years_of_history_but_not_wrong_clocks(spark, tmp_path):
+    days = [datetime(2025, 8, 17) - timedelta(days=back) for back in range(540)]
+    usage = [record(n, 1, at, service_id=1 if n < 400 else 2) for n, at in enumerate(days)]
+    usage.append(record(-1, 1, "2000-01-01", service_id=3))
+    forecast = forecast_daily_traffic(spark, write_inputs(tmp_path, stg_cdr=usage), days=1)
+    current, former, stray, _ = (row[2] for row in tuples(forecast))
+    assert current + former == pytest.approx(1) and former > 0 == stray
+
+
 def test_planted_fraud_outscores_ordinary_days(spark, tmp_path):
     draw, first = random.Random(0), datetime(2025, 8, 1)
     calls = [
@@ -170,6 +193,21 @@ def test_value_rises_with_spending_and_falls_with_arrears_and_churn(spark, tmp_p
     assert value[spender] > value[plain] > max(value[debtor], value[among_leavers]) > 0
 
 
+def test_value_ends_with_a_notice_and_churn_is_learned_from_all_tenures(spark, tmp_path):
+    joined = {"activation_date": "2016-01-01"}
+    customers = [
+        customer(1, **joined),
+        customer(2, deactivation_date="2025-09-11", **joined),
+        customer(3, customer_type="Prepaid", **joined),
+        customer(4, customer_type="Prepaid", deactivation_date="2020-01-01", **joined),
+    ]
+    plans = [assignment(number, number, "2016-01-01") for number in (1, 2, 3)]
+    data = write_inputs(tmp_path, stg_customer=customers, stg_customer_product=plans)
+    stays, leaves, prepaid = customer_lifetime_value(spark, data).orderBy("customer_id").collect()
+    assert stays.expected_months > 30 and leaves.expected_months == pytest.approx(1 / 30, rel=0.05)
+    assert prepaid.monthly_churn > 3 * stays.monthly_churn
+
+
 def test_every_active_customer_gets_a_finite_value(spark, awkward):
     rows = customer_lifetime_value(spark, awkward).collect()
     active = [row[0] for row in query(awkward, sql_spec("active_customers"))]
