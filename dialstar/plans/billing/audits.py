@@ -15,26 +15,34 @@ from dialstar.functions.columns import ColumnLike, first_label
 from dialstar.functions.dates import last_month_end, month_of
 from dialstar.operators.stacking import stack
 from dialstar.plans.billing.invoicing import monthly_usage_charges
-from dialstar.plans.billing.periods import expand_periods, postpaid_assignments
+from dialstar.plans.billing.periods import MAX_BILLED_MONTHS, expand_periods, postpaid_assignments
 from dialstar.plans.staging.cleanse import Staging
 from dialstar.plans.warehouse.star import open_star
 
 
 def billing_completeness(
-    spark: SparkSession, data_dir: str, as_of: date = BUSINESS_DATE
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = BUSINESS_DATE,
+    max_months: int = MAX_BILLED_MONTHS,
 ) -> DataFrame:
     """Find customer-months whose invoices are 'missing', 'unexpected' or 'surplus'."""
     staging = Staging(spark, data_dir)
-    periods = expand_periods(postpaid_assignments(staging.assignments, staging.products), as_of)
+    postpaid = postpaid_assignments(staging.assignments, staging.products)
+    periods = expand_periods(postpaid, as_of, max_months)
     return miscounted_months(periods.where(F.col("invoice_issued_date") <= as_of), staging.invoices)
 
 
 def invoice_amount_audit(
-    spark: SparkSession, data_dir: str, as_of: date = BUSINESS_DATE
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = BUSINESS_DATE,
+    max_months: int = MAX_BILLED_MONTHS,
 ) -> DataFrame:
     """Find months in which a customer's invoices differ from the fees plus recorded usage."""
     staging = Staging(spark, data_dir)
-    periods = expand_periods(postpaid_assignments(staging.assignments, staging.products), as_of)
+    postpaid = postpaid_assignments(staging.assignments, staging.products)
+    periods = expand_periods(postpaid, as_of, max_months)
     return misbilled_months(periods, staging.invoices, staging.usage)
 
 

@@ -1,5 +1,6 @@
 """The monthly billing run."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,21 @@ from dialstar.functions.amounts import INVOICE_TOTAL, or_zero, total
 from dialstar.functions.dates import month_of
 from dialstar.operators.ordering import number_rows
 from dialstar.operators.skew import lookup_join
-from dialstar.plans.billing.periods import expand_periods, postpaid_assignments
+from dialstar.plans.billing.periods import (
+    MAX_BILLED_MONTHS,
+    beyond_term,
+    expand_periods,
+    postpaid_assignments,
+)
 from dialstar.plans.staging.cleanse import Staging
+from dialstar.sources.scratch import materialize
 from dialstar.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 BILLING = "billing"
+BILLING_ADJUSTMENTS = "billing_adjustments"
+BEYOND_TERM = "assignments_beyond_term"
 _INVOICE_KEY = ["billing_period_start", "cust_prod_id"]
 _CUSTOMER_MONTH = ["customer_id", "billing_period_start"]
 _LAST_ID = "billing.last_id"
@@ -25,24 +36,34 @@ def postpaid_billing_run(
     data_dir: str,
     output_dir: str | None = None,
     as_of: date = BUSINESS_DATE,
+    max_months: int = MAX_BILLED_MONTHS,
 ) -> DataFrame:
     """Invoice every postpaid assignment for each month not yet billed, and return all invoices.
 
     An invoice is the monthly fee plus the customer's recorded usage. New invoices are appended
-    to the table ``billing`` with consecutive ids, so a rerun bills nothing twice.
+    to the table ``billing`` with consecutive ids, so a rerun bills nothing twice. Usage that comes
+    after its month was billed is appended to ``billing_adjustments``. No assignment is billed for
+    more than ``max_months``; those that last longer are listed in ``assignments_beyond_term``.
     """
     staging, store = Staging(spark, data_dir, verify=True), Store(spark, output_dir)
     postpaid = postpaid_assignments(staging.assignments, staging.products)
     customers = staging.customers.select("customer_id")
-    billable = lookup_join(postpaid, customers, ["customer_id"], ["cust_prod_id"], "left_semi")
-    periods, charges = expand_periods(billable, as_of), monthly_usage_charges(staging.usage)
+    billable = materialize(
+        lookup_join(postpaid, customers, ["customer_id"], ["cust_prod_id"], "left_semi")
+    )
+    periods = expand_periods(billable, as_of, max_months)
+    charges = monthly_usage_charges(staging.usage)
     if BILLING in store:
-        periods, charges = _still_unbilled(periods, charges, store.read(BILLING))
+        periods = periods.join(store.read(BILLING), _INVOICE_KEY, "left_anti")
+        periods, charges = materialize(periods), materialize(_unbilled_charges(store, charges))
+        _post_late_charges(store, charges, periods, as_of)
 
     last_id = store.properties.get(_LAST_ID, 0)
     raised = raise_invoices(periods, charges)
     invoices = number_rows(raised, _INVOICE_KEY, "billing_id", last_id + 1)
     store.properties[_LAST_ID] = last_id + store.append(BILLING, invoices).rows
+    if cut_off := store.replace(BEYOND_TERM, beyond_term(billable, as_of, max_months)).rows:
+        log.warning("%d assignments are no longer billed after %d months.", cut_off, max_months)
     store.commit()
     return store.read(BILLING).drop("billing_id")
 
@@ -72,13 +93,21 @@ def raise_invoices(periods: DataFrame, charges: DataFrame) -> DataFrame:
     )
 
 
-def _still_unbilled(
-    periods: DataFrame, charges: DataFrame, billed: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Leave out billed periods, and usage already billed under another assignment."""
-    credits = billed.select(*_CUSTOMER_MONTH, (-F.col("usage_charge")).alias("usage_charge"))
+def _unbilled_charges(store: Store, charges: DataFrame) -> DataFrame:
+    """What remains of each customer-month's charges after earlier invoices and adjustments."""
+    for table in (BILLING, BILLING_ADJUSTMENTS):
+        if table in store:
+            paid_for = store.read(table).select(*_CUSTOMER_MONTH, -F.col("usage_charge"))
+            charges = charges.union(paid_for)
     balance = total("usage_charge", INVOICE_TOTAL).alias("usage_charge")
-    return (
-        periods.join(billed, _INVOICE_KEY, "left_anti"),
-        charges.unionByName(credits).groupBy(*_CUSTOMER_MONTH).agg(balance),
+    return charges.groupBy(*_CUSTOMER_MONTH).agg(balance).where(F.col("usage_charge") != 0)
+
+
+def _post_late_charges(store: Store, charges: DataFrame, periods: DataFrame, as_of: date) -> None:
+    """Post the charges of months that were billed before, and get no new invoice to carry them."""
+    billed, to_bill = (
+        rows.select(*_CUSTOMER_MONTH).distinct() for rows in (store.read(BILLING), periods)
     )
+    late = charges.join(billed, _CUSTOMER_MONTH, "left_semi")
+    uncarried = late.join(to_bill, _CUSTOMER_MONTH, "left_anti")
+    store.append(BILLING_ADJUSTMENTS, uncarried.withColumn("posted_on", F.lit(as_of)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialstar.business import BUSINESS_DATE, POSTPAID
-from dialstar.functions.dates import month_after
+from dialstar.functions.dates import month_after, month_index, month_of
 from dialstar.operators.periods import explode_months
 from dialstar.operators.skew import broadcast_if_small
 from dialstar.plans.staging.cleanse import Staging
@@ -45,6 +45,18 @@ def expand_periods(
     )
 
 
+def beyond_term(assignments: DataFrame, as_of: date, max_months: int) -> DataFrame:
+    """The assignments that outlast ``max_months``, with the months that go unbilled for that."""
+    eve_of_end = F.date_sub(F.least("end_date", F.lit(as_of)), 1)
+    surplus = month_index(eve_of_end) - month_index("start_date") + 1 - max_months
+    return assignments.where(surplus > 0).select(
+        "cust_prod_id",
+        "customer_id",
+        F.add_months(month_of("start_date"), max_months).alias("first_unbilled_month"),
+        surplus.alias("unbilled_months"),
+    )
+
+
 def postpaid_assignments(assignments: DataFrame, products: DataFrame) -> DataFrame:
     """The assignments that are invoiced, with their product's ``monthly_fee``."""
     fees = products.where(F.col("product_type") == POSTPAID).select("product_id", "monthly_fee")

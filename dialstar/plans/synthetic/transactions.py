@@ -12,7 +12,7 @@ from dialstar.functions.draws import DEFAULT_SEED, Draws
 from dialstar.functions.telecom import is_active_on, is_roaming
 from dialstar.operators.ordering import number_and_count, number_rows
 from dialstar.operators.skew import broadcast_if_small
-from dialstar.plans.billing.periods import expand_periods, postpaid_assignments
+from dialstar.plans.billing.periods import MAX_BILLED_MONTHS, expand_periods, postpaid_assignments
 from dialstar.plans.staging.cleanse import Staging
 from dialstar.plans.synthetic.customers import consecutive_ids
 from dialstar.sources.schemas import SRC_BILLING, SRC_CDR, SRC_CUSTOMER
@@ -39,10 +39,11 @@ def generate_invoices(
     output_dir: str | None = None,
     as_of: date = BUSINESS_DATE,
     seed: int = DEFAULT_SEED,
+    max_months: int = MAX_BILLED_MONTHS,
 ) -> DataFrame:
     """Write a synthetic invoice and payment for every billing period of a postpaid product."""
     staging = Staging(spark, data_dir)
-    invoices = synthetic_invoices(staging.assignments, staging.products, as_of, seed)
+    invoices = synthetic_invoices(staging.assignments, staging.products, as_of, seed, max_months)
     return Store(spark, output_dir).publish(SRC_BILLING.name, invoices).drop("billing_id")
 
 
@@ -64,7 +65,11 @@ def generate_usage(
 
 
 def synthetic_invoices(
-    assignments: DataFrame, products: DataFrame, as_of: date, seed: int
+    assignments: DataFrame,
+    products: DataFrame,
+    as_of: date,
+    seed: int,
+    max_months: int = MAX_BILLED_MONTHS,
 ) -> DataFrame:
     """Invoices with ids in order of issue. One draw decides the amount paid and whether it was."""
     key = ["billing_period_start", "cust_prod_id"]
@@ -72,7 +77,8 @@ def synthetic_invoices(
     charge = (F.col("monthly_fee") + draws.integer("added", *ADDED_CHARGE)).cast(INVOICE_AMOUNT)
     paid_share = draws.weighted("paid", PAID_SHARE_TENTHS)
     delay = draws.integer("delay", *PAYMENT_DELAY_DAYS).cast("int")
-    invoices = expand_periods(postpaid_assignments(assignments, products), as_of).select(
+    periods = expand_periods(postpaid_assignments(assignments, products), as_of, max_months)
+    invoices = periods.select(
         "cust_prod_id",
         "customer_id",
         "billing_period_start",

@@ -5,11 +5,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from dialstar.plans.billing.adjustments import late_usage_adjustments
 from dialstar.plans.billing.invoicing import postpaid_billing_run
 from dialstar.plans.billing.periods import expand_periods
 from dialstar.sources.store import Store
 from tests.support.compare import tuples
-from tests.support.tables import assignment, customer, day, frame, record, write_inputs
+from tests.support.tables import assignment, customer, day, frame, invoice, record, write_inputs
 
 
 @pytest.mark.parametrize(
@@ -54,3 +55,43 @@ def test_later_runs_bill_no_period_and_no_usage_twice(spark, tmp_path):
         (2, 4, day("2025-01-01"), Decimal("10.00")),
         (3, 5, day("2025-02-01"), Decimal("11.00")),
     ]
+
+
+def test_usage_after_the_run_is_posted_once_and_cut_off_assignments_are_listed(spark, tmp_path):
+    usage = [record(1, 1, "2025-09-05"), record(2, 1, "2025-09-20", charge="70")]
+    for run, known in enumerate((usage[:1], usage, usage)):
+        data = write_inputs(
+            tmp_path / str(run),
+            stg_customer=[customer(1), customer(2)],
+            stg_cdr=known,
+            stg_customer_product=[assignment(1, 1, "2025-09-01"), assignment(2, 2, "2025-05-31")],
+        )
+        invoices = postpaid_billing_run(spark, data, tmp_path / "out", max_months=2)
+    assert tuples(invoices.select("customer_id", "total_charge")) == [(1, 11), (2, 10), (2, 10)]
+    store = Store(spark, tmp_path / "out")
+    posted = (1, day("2025-09-01"), 70, day("2025-09-10"))
+    assert tuples(store.read("billing_adjustments")) == [posted]
+    assert tuples(store.read("assignments_beyond_term")) == [(2, 2, day("2025-07-01"), 3)]
+
+
+def test_late_and_moved_usage_is_debited_and_credited_once(spark, tmp_path):
+    invoices = [invoice(9, 1, "2025-01-01"), invoice(8, 1, "2025-01-09")]
+    invoices.append(invoice(7, 2, "2025-01-01"))
+    usage = [
+        record(1, 1, "2024-12-05", charge="2.005", load_date="2025-01-01 23:59"),
+        record(1, 2, "2024-12-05", charge="3", load_date="2025-01-02"),
+        record(2, 3, "2024-12-05", load_date="2025-01-02"),
+    ]
+
+    def run(name: str) -> list[tuple]:
+        data = write_inputs(tmp_path / name, stg_billing=invoices, stg_cdr=usage)
+        found = late_usage_adjustments(spark, data, tmp_path / "out")
+        return tuples(found.select("billing_id", "usage_at_issue", "adjustment"))
+
+    credit = (9, Decimal("2.01"), Decimal("-2.01"))
+    assert run("first") == [(7, 0, 3), credit]
+    usage.append(record(1, 2, "2024-12-05", charge=None, load_date="2025-01-03"))
+    assert run("second") == [credit]
+    postings = Store(spark, tmp_path / "out").read("adjustment_postings")
+    expected = [(1, 1, Decimal("-2.01")), (1, 2, 3), (2, 2, -3)]
+    assert tuples(postings.select("run", "customer_id", "amount")) == expected
