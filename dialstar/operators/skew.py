@@ -29,6 +29,12 @@ def broadcast_if_small(catalog: DataFrame) -> DataFrame:
     return F.broadcast(catalog) if _estimated_bytes(catalog) <= CATALOG_BYTES else catalog
 
 
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether a table's estimated size is within the session's broadcast threshold."""
+    settings = lookup.sparkSession._jsparkSession.sessionState().conf()
+    return _estimated_bytes(lookup) <= settings.autoBroadcastJoinThreshold()
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -44,8 +50,7 @@ def lookup_join(
     rows. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If the rows are costly
     to compute, ``like`` names a cheaper table in which to look for their heavy keys.
     """
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    if _estimated_bytes(lookup) <= settings.autoBroadcastJoinThreshold():
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     heavy = HeavyKeys(rows if like is None else like, keys, row_id)
     joined = heavy.spread(rows).join(heavy.replicate(lookup).drop(SALTS), [*keys, SALT], how)

@@ -11,10 +11,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dialstar.functions.columns import ColumnLike
+from dialstar.functions.columns import ColumnLike, single_bit
 from dialstar.functions.dates import month_of, or_open_end
 from dialstar.operators.latest import latest_per_key
-from dialstar.operators.skew import SALT, SALTS, HeavyKeys
+from dialstar.operators.skew import SALT, SALTS, HeavyKeys, fits_broadcast
 
 FROM = "valid_from"
 TO = "valid_to"
@@ -81,10 +81,11 @@ def join_in_force(
     """Add to each event the attributes that each timeline has on its day, or nulls.
 
     Give ``event_id`` unless the events are totals with a bounded number of rows per key and
-    day. A key with many events is then spread over many tasks, and each of its events is
-    compared only with the spans near its own day. Events are shuffled once for all timelines.
+    day. If the timelines are too large to broadcast, a key with many events is then spread over
+    many tasks, and each of its events is compared only with the spans near its own day. Events
+    are shuffled once for all timelines.
     """
-    if event_id is None:
+    if event_id is None or all(map(fits_broadcast, timelines)):
         for timeline in timelines:
             events = _join_span(events, timeline, [key], day)
         return events
@@ -117,30 +118,56 @@ def _without_days_of_earlier(spans: DataFrame, keys: Sequence[str], order: Colum
 
 
 def _leading_starts(spans: DataFrame, key: str) -> DataFrame:
-    """The runs of days on which each start day is the latest with an interval still open."""
+    """The runs of days on which each start day is the latest with an interval still open.
+
+    The lead changes when an interval starts, and may change on the day after one ends. A key's
+    starts, one per day at most, are put in order once; each such day is then a binary search.
+    """
     reaches = spans.groupBy(key, FROM).agg(F.max(TO).alias(TO))
-    per_key = reaches.groupBy(key).agg(F.collect_list(F.struct(FROM, TO)).alias("_reaches"))
-    starts = F.col("_reaches")[FROM]
+    in_order = F.sort_array(F.collect_list(F.struct(FROM, TO)))
+    per_key = reaches.groupBy(key).agg(in_order[FROM].alias("_starts"), in_order[TO].alias("_ends"))
+    starts, ends, maxima = F.col("_starts"), F.col("_ends"), F.col("_maxima")
 
     def latest_open_start(day: Column) -> Column:
-        still_open = F.filter("_reaches", lambda reach: day.between(reach[FROM], reach[TO]))
-        return F.array_max(still_open[FROM])
+        def skip_later(at: Column, level: Column) -> Column:
+            back = at - single_bit(level).cast("int")
+            return F.when(F.get(starts, back + 1) > day, back).otherwise(at)
+
+        def skip_ended(at: Column, level: Column) -> Column:
+            back = at - single_bit(level).cast("int")
+            return F.when(F.get(F.get(maxima, level), at) < day, back).otherwise(at)
+
+        levels = F.sequence(F.size(maxima) - 1, F.lit(0))
+        begun = F.aggregate(levels, F.size(starts) - 1, skip_later)
+        return F.get(starts, F.aggregate(levels, begun, skip_ended))
 
     def change(day: Column, leader: Column) -> Column:
         return F.struct(day.alias("_leads_from"), leader.alias("_start"))
 
-    # The lead changes when an interval starts, and may change on the day after one ends.
-    after_ends = F.transform("_reaches", lambda reach: F.date_add(reach[TO], 1))
-    resumptions = F.array_except(after_ends, starts)
+    resumptions = F.array_except(F.transform(ends, lambda end: F.date_add(end, 1)), starts)
     changes = F.concat(
         F.transform(starts, lambda day: change(day, day)),
         F.transform(resumptions, lambda day: change(day, latest_open_start(day))),
     )
     next_change = F.lead("_leads_from").over(Window.partitionBy(key).orderBy("_leads_from"))
-    leaders = per_key.select(key, F.inline(changes))
+    # Behind a generator, the maxima are computed once per key and not for every search.
+    indexed = per_key.withColumn("_maxima", F.explode(F.array(_trailing_maxima(ends))))
+    leaders = indexed.select(key, F.inline(changes))
     return leaders.withColumn("_leads_to", F.date_sub(next_change, 1))
 
 
+def _trailing_maxima(values: Column) -> Column:
+    """For each level k and position, the greatest of the 2^k values that end there."""
+
+    def add_level(levels: Column, level: Column) -> Column:
+        below, step = F.get(levels, level), single_bit(level).cast("int")
+        above = F.transform(below, lambda value, at: F.greatest(value, F.get(below, at - step)))
+        return F.array_append(levels, above)
+
+    needed = F.sequence(F.lit(0), F.log2(F.size(values)).cast("int"))
+    return F.aggregate(needed, F.array(values).cast("array<array<date>>"), add_level)
+
+
 def _period(day: ColumnLike) -> Column:
     """The number of a day's period for a heavy key. All days of other keys are in period 0."""
     return F.when(F.col(SALTS).isNull(), 0).otherwise(F.floor(F.unix_date(day) / PERIOD_DAYS))

@@ -38,7 +38,7 @@ def test_the_high_water_mark_reaches_the_scan(spark, small_sample):
     assert re.search(r"PushedFilters: .*GreaterThan\(load_date.*LessThanOrEqual\(load_date", plan)
 
 
-def test_the_search_for_heavy_keys_filters_at_the_scan(spark, small_sample):
+def test_the_search_for_heavy_keys_filters_at_the_scan(spark, small_sample, as_if_large):
     plan = executed_plan(JOBS["usage_point_in_time"](spark, small_sample))
     assert re.search(r"DataFilters: \[\(xxhash64\(cdr_id", plan)
 
