@@ -4,10 +4,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from dialstar.plans.billing import audits, invoicing, periods, receivables
+from dialstar.plans.billing import adjustments, audits, invoicing, periods, receivables
 from dialstar.plans.kpis import (
     breakdowns,
     concentration,
+    daily_run,
     mart,
     network_usage,
     revenue,
@@ -34,7 +35,7 @@ from dialstar.plans.subscribers import (
 )
 from dialstar.plans.synthetic import customers, source_system, transactions
 from dialstar.plans.usage import assurance, records, sketches, traffic
-from dialstar.plans.warehouse import audit, customer_merge, full_load, incremental
+from dialstar.plans.warehouse import audit, customer_merge, full_load, incremental, lineage, nightly
 from dialstar.streaming import active_users, load_monitor, sessions, spend_alerts, warehouse_feeds
 
 Job = Callable[..., DataFrame]
@@ -43,6 +44,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
     "Staging": (
         extract.stage_source_tables,
         extract.stage_customer_changes,
+        extract.stage_source_deltas,
         usage_files.stage_cdr_files,
         cleanse.cleanse_customer,
         cleanse.cleanse_subscription,
@@ -53,6 +55,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         gate.staging_quality_gate,
         declared.check_not_null,
         declared.check_unique,
+        declared.duplicate_rows,
         declared.check_references,
         declared.check_domain,
         declared.check_bounds,
@@ -69,6 +72,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
     ),
     "Warehouse": (
         full_load.master_etl_load,
+        nightly.nightly_warehouse_load,
         incremental.load_increment,
         incremental.incremental_daily_load,
         full_load.load_dim_date,
@@ -83,10 +87,12 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         customer_merge.detect_customer_changes,
         audit.load_rejects,
         audit.load_reconciliation,
+        lineage.fact_lineage,
         audit.preview_warehouse,
         audit.preview_staging,
     ),
     "KPIs": (
+        daily_run.source_to_mart_run,
         mart.refresh_kpi_mart,
         revenue.monthly_arpu,
         revenue.revenue_by_product_region,
@@ -106,6 +112,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
     ),
     "Billing": (
         invoicing.postpaid_billing_run,
+        adjustments.late_usage_adjustments,
         periods.billing_periods,
         audits.billing_completeness,
         audits.invoice_amount_audit,

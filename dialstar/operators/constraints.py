@@ -5,10 +5,11 @@ Checks that compare rows count each value first, so a very frequent value costs
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialstar.functions.columns import ColumnLike, any_of, column
+from dialstar.operators.skew import lookup_join
 
 
 def count_violations(rows: DataFrame, rules: Mapping[str, Column], label: str) -> DataFrame:
@@ -34,6 +35,22 @@ def count_repeats(rows: DataFrame, *key: ColumnLike) -> DataFrame:
     )
 
 
+def rows_with_repeats(rows: DataFrame, value: str, row_id: str, is_id: bool) -> DataFrame:
+    """Each distinct row whose value another has too, with its ``copies`` and the ``holders``.
+
+    An id has only a few distinct rows, which one window can count. Any other value may be held by
+    most of the table, so its count is joined back.
+    """
+    distinct = rows.dropna(subset=value).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    holders = F.sum("copies")
+    if is_id:
+        counted = distinct.withColumn("holders", holders.over(Window.partitionBy(value)))
+    else:
+        totals = distinct.groupBy(value).agg(holders.alias("holders"))
+        counted = lookup_join(distinct, totals, [value], [row_id])
+    return counted.where(F.col("holders") > 1).select(*distinct.columns, "holders")
+
+
 def count_orphans(rows: DataFrame, value: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """One row: ``rows_checked``, the orphans as ``violations``, and their ``missing_values``.
 

@@ -1,17 +1,24 @@
-"""Surrogate keys that are dense, repeatable and stable from load to load."""
+"""Surrogate keys that are repeatable and stable from load to load."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialstar.operators.ordering import number_rows
-from dialstar.sources.scratch import materialize
+
+# A dated key tells this many consecutive days apart, and this many buckets within a day. A prime
+# spreads ids evenly even if they rise in steps.
+KEY_DAYS = 1 << 16
+KEY_BUCKETS = 1021
+
+# One day's rows go to one task for every so many shuffle partitions.
+_TASKS_PER_LANE = 64
 
 
 def fill_keys(rows: DataFrame, key: str, order_by: Sequence[str], start: int) -> DataFrame:
-    """Number the rows whose ``key`` is null from ``start``. The others need no sorting."""
-    rows, is_new = materialize(rows), F.col(key).isNull()
+    """Number the rows whose ``key`` is null from ``start``. The rows must be cheap to reread."""
+    is_new = F.col(key).isNull()
     numbered = number_rows(rows.where(is_new).drop(key), order_by, key, start)
     return rows.where(~is_new).unionByName(numbered)
 
@@ -21,3 +28,22 @@ def carry_keys(
 ) -> DataFrame:
     """Add the ``key`` that each row's natural key had before, or null if it is new."""
     return rows.join(previous.select(*natural_key, key), list(natural_key), "left")
+
+
+def with_dated_keys(
+    rows: DataFrame, key: str, day: str, order_by: Sequence[str], start: int
+) -> DataFrame:
+    """Give rows unique keys from ``start`` up, in one shuffle that also gathers them by ``day``.
+
+    A key is made of the day, a bucket of the first ``order_by`` column, which must be a whole
+    number, and the row's number among those that share both. So keys have gaps, but need no
+    counting pass, and are the same on any cluster.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(order_by[0], F.lit(KEY_BUCKETS))
+    lane = bucket % (tasks // _TASKS_PER_LANE + 1)
+    dealt = rows.withColumns({"_bucket": bucket, "_lane": lane}).repartition(day, "_lane")
+    peers = Window.partitionBy(day, "_lane", "_bucket").orderBy(*order_by)
+    within_day = (F.row_number().over(peers).cast("long") - 1) * KEY_BUCKETS + F.col("_bucket")
+    value = start + within_day * KEY_DAYS + F.pmod(F.unix_date(day), F.lit(KEY_DAYS))
+    return dealt.withColumn(key, value).drop("_bucket", "_lane")

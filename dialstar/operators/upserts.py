@@ -1,80 +1,191 @@
-"""Changing a stored, month-partitioned table by rewriting only the months concerned."""
+"""Changing single rows of a large stored table.
 
-from collections.abc import Callable, Sequence
-from datetime import date
+A table is split into parts by day, month or range of ids. A change reads only the parts that it
+falls in, picks its rows out of those before any shuffle, and rewrites only the parts in which a
+row really differs. The other rows of such a part are copied as they are.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialstar.operators.stacking import stack
-from dialstar.sources.scratch import materialize
-from dialstar.sources.store import MONTH, Store
-
-
-def distinct_months(*parts: DataFrame) -> list[date]:
-    """The months that occur in any of the parts: a short list however large they are."""
-    months = stack(part.select(MONTH) for part in parts).distinct()
-    return sorted(row[MONTH] for row in months.collect())
-
-
-def rows_with_ids(stored: DataFrame, arrivals: DataFrame, id_column: str) -> DataFrame:
-    """The stored rows whose id is among the arrivals'.
-
-    The range of the arriving ids goes to the scan, which then skips the files outside it.
-    Where ids rise with time that is all but the recent ones.
-    """
-    low, high = arrivals.agg(F.min(id_column), F.max(id_column)).first()
-    in_range = stored.where(F.col(id_column).between(F.lit(low), F.lit(high)))
-    return in_range.join(arrivals.select(id_column).distinct(), id_column, "left_semi")
-
-
-def append_unseen(store: Store, table: str, rows: DataFrame) -> DataFrame:
-    """Add to a table the distinct rows that it does not hold yet, and return those."""
-    unseen = rows.distinct()
-    if table in store:
-        stored = store.read(table).where(F.col(MONTH).isin(distinct_months(rows)))
-        unseen = unseen.subtract(stored)
-    written = store.append(table, unseen.hint("rebalance", MONTH), by_month=True)
-    return store.read(table, only=written)
-
-
-def merge_into_months(
-    store: Store,
-    table: str,
-    changes: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
-    related: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
-) -> list[date] | None:
-    """Merge changes into a table, and return the months rewritten; None on its first write.
-
-    The changes have the table's columns and are already combined among themselves. ``combine``
-    reduces them and the stored rows of their months to the new content. If a change can also
-    affect rows in other months, ``related(stored, changes)`` finds those.
-    """
-    if table not in store:
-        store.replace_months(table, changes.hint("rebalance", MONTH), None)
-        return None
-    changes, stored = materialize(changes), store.read(table)
-    affected = [changes, related(stored, changes)] if related else [changes]
-    months = distinct_months(*affected)
-    if months:
-        content = combine(stored.where(F.col(MONTH).isin(months)).unionByName(changes))
-        store.replace_months(table, content.hint("rebalance", MONTH), months)
-    return months
-
-
-def add_to_totals(
-    store: Store, table: str, changes: DataFrame, keys: Sequence[str], count: str
-) -> list[date] | None:
-    """Add signed changes to a table of totals. A row whose ``count`` falls to 0 is removed."""
-    groups = [*keys, MONTH]
-    sums = [
-        F.sum(field.name).cast(field.dataType).alias(field.name)
-        for field in changes.schema
-        if field.name not in groups
-    ]
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*groups).agg(*sums).where(F.col(count) != 0)
-
-    return merge_into_months(store, table, changes, add_up)
+from dialstar.functions.dates import day_of, month_of
+from dialstar.operators.skew import broadcast_if_small
+from dialstar.sources.scratch import materialize_measured
+from dialstar.sources.store import Store, Written
+
+# Ranges of ids wrap around after this many, so that scattered ids cannot make endless folders.
+ID_RANGES = 1024
+
+
+@dataclass(frozen=True)
+class Split:
+    """The column by which a table is split into parts, and how a row's value of it is found."""
+
+    name: str
+    value: Callable[[], Column]
+
+    def parts(self) -> Column:
+        """An aggregate: the parts that rows fall in. That is a short list however many they are."""
+        return F.collect_set(self.value().cast("string"))
+
+
+def by_day(moment: str) -> Split:
+    """A part for each day of a date or timestamp."""
+    return Split("_day", lambda: day_of(moment))
+
+
+def by_month(moment: str) -> Split:
+    """A part for each month of a date or timestamp."""
+    return Split("_month", lambda: month_of(moment))
+
+
+def by_id_range(id_column: str, bits: int = 22) -> Split:
+    """A part for each range of ``2 ** bits`` ids."""
+    return Split("_range", lambda: F.pmod(F.shiftright(id_column, bits), F.lit(ID_RANGES)))
+
+
+@dataclass(frozen=True)
+class Changes:
+    """How some rows of a table differ between two states, and the ``parts`` that they lie in."""
+
+    rows: DataFrame
+    parts: list[str]
+    inserted: int
+    updated: int
+    removed: int
+
+    def __bool__(self) -> bool:
+        return bool(self.inserted or self.updated or self.removed)
+
+    @property
+    def old(self) -> DataFrame:
+        """The removed rows, and the updated ones as they were."""
+        return self.rows.where(~F.col("_is_new")).drop("_is_new", "_is_update")
+
+    @property
+    def came_or_went(self) -> DataFrame:
+        """The inserted and the removed rows."""
+        return self.rows.where(~F.col("_is_update")).drop("_is_new", "_is_update")
+
+    @property
+    def new(self) -> DataFrame:
+        """The inserted rows, and the updated ones as they are now."""
+        return self.rows.where(F.col("_is_new")).drop("_is_new", "_is_update")
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A stored table whose rows are found by ``key``. Nulls in a key equal each other."""
+
+    name: str
+    key: tuple[str, ...]
+    split: Split
+
+    def write(self, store: Store, rows: DataFrame, **metrics: Column) -> Written:
+        """Make the rows the whole table."""
+        return store.replace(self.name, self._gathered(rows), self.split.name, **metrics)
+
+    def append(self, store: Store, rows: DataFrame, **metrics: Column) -> Written:
+        """Add the rows."""
+        return store.append(self.name, self._gathered(rows), self.split.name, **metrics)
+
+    def locate(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The rows, materialized, and the parts that they fall in."""
+        rows, measured = materialize_measured(rows, parts=self.split.parts())
+        return rows, measured["parts"]
+
+    def matching(self, store: Store, wanted: DataFrame, parts: Collection[str]) -> DataFrame:
+        """The rows of some parts that have the key of a wanted row."""
+        return with_keys_of(store.read(self.name, parts=parts), wanted, self.key)
+
+    def compare(self, old: DataFrame, new: DataFrame, carry: str | None = None) -> Changes:
+        """What it takes to turn some stored rows into new ones. Equal rows are left out.
+
+        A new row has no column ``carry``: it gets that of its key's old row, or null.
+        """
+        key, state = F.struct(*self.key).alias("_key"), F.struct(*new.columns)
+        carried = [carry] if carry else []
+        before, after = old.select(key, state.alias("_old"), *carried), new.select(key, state)
+        paired = before.join(after.toDF("_key", "_new"), "_key", "full")
+        differing = paired.where(~F.col("_old").eqNullSafe(F.col("_new"))).select(
+            *carried,
+            (F.col("_old").isNotNull() & F.col("_new").isNotNull()).alias("_is_update"),
+            F.posexplode(F.array("_old", "_new")).alias("_side", "_row"),
+        )
+        rows = differing.where(F.col("_row").isNotNull()).select(
+            *carried, "_row.*", "_is_update", (F.col("_side") == 1).alias("_is_new")
+        )
+        is_new, is_update = F.col("_is_new"), F.col("_is_update")
+        rows, measured = materialize_measured(
+            rows,
+            parts=self.split.parts(),
+            inserted=F.count_if(is_new & ~is_update),
+            updated=F.count_if(is_new & is_update),
+            removed=F.count_if(~is_new & ~is_update),
+        )
+        del measured["rows"]
+        return Changes(rows, **measured)
+
+    def apply(
+        self, store: Store, changes: Changes, new: DataFrame | None = None, **metrics: Column
+    ) -> Written:
+        """Rewrite the changed parts. ``new`` is the changes' new rows, if they were completed."""
+        stored = store.read(self.name, parts=changes.parts)
+        kept = without_keys_of(stored, changes.old, self.key)
+        added = self._gathered(changes.new if new is None else new)
+        rows = kept.withColumn(self.split.name, self.split.value()).unionByName(added)
+        return store.replace(self.name, rows, self.split.name, changes.parts, **metrics)
+
+    def amend(self, store: Store, old: DataFrame, new: DataFrame) -> Changes:
+        """Replace some stored rows by new ones."""
+        if changes := self.compare(old, new):
+            self.apply(store, changes)
+        return changes
+
+    def upsert(
+        self, store: Store, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    ) -> Changes | None:
+        """Merge in rows with distinct keys. Returns the changes, or None for a first write.
+
+        ``combine`` reduces the rows and the stored ones with the same keys to their new state.
+        """
+        if self.name not in store:
+            self.write(store, rows)
+            return None
+        rows, parts = self.locate(rows)
+        old = self.matching(store, rows, parts)
+        return self.amend(store, old, combine(old.unionByName(rows)))
+
+    def add_to_totals(self, store: Store, rows: DataFrame, count: str) -> Changes | None:
+        """Add signed amounts to a table of totals. A row whose ``count`` falls to 0 is removed."""
+        amounts = [field for field in rows.schema if field.name not in self.key]
+        sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in amounts]
+
+        def add_up(entries: DataFrame) -> DataFrame:
+            return entries.groupBy(*self.key).agg(*sums).where(F.col(count) != 0)
+
+        return self.upsert(store, rows, add_up)
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows with their part, brought together so that each part gets few, full files."""
+        name = self.split.name
+        return rows.withColumn(name, self.split.value()).hint("rebalance", name)
+
+
+def with_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key is among the others'. If those are few, the rows are not shuffled."""
+    return _filter_by_keys(rows, others, key, "left_semi")
+
+
+def without_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows that :func:`with_keys_of` leaves out."""
+    return _filter_by_keys(rows, others, key, "left_anti")
+
+
+def _filter_by_keys(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    keys = others.select(*(F.col(name).alias(f"_other_{name}") for name in key))
+    matches = [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key]
+    return rows.join(broadcast_if_small(keys), matches, how)

@@ -19,6 +19,9 @@ FROM (UNPIVOT (
            count(*) FILTER (usage_end < usage_start) AS ends_before_start,
            count(*) FILTER (usage_end > usage_start + INTERVAL 24 HOUR) AS open_too_long,
            count(*) FILTER (quantity <= 0) AS quantity_not_positive,
+           count(*) FILTER (quantity > 1000000) AS quantity_too_large,
+           count(*) FILTER (usage_start > load_date) AS starts_after_load,
+           count(*) FILTER (usage_start < load_date - INTERVAL 365 DAY) AS starts_long_before_load,
            count(*) FILTER (charge < 0) AS negative_charge
     FROM latest_usage
 ) ON COLUMNS(* EXCLUDE (table_name, rows_checked)) INTO NAME rule VALUE violations)

@@ -3,15 +3,19 @@
 Unless a job says otherwise every staged row counts, superseded and repeated ones too.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialstar.operators.constraints import (
     count_orphans,
     count_repeats,
     count_violations,
+    rows_with_repeats,
     values_outside,
 )
+from dialstar.operators.latest import latest_per_key
 from dialstar.operators.stacking import labelled, stack
 from dialstar.plans.staging.cleanse import Staging
 from dialstar.plans.warehouse.placement import daily_totals, fitted_usage_totals
@@ -34,15 +38,23 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     Ids are checked over all staged rows. The others are trimmed and checked over the present
     state, where a repeat means that two customers or products share a value.
     """
-    staging, reports = Staging(spark, data_dir), []
-    for table in STAGED_TABLES:
-        if table.is_append_only:
-            repeats = count_repeats(staging.read(table), table.id)
-            reports.append(labelled(repeats, table_name=table.name, column_name=table.id))
-    for table, field in _staged_fields():
-        if field.unique:
-            repeats = count_repeats(staging.present(table), F.trim(field.name))
-            reports.append(labelled(repeats, table_name=table.name, column_name=field.name))
+    return stack(
+        labelled(count_repeats(rows, "value"), table_name=table.name, column_name=name)
+        for table, name, rows in _uniqueness_checks(Staging(spark, data_dir))
+    )
+
+
+def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the rows behind the counts of :func:`check_unique`, so that they can be repaired.
+
+    Every holder of a repeated ``value`` is listed. ``copies`` counts the rows of its id and load,
+    and ``holders`` all the rows with that value.
+    """
+    reports = []
+    for table, name, rows in _uniqueness_checks(Staging(spark, data_dir)):
+        listed = rows_with_repeats(rows, "value", "source_id", is_id=name == table.id)
+        as_text = listed.withColumn("value", F.col("value").cast("string"))
+        reports.append(labelled(as_text, table_name=table.name, column_name=name))
     return stack(reports)
 
 
@@ -80,5 +92,22 @@ def check_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(reports).drop("rows_checked")
 
 
+def _uniqueness_checks(staging: Staging) -> Iterator[tuple[Table, str, DataFrame]]:
+    """Each column that should be unique, with the id, load and ``value`` of the rows to check."""
+
+    def checked(table: Table, rows: DataFrame, value: Column) -> DataFrame:
+        loaded = F.col("load_date") if table.is_append_only else F.lit(None).cast("timestamp_ntz")
+        return rows.select(table.id, loaded, value).toDF("source_id", "load_date", "value")
+
+    for table in STAGED_TABLES:
+        rows = staging.read(table)
+        if table.is_append_only:
+            yield table, table.id, checked(table, rows, F.col(table.id))
+            rows = latest_per_key(staging.without_overruled(table, rows), [table.id], "load_date")
+        for field in table.fields:
+            if field.unique:
+                yield table, field.name, checked(table, rows, F.trim(field.name))
+
+
 def _staged_fields() -> list[tuple[Table, Field]]:
     return [(table, field) for table in STAGED_TABLES for field in table.fields]

@@ -8,7 +8,7 @@ from dialstar.functions.columns import first_label
 from dialstar.functions.dates import day_of
 from dialstar.operators.latest import earliest_per_key
 from dialstar.plans.staging.cleanse import Staging
-from dialstar.plans.staging.extract import customer_mark, is_beyond_mark
+from dialstar.plans.staging.extract import change_mark, is_beyond_mark
 from dialstar.sources.schemas import SRC_CUSTOMER, STG_CDR, STG_CUSTOMER
 
 
@@ -21,7 +21,7 @@ def missed_customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = Staging(spark, data_dir)
     staged = staging.present(STG_CUSTOMER)
     state = F.struct(*staged.columns)
-    pending = is_beyond_mark("last_updated", customer_mark(staging.read(STG_CUSTOMER)))
+    pending = is_beyond_mark("last_updated", change_mark(staging.read(STG_CUSTOMER)))
     source = staging.read(SRC_CUSTOMER).select(
         "customer_id", "last_updated", state.alias("source_state")
     )
@@ -42,12 +42,16 @@ def usage_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how many days after the event each feed first delivers its usage records.
 
     ``share_arrived`` is cumulative, so it tells after how many days a day's figures are final.
+    Records dated after their load have no true delay. They get a row of their own, in which
+    ``delay_days`` and the share are null.
     """
     arrivals = earliest_per_key(Staging(spark, data_dir).read(STG_CDR), ["cdr_id"], "load_date")
-    delay = F.greatest(F.datediff(day_of("load_date"), day_of("usage_start")), F.lit(0))
+    days = F.datediff(day_of("load_date"), day_of("usage_start"))
+    delay = F.when(F.col("usage_start") <= F.col("load_date"), days)
     histogram = arrivals.groupBy("source_system", delay.alias("delay_days")).agg(
         F.count("*").alias("records"), total("charge", REVENUE_TOTAL).alias("charge")
     )
-    feed, records = Window.partitionBy("source_system"), F.sum("records")
+    has_delay = F.col("delay_days").isNotNull()
+    feed, records = Window.partitionBy("source_system", has_delay), F.sum("records")
     arrived = ratio(records.over(feed.orderBy("delay_days")), records.over(feed))
-    return histogram.withColumn("share_arrived", arrived)
+    return histogram.withColumn("share_arrived", F.when(has_delay, arrived))

@@ -4,20 +4,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialstar.operators.constraints import count_violations
+from dialstar.operators.latest import latest_per_key
 from dialstar.operators.stacking import labelled, stack
 from dialstar.plans.staging.cleanse import Staging
 from dialstar.sources.schemas import STG_BILLING, STG_CDR, STG_CUSTOMER
 
 LONGEST_CONNECTION_HOURS = 24
+LONGEST_DELAY_DAYS = 365
+# In any unit: two years of call minutes, or a terabyte, in a single record.
+LARGEST_QUANTITY = 1_000_000
 
 
 def check_business_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count present-state customers, invoices and usage records whose values are implausible."""
     staging = Staging(spark, data_dir)
+    records = staging.without_overruled(STG_CDR, staging.read(STG_CDR))
     checks = (
         (STG_CUSTOMER, staging.customers, customer_faults()),
         (STG_BILLING, staging.invoices, invoice_faults()),
-        (STG_CDR, staging.usage, usage_faults()),
+        (STG_CDR, latest_per_key(records, [STG_CDR.id], "load_date"), usage_faults()),
     )
     return stack(
         labelled(count_violations(rows, faults, "rule"), table_name=table.name)
@@ -48,11 +53,15 @@ def invoice_faults() -> dict[str, Column]:
 
 
 def usage_faults() -> dict[str, Column]:
-    """Named conditions on cleansed usage records."""
+    """Named conditions on usage records with their ``load_date``."""
     duration = F.col("usage_end") - F.col("usage_start")
+    delay = F.col("load_date") - F.col("usage_start")
     return {
+        "starts_after_load": F.col("usage_start") > F.col("load_date"),
+        "starts_long_before_load": delay > F.expr(f"INTERVAL {LONGEST_DELAY_DAYS} DAYS"),
         "ends_before_start": F.col("usage_end") < F.col("usage_start"),
         "open_too_long": duration > F.expr(f"INTERVAL {LONGEST_CONNECTION_HOURS} HOURS"),
         "quantity_not_positive": F.col("quantity") <= 0,
+        "quantity_too_large": F.col("quantity") > LARGEST_QUANTITY,
         "negative_charge": F.col("charge") < 0,
     }

@@ -1,10 +1,9 @@
 """Control counts that show at a glance whether the source was loaded as expected."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dialstar.business import POSTPAID, PREPAID
-from dialstar.operators.ordering import number_rows
 from dialstar.operators.stacking import labelled, stack
 from dialstar.plans.staging.cleanse import Staging
 from dialstar.sources.schemas import SRC_CUSTOMER, STG_BILLING, STG_CDR
@@ -35,9 +34,9 @@ def customer_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("customer_count"),
         F.count_if(F.col("deactivation_date").isNull()).alias("active_customers"),
     )
-    order = [F.desc("customer_count"), "customer_type", "region"]
-    ranked = number_rows(segments, order, "position")
-    return ranked.withColumn("position", F.col("position").cast("int"))
+    # The window has no partition, as it sees only one row for each type and region.
+    by_size = Window.orderBy(F.desc("customer_count"), "customer_type", "region")
+    return segments.withColumn("position", F.row_number().over(by_size))
 
 
 def bills_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:

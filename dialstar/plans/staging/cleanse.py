@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dialstar.functions.amounts import CHARGE, INVOICE_AMOUNT, or_zero
 from dialstar.functions.telecom import payment_status
 from dialstar.operators.latest import latest_per_key
+from dialstar.plans.staging.rulings import drop_overruled
 from dialstar.sources import schemas
 from dialstar.sources.inputs import Inputs
 from dialstar.sources.schemas import Table
@@ -39,6 +40,10 @@ class Staging(Inputs):
     def customers(self) -> DataFrame:
         return trim_customers(self.present(schemas.STG_CUSTOMER))
 
+    @cached_property
+    def customer_extracts(self) -> DataFrame:
+        return self.without_overruled(schemas.STG_CUSTOMER, self.read(schemas.STG_CUSTOMER))
+
     @cached_property
     def assignments(self) -> DataFrame:
         return self.present(schemas.STG_CUSTOMER_PRODUCT)
@@ -61,9 +66,13 @@ class Staging(Inputs):
 
     def present(self, table: Table) -> DataFrame:
         """One row per id, as staged."""
-        rows = self.read(table)
+        rows = self.without_overruled(table, self.read(table))
         return present_state(rows, table) if table.is_append_only else rows
 
+    def without_overruled(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Some staged rows, except those that another of the same id and load has overruled."""
+        return drop_overruled(self._store, table, rows)
+
 
 def cleanse_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each staged customer's present state, with outer spaces trimmed from the text."""

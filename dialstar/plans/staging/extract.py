@@ -1,6 +1,7 @@
-"""Extracting source tables into staging, in full or from a high-water mark."""
+"""Extracting source tables into staging, in full or only what has changed."""
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime, time, timedelta
 from functools import partial
 
@@ -9,10 +10,23 @@ from pyspark.sql import functions as F
 
 from dialstar.business import BUSINESS_DATE
 from dialstar.functions.dates import wall_clock
+from dialstar.operators.latest import latest_per_key
+from dialstar.operators.stacking import labelled, stack
+from dialstar.plans.staging.rulings import drop_overruled, record_rulings
 from dialstar.session import run_together
 from dialstar.sources.inputs import Inputs
 from dialstar.sources.literals import literal_table
-from dialstar.sources.schemas import SRC_CUSTOMER, STAGED_TABLES, STG_CUSTOMER, Table, source_of
+from dialstar.sources.schemas import (
+    SRC_CUSTOMER,
+    STAGED_TABLES,
+    STG_BILLING,
+    STG_CDR,
+    STG_CUSTOMER,
+    STG_CUSTOMER_PRODUCT,
+    Table,
+    source_of,
+)
+from dialstar.sources.scratch import materialize
 from dialstar.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -41,14 +55,16 @@ def stage_customer_changes(
     source, table = inputs.read(SRC_CUSTOMER), STG_CUSTOMER.name
     staging = Inputs(spark, store.root, verify=True)
     if STG_CUSTOMER in staging:
-        mark = customer_mark(staging.read(STG_CUSTOMER))
+        mark = change_mark(staging.read(STG_CUSTOMER))
     else:
-        copied = store.replace(table, inputs.read(STG_CUSTOMER), mark=F.max("last_updated"))
+        copied = store.append(table, inputs.read(STG_CUSTOMER), mark=F.max("last_updated"))
         mark = copied.metrics["mark"]
+        store.commit()
 
     changed = source.where(is_beyond_mark("last_updated", mark, run_time))
     audited = with_audit_columns(changed, run_time, source_system)
     written = store.append(table, audited, mark=F.max("last_updated"))
+    record_rulings(store, STG_CUSTOMER, store.read(table, only=written))
     _record_extracts(store, [(table, run_time, written.rows, written.metrics["mark"] or mark)])
     store.commit()
     return store.read(table, only=written)
@@ -89,9 +105,64 @@ def stage_source_tables(
     return store.read(EXTRACT_AUDIT).where(F.col("run_time") == wall_clock(run_time))
 
 
-def customer_mark(staged_customers: DataFrame) -> datetime | None:
+def stage_source_deltas(
+    spark: SparkSession,
+    data_dir: str,
+    staging_dir: str | None = None,
+    run_time: datetime = NEXT_RUN_TIME,
+    source_system: str = "source_delta",
+) -> DataFrame:
+    """Stage only the source's new and changed assignments, invoices and usage records.
+
+    Assignments are taken from beyond their high-water mark. The other two have no change column,
+    and their ids need not rise, so each is compared with its id's latest staged row. All three are
+    committed together, and a second run appends nothing. Returns a row for each that was appended;
+    the counts and the new mark go to ``extract_audit``.
+    """
+    inputs, store = Inputs(spark, data_dir, verify=True), Store(spark, staging_dir)
+    staging = Inputs(spark, store.root, verify=True)
+
+    def stage(table: Table) -> tuple[tuple, DataFrame]:
+        staged = staging.read(table) if table in staging else literal_table(spark, [], table.schema)
+        source = inputs.read(source_of(table))
+        deltas, mark = _deltas(source, drop_overruled(store, table, staged), run_time)
+        rows = materialize(with_audit_columns(deltas, run_time, source_system))
+        marked = {"mark": F.max("last_updated")} if "last_updated" in table.columns else {}
+        written = store.append(table.name, table.conform(rows), **marked)
+        record_rulings(store, table, rows)
+        source_id = F.col(table.id).alias("source_id")
+        listed = rows.select(source_id, "customer_id", "is_new", "load_date")
+        extract = (table.name, run_time, written.rows, written.metrics.get("mark") or mark)
+        return extract, labelled(listed, table_name=table.name)
+
+    steps = [partial(stage, table) for table in (STG_CUSTOMER_PRODUCT, STG_BILLING, STG_CDR)]
+    extracts, appended = zip(*run_together(spark, steps))
+    _record_extracts(store, extracts)
+    store.commit()
+    return stack(appended)
+
+
+def _deltas(
+    source: DataFrame, staged: DataFrame, run_time: datetime
+) -> tuple[DataFrame, datetime | None]:
+    """The source rows to extract, each with whether its id ``is_new``, and the mark, if any."""
+    id_column, mark = source.columns[0], None
+    if "last_updated" in source.columns:
+        mark = change_mark(staged)
+        known = staged.select(id_column, F.lit(True).alias("known")).distinct()
+        is_wanted = is_beyond_mark("last_updated", mark, run_time)
+    else:
+        state = F.struct(*source.columns)
+        latest = latest_per_key(staged, [id_column], "load_date")
+        known = latest.select(id_column, state.alias("known"))
+        is_wanted = ~state.eqNullSafe(F.col("known"))
+    wanted = source.join(known, id_column, "left").where(is_wanted)
+    return wanted.withColumn("is_new", F.col("known").isNull()).drop("known"), mark
+
+
+def change_mark(staged: DataFrame) -> datetime | None:
     """The time of the newest source change that has been staged."""
-    return staged_customers.agg(F.max("last_updated")).first()[0]
+    return staged.agg(F.max("last_updated")).first()[0]
 
 
 def is_beyond_mark(column: str, mark: datetime | None, limit: datetime | None = None) -> Column:
@@ -113,7 +184,7 @@ def with_audit_columns(rows: DataFrame, run_time: datetime, source_system: str)
     return rows.withColumns(stamps)
 
 
-def _record_extracts(store: Store, extracts: list[tuple]) -> None:
+def _record_extracts(store: Store, extracts: Sequence[tuple]) -> None:
     for table, _, rows, mark in extracts:
         log.info("Staged %d rows in %s; high-water mark: %s", rows, table, mark)
     store.append(EXTRACT_AUDIT, literal_table(store.spark, extracts, _AUDIT_SCHEMA))

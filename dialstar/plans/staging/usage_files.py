@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, TimestampNTZType
 
 from dialstar.functions.columns import any_of, first_label
-from dialstar.operators.skew import lookup_join
+from dialstar.operators.upserts import KeyedTable, by_id_range, without_keys_of
+from dialstar.plans.staging.rulings import record_rulings
 from dialstar.session import run_together
 from dialstar.sources.inputs import Inputs
 from dialstar.sources.schemas import CDR_EXPORT, SRC_CDR, STG_CDR, Field
@@ -16,7 +17,7 @@ from dialstar.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-STAGED_FILES = "staged_usage_files"
+HANDLED_LINES = KeyedTable("handled_usage_lines", ("line_id",), by_id_range("line_id", bits=26))
 QUARANTINED_LINES = "quarantined_usage_lines"
 
 # How a value of each type must be written. A cast alone would accept "1e3" or a bare date.
@@ -30,31 +31,29 @@ _FORMS = {
 def stage_cdr_files(
     spark: SparkSession, data_dir: str, staging_dir: str | None = None
 ) -> DataFrame:
-    """Stage the valid lines of new usage files, quarantine the rest, and return every outcome.
+    """Stage the valid new lines of usage files, quarantine the rest, and return every outcome.
 
     Valid lines are appended to ``stg_cdr`` and bad ones, with their text, to
-    ``quarantined_usage_lines``. The files' names are committed together with both, so a rerun
-    or a restart stages no file twice.
+    ``quarantined_usage_lines``. The lines' ids are committed together with both, so a rerun or a
+    restart stages no line twice, and the rest of a file that came in part is still taken.
     """
     store = Store(spark, staging_dir)
     lines = Inputs(spark, data_dir, verify=True).read(CDR_EXPORT)
-    if STAGED_FILES in store:
-        done = store.read(STAGED_FILES).select("file_name")
-        lines = lookup_join(lines, done, ["file_name"], ["line_id"], "left_anti")
+    if HANDLED_LINES.name in store:
+        parts = lines.agg(HANDLED_LINES.split.parts()).first()[0]
+        lines = without_keys_of(lines, store.read(HANDLED_LINES.name, parts=parts), ["line_id"])
     parsed = materialize(parse_usage_lines(lines))
 
     is_ok, is_bad = F.col("status") == "ok", ~F.col("status").isin("ok", "header")
     by_file = parsed.withColumnRenamed("source_system", "file_name")
     bad_lines = by_file.where(is_bad).select("line_id", "file_name", "line_text", "status")
-    files = by_file.groupBy("file_name").agg(
-        F.count_if(is_ok).alias("lines_staged"), F.count_if(is_bad).alias("lines_quarantined")
-    )
-    staged, quarantined, _ = run_together(
+    staged, quarantined, *_ = run_together(
         spark,
         [
             lambda: store.append(STG_CDR.name, STG_CDR.conform(parsed.where(is_ok))),
             lambda: store.append(QUARANTINED_LINES, bad_lines),
-            lambda: store.append(STAGED_FILES, files),
+            lambda: HANDLED_LINES.append(store, by_file.select("line_id", "file_name", "status")),
+            lambda: record_rulings(store, STG_CDR, parsed.where(is_ok), F.col("line_id")),
         ],
     )
     store.commit()

@@ -1,63 +1,65 @@
 """Keeping the present state of the staged tables up to date, one batch of rows at a time.
 
 The incremental load and the streaming jobs share these steps. Each gives the same state
-whatever the order of the batches, and however often a row is repeated.
+whatever the order of the batches, and however often a row is repeated. Each returns what it
+changed, or None for its first batch, which makes the whole table.
 """
 
-from datetime import date
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dialstar.functions.dates import month_of
 from dialstar.operators.latest import latest_per_key
-from dialstar.operators.upserts import add_to_totals, merge_into_months, rows_with_ids
-from dialstar.plans.staging.cleanse import BOOKKEEPING, trim_customers, with_payment_status
+from dialstar.operators.upserts import Changes, KeyedTable, by_day, by_id_range, with_keys_of
+from dialstar.plans.staging.cleanse import trim_customers, with_payment_status
 from dialstar.plans.warehouse.dimensions import CUSTOMER_HISTORY
+from dialstar.plans.warehouse.layout import stored
 from dialstar.plans.warehouse.placement import DAILY_USAGE_KEYS, daily_totals
+from dialstar.plans.warehouse.writer import StarWriter
+from dialstar.session import run_together
 from dialstar.sources.schemas import DIM_CUSTOMER
 from dialstar.sources.scratch import materialize
-from dialstar.sources.store import MONTH, Store
-
-PRODUCTS = "products"
-ASSIGNMENTS = "assignments"
-CUSTOMER_LOG = "customer_log"
-INVOICES = "invoices"
-USAGE_LOG = "usage_log"
-DAILY_USAGE = "daily_usage"
+from dialstar.sources.store import Store
+
+PRODUCTS = KeyedTable("products", ("product_id",), by_id_range("product_id"))
+ASSIGNMENTS = KeyedTable("assignments", ("cust_prod_id",), by_id_range("cust_prod_id"))
+CUSTOMER_LOG = KeyedTable("customer_log", ("customer_id",), stored(DIM_CUSTOMER).split)
+INVOICES = KeyedTable("invoices", ("billing_id",), by_id_range("billing_id"))
+USAGE_LOG = KeyedTable("usage_log", ("cdr_id",), by_id_range("cdr_id", bits=26))
+DAILY_USAGE = KeyedTable("daily_usage", DAILY_USAGE_KEYS, by_day("usage_date"))
 STATE_TABLES = (PRODUCTS, ASSIGNMENTS, CUSTOMER_LOG, INVOICES, USAGE_LOG, DAILY_USAGE)
 
 
-def absorb_latest(store: Store, table: str, staged: DataFrame, id_column: str) -> DataFrame:
-    """Upsert rows into a dimension-sized table, and return its present state."""
-    known = store.read_or_empty(table, like=staged)
-    store.replace(table, latest_per_key(known.unionByName(staged), [id_column], "load_date"))
-    return store.read(table).drop(*BOOKKEEPING)
+def absorb_latest(store: Store, table: KeyedTable, staged: DataFrame) -> Changes | None:
+    """Upsert rows by id."""
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, table.key, "load_date")
+
+    return table.upsert(store, newest(staged.drop("last_updated", "source_system")), newest)
 
 
-def absorb_customers(store: Store, staged: DataFrame) -> DataFrame:
-    """Log new extracts, and return all customer versions as they should now be stored.
+def absorb_customers(writer: StarWriter, staged: DataFrame) -> Changes | None:
+    """Log new extracts, and bring their customers' versions up to date.
 
     Only the customers in the batch are worked out again, each from their whole log. That is
     how a late extract takes its place in the history, and a change taken back on the same day
     leaves no version.
     """
-    states = CUSTOMER_HISTORY.daily_states(trim_customers(staged), "load_date")
-    is_first_batch = CUSTOMER_LOG not in store
-    written = store.append(CUSTOMER_LOG, states)
-    log = store.read(CUSTOMER_LOG)
-    if is_first_batch:
-        return CUSTOMER_HISTORY.versions(log, "load_date")
+    store, states = writer.store, CUSTOMER_HISTORY.daily_states(trim_customers(staged), "load_date")
+    written = CUSTOMER_LOG.append(store, states, parts=CUSTOMER_LOG.split.parts())
+    if DIM_CUSTOMER.name not in store:
+        versions = CUSTOMER_HISTORY.versions(store.read(CUSTOMER_LOG.name), "load_date")
+        writer.write_dimension(DIM_CUSTOMER, versions)
+        return None
 
-    touched = store.read(CUSTOMER_LOG, only=written).select("customer_id")
-    reworked = CUSTOMER_HISTORY.versions(log.join(touched, "customer_id", "left_semi"), "load_date")
-    untouched = store.read(DIM_CUSTOMER.name).join(touched, "customer_id", "left_anti")
-    return untouched.drop(DIM_CUSTOMER.id).unionByName(reworked)
+    touched, parts = store.read(CUSTOMER_LOG.name, only=written), written.metrics["parts"]
+    reworked = CUSTOMER_HISTORY.versions(CUSTOMER_LOG.matching(store, touched, parts), "load_date")
+    old = with_keys_of(store.read(DIM_CUSTOMER.name, parts=parts), touched, CUSTOMER_LOG.key)
+    return writer.amend_dimension(DIM_CUSTOMER, old, reworked)
 
 
-def absorb_invoices(store: Store, staged: DataFrame) -> list[date] | None:
-    """Upsert invoices by id, and return the issue months rewritten; None for the first batch."""
+def absorb_invoices(store: Store, staged: DataFrame) -> Changes | None:
+    """Upsert invoices by id, with their payment status."""
     arrivals = with_payment_status(staged).select(
         "billing_id",
         "customer_id",
@@ -67,7 +69,6 @@ def absorb_invoices(store: Store, staged: DataFrame) -> list[date] | None:
         "payment_status",
         F.col("load_date").alias("first_loaded"),
         F.col("load_date").alias("last_loaded"),
-        month_of("invoice_issued_date").alias(MONTH),
     )
 
     def newest(rows: DataFrame) -> DataFrame:
@@ -78,36 +79,42 @@ def absorb_invoices(store: Store, staged: DataFrame) -> list[date] | None:
         )
         return merged.select("state.*", "first_loaded").select(*rows.columns)
 
-    # A correction may move an invoice out of the month in which it is stored.
-    same_invoices = partial(rows_with_ids, id_column="billing_id")
-    return merge_into_months(store, INVOICES, newest(arrivals), newest, same_invoices)
+    return INVOICES.upsert(store, newest(arrivals), newest)
 
 
-def absorb_usage(store: Store, staged: DataFrame) -> list[date] | None:
-    """Apply records to the daily totals; return the months rewritten, None for the first batch.
+def absorb_usage(store: Store, staged: DataFrame) -> Changes | None:
+    """Apply records to the daily totals.
 
     A log keeps what each record contributed. A correction subtracts that and adds its own
     values, even under another customer, service or day, and an emptied total is removed.
     """
-    arrivals = latest_per_key(staged.drop("usage_end", "source_system"), ["cdr_id"], "load_date")
-    if USAGE_LOG in store:
-        revisions = materialize(_revisions(store.read(USAGE_LOG), materialize(arrivals)))
-        store.append(USAGE_LOG, revisions.where(F.col("sign") > 0).drop("sign"))
-        changes = daily_totals(revisions, F.col("sign"))
-    else:
-        store.append(USAGE_LOG, arrivals)
-        changes = daily_totals(store.read(USAGE_LOG))
-    monthly = changes.withColumn(MONTH, month_of("usage_date"))
-    return add_to_totals(store, DAILY_USAGE, monthly, DAILY_USAGE_KEYS, count="records")
+    latest = latest_per_key(staged.drop("usage_end", "source_system"), ["cdr_id"], "load_date")
+    arrivals = latest.withColumn("batch", F.lit(store.version))
+    if USAGE_LOG.name not in store:
+        USAGE_LOG.append(store, arrivals)
+        return DAILY_USAGE.add_to_totals(store, daily_totals(store.read(USAGE_LOG.name)), "records")
+
+    arrivals, parts = USAGE_LOG.locate(arrivals)
+    revisions = materialize(_revisions(USAGE_LOG.matching(store, arrivals, parts), arrivals))
+    amounts = daily_totals(revisions, F.col("sign"))
+    steps = [
+        lambda: DAILY_USAGE.add_to_totals(store, amounts, "records"),
+        lambda: USAGE_LOG.append(store, revisions.where(F.col("sign") > 0).drop("sign")),
+    ]
+    return run_together(store.spark, steps)[0]
 
 
 def _revisions(log: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The arrivals that are news, with ``sign`` 1, and the rows they supersede, with -1."""
-    logged = latest_per_key(rows_with_ids(log, arrivals, "cdr_id"), ["cdr_id"], "load_date")
+    """The arrivals that are news, with ``sign`` 1, and the rows they supersede, with -1.
+
+    Of two rows from the same load, the one from the later batch counts.
+    """
 
     def signed(rows: DataFrame, sign: int, name: str) -> DataFrame:
-        return rows.select("cdr_id", F.struct(*log.columns, F.lit(sign).alias("sign")).alias(name))
+        row = F.struct(*log.columns, F.lit(sign).alias("sign")).alias(name)
+        return rows.select("cdr_id", row, F.struct("load_date", "batch").alias(f"{name}_age"))
 
-    paired = signed(arrivals, 1, "new").join(signed(logged, -1, "old"), "cdr_id", "left")
-    news = paired.where(F.col("old").isNull() | (F.col("new.load_date") > F.col("old.load_date")))
+    logged = latest_per_key(signed(log, -1, "old"), ["cdr_id"], "old_age")
+    paired = signed(arrivals, 1, "new").join(logged, "cdr_id", "left")
+    news = paired.where(F.col("old").isNull() | (F.col("new_age") > F.col("old_age")))
     return news.select(F.inline(F.array("new", "old"))).where(F.col("sign").isNotNull())

@@ -1,22 +1,23 @@
 """Merging one day's snapshot of the source customers into the Type 2 dimension."""
 
-from datetime import date
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialstar.business import BUSINESS_DATE
-from dialstar.functions.dates import day_of
+from dialstar.functions.dates import wall_clock
 from dialstar.operators.constraints import count_repeats
 from dialstar.plans.staging.cleanse import Staging, trim_customers
+from dialstar.plans.warehouse.current_state import CUSTOMER_LOG
 from dialstar.plans.warehouse.dimensions import CUSTOMER_HISTORY
 from dialstar.plans.warehouse.full_load import reload_tables
-from dialstar.plans.warehouse.incremental import reset_increments
-from dialstar.plans.warehouse.writer import warehouse_run
+from dialstar.plans.warehouse.staleness import Staleness
+from dialstar.plans.warehouse.writer import StarWriter, warehouse_run
 from dialstar.sources.schemas import DIM_CUSTOMER, SRC_CUSTOMER, STG_CUSTOMER
 from dialstar.sources.store import Store
 
-_LAST_MERGE_DAY = "dim_customer.last_merge_day"
+_LAST_MERGE = "dim_customer.last_merge"
 
 
 def merge_dim_customer(
@@ -29,16 +30,14 @@ def merge_dim_customer(
 
     A warehouse without the dimension first gets it from staging. The run day defaults to the
     business date, or to the day of the last staged load if that is later. Facts and bridge are
-    not touched: reload them to let them use the new versions.
+    not touched; their next load moves them to the new versions.
     """
     staging, store = Staging(spark, data_dir, verify=True), Store(spark, warehouse_dir)
-    last_load = staging.read(STG_CUSTOMER).agg(F.max(day_of("load_date"))).first()[0] or date.min
-    run_day = run_day or max(BUSINESS_DATE, last_load)
-    if run_day < last_load:
-        raise ValueError(f"Cannot merge {run_day}: staging already reflects {last_load}.")
+    moment = merge_moment(staging, run_day)
     if DIM_CUSTOMER.name not in store:
         reload_tables(store, staging, [DIM_CUSTOMER])
-    return merge_snapshot(store, staging.read(SRC_CUSTOMER), run_day)
+    with warehouse_run(store) as writer:
+        return merge_snapshot(writer, staging.read(SRC_CUSTOMER), moment)
 
 
 def detect_customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,27 +47,45 @@ def detect_customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.withColumnRenamed("customer_type_changed", "type_changed")
 
 
-def merge_snapshot(store: Store, snapshot: DataFrame, run_day: date) -> DataFrame:
-    """Close changed versions and open their successors in one commit.
+def merge_moment(staging: Staging, run_day: date | None) -> datetime:
+    """When a snapshot counts as taken: on the run day, and no earlier than any staged extract."""
+    last_load = staging.read(STG_CUSTOMER).agg(F.max("load_date")).first()[0] or datetime.min
+    if run_day and run_day < last_load.date():
+        raise ValueError(f"Cannot merge {run_day}: staging already reflects {last_load.date()}.")
+    return max(datetime.combine(run_day or BUSINESS_DATE, time.min), last_load)
+
 
-    Raises ``ValueError``, and changes nothing, if the snapshot repeats a customer or the run
-    day lies before that of an earlier run: either would make versions overlap.
+def merge_snapshot(writer: StarWriter, snapshot: DataFrame, moment: datetime) -> DataFrame:
+    """Close changed versions and open their successors, and return all versions.
+
+    The changes also go to the customer log, so that incremental runs keep them. Raises
+    ``ValueError`` if the snapshot repeats a customer or its day lies before that of an earlier
+    run: either would make versions overlap.
     """
+    store, run_day = writer.store, moment.date()
     stored = store.read(DIM_CUSTOMER.name)
     if repeated := count_repeats(snapshot, "customer_id").first().repeated_values:
         raise ValueError(f"The snapshot holds {repeated} customer ids more than once.")
-    if run_day < (last_day := _last_run_day(store, stored)):
+    last_merge = datetime.fromisoformat(store.properties.get(_LAST_MERGE, datetime.min.isoformat()))
+    last_day = max(stored.agg(F.max("effective_from")).first()[0] or date.min, last_merge.date())
+    if run_day < last_day:
         raise ValueError(f"Cannot merge {run_day}: the dimension already reflects {last_day}.")
 
-    with warehouse_run(store) as writer:
-        reset_increments(store)
-        merged = CUSTOMER_HISTORY.merge(stored, trim_customers(snapshot), run_day, DIM_CUSTOMER.id)
-        keyed = writer.write_dimension(DIM_CUSTOMER, merged)
-        store.properties[_LAST_MERGE_DAY] = run_day.isoformat()
+    merged = CUSTOMER_HISTORY.merge(stored, trim_customers(snapshot), run_day, DIM_CUSTOMER.id)
+    keyed = writer.write_dimension(DIM_CUSTOMER, merged)
+    # Just after all that is known so far, and so before any extract that is still to come.
+    logged_at = max(moment, last_merge) + timedelta(microseconds=1)
+    changed = keyed.where(~F.col("action").isin("kept", "closed"))
+    CUSTOMER_LOG.append(store, _as_extracts(changed, logged_at))
+    Staleness(store).note_versions(changed)
+    store.properties[_LAST_MERGE] = logged_at.isoformat()
     return keyed.select(*DIM_CUSTOMER.columns, "action")
 
 
-def _last_run_day(store: Store, stored: DataFrame) -> date:
-    newest_version = stored.agg(F.max("effective_from")).first()[0] or date.min
-    last_merge = store.properties.get(_LAST_MERGE_DAY, date.min.isoformat())
-    return max(newest_version, date.fromisoformat(last_merge))
+def _as_extracts(versions: DataFrame, moment: datetime) -> DataFrame:
+    return versions.select(
+        CUSTOMER_HISTORY.key,
+        *CUSTOMER_HISTORY.tracked,
+        F.col("effective_from").alias(CUSTOMER_HISTORY.born),
+        wall_clock(moment).alias("load_date"),
+    )

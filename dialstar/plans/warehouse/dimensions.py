@@ -78,7 +78,7 @@ def product_holdings(assignments: DataFrame) -> DataFrame:
     return winning_spans(spans, "customer_id", "start_date", "end_date", "cust_prod_id")
 
 
-def bridged_assignments(bridge: DataFrame) -> DataFrame:
+def bridged_assignments(bridge: DataFrame, *kept: str) -> DataFrame:
     """The assignments in a stored bridge, repeated as they are there for each customer version."""
     return bridge.select(
         "cust_prod_id",
@@ -86,4 +86,5 @@ def bridged_assignments(bridge: DataFrame) -> DataFrame:
         "product_id",
         key_date("start_date_sk").alias("start_date"),
         key_date("end_date_sk").alias("end_date"),
+        *kept,
     )

@@ -1,7 +1,8 @@
 """Full reloads of the star schema, whole or one table at a time.
 
 Each job loads the store at ``warehouse_dir``, or a new one in the cluster's shared folder. A
-single-table job first loads the dimensions that it needs and the warehouse still lacks.
+single-table job first loads the dimensions that it needs and the warehouse still lacks, and
+the bridge if that is older than a dimension that it refers to.
 """
 
 from collections.abc import Collection
@@ -13,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from dialstar.business import CALENDAR_END, CALENDAR_START
 from dialstar.operators.ordering import number_rows
 from dialstar.operators.periods import Period
+from dialstar.operators.stacking import symmetric_difference
 from dialstar.plans.staging.cleanse import Staging
 from dialstar.plans.warehouse.dimensions import CALENDAR, customer_versions
-from dialstar.plans.warehouse.incremental import reset_increments
 from dialstar.plans.warehouse.placement import daily_totals
+from dialstar.plans.warehouse.staleness import Staleness, dimensions_of, reset_increments
 from dialstar.plans.warehouse.writer import StarWriter, last_audit, warehouse_run
 from dialstar.session import run_together
 from dialstar.sources import schemas
@@ -27,8 +29,8 @@ from dialstar.sources.store import Store
 # The tables of one tier depend only on earlier tiers, so they load side by side.
 LOAD_ORDER = (
     (schemas.DIM_DATE, schemas.DIM_PRODUCT, schemas.DIM_SERVICE, schemas.DIM_CUSTOMER),
-    (schemas.DIM_CUSTOMER_PRODUCT,),
-    (schemas.FACT_BILLING, schemas.FACT_USAGE),
+    (schemas.DIM_CUSTOMER_PRODUCT, schemas.FACT_USAGE),
+    (schemas.FACT_BILLING,),
 )
 
 
@@ -47,7 +49,7 @@ def master_etl_load(
     store = Store(spark, warehouse_dir)
     staging = Staging(spark, data_dir, verify=True)
     reload_tables(store, staging, schemas.STAR_TABLES, Period(calendar_start, calendar_end))
-    return last_audit(store)
+    return last_audit(store).select("table_name", "rows_loaded", "rows_rejected", "amount")
 
 
 def load_dim_date(
@@ -118,11 +120,20 @@ def reload_tables(
 ) -> None:
     """Replace the given tables from all staged rows, dimensions first, and commit."""
     with scratch_scope(store.spark), warehouse_run(store) as writer:
-        reset_increments(store)
-        for tier in LOAD_ORDER:
-            wanted = [table for table in tier if table in tables]
-            steps = [partial(_load, writer, staging, table, calendar) for table in wanted]
-            run_together(store.spark, steps)
+        write_tables(writer, staging, tables, calendar)
+
+
+def write_tables(
+    writer: StarWriter, staging: Staging, tables: Collection[Table], calendar: Period = CALENDAR
+) -> None:
+    """The work of :func:`reload_tables`, as part of a run that the caller commits."""
+    if schemas.DIM_CUSTOMER in tables:
+        reset_increments(writer.store)
+    Staleness(writer.store).note_reload(set(tables) - {schemas.DIM_PRODUCT, schemas.DIM_SERVICE})
+    for tier in LOAD_ORDER:
+        wanted = [table for table in tier if table in tables]
+        steps = [partial(_load, writer, staging, table, calendar) for table in wanted]
+        run_together(writer.store.spark, steps)
 
 
 def loaded_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Store:
@@ -138,11 +149,11 @@ def _load(writer: StarWriter, staging: Staging, table: Table, calendar: Period)
         case schemas.DIM_DATE:
             writer.write_calendar(calendar)
         case schemas.DIM_PRODUCT:
-            writer.write_dimension(table, staging.products)
+            _load_catalog(writer, table, staging.products)
         case schemas.DIM_SERVICE:
-            writer.write_dimension(table, staging.services)
+            _load_catalog(writer, table, staging.services)
         case schemas.DIM_CUSTOMER:
-            writer.write_dimension(table, customer_versions(staging.read(schemas.STG_CUSTOMER)))
+            writer.write_dimension(table, customer_versions(staging.customer_extracts))
         case schemas.DIM_CUSTOMER_PRODUCT:
             writer.write_bridge(staging.assignments)
         case schemas.FACT_BILLING:
@@ -151,6 +162,15 @@ def _load(writer: StarWriter, staging: Staging, table: Table, calendar: Period)
             writer.write_usage(daily_totals(staging.usage))
 
 
+def _load_catalog(writer: StarWriter, table: Table, rows: DataFrame) -> None:
+    store, keys = writer.store, [*table.natural_key, table.id]
+    before = store.read(table.name).select(*keys) if table.name in store else None
+    after = writer.write_dimension(table, rows).select(*keys)
+    if before is not None:
+        changed = symmetric_difference(before, after).collect()
+        Staleness(store).note_catalog(table, [row[0] for row in changed])
+
+
 def _reload_one(
     spark: SparkSession,
     data_dir: str,
@@ -159,12 +179,12 @@ def _reload_one(
     calendar: Period = CALENDAR,
 ) -> DataFrame:
     store = Store(spark, warehouse_dir)
-    lacking = {needed for needed in _dimensions_of(table) if needed.name not in store}
-    reload_tables(store, Staging(spark, data_dir, verify=True), {table, *lacking}, calendar)
+    needed = {other for other in dimensions_of(table) if _is_behind(store, other)}
+    reload_tables(store, Staging(spark, data_dir, verify=True), {table, *needed}, calendar)
     return store.read(table.name).select(*table.columns)
 
 
-def _dimensions_of(table: Table) -> set[Table]:
-    """The tables that a table refers to, directly or through others."""
-    direct = {field.references for field in table.fields if field.references}
-    return direct.union(*map(_dimensions_of, direct))
+def _is_behind(store: Store, table: Table) -> bool:
+    """Whether a table is missing, or older than one that it refers to."""
+    versions = (store.written_at(dimension.name) for dimension in dimensions_of(table))
+    return store.written_at(table.name) < max([1, *versions])

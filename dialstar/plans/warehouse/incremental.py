@@ -1,32 +1,34 @@
 """Bringing a stored warehouse up to date from the rows staged since its last run.
 
 A run first folds the new rows into the present state of each table and updates the dimensions.
-It then works out facts and rejects again, but only for the months that either step touched.
+It then places again only those assignments, invoices and daily totals that either step reached.
 """
 
 import logging
-from collections.abc import Callable, Sequence
-from datetime import date, datetime, time, timedelta
-from functools import partial
+from collections.abc import Sequence
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialstar.business import BUSINESS_DATE
 from dialstar.functions.amounts import INVOICE_TOTAL, QUANTITY_TOTAL, REVENUE_TOTAL, total
-from dialstar.operators.stacking import labelled, stack, symmetric_difference
-from dialstar.plans.staging.cleanse import BOOKKEEPING, Staging
+from dialstar.functions.dates import day_of, month_of
+from dialstar.operators.stacking import labelled, stack
+from dialstar.operators.upserts import Changes
+from dialstar.plans.staging.cleanse import Staging
 from dialstar.plans.staging.extract import is_beyond_mark
+from dialstar.plans.warehouse import amendments
 from dialstar.plans.warehouse import current_state as state
 from dialstar.plans.warehouse.dimensions import CALENDAR
-from dialstar.plans.warehouse.staleness import stale_billing_months, stale_usage_months
+from dialstar.plans.warehouse.staleness import APPEND_POSITIONS, MARKS, Staleness
 from dialstar.plans.warehouse.star import StoredStar
 from dialstar.plans.warehouse.writer import StarWriter, last_audit, warehouse_run
 from dialstar.session import run_together
 from dialstar.sources import schemas
 from dialstar.sources.schemas import Table
 from dialstar.sources.scratch import scratch_scope
-from dialstar.sources.store import MONTH, Store
+from dialstar.sources.store import Store
 
 log = logging.getLogger(__name__)
 
@@ -36,12 +38,9 @@ CATCH_UP_LIMITS = tuple(
     datetime.combine(day, time.min)
     for day in (BUSINESS_DATE.replace(day=1), BUSINESS_DATE - timedelta(days=1))
 )
-_MARKS = "high_water_marks"
 
 # The new rows of each staged table that has any.
 Arrivals = dict[Table, DataFrame]
-# The months of a fact that must be written again; None for all.
-Months = list[date] | None
 
 
 def load_increment(
@@ -50,13 +49,19 @@ def load_increment(
     warehouse_dir: str | None = None,
     up_to: datetime | None = None,
 ) -> DataFrame:
-    """Take in what was staged since the last run, and return this run's load audit.
+    """Take in what was staged since the last run, and count what that changes in each table.
 
-    The first run, and the first after any other kind of load, takes in all of staging.
+    ``rows_rejected`` are those newly rejected. A warehouse's first run, and the first after its
+    customer history was rebuilt, take in all of staging. Without a ``warehouse_dir``, the run is
+    made on a new warehouse that holds what was staged before the last whole day.
     """
-    store = Store(spark, warehouse_dir)
-    apply_increment(store, Staging(spark, data_dir, verify=True), up_to)
-    return last_audit(store)
+    staging, store = Staging(spark, data_dir, verify=True), Store(spark, warehouse_dir)
+    if not warehouse_dir:
+        apply_increment(store, staging, CATCH_UP_LIMITS[-1])
+    apply_increment(store, staging, up_to)
+    inserted = F.col("rows_loaded").alias("rows_inserted")
+    counts = [inserted, "rows_updated", "rows_removed", "rows_rejected"]
+    return last_audit(store).select("table_name", *counts)
 
 
 def incremental_daily_load(
@@ -79,53 +84,42 @@ def incremental_daily_load(
 def apply_increment(store: Store, staging: Staging, up_to: datetime | None) -> None:
     """Load the rows beyond each table's high-water mark, up to ``up_to`` if that is given.
 
+    Rows that a staging job has appended since the last run count too, even if dated before the
+    mark. After a reload from all of staging there is no going back, so ``up_to`` is ignored.
     The marks are committed together with the tables, so a run that is stopped at any point can
     be started again without loss or double counting.
     """
-    before, marks = Store(store.spark, store.root), high_water_marks(store)
-    arrivals = {
-        table: staging.read(table).where(is_beyond_mark("load_date", marks.get(table.name), up_to))
-        for table in MARKED_TABLES
-    }
+    marks, is_first = high_water_marks(store), MARKS not in store.properties
+    if Staleness(store).is_ahead_of_marks or (is_first and store.version):
+        up_to = None
+    positions, arrivals = store.properties.get(APPEND_POSITIONS, {}), {}
+    for table in MARKED_TABLES:
+        mark = marks.get(table.name)
+        rows = staging.read(table).where(is_beyond_mark("load_date", mark, up_to))
+        appended = staging.read_appended(table, positions.get(table.name, 0))
+        if mark and appended is not None:
+            rows = rows.unionByName(appended.where(~is_beyond_mark("load_date", mark)))
+        arrivals[table] = staging.without_overruled(table, rows)
     reached = _last_loads(arrivals)
-    if _MARKS in store.properties:
+    if not is_first:
         arrivals = {table: rows for table, rows in arrivals.items() if table.name in reached}
-    else:
-        reset_increments(store)
-
-    def absorb(table: Table, step: Callable[[Store, DataFrame], Months]) -> Months:
-        return step(store, arrivals[table]) if table in arrivals else []
 
     with scratch_scope(store.spark), warehouse_run(store) as writer:
-        inputs = [
-            partial(_update_dimensions, writer, arrivals, staging.services),
-            partial(absorb, schemas.STG_BILLING, state.absorb_invoices),
-            partial(absorb, schemas.STG_CDR, state.absorb_usage),
-        ]
-        _, billing_months, usage_months = run_together(store.spark, inputs)
-        facts = [
-            partial(_update_billing, writer, before, billing_months),
-            partial(_update_usage, writer, before, usage_months),
-        ]
-        run_together(store.spark, facts)
-        marks |= reached
-        store.properties[_MARKS] = {name: mark.isoformat() for name, mark in marks.items()}
-    log.info("High-water marks are now %s", store.properties[_MARKS])
+        _Increment(writer, arrivals, staging.services, is_first).run()
+        marks |= {name: max(mark, marks.get(name, mark)) for name, mark in reached.items()}
+        store.properties[MARKS] = {name: mark.isoformat() for name, mark in marks.items()}
+        store.properties[APPEND_POSITIONS] = {
+            table.name: staging.append_position(table) for table in MARKED_TABLES
+        }
+    log.info("High-water marks are now %s", store.properties[MARKS])
 
 
 def high_water_marks(store: Store) -> dict[str, datetime]:
     """The greatest ``load_date`` taken in so far, by staged table."""
-    stored = store.properties.get(_MARKS, {})
+    stored = store.properties.get(MARKS, {})
     return {name: datetime.fromisoformat(mark) for name, mark in stored.items()}
 
 
-def reset_increments(store: Store) -> None:
-    """Make the next incremental run start afresh, as it must after any other kind of load."""
-    store.properties.pop(_MARKS, None)
-    for table in state.STATE_TABLES:
-        store.forget(table)
-
-
 def _last_loads(arrivals: Arrivals) -> dict[str, datetime]:
     loads = stack(
         labelled(rows.select("load_date"), table=table.name) for table, rows in arrivals.items()
@@ -133,62 +127,109 @@ def _last_loads(arrivals: Arrivals) -> dict[str, datetime]:
     return dict(loads.groupBy("table").agg(F.max("load_date")).collect())
 
 
-def _update_dimensions(writer: StarWriter, arrivals: Arrivals, services: DataFrame) -> None:
-    store = writer.store
-
-    def update_products(rows: DataFrame) -> None:
-        products = state.absorb_latest(store, state.PRODUCTS, rows, "product_id")
-        writer.write_dimension(schemas.DIM_PRODUCT, products)
-
-    def update_customers(rows: DataFrame) -> None:
-        writer.write_dimension(schemas.DIM_CUSTOMER, state.absorb_customers(store, rows))
-
-    def update_assignments(rows: DataFrame) -> None:
-        state.absorb_latest(store, state.ASSIGNMENTS, rows, "cust_prod_id")
-
-    def update_services() -> None:
-        table = schemas.DIM_SERVICE
-        stored = store.read_or_empty(table.name, like=services).drop(table.id)
-        if table.name not in store or not symmetric_difference(services, stored).isEmpty():
-            writer.write_dimension(table, services)
-
-    updates = {
-        schemas.STG_PRODUCT: update_products,
-        schemas.STG_CUSTOMER: update_customers,
-        schemas.STG_CUSTOMER_PRODUCT: update_assignments,
-    }
-    changed = [partial(updates[table], arrivals[table]) for table in updates if table in arrivals]
-    steps = [*changed, update_services]
-    if schemas.DIM_DATE.name not in store:
-        steps.append(partial(writer.write_calendar, CALENDAR))
-    run_together(store.spark, steps)
-    if changed:
-        writer.write_bridge(store.read(state.ASSIGNMENTS).drop(*BOOKKEEPING))
-
-
-def _update_billing(writer: StarWriter, before: Store, touched: Months) -> None:
-    invoices = writer.store.read(state.INVOICES)
-    if touched is None:
-        writer.write_billing(invoices)
-    elif months := stale_billing_months(before, writer.store, touched):
-        writer.write_billing(invoices.where(F.col(MONTH).isin(months)), months)
-
-
-def _update_usage(writer: StarWriter, before: Store, touched: Months) -> None:
-    totals = writer.store.read(state.DAILY_USAGE)
-    if touched is None:
-        writer.write_usage(totals)
-    elif months := stale_usage_months(before, writer.store, touched):
-        writer.write_usage(totals.where(F.col(MONTH).isin(months)), months)
+class _Increment:
+    """One run. Its steps leave word for the later ones of what they have changed."""
+
+    def __init__(self, writer: StarWriter, arrivals: Arrivals, services: DataFrame, is_first: bool):
+        self._writer, self._store = writer, writer.store
+        self._arrivals = arrivals
+        self._services = services
+        self._is_first = is_first
+        self._stale = Staleness(self._store)
+        self._changed: dict[Table, list[DataFrame]] = {table: [] for table in MARKED_TABLES}
+        self._turns = list(map(amendments.version_turns, self._stale.merged_versions()))
+
+    def run(self) -> None:
+        """Take all arrivals in side by side, and then update what depends on them."""
+        intake = {
+            schemas.STG_PRODUCT: self._take_products,
+            schemas.STG_CUSTOMER: self._take_customers,
+            schemas.STG_CUSTOMER_PRODUCT: self._take_assignments,
+            schemas.STG_BILLING: self._take_invoices,
+        }
+        steps = [step for table, step in intake.items() if table in self._arrivals]
+        steps.append(lambda: self._update_catalog(schemas.DIM_SERVICE, self._services))
+        if schemas.DIM_DATE.name not in self._store:
+            steps.append(lambda: self._writer.write_calendar(CALENDAR))
+        run_together(self._store.spark, steps)
+        run_together(self._store.spark, [self._update_bridge_and_billing, self._update_usage])
+        self._stale.clear()
+
+    def _take_products(self) -> None:
+        state.absorb_latest(self._store, state.PRODUCTS, self._arrivals[schemas.STG_PRODUCT])
+        products = self._store.read(state.PRODUCTS.name).drop("load_date")
+        self._update_catalog(schemas.DIM_PRODUCT, products)
+
+    def _update_catalog(self, table: Table, rows: DataFrame) -> None:
+        if table.name not in self._store:
+            self._writer.write_dimension(table, rows)
+            return
+        changes = self._writer.amend_dimension(table, self._store.read(table.name), rows)
+        for came_or_went in _came_or_went(changes):
+            ids = came_or_went.select(*table.natural_key).collect()
+            self._stale.note_catalog(table, [row[0] for row in ids])
+
+    def _take_customers(self) -> None:
+        changes = state.absorb_customers(self._writer, self._arrivals[schemas.STG_CUSTOMER])
+        self._turns += map(amendments.version_turns, _came_or_went(changes))
+
+    def _take_assignments(self) -> None:
+        table = schemas.STG_CUSTOMER_PRODUCT
+        rows = self._arrivals[table]
+        self._note(table, state.absorb_latest(self._store, state.ASSIGNMENTS, rows), rows)
+
+    def _take_invoices(self) -> None:
+        rows = self._arrivals[schemas.STG_BILLING]
+        self._note(schemas.STG_BILLING, state.absorb_invoices(self._store, rows), rows)
+
+    def _note(self, table: Table, changes: Changes | None, arrivals: DataFrame) -> None:
+        if changes:
+            self._changed[table].append(changes.rows)
+        # A reload may have stored an arrival that a later one has superseded since.
+        if self._stale.is_ahead_of_marks:
+            self._changed[table].append(arrivals)
+
+    def _update_bridge_and_billing(self) -> None:
+        writer, turns = self._writer, list(self._turns)
+        if self._needs_all(schemas.DIM_CUSTOMER_PRODUCT):
+            writer.write_bridge(self._store.read(state.ASSIGNMENTS.name).drop("load_date"))
+        else:
+            changed = self._changed[schemas.STG_CUSTOMER_PRODUCT]
+            products = self._stale.catalog_ids(schemas.DIM_PRODUCT)
+            if bridge := amendments.amend_bridge(writer, changed, turns, products):
+                turns.append(amendments.holding_turns(bridge))
+        if self._needs_all(schemas.FACT_BILLING):
+            writer.write_billing(self._store.read(state.INVOICES.name))
+        else:
+            amendments.amend_billing(writer, self._changed[schemas.STG_BILLING], turns)
+
+    def _update_usage(self) -> None:
+        if (records := self._arrivals.get(schemas.STG_CDR)) is not None:
+            dated = records.withColumn("usage_date", day_of("usage_start"))
+            self._note(schemas.STG_CDR, state.absorb_usage(self._store, records), dated)
+        if self._needs_all(schemas.FACT_USAGE):
+            self._writer.write_usage(self._store.read(state.DAILY_USAGE.name))
+        else:
+            changed = self._changed[schemas.STG_CDR]
+            services = self._stale.catalog_ids(schemas.DIM_SERVICE)
+            amendments.amend_usage(self._writer, changed, self._turns, services)
+
+    def _needs_all(self, table: Table) -> bool:
+        return self._is_first or self._stale.is_outdated(table)
+
+
+def _came_or_went(changes: Changes | None) -> list[DataFrame]:
+    """The inserted and removed rows, if any. Other changes leave all references as they are."""
+    return [changes.came_or_went] if changes and (changes.inserted or changes.removed) else []
 
 
 def _fact_summary(star: StoredStar) -> DataFrame:
-    billing = star.billing.groupBy(MONTH, "region").agg(
+    billing = star.billing.groupBy("month", "region").agg(
         F.count("*").alias("fact_rows"),
         total("total_charge", REVENUE_TOTAL).alias("amount"),
         total("amount_paid", INVOICE_TOTAL).alias("amount_paid"),
     )
-    usage = star.usage.groupBy(MONTH, "region").agg(
+    usage = star.usage.groupBy(month_of("usage_date").alias("month"), "region").agg(
         F.count("*").alias("fact_rows"),
         total("total_revenue", REVENUE_TOTAL).alias("amount"),
         total("total_quantity", QUANTITY_TOTAL).alias("quantity"),

@@ -124,19 +124,24 @@ def loadable(placed: DataFrame) -> DataFrame:
 
 
 def rejects(placed: DataFrame, table: Table) -> DataFrame:
-    """The rows that a table's load leaves out, in the layout that all loads share."""
+    """The rows that a table's load leaves out."""
+    return placed.where(F.col("reason").isNotNull()).select(*reject_columns(table))
+
+
+def reject_columns(table: Table) -> list[Column]:
+    """A placed row in the layout that the rejects of all loads share."""
     source_id, service_id, event_date, amount = (
         F.col(name) if name else F.lit(None) for name in _REJECT_COLUMNS[table.name]
     )
-    return placed.where(F.col("reason").isNotNull()).select(
+    return [
         F.lit(table.name).alias("table_name"),
         source_id.cast("long").alias("source_id"),
-        "customer_id",
+        F.col("customer_id"),
         service_id.cast("long").alias("service_id"),
         event_date.alias("event_date"),
         amount.cast(REVENUE_TOTAL).alias("amount"),
-        "reason",
-    )
+        F.col("reason"),
+    ]
 
 
 def _join_catalog(rows: DataFrame, catalog: DataFrame, key: str) -> DataFrame:

@@ -1,78 +1,88 @@
-"""Which months of the facts go stale when the dimensions change between two warehouse states.
+"""What other kinds of load leave for the next incremental run to put right.
 
-A changed dimension can move a fact to another key, reject it, or let an earlier reject load.
+A merge or a single-table reload changes its own table only. It keeps the incremental state and
+notes here which dependent rows may now be stale, so the loads can run in any order.
 """
 
-from collections.abc import Callable
-from datetime import date
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from dialstar.functions.dates import month_of
-from dialstar.operators.stacking import stack, symmetric_difference
-from dialstar.operators.upserts import distinct_months
-from dialstar.plans.warehouse.current_state import DAILY_USAGE, INVOICES
-from dialstar.plans.warehouse.dimensions import bridged_assignments
-from dialstar.sources.schemas import DIM_CUSTOMER, DIM_CUSTOMER_PRODUCT, DIM_SERVICE
-from dialstar.sources.scratch import materialize
-from dialstar.sources.store import MONTH, Store
-
-
-def stale_billing_months(before: Store, after: Store, touched: list[date]) -> list[date]:
-    """``touched``, plus the months with an invoice whose version or assignment may differ now."""
-    turns = stack(_differences(view, before, after) for view in (_version_turns, _holding_turns))
-    others = after.read(INVOICES).where(~F.col(MONTH).isin(touched))
-    return sorted(touched + _months_reached(others, "invoice_issued_date", turns))
-
-
-def stale_usage_months(before: Store, after: Store, touched: list[date]) -> list[date]:
-    """``touched``, plus the months with usage whose version or service may differ now."""
-    others = after.read(DAILY_USAGE).where(~F.col(MONTH).isin(touched))
-    stale = _months_reached(others, "usage_date", _differences(_version_turns, before, after))
-    added_or_dropped = _differences(_service_ids, before, after)
-    if not added_or_dropped.isEmpty():
-        used = others.select(MONTH, "service_id").distinct()
-        stale += distinct_months(used.join(added_or_dropped, "service_id"))
-    return sorted({*touched, *stale})
-
-
-def _version_turns(store: Store) -> DataFrame:
-    """The days on which a customer's version changes."""
-    versions = store.read(DIM_CUSTOMER.name)
-    return versions.select("customer_id", F.col("effective_from").alias("day"))
-
-
-def _holding_turns(store: Store) -> DataFrame:
-    """The days on which a customer's loaded assignments begin or cease to apply."""
-    assignments = bridged_assignments(store.read(DIM_CUSTOMER_PRODUCT.name))
-    days = F.explode(F.array("start_date", F.date_add("end_date", 1)))
-    return assignments.withColumn("day", days).drop("end_date")
-
-
-def _service_ids(store: Store) -> DataFrame:
-    return store.read(DIM_SERVICE.name).select("service_id")
-
-
-def _differences(view: Callable[[Store], DataFrame], before: Store, after: Store) -> DataFrame:
-    """The distinct rows that a view shows in only one of the two states."""
-    return symmetric_difference(view(before), view(after))
-
-
-def _months_reached(rows: DataFrame, day: str, turns: DataFrame) -> list[date]:
-    """The months with rows dated on or after their customer's first changed day.
-
-    Months before the earliest change of all are not even read.
-    """
-    since = materialize(turns.groupBy("customer_id").agg(F.min("day").alias("since")))
-    first_month = since.agg(F.min(month_of("since"))).first()[0]
-    if first_month is None:
-        return []
-    reached = (
-        rows.where(F.col(MONTH) >= first_month)
-        .groupBy("customer_id", MONTH)
-        .agg(F.max(day).alias("last_day"))
-        .join(since, "customer_id")
-        .where(F.col("last_day") >= F.col("since"))
-    )
-    return distinct_months(reached)
+
+from dialstar.plans.warehouse.current_state import STATE_TABLES
+from dialstar.sources.schemas import STAR_TABLES, Table
+from dialstar.sources.store import Store
+
+MARKS = "high_water_marks"
+APPEND_POSITIONS = "append_positions"
+
+_NOTES = "stale"
+_MERGED_VERSIONS = "merged_versions"
+
+
+class Staleness:
+    """The notes in one warehouse. Before its first incremental run there is nothing to note."""
+
+    def __init__(self, store: Store):
+        self._store = store
+        self._is_kept = MARKS in store.properties
+        self._notes = store.properties.setdefault(_NOTES, {}) if self._is_kept else {}
+
+    def note_catalog(self, table: Table, ids: Collection[int]) -> None:
+        """These products or services have come, gone or got another key."""
+        self._add(table.name, ids)
+
+    def catalog_ids(self, table: Table) -> list[int]:
+        """The ids that :meth:`note_catalog` was given."""
+        return self._notes.get(table.name, [])
+
+    def note_versions(self, versions: DataFrame) -> None:
+        """These customer versions were opened by a merge."""
+        if self._is_kept:
+            self._store.append(_MERGED_VERSIONS, versions.select("customer_id", "effective_from"))
+
+    def merged_versions(self) -> list[DataFrame]:
+        """The versions that :meth:`note_versions` was given, if any."""
+        return [self._store.read(_MERGED_VERSIONS)] if _MERGED_VERSIONS in self._store else []
+
+    def note_reload(self, tables: Collection[Table]) -> None:
+        """These tables were replaced as a whole, from rows that may lie beyond the marks."""
+        names = {table.name for table in tables}
+        self._add("reloaded", names)
+        self._add("outdated", [table.name for table in STAR_TABLES if _refers_to(table, tables)])
+        self._notes["outdated"] = sorted(set(self._notes["outdated"]) - names)
+
+    def is_outdated(self, table: Table) -> bool:
+        """Whether any row of a table may be stale, since one that it refers to was replaced."""
+        return table.name in self._notes.get("outdated", [])
+
+    @property
+    def is_ahead_of_marks(self) -> bool:
+        """Whether some table already holds rows that no incremental run has taken in."""
+        return bool(self._notes.get("reloaded"))
+
+    def clear(self) -> None:
+        """All has been put right."""
+        self._store.properties.pop(_NOTES, None)
+        self._store.forget(_MERGED_VERSIONS)
+
+    def _add(self, kind: str, values: Collection) -> None:
+        self._notes[kind] = sorted({*self._notes.get(kind, []), *values})
+
+
+def reset_increments(store: Store) -> None:
+    """Make the next incremental run start afresh, as it must once history has been rebuilt."""
+    Staleness(store).clear()
+    for name in (MARKS, APPEND_POSITIONS):
+        store.properties.pop(name, None)
+    for table in STATE_TABLES:
+        store.forget(table.name)
+
+
+def dimensions_of(table: Table) -> set[Table]:
+    """The tables that a table refers to, directly or through others."""
+    direct = {field.references for field in table.fields if field.references}
+    return direct.union(*map(dimensions_of, direct))
+
+
+def _refers_to(table: Table, others: Collection[Table]) -> bool:
+    return not dimensions_of(table).isdisjoint(others)

@@ -24,7 +24,10 @@ class Star(ABC):
     @property
     @abstractmethod
     def usage(self) -> DataFrame:
-        """The daily usage fact, dated by ``usage_date``, with its service's name and unit."""
+        """The daily usage fact, dated by ``usage_date``, with its service's name and unit.
+
+        Those are null if the service has since left the catalog.
+        """
 
     @property
     @abstractmethod
@@ -71,9 +74,8 @@ class StoredStar(Star):
         services = self._store.read(schemas.DIM_SERVICE.name).drop("service_id")
         return (
             self._store.read(schemas.FACT_USAGE.name)
-            .join(broadcast_if_small(services), "service_sk")
+            .join(broadcast_if_small(services), "service_sk", "left")
             .join(self._customers, "cust_sk", "left")
-            .withColumn("usage_date", key_date("date_sk"))
         )
 
     @cached_property
@@ -132,7 +134,7 @@ class StagedStar(Star):
 
     @cached_property
     def versions(self) -> DataFrame:
-        return dimensions.customer_versions(self._staging.read(schemas.STG_CUSTOMER))
+        return dimensions.customer_versions(self._staging.customer_extracts)
 
     @cached_property
     def placed_assignments(self) -> DataFrame:

@@ -4,19 +4,19 @@ import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import astuple, dataclass
-from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialstar.functions.amounts import REVENUE_TOTAL, total
-from dialstar.functions.dates import key_date, month_of
-from dialstar.operators.keys import carry_keys, fill_keys
+from dialstar.operators.keys import KEY_DAYS, carry_keys, fill_keys, with_dated_keys
 from dialstar.operators.ordering import number_rows
 from dialstar.operators.periods import Period
 from dialstar.operators.timelines import FROM, TO
+from dialstar.operators.upserts import Changes, with_keys_of
 from dialstar.plans.warehouse import dimensions, placement
+from dialstar.plans.warehouse.layout import rejects_of, stored
 from dialstar.session import run_together
 from dialstar.sources.literals import literal_table
 from dialstar.sources.schemas import (
@@ -29,33 +29,34 @@ from dialstar.sources.schemas import (
     FACT_USAGE,
     Table,
 )
-from dialstar.sources.store import MONTH, Store, Written
+from dialstar.sources.scratch import materialize
+from dialstar.sources.store import Store, Written
 
 log = logging.getLogger(__name__)
 
 LOAD_AUDIT = "load_audit"
-_AUDIT_SCHEMA = (
-    "run bigint, table_name string, rows_loaded bigint, rows_rejected bigint, amount decimal(24,4)"
-)
+_AUDIT_SCHEMA = """
+    run bigint, table_name string, rows_loaded bigint, rows_rejected bigint, amount decimal(24,4),
+    rows_updated bigint, rows_removed bigint
+"""
+
+_AMOUNTS = {FACT_BILLING: "total_charge", FACT_USAGE: "total_revenue"}
 
 
 @dataclass(frozen=True)
 class TableLoad:
-    """What one run wrote to a table, and how many of the table's rows now stand rejected."""
+    """What one run did to a table. A reload counts all its rows and rejects as new."""
 
     table_name: str
     rows_loaded: int
     rows_rejected: int = 0
     amount: Decimal | None = None
-
-
-def rejects_table(table: Table) -> str:
-    """The name of the table that holds what a load left out."""
-    return f"{table.name}_rejects"
+    rows_updated: int = 0
+    rows_removed: int = 0
 
 
 def last_audit(store: Store) -> DataFrame:
-    """What the load that made the store's last commit wrote to each table."""
+    """What the load that made the store's last commit did to each table."""
     return store.read(LOAD_AUDIT).where(F.col("run") == store.version).drop("run")
 
 
@@ -66,7 +67,7 @@ def warehouse_run(store: Store) -> Iterator["StarWriter"]:
     try:
         yield writer
         entries = [(store.version + 1, *astuple(load)) for load in writer.loads]
-        store.append(LOAD_AUDIT, literal_table(store.spark, entries, _AUDIT_SCHEMA))
+        store.append(LOAD_AUDIT, literal_table(store.spark, entries, _AUDIT_SCHEMA).coalesce(1))
         store.commit()
     except Exception:
         log.exception("The load failed. %s stays at version %d.", store.root, store.version)
@@ -76,8 +77,8 @@ def warehouse_run(store: Store) -> Iterator["StarWriter"]:
 class StarWriter:
     """Writes star tables to a store. Each is resolved against the dimensions written before it.
 
-    A dimension row keeps its key for as long as its natural key exists. New rows are numbered
-    in natural-key order, above every key that the table has ever used.
+    A dimension row keeps its key for as long as its natural key exists, and so does a fact until
+    its table is reloaded. New rows get keys above every key that the table has used.
     """
 
     def __init__(self, store: Store):
@@ -86,6 +87,8 @@ class StarWriter:
 
     def write_calendar(self, period: Period) -> None:
         """Replace the date dimension."""
+        if (period.last - period.first).days >= KEY_DAYS:
+            raise ValueError(f"Fact keys allow a calendar of at most {KEY_DAYS} days.")
         days = DIM_DATE.conform(dimensions.calendar_days(self.store.spark, period))
         self._report(TableLoad(DIM_DATE.name, self.store.replace(DIM_DATE.name, days).rows))
 
@@ -98,81 +101,119 @@ class StarWriter:
     def write_bridge(self, assignments: DataFrame) -> None:
         """Replace the bridge between customer versions and the products they hold."""
         table = DIM_CUSTOMER_PRODUCT
-        placed = placement.place_assignments(
-            assignments, self._read(DIM_DATE), self._keys_of(DIM_PRODUCT)
-        )
-        paired = placement.pair_with_versions(placed, self._read(DIM_CUSTOMER))
+        paired = self.place_assignments(assignments)
         keyed = self._with_keys(table, paired, ["reason", *table.natural_key])
         written, rejected = run_together(
             self.store.spark,
             [
                 lambda: self._replace_dimension(table, placement.loadable(keyed)),
-                lambda: self._replace_rejects(table, keyed, None),
+                lambda: rejects_of(table).write(self.store, placement.rejects(keyed, table)),
             ],
         )
         self._report(TableLoad(table.name, written.rows, rejected.rows))
 
-    def write_billing(self, invoices: DataFrame, months: Sequence[date] | None = None) -> None:
-        """Replace the invoice fact, or only the ``months`` whose invoices are given."""
-        versions = self._version_keys()
-        holdings = _keyed_holdings(self._read(DIM_CUSTOMER_PRODUCT), versions)
+    def write_billing(self, invoices: DataFrame) -> None:
+        """Replace the invoice fact."""
+        self._write_fact(FACT_BILLING, self.place_invoices(invoices))
+
+    def write_usage(self, totals: DataFrame) -> None:
+        """Replace the usage fact."""
+        self._write_fact(FACT_USAGE, self.place_usage(totals))
+
+    def amend_dimension(self, table: Table, old: DataFrame, rows: DataFrame) -> Changes:
+        """Replace some stored rows of a dimension by the given ones."""
+        changes = self._amend(table, old, rows)
+        self._report_changes(table, changes, 0)
+        return changes
+
+    def amend_placed(
+        self, table: Table, old: DataFrame, old_rejects: DataFrame, placed: DataFrame
+    ) -> Changes:
+        """Replace the stored rows and rejects of some items by what placing them gives now."""
+        placed = materialize(placed)
+        left_out = placement.rejects(placed, table)
+        changes, rejected = run_together(
+            self.store.spark,
+            [
+                lambda: self._amend(table, old, placement.loadable(placed)),
+                lambda: rejects_of(table).amend(self.store, old_rejects, left_out),
+            ],
+        )
+        self._report_changes(table, changes, rejected.inserted)
+        return changes
+
+    def place_assignments(self, assignments: DataFrame, few: bool = False) -> DataFrame:
+        """Assignments with their keys. For a ``few``, only their customers' rows are joined."""
+        products = self._keys_of(DIM_PRODUCT)
+        placed = placement.place_assignments(assignments, self._read(DIM_DATE), products)
+        versions = self._read(DIM_CUSTOMER, assignments if few else None)
+        return placement.pair_with_versions(placed, versions)
+
+    def place_invoices(self, invoices: DataFrame, customers: DataFrame | None = None) -> DataFrame:
+        """Invoices with their keys. If ``customers`` are named, only their rows are joined."""
+        versions = self._version_keys(customers)
+        holdings = _keyed_holdings(self._read(DIM_CUSTOMER_PRODUCT, customers), versions)
         measures = ("total_charge", "amount_paid", "payment_status")
         invoices = invoices.select("billing_id", "customer_id", "invoice_issued_date", *measures)
-        placed = placement.place_invoices(invoices, self._read(DIM_DATE), versions, holdings)
-        self._write_fact(FACT_BILLING, placed, "total_charge", months)
+        return placement.place_invoices(invoices, self._read(DIM_DATE), versions, holdings)
 
-    def write_usage(self, totals: DataFrame, months: Sequence[date] | None = None) -> None:
-        """Replace the usage fact, or only the ``months`` whose daily totals are given."""
+    def place_usage(self, totals: DataFrame, customers: DataFrame | None = None) -> DataFrame:
+        """Daily totals with their keys. If ``customers`` are named, only their rows are joined."""
         totals = totals.select(*placement.DAILY_USAGE_KEYS, "total_quantity", "total_revenue")
-        placed = placement.place_usage(
-            totals, self._read(DIM_DATE), self._version_keys(), self._keys_of(DIM_SERVICE)
-        )
-        self._write_fact(FACT_USAGE, placed, "total_revenue", months)
-
-    def _write_fact(
-        self, table: Table, placed: DataFrame, amount: str, months: Sequence[date] | None
-    ) -> None:
-        # One range sort both numbers the facts and clusters them by date for the month folders.
-        # Rejects have a reason, so they sort last and leave no gaps in the keys.
-        order = dict.fromkeys(["reason", "date_sk", *table.natural_key])
-        first_key = 1 if months is None else self._next_key(table)
-        keyed = number_rows(placed, list(order), table.id, first_key)
-        typed = [F.col(field.name).cast(field.type) for field in table.fields]
-        month = month_of(key_date("date_sk")).alias(MONTH)
-        facts = placement.loadable(keyed).select(*typed, month)
-        facts = facts.sortWithinPartitions(MONTH, table.id)
-        metrics = {"last_key": F.max(table.id), "amount": total(amount, REVENUE_TOTAL)}
-        written, rejected = run_together(
-            self.store.spark,
-            [
-                lambda: self.store.replace_months(table.name, facts, months, **metrics),
-                lambda: self._replace_rejects(table, keyed, months),
-            ],
+        return placement.place_usage(
+            totals, self._read(DIM_DATE), self._version_keys(customers), self._keys_of(DIM_SERVICE)
         )
+
+    def _write_fact(self, table: Table, placed: DataFrame) -> None:
+        """Shuffle and write every row once. Rejects go to no part, and are taken out afterwards."""
+        split, is_fact = stored(table).split, F.col("reason").isNull()
+        # A reject keeps its ids, so that even very many spread over the tasks.
+        values = {field.name: F.col(field.name).try_cast(field.type) for field in table.fields[1:]}
+        values["date_sk"] = F.when(is_fact, F.col("date_sk"))
+        reject = F.when(~is_fact, F.struct(*placement.reject_columns(table))).alias("reject")
+        named = [value.alias(name) for name, value in values.items()]
+        rows = self._keyed_facts(table, placed.select(*named, reject), 1)
+        metrics = {"last_key": F.max(table.id), "amount": total(_AMOUNTS[table], REVENUE_TOTAL)}
+        written = self.store.replace(table.name, rows, split.name, **metrics)
+        left_out = self.store.set_aside(table.name, "reject").select("reject.*")
+        rejected = rejects_of(table).write(self.store, left_out).rows
         self._note_last_key(table, written)
-        self._report(TableLoad(table.name, written.rows, rejected.rows, written.metrics["amount"]))
+        amount = written.metrics["amount"]
+        self._report(TableLoad(table.name, written.rows - rejected, rejected, amount))
+
+    def _keyed_facts(self, table: Table, rows: DataFrame, start: int) -> DataFrame:
+        split = stored(table).split
+        dated = rows.withColumn(split.name, split.value())
+        keyed = with_dated_keys(dated, table.id, split.name, table.natural_key, start)
+        return keyed.select(table.id, *dated.columns)
+
+    def _amend(self, table: Table, old: DataFrame, rows: DataFrame) -> Changes:
+        typed = rows.select(*(F.col(field.name).cast(field.type) for field in table.fields[1:]))
+        if changes := stored(table).compare(old, typed, carry=table.id):
+            new = self._complete_keys(table, changes.new) if changes.inserted else changes.new
+            written = stored(table).apply(self.store, changes, new, last_key=F.max(table.id))
+            self._note_last_key(table, written)
+        return changes
+
+    def _complete_keys(self, table: Table, rows: DataFrame) -> DataFrame:
+        start, is_new = self._next_key(table), F.col(table.id).isNull()
+        if table not in _AMOUNTS:
+            return fill_keys(rows, table.id, table.natural_key, start)
+        added = self._keyed_facts(table, rows.where(is_new).drop(table.id), start)
+        return rows.where(~is_new).unionByName(added.select(*table.columns))
 
     def _with_keys(self, table: Table, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         if table.name not in self.store:
             return number_rows(rows, order, table.id)
         if table.id not in rows.columns:
             rows = carry_keys(rows, self._read(table), table.id, table.natural_key)
-        return fill_keys(rows, table.id, order, self._next_key(table))
+        return fill_keys(materialize(rows), table.id, order, self._next_key(table))
 
     def _replace_dimension(self, table: Table, keyed: DataFrame) -> Written:
-        written = self.store.replace(table.name, table.conform(keyed), last_key=F.max(table.id))
+        written = stored(table).write(self.store, table.conform(keyed), last_key=F.max(table.id))
         self._note_last_key(table, written)
         return written
 
-    def _replace_rejects(
-        self, table: Table, placed: DataFrame, months: Sequence[date] | None
-    ) -> Written:
-        name, rows = rejects_table(table), placement.rejects(placed, table)
-        if months is not None:
-            others = self.store.read(name).where(~month_of("event_date").isin(list(months)))
-            rows = rows.unionByName(others)
-        return self.store.replace(name, rows)
-
     def _next_key(self, table: Table) -> int:
         return self.store.properties.get(f"{table.name}.last_key", 0) + 1
 
@@ -180,27 +221,34 @@ class StarWriter:
         last_key = max(self._next_key(table) - 1, written.metrics["last_key"] or 0)
         self.store.properties[f"{table.name}.last_key"] = last_key
 
-    def _read(self, table: Table) -> DataFrame:
-        return self.store.read(table.name)
+    def _read(self, table: Table, customers: DataFrame | None = None) -> DataFrame:
+        rows = self.store.read(table.name)
+        return rows if customers is None else with_keys_of(rows, customers, ["customer_id"])
 
     def _keys_of(self, table: Table) -> DataFrame:
         return self._read(table).select(table.id, *table.natural_key)
 
-    def _version_keys(self) -> DataFrame:
-        return self._read(DIM_CUSTOMER).drop(*dimensions.CUSTOMER_HISTORY.tracked)
+    def _version_keys(self, customers: DataFrame | None) -> DataFrame:
+        return self._read(DIM_CUSTOMER, customers).drop(*dimensions.CUSTOMER_HISTORY.tracked)
+
+    def _report_changes(self, table: Table, changes: Changes, rejected: int) -> None:
+        if changes or rejected:
+            inserted, updated, removed = changes.inserted, changes.updated, changes.removed
+            self._report(TableLoad(table.name, inserted, rejected, None, updated, removed))
 
     def _report(self, load: TableLoad) -> None:
-        log.info("%s: %d rows loaded, %d rejected", *astuple(load)[:3])
+        log.info("%s", load)
         self.loads.append(load)
 
 
 def _keyed_holdings(bridge: DataFrame, versions: DataFrame) -> DataFrame:
     """The holdings, cut where the customer version changes, each with its ``cust_prod_sk``.
 
-    Resolving the bridge key here, on the small side, spares the invoices another shuffle.
+    Resolving the bridge key here, on the small side, spares the invoices another shuffle. They are
+    materialized so that the join knows their size.
     """
     holdings = dimensions.product_holdings(dimensions.bridged_assignments(bridge))
-    return (
+    return materialize(
         holdings.join(bridge.select("cust_prod_id", "cust_prod_sk", "cust_sk"), "cust_prod_id")
         .join(versions.select("cust_sk", "effective_from", "effective_to"), "cust_sk")
         .withColumns({FROM: F.greatest(FROM, "effective_from"), TO: F.least(TO, "effective_to")})

@@ -16,8 +16,8 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash the smaller side of a join, rather than sort both, when its partitions are small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Listing a few hundred month folders directly is quicker than starting a job for it.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    # Listing some years of day folders directly is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
     # One load compiles several hundred plan fragments, and uses many of them again.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the call site of every column expression slows down plan building.

@@ -27,7 +27,8 @@ class Folder:
         """The sorted names of the folder's entries."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        paths = self._hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        return sorted(paths[index].getName() for index in range(len(paths)))
 
     def read_text(self, name: str) -> str:
         """The content of one file."""

@@ -3,6 +3,7 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dialstar.sources.folders import Folder
 from dialstar.sources.schemas import Table
@@ -40,19 +41,32 @@ class Inputs:
             return self._store.read(table.name)
         return self.spark.read.parquet(self._path(table))
 
+    def read_appended(self, table: Table, position: int) -> DataFrame | None:
+        """The rows that staging jobs have committed since ``position``; None if there are none."""
+        if position >= self.append_position(table):
+            return None
+        return table.conform(self._store.read_appended(table.name, position))
+
+    def append_position(self, table: Table) -> int:
+        """How far staging jobs have got with appending to a table."""
+        return self._store.append_position(table.name)
+
     def stream(self, table: Table, max_batch_bytes: int | None = None) -> DataFrame:
-        """An append-only table as a stream of its files, oldest first.
+        """The files delivered for an append-only table as a stream, oldest first.
 
-        The stream also sees files that a staging job wrote but did not commit, or that
-        compaction rewrote. Those arrive as repeated rows.
+        A store's folders also hold uncommitted and compacted rows, so they are not streamed. Each
+        commit only sets off a batch, in which to take up :meth:`read_appended`.
         """
         if table not in self:
             raise LookupError(f"There is no table {table.name} in {self.folder}.")
         # By default Spark would ignore a file that is dated a week before the newest one.
-        reader = self.spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
+        any_age = {"maxFileAge": "36500d"}
+        reader = self.spark.readStream.schema(table.schema).options(**any_age)
         if max_batch_bytes:
             reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-        return reader.parquet(f"{self.folder}/{{{table.name}.parquet,{table.name}/write=*}}")
+        delivered = reader.parquet(f"{self.folder}/{{{table.name}.parquet}}")
+        commits = self.spark.readStream.options(**any_age).text(f"{self.folder}/_commits/*.json")
+        return delivered.unionByName(commits.where(F.lit(False)).select(), allowMissingColumns=True)
 
     @cached_property
     def _store(self) -> Store:

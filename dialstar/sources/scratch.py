@@ -1,13 +1,14 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from dialstar.sources.folders import TemporaryFolder
 
@@ -20,9 +21,9 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    return _local_folder()
+    return _local_folder().name
 
 
 def new_shared_path(spark: SparkSession, label: str) -> str:
@@ -37,11 +38,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     optimizer the true size of the result. The table lasts until the enclosing
     :func:`scratch_scope` ends, or else until the application does.
     """
-    spark = rows.sparkSession
-    folder = _scope.get() or TemporaryFolder(spark, shared_folder(spark))
-    path = f"{folder.path}/{uuid4().hex}"
+    path = _new_table_path(rows.sparkSession)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+    """:func:`materialize`, and what :func:`write_measured` measures on the way."""
+    path = _new_table_path(rows.sparkSession)
+    measured = write_measured(rows, path, None, metrics)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), measured
+
+
+def write_measured(
+    rows: DataFrame, path: str, split_by: str | None, metrics: Mapping[str, Column]
+) -> dict:
+    """Write Parquet files, and in the same pass count the ``rows`` and compute the aggregates."""
+    observation = Observation()
+    measures = [value.alias(name) for name, value in {"rows": F.count("*"), **metrics}.items()]
+    rows.observe(observation, *measures).write.parquet(path, partitionBy=split_by)
+    return dict(observation.get)
 
 
 @contextmanager
@@ -56,6 +72,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def _new_table_path(spark: SparkSession) -> str:
+    folder = _scope.get() or TemporaryFolder(spark, shared_folder(spark))
+    return f"{folder.path}/{uuid4().hex}"
+
+
 @cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="dialstar-")
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A folder for a local session that names none. It is removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="dialstar-", ignore_cleanup_errors=True)

@@ -3,7 +3,7 @@
 Every write goes to a new subfolder, and a commit is one small file that lists the subfolders
 in use::
 
-    fact_usage/write=3f2a.../month=2025-08-01/part-00000.parquet
+    fact_billing/write=3f2a.../month=2025-08-01/part-00000.parquet
     _commits/0000000007.json
 
 Readers follow the last commit, so a job that fails or is killed leaves what they see
@@ -14,20 +14,19 @@ import json
 import logging
 from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from dialstar.sources.folders import Folder
 from dialstar.sources.literals import literal_table
-from dialstar.sources.scratch import new_shared_path
+from dialstar.sources.scratch import new_shared_path, write_measured
 
 log = logging.getLogger(__name__)
 
-MONTH = "month"
+# The folder name under which Spark stores rows that are null in the column they are split by.
+_NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 
 
 class ConcurrentCommitError(RuntimeError):
@@ -48,6 +47,9 @@ class Store:
 
     ``properties`` holds JSON values, such as high-water marks, that are committed with the
     tables. Without a ``root``, the store is a new one in the cluster's shared folder.
+
+    A table can be split by one column, each of whose values is a *part* with its own folders.
+    Readers don't see that column if its name begins with an underscore.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -67,47 +69,69 @@ class Store:
     def table_names(self) -> list[str]:
         return sorted(self._tables)
 
-    def read(self, table: str, only: Written | None = None) -> DataFrame:
-        """A table, or only the rows that one write added to it."""
+    def read(
+        self, table: str, only: Written | None = None, parts: Collection | None = None
+    ) -> DataFrame:
+        """A table, only the rows that one write added to it, or only some of its parts."""
         if table not in self:
             raise LookupError(f"There is no table {table} in {self.root}.")
-        schema = StructType.fromJson(self._tables[table]["schema"])
         folders = only.folders if only else self._folders(table)
-        if not folders:
-            return literal_table(self.spark, [], schema)
-        with_folder = StructType([*schema, StructField("write", StringType())])
-        reader = self.spark.read.schema(with_folder).option("basePath", f"{self.root}/{table}")
-        return reader.parquet(*(f"{self.root}/{folder}" for folder in folders)).select(schema.names)
+        return self._scan(table, folders if parts is None else _of_parts(folders, parts))
 
     def read_or_empty(self, table: str, like: DataFrame) -> DataFrame:
         """A table, or before its first write no rows with the columns of ``like``."""
         return self.read(table) if table in self else literal_table(self.spark, [], like.schema)
 
-    def replace(self, table: str, rows: DataFrame, **metrics: Column) -> Written:
-        """Make the rows a table's whole content.
+    def read_appended(self, table: str, position: int) -> DataFrame:
+        """The rows appended since :meth:`append_position` gave ``position``, each just once."""
+        if not position:
+            return self.read(table)
+        return self._scan(table, self._tables[table]["appended"][position:])
 
-        ``metrics`` are aggregates that are measured on the rows as they are written.
-        """
-        return self._write(table, rows, [], False, metrics)
+    def append_position(self, table: str) -> int:
+        """A number that grows with every append of rows, and not with compaction."""
+        return len(self._tables.get(table, {}).get("appended", []))
+
+    def written_at(self, table: str) -> int:
+        """The version in which a table last changed; 0 if there is no such table."""
+        return self._tables.get(table, {}).get("version", 0)
 
-    def replace_months(
-        self, table: str, rows: DataFrame, months: Collection[date] | None, **metrics: Column
+    def replace(
+        self,
+        table: str,
+        rows: DataFrame,
+        split_by: str | None = None,
+        parts: Collection | None = None,
+        **metrics: Column,
     ) -> Written:
-        """Make the rows the content of some months, or of all, of a table split by ``month``.
+        """Make the rows the content of a table, or of some parts. A part without rows is emptied.
 
-        A month for which there are no rows becomes empty.
+        ``metrics`` are aggregates that are measured on the rows as they are written.
         """
-        kept = []
-        if months is not None:
-            replaced = tuple(f"/{MONTH}={month}" for month in months)
-            kept = [folder for folder in self._folders(table) if not folder.endswith(replaced)]
-        return self._write(table, rows, kept, True, metrics)
+        folders = self._folders(table)
+        replaced = set(folders if parts is None else _of_parts(folders, parts))
+        kept = [folder for folder in folders if folder not in replaced]
+        return self._write(table, rows, kept, split_by, metrics)
 
     def append(
-        self, table: str, rows: DataFrame, by_month: bool = False, **metrics: Column
+        self, table: str, rows: DataFrame, split_by: str | None = None, **metrics: Column
     ) -> Written:
         """Add the rows to a table, creating it if need be."""
-        return self._write(table, rows, self._folders(table), by_month, metrics)
+        written = self._write(table, rows, self._folders(table), split_by, metrics)
+        self._tables[table].setdefault("appended", []).extend(written.folders)
+        return written
+
+    def set_aside(self, table: str, column: str) -> DataFrame:
+        """Take the rows that belong to no part out of a table, and a column that only they use.
+
+        This lets one write sort rows into those for the table and a few for another.
+        """
+        entry = self._tables[table]
+        aside = _of_parts(entry["folders"], [_NULL_PART])
+        rows = self._scan(table, aside).select(column)
+        entry["folders"] = [folder for folder in entry["folders"] if folder not in aside]
+        entry["schema"]["fields"] = [f for f in entry["schema"]["fields"] if f["name"] != column]
+        return rows
 
     def forget(self, table: str) -> None:
         """Leave a table out of the next commit. Its files stay."""
@@ -137,20 +161,20 @@ class Store:
 
     def compact(self, table: str) -> None:
         """Rewrite a table that many small appends have scattered over many folders."""
-        by_month = any(f"/{MONTH}=" in folder for folder in self._folders(table))
-        self._write(table, self.read(table), [], by_month, {})
+        self.replace(table, self._scan_all_columns(table, self._folders(table)), self._split(table))
 
     def unused_folders(self) -> list[str]:
-        """The paths of the writes, or months of writes, that were superseded or never committed.
+        """The paths of the writes, or parts of writes, that were superseded or never committed.
 
-        An operator may delete them once no job that started earlier is still running.
+        An operator may delete them once no job that started earlier is still running, and all
+        readers of appended rows have caught up.
         """
         used = {folder for table in self._tables for folder in self._folders(table)}
         partly_used = {folder.rsplit("/", 1)[0] for folder in used}
         unused = []
         for table in Folder(self.spark, self.root).names():
             for write in self._subfolders(table, "write"):
-                parts = self._subfolders(write, MONTH) if write in partly_used else [write]
+                parts = self._part_folders(table, write) if write in partly_used else [write]
                 unused += [f"{self.root}/{part}" for part in parts if part not in used]
         return unused
 
@@ -161,25 +185,46 @@ class Store:
     def _folders(self, table: str) -> list[str]:
         return self._tables[table]["folders"] if table in self else []
 
+    def _split(self, table: str) -> str | None:
+        return self._tables[table].get("split_by")
+
+    def _part_folders(self, table: str, write: str) -> list[str]:
+        return self._subfolders(write, self._split(table))
+
+    def _scan(self, table: str, folders: list[str]) -> DataFrame:
+        rows, split = self._scan_all_columns(table, folders), self._split(table)
+        return rows.drop(split) if split and split.startswith("_") else rows
+
+    def _scan_all_columns(self, table: str, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(self._tables[table]["schema"])
+        if not folders:
+            return literal_table(self.spark, [], schema)
+        with_folder = StructType([*schema, StructField("write", StringType())])
+        reader = self.spark.read.schema(with_folder).option("basePath", f"{self.root}/{table}")
+        return reader.parquet(*(f"{self.root}/{folder}" for folder in folders)).select(schema.names)
+
     def _write(
         self,
         table: str,
         rows: DataFrame,
         kept: list[str],
-        by_month: bool,
+        split_by: str | None,
         metrics: dict[str, Column],
     ) -> Written:
         folder = f"{table}/write={uuid4().hex}"
-        observation = Observation()
-        measures = [value.alias(name) for name, value in metrics.items()]
-        writer = rows.observe(observation, F.count("*").alias("_rows"), *measures).write
-        writer.parquet(f"{self.root}/{folder}", partitionBy=MONTH if by_month else None)
-        measured = dict(observation.get)
-        count = measured.pop("_rows")
-        if by_month:
-            added = self._subfolders(folder, MONTH)
+        measured = write_measured(rows, f"{self.root}/{folder}", split_by, metrics)
+        count = measured.pop("rows")
+        entry = self._tables.setdefault(table, {})
+        schema = rows.schema.toNullable().jsonValue()
+        entry |= {"schema": schema, "split_by": split_by, "version": self.version + 1}
+        if split_by:
+            added = self._part_folders(table, folder)
         else:
             added = [folder] if count else []
-        schema = rows.schema.toNullable().jsonValue()
-        self._tables[table] = {"schema": schema, "folders": kept + added}
+        entry["folders"] = kept + added
         return Written(count, measured, added)
+
+
+def _of_parts(folders: list[str], parts: Collection) -> list[str]:
+    values = set(map(str, parts))
+    return [folder for folder in folders if folder.rpartition("=")[2] in values]

@@ -9,22 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialstar.functions.columns import single_bit
-from dialstar.functions.dates import clock_slot, month_of, slot_start
+from dialstar.functions.dates import clock_slot, day_of, slot_start
 from dialstar.operators.stacking import stack
-from dialstar.operators.upserts import add_to_totals, distinct_months
+from dialstar.operators.upserts import KeyedTable, Split, by_month
 from dialstar.sources.schemas import STG_CDR
-from dialstar.sources.scratch import materialize
-from dialstar.sources.store import MONTH, Store
+from dialstar.sources.store import Store
 from dialstar.streaming.runner import BATCH_BYTES, StreamJob
 
 WINDOW_MINUTES = 60
 SLIDE_MINUTES = 15
 
-ACTIVE_USERS = "active_users"
-COUNTED = "counted_windows"
+ACTIVE_USERS = KeyedTable("active_users", ("window_start", "service_id"), by_month("window_start"))
+COUNTED = KeyedTable(
+    "counted_windows",
+    ("service_id", "customer_id", "first_slot"),
+    Split("_day", lambda: day_of(slot_start("first_slot", SLIDE_MINUTES))),
+)
 
 _WINDOWS_PER_MASK = 48
-_MASK_KEY = ["service_id", "customer_id", "first_slot", MONTH]
 
 
 def stream_active_users(
@@ -36,7 +38,7 @@ def stream_active_users(
     """Count exactly the customers using each service in the hour from every quarter hour."""
     store = ACTIVE_USER_STREAM.catch_up(spark, data_dir, output_dir, batch_bytes)
     window_end = F.col("window_start") + F.expr(f"INTERVAL {WINDOW_MINUTES} MINUTES")
-    return store.read(ACTIVE_USERS).select(
+    return store.read(ACTIVE_USERS.name).select(
         "window_start", window_end.alias("window_end"), "service_id", "active_users"
     )
 
@@ -44,20 +46,21 @@ def stream_active_users(
 def update_active_users(store: Store, records: DataFrame) -> None:
     """Raise each window's count by the customers who appear in it for the first time."""
     masks = _window_masks(records)
-    if COUNTED in store:
-        masks = _not_yet_counted(materialize(masks), store.read(COUNTED))
-    written = store.append(COUNTED, masks.hint("rebalance", MONTH), by_month=True)
+    if COUNTED.name in store:
+        masks, days = COUNTED.locate(masks)
+        masks = _not_yet_counted(masks, COUNTED.matching(store, masks, days))
+    written = COUNTED.append(store, masks)
 
     window_start = slot_start(F.col("first_slot") + F.col("bit"), SLIDE_MINUTES)
     bits = [F.sum(F.bit_get("mask", F.lit(bit))) for bit in range(_WINDOWS_PER_MASK)]
     newcomers = (
-        store.read(COUNTED, only=written)
-        .groupBy("service_id", "first_slot", MONTH)
+        store.read(COUNTED.name, only=written)
+        .groupBy("service_id", "first_slot")
         .agg(F.posexplode(F.array(*bits)).alias("bit", "active_users"))
         .where(F.col("active_users") > 0)
-        .select(window_start.alias("window_start"), "service_id", MONTH, "active_users")
+        .select(window_start.alias("window_start"), "service_id", "active_users")
     )
-    add_to_totals(store, ACTIVE_USERS, newcomers, ["window_start", "service_id"], "active_users")
+    ACTIVE_USERS.add_to_totals(store, newcomers, "active_users")
 
 
 def _window_masks(records: DataFrame) -> DataFrame:
@@ -69,21 +72,19 @@ def _window_masks(records: DataFrame) -> DataFrame:
         records.withColumn("slot", slots)
         .groupBy("service_id", "customer_id", (F.col("slot") - bit).alias("first_slot"))
         .agg(F.bit_or(single_bit(bit)).alias("mask"))
-        .withColumn(MONTH, month_of(slot_start("first_slot", SLIDE_MINUTES)))
     )
 
 
 def _not_yet_counted(masks: DataFrame, counted: DataFrame) -> DataFrame:
-    earlier = counted.where(F.col(MONTH).isin(distinct_months(masks)))
     new_bits = F.bit_or("mask").bitwiseAND(F.bitwise_not(F.zeroifnull(F.bit_or("counted"))))
     return (
-        stack([masks, earlier.withColumnRenamed("mask", "counted")])
-        .groupBy(*_MASK_KEY)
+        stack([masks, counted.withColumnRenamed("mask", "counted")])
+        .groupBy(*COUNTED.key)
         .agg(new_bits.alias("mask"))
         .where(F.col("mask") != 0)
     )
 
 
 ACTIVE_USER_STREAM = StreamJob(
-    ACTIVE_USERS, STG_CDR, ("customer_id", "service_id", "usage_start"), update_active_users
+    ACTIVE_USERS.name, STG_CDR, ("customer_id", "service_id", "usage_start"), update_active_users
 )

@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialstar.functions.columns import any_of
-from dialstar.functions.dates import day_of, month_of
-from dialstar.operators.upserts import add_to_totals
+from dialstar.functions.dates import day_of
+from dialstar.operators.upserts import KeyedTable, by_month
 from dialstar.sources.inputs import Inputs
 from dialstar.sources.schemas import STG_CDR, STG_CUSTOMER
-from dialstar.sources.store import MONTH, Store
+from dialstar.sources.store import Store
 from dialstar.streaming.runner import BATCH_BYTES, StreamJob
 
-LOAD_MONITOR = "load_monitor"
 LATE_AFTER_HOURS = 24
 
 _FEED_DAY = ("load_day", "source_system")
 _EXPECTED = ("service_id", "usage_end", "quantity", "charge")
 
+LOAD_MONITOR = KeyedTable("load_monitor", _FEED_DAY, by_month("load_day"))
+
 
 def stream_load_monitor(
     spark: SparkSession,
@@ -28,13 +29,13 @@ def stream_load_monitor(
 ) -> DataFrame:
     """Count each feed's rows per load day, and the late, future, incomplete and orphaned ones."""
     store = load_monitor_stream(data_dir).catch_up(spark, data_dir, output_dir, batch_bytes)
-    return store.read(LOAD_MONITOR).drop(MONTH)
+    return store.read(LOAD_MONITOR.name)
 
 
 def load_monitor_stream(customers_dir: str) -> StreamJob:
     """The stream, which checks each batch against the customers then staged in a folder."""
     columns = ("customer_id", "usage_start", "load_date", "source_system", *_EXPECTED)
-    return StreamJob(LOAD_MONITOR, STG_CDR, columns, partial(_update_counts, customers_dir))
+    return StreamJob(LOAD_MONITOR.name, STG_CDR, columns, partial(_update_counts, customers_dir))
 
 
 def feed_counts(records: DataFrame, customers: DataFrame) -> DataFrame:
@@ -60,5 +61,4 @@ def feed_counts(records: DataFrame, customers: DataFrame) -> DataFrame:
 
 def _update_counts(customers_dir: str, store: Store, records: DataFrame) -> None:
     counts = feed_counts(records, Inputs(store.spark, customers_dir).read(STG_CUSTOMER))
-    monthly = counts.withColumn(MONTH, month_of("load_day"))
-    add_to_totals(store, LOAD_MONITOR, monthly, _FEED_DAY, count="rows_loaded")
+    LOAD_MONITOR.add_to_totals(store, counts, "rows_loaded")

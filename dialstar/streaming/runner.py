@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -18,12 +19,17 @@ BATCH_BYTES = 1 << 40
 
 @dataclass(frozen=True)
 class StreamJob:
-    """Reads some ``columns`` of a ``source`` table and hands each batch to ``apply``."""
+    """Reads some ``columns`` of a ``source`` table and hands each batch to ``apply``.
+
+    A job that must see all of a backlog before it acts has a step ``settle``. That runs whenever
+    the stream has caught up, and is told whether the stream is about to stop.
+    """
 
     name: str
     source: Table
     columns: tuple[str, ...]
     apply: Callable[[Store, DataFrame], object]
+    settle: Callable[[Store, bool], object] | None = None
 
     def start(
         self,
@@ -37,11 +43,14 @@ class StreamJob:
         store = Store(spark, output_dir)
         if store.version and self._batches_done not in store.properties:
             raise ValueError(f"{output_dir} is another job's store; a stream needs its own.")
-        rows = Inputs(spark, data_dir).stream(self.source, batch_bytes).select(*self.columns)
+        # A stream that keeps running has caught up after a batch only if nothing limits that.
+        settles = bool(self.settle and interval)
+        files = Inputs(spark, data_dir).stream(self.source, None if settles else batch_bytes)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            rows.writeStream.option("checkpointLocation", f"{output_dir}/_streams/{self.name}")
-            .foreachBatch(lambda batch, number: self._apply_once(output_dir, batch, number))
+            files.select(*self.columns)
+            .writeStream.option("checkpointLocation", f"{output_dir}/_streams/{self.name}")
+            .foreachBatch(partial(self._apply_once, data_dir, output_dir, settles))
             .trigger(**trigger)
             .start()
         )
@@ -60,24 +69,38 @@ class StreamJob:
         if self._batches_done not in store.properties:
             # No file has arrived yet. An empty batch creates the tables.
             nothing = literal_table(spark, [], self.source.schema).select(*self.columns)
-            self._commit_batch(store, nothing, done=0)
+            self._commit_batch(store, nothing, done=0, settles=False)
+        if self.settle:
+            with scratch_scope(spark):
+                self.settle(store, True)
+            store.commit()
         return store
 
     @property
     def _batches_done(self) -> str:
         return f"{self.name}.batches_done"
 
-    def _apply_once(self, root: str, batch: DataFrame, number: int) -> None:
+    def _apply_once(
+        self, data_dir: str, root: str, settles: bool, batch: DataFrame, number: int
+    ) -> None:
         """Apply the next batch. Skip the previous one, which a restart may deliver again."""
-        store = Store(batch.sparkSession, root)
+        store, inputs = Store(batch.sparkSession, root), Inputs(batch.sparkSession, data_dir)
         done = store.properties.get(self._batches_done, 0)
-        if number == done:
-            self._commit_batch(store, batch, done + 1)
-        elif number != done - 1:
+        if number == done - 1:
+            return
+        if number != done:
             raise RuntimeError(f"{root} holds {done} batches, but its stream is at batch {number}.")
+        position = f"{self.name}.append_position"
+        appended = inputs.read_appended(self.source, store.properties.get(position, 0))
+        if appended is not None:
+            batch = batch.unionByName(appended.select(*self.columns))
+        store.properties[position] = inputs.append_position(self.source)
+        self._commit_batch(store, batch, done + 1, settles)
 
-    def _commit_batch(self, store: Store, batch: DataFrame, done: int) -> None:
+    def _commit_batch(self, store: Store, batch: DataFrame, done: int, settles: bool) -> None:
         with scratch_scope(store.spark):
             self.apply(store, batch)
+            if settles:
+                self.settle(store, False)
         store.properties[self._batches_done] = done
         store.commit()

@@ -1,19 +1,30 @@
 """Grouping each customer's usage into sessions as it arrives."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialstar.functions.dates import month_of
+from dialstar.functions.dates import OPEN_END, day_of
 from dialstar.operators.sessions import merge_sessions, session_fragments
-from dialstar.operators.upserts import append_unseen, merge_into_months
+from dialstar.operators.upserts import KeyedTable, Split, by_day, with_keys_of
 from dialstar.sources.schemas import STG_CDR
-from dialstar.sources.store import MONTH, Store
+from dialstar.sources.scratch import materialize_measured
+from dialstar.sources.store import Store
 from dialstar.streaming.runner import BATCH_BYTES, StreamJob
 
 GAP_MINUTES = 30
 
-SESSIONS = "usage_sessions"
-ACTIVITY = "session_activity"
+
+def _session_day() -> Column:
+    """A session is stored under its first day. The rare one that outlasts the next day is apart."""
+    first_day = day_of("session_start")
+    is_long = F.datediff(day_of("session_end"), first_day) > 1
+    return F.when(is_long, OPEN_END).otherwise(first_day)
+
+
+SESSIONS = KeyedTable(
+    "usage_sessions", ("customer_id", "session_start"), Split("_day", _session_day)
+)
+ACTIVITY = KeyedTable("session_activity", ("customer_id", "usage_start"), by_day("usage_start"))
 
 
 def stream_usage_sessions(
@@ -24,30 +35,39 @@ def stream_usage_sessions(
 ) -> DataFrame:
     """Group each customer's usage into sessions that end after 30 quiet minutes."""
     store = SESSION_STREAM.catch_up(spark, data_dir, output_dir, batch_bytes)
-    return store.read(SESSIONS).drop(MONTH)
+    return store.read(SESSIONS.name)
 
 
 def update_sessions(store: Store, records: DataFrame) -> None:
     """Fold the activity not seen before into the sessions, which it may extend or unite."""
-    unseen = append_unseen(store, ACTIVITY, records.withColumn(MONTH, month_of("usage_start")))
-    fragments = session_fragments(unseen, "customer_id", "usage_start", GAP_MINUTES)
-    merge_into_months(store, SESSIONS, _merged(fragments), _merged, _sessions_within_reach)
+    unseen = records.distinct()
+    if ACTIVITY.name in store:
+        unseen, days = ACTIVITY.locate(unseen)
+        unseen = unseen.join(ACTIVITY.matching(store, unseen, days), unseen.columns, "left_anti")
+    added = store.read(ACTIVITY.name, only=ACTIVITY.append(store, unseen))
+    fragments = session_fragments(added, "customer_id", "usage_start", GAP_MINUTES)
+    if SESSIONS.name in store:
+        near = _sessions_within_reach(store, fragments)
+        SESSIONS.amend(store, near, _merged(near.unionByName(fragments)))
+    else:
+        SESSIONS.write(store, _merged(fragments))
 
 
 def _merged(fragments: DataFrame) -> DataFrame:
-    sessions = merge_sessions(fragments, "customer_id", GAP_MINUTES)
-    return sessions.withColumn(MONTH, month_of("session_start"))
+    return merge_sessions(fragments, "customer_id", GAP_MINUTES)
 
 
-def _sessions_within_reach(stored: DataFrame, fragments: DataFrame) -> DataFrame:
-    """The stored sessions near a customer's new activity, even if they began in another month."""
+def _sessions_within_reach(store: Store, fragments: DataFrame) -> DataFrame:
+    """Each customer's stored sessions from the days around their new activity, and long ones."""
     gap = F.expr(f"INTERVAL {GAP_MINUTES} MINUTES")
-    reach = fragments.groupBy("customer_id").agg(
-        (F.min("session_start") - gap).alias("earliest"),
-        (F.max("session_end") + gap).alias("latest"),
+    first, last = day_of(F.col("session_start") - gap), day_of(F.col("session_end") + gap)
+    days = F.explode(F.array_append(F.sequence(F.date_sub(first, 1), last), OPEN_END))
+    wanted, measured = materialize_measured(
+        fragments.select("customer_id", days.alias("day")).distinct(),
+        days=F.collect_set(F.col("day").cast("string")),
     )
-    near = (F.col("session_end") >= F.col("earliest")) & (F.col("session_start") <= F.col("latest"))
-    return stored.join(reach, "customer_id").where(near)
+    stored = store.read(SESSIONS.name, parts=measured["days"]).withColumn("day", _session_day())
+    return with_keys_of(stored, wanted, wanted.columns).drop("day")
 
 
-SESSION_STREAM = StreamJob(SESSIONS, STG_CDR, ("customer_id", "usage_start"), update_sessions)
+SESSION_STREAM = StreamJob(SESSIONS.name, STG_CDR, ACTIVITY.key, update_sessions)

@@ -1,5 +1,11 @@
-"""Warning customers once when their usage charges for a month reach a limit."""
+"""Warning customers once when their usage charges for a month reach a limit.
 
+Which record raises an alert depends on the order of the loads, and files come in no such order:
+one load may even lie in several batches. So batches only put their rows by, and these are
+evaluated in order once the stream has caught up.
+"""
+
+from datetime import datetime
 from decimal import Decimal
 from functools import partial
 
@@ -7,45 +13,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialstar.functions.amounts import REVENUE_TOTAL, or_zero, total
-from dialstar.functions.dates import month_of
+from dialstar.functions.dates import month_of, wall_clock
 from dialstar.operators.latest import earliest_per_key
 from dialstar.operators.ordering import with_running
 from dialstar.operators.skew import lookup_join
-from dialstar.operators.upserts import add_to_totals, rows_with_ids
+from dialstar.operators.upserts import KeyedTable, by_id_range, by_month
 from dialstar.sources.schemas import STG_CDR
 from dialstar.sources.scratch import materialize
-from dialstar.sources.store import MONTH, Store
-from dialstar.streaming.runner import StreamJob
+from dialstar.sources.store import Store
+from dialstar.streaming.runner import BATCH_BYTES, StreamJob
 
 SPEND_LIMIT = Decimal("50.00")
 
-ALERTS = "spend_alerts"
-MONTHLY_SPEND = "monthly_spend"
-COUNTED_RECORDS = "counted_records"
-_ACCOUNT = ["customer_id", MONTH]
+_ACCOUNT = ["customer_id", "month"]
+_LAST_LOAD = "spend_alerts.last_load"
+
+PENDING = "pending_records"
+COUNTED_RECORDS = KeyedTable("counted_records", ("cdr_id",), by_id_range("cdr_id", bits=26))
+SPEND_ENTRIES = KeyedTable("spend_entries", tuple(_ACCOUNT), by_month("month"))
+ALERTS = KeyedTable("spend_alerts", tuple(_ACCOUNT), by_month("month"))
+
+
+class LateLoadError(RuntimeError):
+    """New records belong to a load that has been evaluated already."""
 
 
 def stream_spend_alerts(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    batch_bytes: int | None = None,
+    batch_bytes: int = BATCH_BYTES,
     limit: Decimal = SPEND_LIMIT,
+    accept_late: bool = False,
 ) -> DataFrame:
     """Raise one alert per customer and month, at the record that takes the spend to the limit.
 
-    A record counts as first loaded; corrections are ignored, and refunds withdraw no alert.
-    Loads must come in order from batch to batch, so a backlog is taken as one batch unless
-    ``batch_bytes`` is given.
+    A record counts as first loaded; corrections are ignored, and refunds withdraw no alert. An
+    alert cannot be taken back, so a new record from a load that an earlier run has evaluated is an
+    error. With ``accept_late`` it counts as if it had been loaded next.
     """
-    job = spend_alert_stream(limit)
-    return job.catch_up(spark, data_dir, output_dir, batch_bytes).read(ALERTS)
+    job = spend_alert_stream(limit, accept_late)
+    return job.catch_up(spark, data_dir, output_dir, batch_bytes).read(ALERTS.name)
+
 
+def spend_alert_stream(limit: Decimal = SPEND_LIMIT, accept_late: bool = False) -> StreamJob:
+    """The stream that raises alerts at ``limit``.
 
-def spend_alert_stream(limit: Decimal = SPEND_LIMIT) -> StreamJob:
-    """The stream that raises alerts at ``limit``."""
+    While it keeps running, it takes a load to be whole once a later one has begun to arrive.
+    """
     columns = ("cdr_id", "customer_id", "usage_start", "charge", "load_date")
-    return StreamJob(ALERTS, STG_CDR, columns, partial(_update_alerts, limit))
+    return StreamJob(ALERTS.name, STG_CDR, columns, _put_by, partial(_evaluate, limit, accept_late))
 
 
 def limit_crossings(records: DataFrame, accounts: DataFrame, limit: Decimal) -> DataFrame:
@@ -65,34 +82,56 @@ def limit_crossings(records: DataFrame, accounts: DataFrame, limit: Decimal) ->
     )
 
 
-def _update_alerts(limit: Decimal, store: Store, batch: DataFrame) -> None:
-    records = _count_once(store, batch)
-    spend = records.groupBy(*_ACCOUNT).agg(
-        F.count("*").alias("records"), total("charge", REVENUE_TOTAL).alias("spend")
-    )
-    accounts = _within_reach(records, store.read_or_empty(MONTHLY_SPEND, like=spend), limit)
-    if ALERTS in store:
-        accounts = accounts.join(store.read(ALERTS), _ACCOUNT, "left_anti")
-    store.append(ALERTS, limit_crossings(records, materialize(accounts), limit))
-    add_to_totals(store, MONTHLY_SPEND, spend, ["customer_id"], count="records")
-
-
-def _count_once(store: Store, batch: DataFrame) -> DataFrame:
-    """Log and return the batch's records that no earlier batch held, each as first loaded."""
-    monthly = batch.withColumn(MONTH, month_of("usage_start")).drop("usage_start")
-    records = earliest_per_key(monthly, ["cdr_id"], "load_date")
-    if COUNTED_RECORDS in store:
-        counted = rows_with_ids(store.read(COUNTED_RECORDS), batch, "cdr_id")
-        records = records.join(counted, "cdr_id", "left_anti")
-    return store.read(COUNTED_RECORDS, only=store.append(COUNTED_RECORDS, records))
+def _put_by(store: Store, batch: DataFrame) -> None:
+    store.append(PENDING, batch.withColumn("month", month_of("usage_start")).drop("usage_start"))
 
 
-def _within_reach(records: DataFrame, spend_so_far: DataFrame, limit: Decimal) -> DataFrame:
-    """The customer-months that would reach the limit if no refund came in between.
+def _evaluate(limit: Decimal, accept_late: bool, store: Store, all_are_whole: bool) -> None:
+    pending, is_whole = store.read(PENDING), F.lit(True)
+    if not all_are_whole and (newest := pending.agg(F.max("load_date")).first()[0]):
+        is_whole = F.col("load_date") < wall_clock(newest)
+    records = _count_once(store, pending.where(is_whole), accept_late)
+    store.replace(PENDING, pending.where(~is_whole))
 
-    Only their records need to be put in order.
-    """
-    rises = records.groupBy(*_ACCOUNT).agg(F.sum(F.greatest("charge", F.lit(0))).alias("rise"))
-    opening = or_zero("spend", REVENUE_TOTAL)
-    accounts = rises.join(spend_so_far, _ACCOUNT, "left").where(opening + F.col("rise") >= limit)
-    return accounts.select(*_ACCOUNT, opening.alias("opening_spend"))
+    # Only the accounts that would reach the limit if no refund came need their records in order.
+    rise = F.sum(F.greatest("charge", F.lit(0))).alias("rise")
+    added, months = SPEND_ENTRIES.locate(
+        records.groupBy(*_ACCOUNT).agg(total("charge", REVENUE_TOTAL).alias("spend"), rise)
+    )
+    accounts = _unalerted_accounts(store, added, months)
+    within_reach = accounts.where(F.col("opening_spend") + F.col("rise") >= limit).drop("rise")
+    ALERTS.append(store, limit_crossings(records, materialize(within_reach), limit))
+    SPEND_ENTRIES.append(store, added.drop("rise"))
+
+
+def _count_once(store: Store, rows: DataFrame, accept_late: bool) -> DataFrame:
+    """Log and return the records that have not been counted yet, each as first loaded."""
+    records = earliest_per_key(rows, ["cdr_id"], "load_date")
+    if last_load := store.properties.get(_LAST_LOAD):
+        records, parts = COUNTED_RECORDS.locate(records)
+        counted = COUNTED_RECORDS.matching(store, records, parts).select("cdr_id", "load_date")
+        paired = records.join(counted.toDF("cdr_id", "counted_at"), "cdr_id", "left")
+        is_new = F.col("counted_at").isNull()
+        is_news = is_new | (F.col("load_date") < F.col("counted_at"))
+        is_late = is_news & (F.col("load_date") <= wall_clock(datetime.fromisoformat(last_load)))
+        if not accept_late and (late := paired.where(is_late).count()):
+            raise LateLoadError(f"{late} records came after the loads to {last_load} were done.")
+        records = paired.where(is_new).drop("counted_at")
+    written = COUNTED_RECORDS.append(store, records, last_load=F.max("load_date"))
+    if written.rows:
+        reached = written.metrics["last_load"].isoformat()
+        store.properties[_LAST_LOAD] = max(reached, last_load or reached)
+    return store.read(COUNTED_RECORDS.name, only=written)
+
+
+def _unalerted_accounts(store: Store, added: DataFrame, months: list[str]) -> DataFrame:
+    """Those of the customer-months that have had no alert, each with its ``opening_spend``."""
+    accounts = added.drop("spend")
+    if ALERTS.name not in store:
+        return accounts.withColumn("opening_spend", F.lit(0).cast(REVENUE_TOTAL))
+    entries = SPEND_ENTRIES.matching(store, added, months)
+    return (
+        accounts.join(ALERTS.matching(store, added, months), _ACCOUNT, "left_anti")
+        .join(entries.groupBy(*_ACCOUNT).agg(F.sum("spend").alias("spend")), _ACCOUNT, "left")
+        .select(*accounts.columns, or_zero("spend", REVENUE_TOTAL).alias("opening_spend"))
+    )

@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from dialstar.plans.warehouse import current_state as state
 from dialstar.plans.warehouse.writer import StarWriter
 from dialstar.sources.schemas import DIM_CUSTOMER, STG_BILLING, STG_CDR, STG_CUSTOMER
-from dialstar.sources.store import MONTH, Store
+from dialstar.sources.store import Store
 from dialstar.streaming.runner import BATCH_BYTES, StreamJob
 
 
 def merge_customer_batch(store: Store, extracts: DataFrame) -> None:
     """Merge a batch of extracts into the stored dimension. Surviving versions keep their keys."""
-    StarWriter(store).write_dimension(DIM_CUSTOMER, state.absorb_customers(store, extracts))
+    state.absorb_customers(StarWriter(store), extracts)
 
 
 DAILY_USAGE_STREAM = StreamJob(
@@ -46,7 +46,7 @@ def stream_daily_usage(
 ) -> DataFrame:
     """Keep totals per customer, service and day, as records, repeats and corrections arrive."""
     store = DAILY_USAGE_STREAM.catch_up(spark, data_dir, output_dir, batch_bytes)
-    return store.read(state.DAILY_USAGE).drop(MONTH)
+    return store.read(state.DAILY_USAGE.name)
 
 
 def stream_invoice_upsert(
@@ -57,7 +57,7 @@ def stream_invoice_upsert(
 ) -> DataFrame:
     """Keep every invoice's payment status current. An older row never overwrites a newer one."""
     store = INVOICE_STREAM.catch_up(spark, data_dir, output_dir, batch_bytes)
-    return store.read(state.INVOICES).drop(MONTH, "invoice_issued_date")
+    return store.read(state.INVOICES.name).drop("invoice_issued_date")
 
 
 def stream_dim_customer(

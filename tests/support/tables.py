@@ -95,6 +95,12 @@ def record(cdr_id: int, customer_id: int, start: str | datetime, **changes) -> d
     ) | changes
 
 
+def usage_line(line_id: int, cdr_id: int, customer_id: int, used_on: str, charge="1") -> dict:
+    times = f"{used_on} 12:00:00|{used_on} 12:02:00"
+    text = f"{cdr_id}|{customer_id}|1|{times}|2|{charge}"
+    return dict(line_id=line_id, file_name="usage", line_text=text, received_at=FIRST_LOAD)
+
+
 SERVICES = (
     service(1, "Calls", "MIN"),
     service(2, "Internet", "MB", "0.0325"),

@@ -7,15 +7,19 @@ from dialstar.operators.stacking import stack
 from dialstar.plans.quality.integrity import check_warehouse_integrity
 from dialstar.plans.warehouse.audit import preview_warehouse
 from dialstar.plans.warehouse.incremental import high_water_marks, load_increment
-from dialstar.sources.schemas import STAR_TABLES
+from dialstar.plans.warehouse.layout import rejects_of
+from dialstar.plans.warehouse.writer import last_audit
+from dialstar.sources.schemas import DIM_CUSTOMER_PRODUCT, FACT_BILLING, FACT_USAGE, STAR_TABLES
 from dialstar.sources.store import Store
 from dialstar.sql_specs import sql_spec
 from tests.support.compare import assert_matches_spec, assert_same_rows, query, tuples
 from tests.support.faults import Stopped, stopped_at_commit
+from tests.support.files import files_of, rewritten_parts, unreadable
 from tests.support.tables import (
     SERVICES,
     assignment,
     customer,
+    day,
     invoice,
     moment,
     product,
@@ -68,6 +72,23 @@ def test_dimension_keys_stay_and_every_reference_holds(spark, awkward, awkward_r
     assert report.where("violations > 0 AND rule <> 'not_null'").collect() == []
 
 
+def test_the_audit_counts_exactly_the_rows_that_differ(awkward_runs):
+    def by_key(store: Store, table: str, key: tuple[str, ...]) -> dict:
+        return {tuple(row[name] for name in key): row for row in store.read(table).collect()}
+
+    reported = {row.table_name: row for row in last_audit(awkward_runs[1]).collect()}
+    for table in (DIM_CUSTOMER_PRODUCT, FACT_BILLING, FACT_USAGE):
+        old, new = (by_key(store, table.name, table.natural_key) for store in awkward_runs)
+        rejects = rejects_of(table)
+        were_out, are_out = (by_key(store, rejects.name, rejects.key) for store in awkward_runs)
+        assert all(old[key][table.id] == new[key][table.id] for key in old.keys() & new.keys())
+        audit = reported[table.name]
+        assert audit.rows_loaded == len(new.keys() - old.keys())
+        assert audit.rows_updated == sum(old[key] != new[key] for key in old.keys() & new.keys())
+        assert audit.rows_removed == len(old.keys() - new.keys())
+        assert audit.rows_rejected == len(are_out.keys() - were_out.keys())
+
+
 def test_marks_are_the_last_loads_taken_in(awkward_runs):
     halfway, final = (high_water_marks(store)["stg_cdr"] for store in awkward_runs)
     assert (halfway, final) == (moment("2025-09-09 00:00"), moment("2025-09-10 02:00"))
@@ -138,6 +159,64 @@ def test_each_kind_of_change_reaches_old_months_and_only_those(spark, tmp_path):
     after = Store(spark, root)
     assert_equals_a_rebuild(after, data)
     for fact in ("fact_billing", "fact_usage"):
-        kept = set(before.read(fact).inputFiles()) & set(after.read(fact).inputFiles())
-        assert [path.split("/")[-2] for path in kept] == ["month=2024-01-01"]
+        kept = files_of(before, fact) & files_of(after, fact)
+        assert [file.parent.name.partition("=")[2] for file in kept] == ["2024-01-01"]
     assert tuples(after.read("fact_billing").select("billing_id")) == [(1,), (2,), (3,), (5,)]
+
+
+def test_an_old_correction_touches_only_its_day_and_its_range_of_ids(spark, tmp_path):
+    usage = [record(10**9 * number, 1, f"2024-05-0{number}") for number in (1, 2, 3)]
+    usage += [record(7, 2, "2024-05-02"), record(2 * 10**9, 1, "2024-05-02", charge="5", **LATER)]
+    data = write_inputs(tmp_path / "data", stg_customer=[customer(1), customer(2)], stg_cdr=usage)
+    load_increment(spark, data, tmp_path / "warehouse", moment("2025-05-01"))
+    before = Store(spark, tmp_path / "warehouse")
+    with unreadable(before, "_range=14", "_range=44", "_day=2024-05-01", "usage_date=2024-05-03"):
+        report = load_increment(spark, data, before.root)
+    assert tuples(report) == [("fact_usage", 0, 1, 0, 0)]
+
+    after = Store(spark, before.root)
+    assert rewritten_parts(before, after, "fact_usage") == ["2024-05-02"]
+    keys = (store.read("fact_usage").drop("total_revenue") for store in (before, after))
+    assert_same_rows(*keys)
+
+
+def test_merges_reloads_and_increments_lose_nothing_in_any_order(spark, tmp_path):
+    root, april = tmp_path / "warehouse", {"load_date": "2025-04-01 02:00"}
+    rows = dict(
+        stg_customer=[customer(1), customer(2)],
+        stg_customer_product=[assignment(number, number, "2024-01-01") for number in (1, 2, 3)],
+        stg_billing=[invoice(1, 1, "2025-03-01"), invoice(2, 1, "2025-03-20")],
+        stg_cdr=[
+            record(1, 1, "2025-03-20"),
+            record(2, 3, "2024-06-01"),
+            record(3, 2, "2024-07-01", service_id=9),
+        ],
+        src_customer=[customer(1, region="South"), customer(2), customer(3)],
+    )
+    first = write_inputs(tmp_path / "first", **rows)
+    load_increment(spark, first, root)
+    JOBS["merge_dim_customer"](spark, first, root, day("2025-03-10"))
+    merged = Store(spark, root)
+
+    rows["stg_billing"].append(invoice(1, 1, "2025-02-01", **april))
+    rows["stg_service"] = [*SERVICES, service(9, "Fax", "PAGE")]
+    second = write_inputs(tmp_path / "second", **rows)
+    assert JOBS["load_fact_billing"](spark, second, root).count() == 2
+    reloaded = Store(spark, root)
+    JOBS["load_dim_service"](spark, second, root)
+    others = set(reloaded.table_names) - {"dim_service", "load_audit"}
+    assert not any(rewritten_parts(reloaded, Store(spark, root), table) for table in others)
+    assert high_water_marks(Store(spark, root)) == high_water_marks(merged) != {}
+
+    rows["stg_billing"].append(invoice(1, 1, "2025-01-01", **LATER))
+    rows["stg_customer"].append(customer(1, region="West", **LATER))
+    third = write_inputs(tmp_path / "third", **rows)
+    load_increment(spark, third, root)
+    final = Store(spark, root)
+    assert dimension_keys(merged).items() < dimension_keys(final).items()
+    regions = final.read("dim_customer").select("cust_sk", "region")
+    billing = final.read("fact_billing").join(regions, "cust_sk").select("date_sk", "region")
+    usage = final.read("fact_usage").join(regions, "cust_sk").select("customer_id", "region")
+    assert tuples(billing) == [(20250101, "North"), (20250320, "South")]
+    assert tuples(usage) == [(1, "South"), (2, "North"), (3, "North")]
+    assert check_warehouse_integrity(spark, third, root).where("violations > 0").collect() == []

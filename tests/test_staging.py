@@ -6,17 +6,33 @@ import pytest
 from pyspark.sql import functions as F
 
 from dialstar.plans.quality.gate import staging_quality_gate
-from dialstar.plans.staging.extract import stage_customer_changes
+from dialstar.plans.staging.extract import stage_customer_changes, stage_source_deltas
 from dialstar.plans.staging.usage_files import parse_usage_lines, stage_cdr_files
 from dialstar.plans.usage.records import daily_usage
 from dialstar.plans.warehouse.audit import preview_staging
 from dialstar.sources.inputs import Inputs
-from dialstar.sources.schemas import CDR_EXPORT, STAGED_FEEDS, STG_CDR, STG_CUSTOMER
+from dialstar.sources.schemas import (
+    CDR_EXPORT,
+    SRC_BILLING,
+    SRC_CDR,
+    SRC_CUSTOMER_PRODUCT,
+    STAGED_FEEDS,
+    STG_CDR,
+    STG_CUSTOMER,
+)
 from dialstar.sources.store import Store
 from dialstar.streaming.warehouse_feeds import stream_daily_usage
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.faults import Stopped, stopped_at_commit
-from tests.support.tables import customer, moment, record, write_inputs
+from tests.support.tables import (
+    assignment,
+    customer,
+    invoice,
+    moment,
+    record,
+    write_file,
+    write_inputs,
+)
 
 TIMES = "2025-03-09 02:30:00|2025-03-09 02:31:00"
 # Made-up lines, most of them deliberately corrupted for the test.
@@ -65,6 +81,50 @@ def test_no_usage_file_is_staged_twice(spark, tmp_path):
     assert_same_rows(quarantined.select("line_text", "status"), list(LINE_STATUSES.items())[3:])
 
 
+def test_a_file_that_comes_over_two_runs_has_each_line_handled_once(spark, tmp_path):
+    lines, handled = [line(*pair) for pair in enumerate(LINE_STATUSES)], []
+    for name, delivered in (("half", lines[::2]), ("whole", lines)):
+        data = write_inputs(tmp_path / name, cdr_export=delivered)
+        outcomes = stage_cdr_files(spark, data, tmp_path / "staging")
+        handled += tuples(outcomes.select("line_id", "status"))
+    assert sorted(handled) == list(enumerate(LINE_STATUSES.values()))
+    assert Inputs(spark, tmp_path / "staging").read(STG_CDR).count() == 2
+
+
+def test_only_new_and_changed_source_rows_are_staged_and_only_once(spark, tmp_path):
+    def held(number: int, updated: str | None) -> dict:
+        return assignment(number, 1, "2024-01-01", last_updated=updated)
+
+    unpaid, later = {"amount_paid": None}, {"load_date": "2025-02-01"}
+    staging_dir = write_inputs(
+        tmp_path / "staging",
+        stg_customer_product=[held(1, "2025-01-01"), held(2, None)],
+        stg_billing=[invoice(number, 1, "2025-01-01", **unpaid) for number in (1, 2)],
+        stg_cdr=[record(5, 1, "2025-01-01"), record(5, 2, "2025-01-01", **later)],
+    )
+    updates = ("2025-01-01", "2025-01-02", None, "2025-09-11 02:00", "2025-09-12")
+    source = {
+        SRC_CUSTOMER_PRODUCT: [held(*pair) for pair in enumerate(updates, start=1)],
+        SRC_BILLING: [invoice(1, 1, "2025-01-01", **unpaid), invoice(2, 1, "2025-01-01")],
+        SRC_CDR: [record(4, 1, "2025-01-01"), record(5, 1, "2025-01-01")],
+    }
+    for table, rows in source.items():
+        write_file(tmp_path / f"{table.name}.parquet", table, rows)
+
+    with stopped_at_commit(), pytest.raises(Stopped):
+        stage_source_deltas(spark, tmp_path, staging_dir)
+    appended = stage_source_deltas(spark, tmp_path, staging_dir)
+    assert tuples(appended.select("table_name", "source_id", "is_new")) == [
+        ("stg_billing", 2, False),
+        ("stg_cdr", 4, True),
+        ("stg_cdr", 5, False),
+        ("stg_customer_product", 2, False),
+        ("stg_customer_product", 4, True),
+    ]
+    assert stage_source_deltas(spark, tmp_path, staging_dir).isEmpty()
+    assert Inputs(spark, staging_dir).read(STG_CDR).count() == 4
+
+
 def test_customer_changes_are_appended_once(spark, tmp_path):
     updates = ("2025-01-05", "2025-01-05 00:00:00.000001", "2025-09-11 02:00", "2025-09-12", None)
     data = write_inputs(

@@ -1,7 +1,9 @@
 """Declared schemas, the table store and the shared folder."""
 
+from contextlib import suppress
 from datetime import date
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dialstar.cli import main
 from dialstar.session import run_together
+from dialstar.sources.folders import Folder
 from dialstar.sources.inputs import Inputs
 from dialstar.sources.schemas import SRC_PRODUCT, SchemaError
 from dialstar.sources.scratch import materialize, scratch_scope, shared_folder
@@ -73,8 +76,8 @@ def test_the_second_of_two_concurrent_commits_fails(spark, tmp_path):
 def test_replacing_months_empties_those_without_rows_and_keeps_the_others(spark, tmp_path):
     store, schema = Store(spark, tmp_path), "id int, month date"
     facts = frame(spark, schema, [(1, JANUARY), (2, FEBRUARY), (3, MARCH)])
-    store.replace_months("facts", facts, None)
-    store.replace_months("facts", frame(spark, schema, [(4, MARCH)]), [FEBRUARY, MARCH])
+    store.replace("facts", facts, "month")
+    store.replace("facts", frame(spark, schema, [(4, MARCH)]), "month", [FEBRUARY, MARCH])
     assert tuples(store.read("facts")) == [(1, JANUARY), (4, MARCH)]
     one_month = store.read("facts").where(F.col("month") == MARCH)
     assert "PartitionFilters: [isnotnull(month" in executed_plan(one_month)
@@ -85,11 +88,25 @@ def test_replacing_months_empties_those_without_rows_and_keeps_the_others(spark,
 def test_compacting_keeps_the_rows_and_frees_the_scattered_folders(spark, tmp_path, capsys):
     store, rows = Store(spark, tmp_path), [(1, JANUARY), (2, JANUARY), (3, MARCH)]
     for row in rows:
-        store.append("log", frame(spark, "id int, month date", [row]), by_month=True)
+        store.append("log", frame(spark, "id int, month date", [row]), split_by="month")
     store.commit()
     main(["tidy", str(tmp_path), "--compact", "log"])
     assert len(capsys.readouterr().out.splitlines()) == 3
-    assert tuples(Store(spark, tmp_path).read("log")) == rows
+    compacted = Store(spark, tmp_path)
+    assert tuples(compacted.read("log")) == rows
+    assert compacted.append_position("log") == 3
+    assert tuples(compacted.read_appended("log", 2)) == rows[2:]
+
+
+def test_of_many_writers_of_one_file_exactly_one_succeeds(spark, tmp_path):
+    def create(content: bytes) -> bytes | None:
+        with suppress(FileExistsError):
+            Folder(spark, str(tmp_path)).create("commit", content)
+            return content
+
+    outcomes = run_together(spark, [partial(create, str(n).encode()) for n in range(8)])
+    assert list(filter(None, outcomes)) == [(tmp_path / "commit").read_bytes()]
+    assert [file.name for file in tmp_path.iterdir()] == ["commit"]
 
 
 def test_an_empty_table_keeps_its_columns_and_an_unknown_one_is_an_error(spark, tmp_path):

@@ -11,14 +11,25 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from dialstar.jobs import JOBS
-from dialstar.sources.schemas import STG_CDR, STG_CUSTOMER, Table
+from dialstar.sources.schemas import STG_BILLING, STG_CDR, STG_CUSTOMER, Table
 from dialstar.sources.store import Store
 from dialstar.streaming.sessions import SESSION_STREAM, stream_usage_sessions
-from dialstar.streaming.spend_alerts import stream_spend_alerts
+from dialstar.streaming.spend_alerts import LateLoadError, spend_alert_stream, stream_spend_alerts
 from dialstar.streaming.warehouse_feeds import stream_daily_usage, stream_dim_customer
 from tests.support.compare import assert_matches_spec, tuples
-from tests.support.faults import stopped_at_commit
-from tests.support.tables import INPUT_TABLES, customer, day, moment, record, write_file
+from tests.support.faults import Stopped, stopped_at_commit
+from tests.support.files import unreadable
+from tests.support.tables import (
+    INPUT_TABLES,
+    customer,
+    day,
+    invoice,
+    moment,
+    record,
+    usage_line,
+    write_file,
+    write_inputs,
+)
 
 SOURCES = {
     "stream_daily_usage": "stg_cdr",
@@ -27,6 +38,7 @@ SOURCES = {
     "stream_usage_sessions": "stg_cdr",
     "stream_active_users": "stg_cdr",
     "stream_load_monitor": "stg_cdr",
+    "stream_spend_alerts": "stg_cdr",
 }
 
 
@@ -39,6 +51,10 @@ def deliver(folder: Path, table: Table, rows: Sequence[dict]) -> None:
     draft.rename(feed / f"{number}.parquet")
 
 
+def batches_done(store: Store) -> int:
+    return next(count for name, count in store.properties.items() if name.endswith("batches_done"))
+
+
 @pytest.mark.parametrize("name", SOURCES)
 def test_order_of_arrival_and_batch_boundaries_do_not_matter(spark, awkward, tmp_path, name):
     table = next(table for table in INPUT_TABLES if table.name == SOURCES[name])
@@ -50,7 +66,7 @@ def test_order_of_arrival_and_batch_boundaries_do_not_matter(spark, awkward, tmp
         shutil.copy(f"{awkward}/stg_customer.parquet", tmp_path)
 
     result = JOBS[name](spark, tmp_path, tmp_path / "out", batch_bytes=1)
-    assert Store(spark, tmp_path / "out").version == 3
+    assert batches_done(Store(spark, tmp_path / "out")) == 3
     assert_matches_spec(result, name, tmp_path, ignore="cust_sk" if table == STG_CUSTOMER else "")
 
 
@@ -61,10 +77,87 @@ def test_alerts_are_neither_lost_nor_repeated_across_stops(spark, awkward, tmp_p
         with stopped_at_commit(just_after), pytest.raises(StreamingQueryException, match="Stopped"):
             stream_spend_alerts(spark, tmp_path, tmp_path / "out")
     alerts = stream_spend_alerts(spark, tmp_path, tmp_path / "out")
-    assert Store(spark, tmp_path / "out").version == 2
+    assert batches_done(Store(spark, tmp_path / "out")) == 2
     assert_matches_spec(alerts, "stream_spend_alerts", tmp_path)
 
 
+@pytest.mark.parametrize(
+    "name, old_parts",
+    [
+        ("stream_daily_usage", ["_range=0", "_day=2024-05-05"]),
+        ("stream_invoice_upsert", ["_range=0"]),
+        ("stream_dim_customer", ["_range=0"]),
+        ("stream_usage_sessions", ["_day=2024-05-05"]),
+        ("stream_active_users", ["_day=2024-05-05", "_month=2024-05-01"]),
+        ("stream_spend_alerts", ["_range=0", "_month=2024-05-01"]),
+    ],
+)
+def test_a_small_batch_opens_no_state_that_it_does_not_touch(spark, tmp_path, name, old_parts):
+    table = next(table for table in INPUT_TABLES if table.name == SOURCES[name])
+
+    def row(number: int, when: str, **changes) -> dict:
+        return {
+            STG_CDR: record(number, 1, f"{when} 12:00", charge="50"),
+            STG_BILLING: invoice(number, 1, when),
+            STG_CUSTOMER: customer(number, region=when),
+        }[table] | changes
+
+    deliver(tmp_path, table, [row(1, "2024-05-05"), row(10**9, "2024-12-30")])
+    JOBS[name](spark, tmp_path, tmp_path / "out")
+    later = [row(10**9 + number, "2024-12-31", load_date="2025-02-01") for number in (0, 1)]
+    deliver(tmp_path, table, later)
+    with unreadable(Store(spark, tmp_path / "out"), *old_parts):
+        result = JOBS[name](spark, tmp_path, tmp_path / "out")
+    assert_matches_spec(result, name, tmp_path, ignore="cust_sk" if table == STG_CUSTOMER else "")
+
+
+def test_a_running_stream_alerts_on_whole_loads_and_refuses_late_ones(spark, tmp_path):
+    def spend(cdr_id: int, charge: str, customer_id: int = 1, **changes) -> None:
+        row = record(cdr_id, customer_id, "2024-12-01", charge=charge, **changes)
+        deliver(tmp_path, STG_CDR, [row])
+
+    spend(3, "60")
+    stream = spend_alert_stream().start(spark, tmp_path, tmp_path / "out", interval="0.1 seconds")
+    try:
+        stream.processAllAvailable()
+        spend(2, "55")
+        spend(4, "1", load_date="2025-01-02")
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    raised = Store(spark, tmp_path / "out").read("spend_alerts")
+    assert tuples(raised.select("cdr_id", "spend")) == [(2, 55)]
+
+    spend(1, "70", customer_id=2)
+    with pytest.raises(LateLoadError, match="1 records"):
+        stream_spend_alerts(spark, tmp_path, tmp_path / "out")
+    accepted = stream_spend_alerts(spark, tmp_path, tmp_path / "out", accept_late=True)
+    assert tuples(accepted.select("cdr_id", "spend")) == [(1, 70), (2, 55)]
+
+
+def test_the_monitor_counts_neither_stopped_staging_runs_nor_compactions(spark, tmp_path):
+    staging_dir = write_inputs(tmp_path / "staging", stg_cdr=[record(1, 1, "2025-01-01")])
+
+    def stage(*line_ids: int) -> None:
+        lines = [usage_line(number, number, 1, "2025-09-09") for number in line_ids]
+        data = write_inputs(tmp_path / str(line_ids[0]), cdr_export=lines)
+        JOBS["stage_cdr_files"](spark, data, staging_dir)
+
+    def rows_counted() -> int:
+        counts = JOBS["stream_load_monitor"](spark, staging_dir, tmp_path / "out")
+        return sum(row.rows_loaded for row in counts.collect())
+
+    with stopped_at_commit(), pytest.raises(Stopped):
+        stage(2, 3)
+    stage(2, 3)
+    assert rows_counted() == 3
+    stage(4)
+    store = Store(spark, staging_dir)
+    store.compact("stg_cdr")
+    store.commit()
+    assert rows_counted() == 4
+
+
 def test_a_batch_delivered_again_is_not_counted_twice(spark, awkward, tmp_path):
     with stopped_at_commit(just_after=True), pytest.raises(StreamingQueryException):
         JOBS["stream_load_monitor"](spark, awkward, tmp_path)

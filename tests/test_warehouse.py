@@ -15,6 +15,8 @@ from dialstar.plans.warehouse.customer_merge import merge_dim_customer
 from dialstar.plans.warehouse.dimensions import calendar_days
 from dialstar.plans.warehouse.full_load import load_dim_product, load_dim_service, master_etl_load
 from dialstar.plans.warehouse.incremental import load_increment
+from dialstar.plans.warehouse.lineage import fact_lineage
+from dialstar.plans.warehouse.nightly import nightly_warehouse_load
 from dialstar.plans.warehouse.star import StoredStar
 from dialstar.sources.schemas import STAR_TABLES
 from dialstar.sources.store import Store
@@ -40,6 +42,7 @@ def data(tmp_path_factory) -> str:
     return write_inputs(
         tmp_path_factory.mktemp("worked"),
         stg_customer=CUSTOMERS,
+        src_customer=[customer(2, region="East"), customer(4)],
         stg_customer_product=[
             assignment(21, 2, "2024-11-20", "2025-01-15"),
             assignment(22, 2, "2025-01-16", product_id=2),
@@ -168,6 +171,7 @@ def test_reloading_a_catalog_keeps_keys_and_other_tables(spark, loaded, warehous
     assert tuples(reloaded.select("service_id", "service_sk")) == [(0, 5), (2, 2)]
     products = Store(spark, warehouse_dir).read("dim_product")
     assert tuples(products) == tuples(loaded.read("dim_product"))
+    assert StoredStar(Store(spark, warehouse_dir)).usage.count() == 2
 
 
 def test_a_catalog_without_fees_loads_them_as_zero(spark, data, tmp_path):
@@ -208,6 +212,35 @@ def test_a_failed_refresh_leaves_the_mart_as_it_was(spark, data, loaded, tmp_pat
     assert len(mart.table_names) == 6 and mart.read("monthly_arpu").count() == 69
 
 
+def test_the_nightly_load_moves_facts_to_merged_versions_and_keeps_them(spark, data, warehouse_dir):
+    def night(run_day: str) -> list[tuple]:
+        versions = nightly_warehouse_load(spark, data, warehouse_dir, day(run_day))
+        return tuples(versions.drop("effective_from", "effective_to", "customer_type"))
+
+    assert night("2025-02-20") == night("2025-02-21") == [
+        (1, 1, "North", 0, 0, 0, 0, 0),
+        (2, 2, "North", 2, 2, 200, 1, Decimal("3.3")),
+        (3, 2, "South", 2, 0, 0, 1, 6),
+        (4, 3, "North", 0, 0, 0, 0, 0),
+        (5, 2, "East", 2, 1, 100, 0, 0),
+        (6, 4, "North", 0, 0, 0, 0, 0),
+    ]
+    assert Store(spark, warehouse_dir).version == 3
+
+
+def test_lineage_names_the_fact_or_the_reason(spark, data, loaded):
+    lines = fact_lineage(spark, data, loaded.root).where("table_name = 'stg_cdr'")
+    assert tuples(lines.select("source_id", "outcome", "fact_key")) == [
+        (1, "loaded", "2|1|20250214"),
+        (2, "loaded", "2|1|20250214"),
+        (3, "loaded", "2|2|20250215"),
+        (4, "outside_calendar", None),
+        (5, "no_service", None),
+        (6, "overflow", None),
+        (7, "overflow", None),
+    ]
+
+
 def test_a_merge_closes_opens_inserts_and_then_overwrites(spark, warehouse_dir, tmp_path):
     def merge(name: str, *snapshot: dict) -> list[tuple]:
         data = write_inputs(tmp_path / name, src_customer=snapshot)
