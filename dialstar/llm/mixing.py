@@ -192,6 +192,14 @@ class Mixture:
         ends = {"end": F.col("size")}
         return materialize(with_running(self._sizes, ["source_key"], ["doc_key"], ends))
 
+    @cached_property
+    def _total_draws(self) -> int:
+        return self._plan.agg(F.sum("draws")).first()[0] or 1
+
+    @property
+    def _shards(self) -> int:
+        return -(-self._total_draws // self._recipe.shard_blocks)
+
     def _shard_draws(self) -> DataFrame:
         """For each shard and source, the range of the source's draws that the shard gets.
 
@@ -199,8 +207,8 @@ class Mixture:
         multinomial. The counts are then scaled by the little that makes each total exact.
         """
         recipe, plan = self._recipe, self._plan.where(F.col("draws") > 0)
-        total = plan.agg(F.sum("draws")).first()[0] or 1
-        cell_size, shards = -(-total // _LOOKUP_CELLS), -(-total // recipe.shard_blocks)
+        total, shards = self._total_draws, self._shards
+        cell_size = -(-total // _LOOKUP_CELLS)
         after = F.sum("draws").over(Window.orderBy("source_key"))
         first = after - F.col("draws")
         ranges = plan.select("source_key", first.alias("low"), after.alias("high"))
@@ -234,9 +242,11 @@ class Mixture:
     def _slots(self) -> DataFrame:
         """Each ``shard`` and ``slot``, with its source's ``block`` and where that must ``stop``."""
         seed, length = F.lit(self._recipe.seed), self._recipe.block_tokens
+        # A few counts become many slots, so Spark must not size the tasks by their input.
+        tasks = int(self._docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         draws = (
             self._shard_draws()
-            .repartition("shard")
+            .repartition(min(self._shards, tasks), "shard")
             .withColumn("draw", F.explode(F.sequence("from_draw", "to_draw")))
             .withColumn("epoch", F.expr("draw div epoch_blocks"))
         )
@@ -248,7 +258,7 @@ class Mixture:
         order = Window.partitionBy("shard").orderBy(
             F.xxhash64(seed, "source_key", "draw"), "source_key", "draw"
         )
-        return (
+        return materialize(
             draws.withColumn("block", F.when(turn < full_blocks, shuffled).otherwise(turn))
             .withColumn("slot", F.row_number().over(order) - 1)
             .withColumn("stop", F.col("block") * length + F.least(owed, F.lit(length)))
