@@ -1,6 +1,7 @@
 """Rendering canonical turns as training text with a loss mask, and reading that text back."""
 
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
@@ -115,7 +116,10 @@ class ChatTemplate:
 
     def _control_start(self) -> str:
         """A pattern for the first character of a control string, whether escaped or not."""
-        starts = (rf"{re.escape(c[0])}(?=\\*+{re.escape(c[1:])})" for c in self.control_strings)
+        rests = defaultdict(list)
+        for control in self.control_strings:
+            rests[re.escape(control[0])].append(re.escape(control[1:]))
+        starts = (rf"{first}(?=\\*+(?:{'|'.join(rest)}))" for first, rest in rests.items())
         return f"({'|'.join(starts)})"
 
 
