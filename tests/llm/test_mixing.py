@@ -21,7 +21,8 @@ def shared_out(sizes: dict, weights: dict, share: float, epochs: float) -> dict:
     capped = {}
     while True:
         free = {source: weights.get(source, 0) for source in sizes if source not in capped}
-        per_weight = (share * sum(sizes.values()) - sum(capped.values())) / (sum(free.values()) or 1)
+        remaining = share * sum(sizes.values()) - sum(capped.values())
+        per_weight = remaining / (sum(free.values()) or 1)
         over = {s: epochs * sizes[s] for s in free if free[s] * per_weight > epochs * sizes[s]}
         if not over:
             return capped | {source: weight * per_weight for source, weight in free.items()}
@@ -113,7 +114,7 @@ def test_the_sample_documents(spark, small_sample):
     weights = {source: (3, 1, 2)[rank % 3] for rank, source in enumerate(sorted(sizes))}
     targets = shared_out(sizes, weights, 1.5, 2)
     for row in mix_documents(spark, small_sample).collect():
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
-        assert row.taken <= 2 * row.size
+        assert row.target == pytest.approx(targets[row.source])
+        assert row.source_size == sizes[row.source] and row.taken <= 2 * row.size
         taken[row.source] += row.taken
     assert taken == pytest.approx(targets, abs=0.5)

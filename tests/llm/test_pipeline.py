@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import cycle
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -21,8 +22,8 @@ def corpus(tmp_path_factory):
     texts |= {number: " ".join([*prose(draw, 150), "grobnik"]) for number in TOXIC}
     texts |= {COPY: texts[0].upper(), NEAR_COPY: texts[1] + " more", 202: None}
     rows = [
-        dict(doc_id=n, text=text, lang=None, source=["a", "b", None][n % 3], n_chars=len(text or ""))
-        for n, text in texts.items()
+        dict(doc_id=n, text=text, lang="en", source=source, n_chars=len(text or ""))
+        for (n, text), source in zip(texts.items(), cycle(["a", "b", None]))
     ]
     labels = [dict(doc_id=number, toxic=int(number in TOXIC)) for number in (*CLEAN, *TOXIC)]
     pq.write_table(pa.Table.from_pylist(rows), folder / "documents.parquet")
@@ -33,7 +34,7 @@ def corpus(tmp_path_factory):
 def test_the_stages_in_turn_and_a_resumed_run(spark, corpus, tmp_path, piece_library):
     result = corpus_pipeline.run(spark, str(corpus), str(tmp_path)).collect()
     tables = [pq.read_table(tmp_path / name / "0001") for name, _ in corpus_pipeline.STAGES[:-1]]
-    assert all(table.schema.equals(pq.read_schema(corpus / "documents.parquet")) for table in tables)
+    assert all(table.schema == pq.read_schema(corpus / "documents.parquet") for table in tables)
 
     harmless, distinct, dissimilar, mixed = (Counter(t["doc_id"].to_pylist()) for t in tables)
     assert harmless == Counter([*CLEAN, COPY, NEAR_COPY, 202])

@@ -26,7 +26,7 @@ def test_the_shards_join_up_to_one_flat_stream(spark, bpe_path, library_ids, tmp
 
     files = sorted(tmp_path.glob("*/*.tokens"))
     assert len(files) > 1
-    assert np.concatenate([np.fromfile(file, "<u2") for file in files]).tolist() == sum(expected, [])
+    assert [id_ for file in files for id_ in np.fromfile(file, "<u2")] == sum(expected, [])
     assert TokenShard(folder, files[-1].stem, "<u2")[-1].tolist() == expected[-1]
 
     starts = accumulate(map(len, expected), initial=0)
