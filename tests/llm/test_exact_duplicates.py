@@ -10,8 +10,8 @@ from pyspark.errors import StreamingQueryException
 
 from dialstar.llm import exact_duplicates
 from dialstar.llm.exact_duplicates import CopyIndex, drop_exact_duplicates, find_exact_duplicates
-from tests.llm.texts import ODD_TEXTS, documents, sample_rows, with_clashing
-from tests.support.compare import assert_same_rows
+from tests.llm.texts import ODD_TEXTS, documents, with_clashing
+from tests.support.compare import assert_matches_spec, assert_same_rows
 from tests.support.faults import stopped_at_commit
 
 
@@ -71,5 +71,4 @@ def test_no_rows(spark):
 
 
 def test_the_sample_documents(spark, small_sample):
-    texts = {row["doc_id"]: row["text"] for row in sample_rows(small_sample, "documents")}
-    assert_same_rows(find_exact_duplicates(spark, small_sample), grouped(texts))
+    assert_matches_spec(find_exact_duplicates(spark, small_sample), "copy_groups", small_sample)
