@@ -6,13 +6,16 @@ bucket is expanded into pairs; its nodes are dealt into tiles of bounded size, i
 1. Each node meets the bucket's first node and a tile's worth of others. That settles all small
    buckets, and connects most of a large group of copies at linear cost.
 2. In the buckets that had to be split, each node outside the largest component meets all the rest,
-   so that no link is lost.
+   so that no link is lost. Nodes with too many shingles of their own to reach the threshold with
+   anyone are left out first, which empties the buckets that only a common passage has filled.
 
 Sketches first thin each tile out. Only the texts of the remaining nodes are fetched and compared.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +30,7 @@ from dialstar.llm.hyperminhash import (
     split_words,
 )
 from dialstar.llm.tiles import BOTH_SIDES, confirmed_links, plausible_rows
-from dialstar.llm.workers import per_text, valid_text
+from dialstar.llm.workers import map_batches, per_text, slices, valid_text
 from dialstar.operators.components import connected_components
 from dialstar.operators.skew import broadcast_if_small, lookup_join
 from dialstar.sources.scratch import materialize
@@ -54,7 +57,7 @@ def near_duplicate_groups(
     A text with too few words for a shingle is one shingle. A null text, or one without words, has
     none and is linked with nothing. Long texts are compared whole. A null id never names a group
     that has another. Rows equal in id and text each get the same answer, and no rows give no
-    rows. Other columns are ignored. ``docs`` is read up to three times and must not change.
+    rows. Other columns are ignored. ``docs`` is read several times and must not change.
     """
     return _Search(docs, threshold, shingle_words).verdicts().drop("locator")
 
@@ -121,17 +124,18 @@ class _Search:
     def _components(self) -> DataFrame:
         members = self._bucket_members()
         grouped = self._with_weights(members.select("group", "node").distinct())
-        blocks = materialize(
-            grouped.groupBy("group").agg(_blocks_for("weight").alias("blocks")).where("blocks > 1")
-        )
+        # In this round smaller blocks cost no more copies, and they save comparisons.
+        halves = _blocks_for(2 * F.col("weight")).alias("blocks")
+        blocks = materialize(grouped.groupBy("group").agg(halves).where(F.col("blocks") > 1))
         links = self._links(_tiles_around_first(grouped, blocks))
         components = connected_components(links, "one", "other")
         if blocks.isEmpty():
             return components
 
         unsettled = members.join(broadcast_if_small(blocks), "group", "semi").drop("group")
-        regrouped = self._with_weights(_around_largest_component(unsettled, components))
-        more_links = self._links(_tiles_of_outsiders(regrouped))
+        regrouped = materialize(_around_largest_component(unsettled, components))
+        hopeful = self._with_weights(regrouped.join(self._loners(regrouped), "node", "anti"))
+        more_links = self._links(_tiles_of_outsiders(hopeful))
         if more_links.isEmpty():
             return components
         all_links = components.toDF("one", "other").union(more_links)
@@ -163,6 +167,29 @@ class _Search:
         weight = F.greatest(share, F.lit(1 / BLOCK_NODES))
         return materialize(rows.join(self._nodes.select("node", weight.alias("weight")), "node"))
 
+    def _loners(self, rows: DataFrame) -> DataFrame:
+        """The nodes that share too few of their shingles with all the others to be linked."""
+        nodes = materialize(self._nodes.drop("registers").join(rows, "node", "semi"))
+        texts = nodes.join(self._texts(nodes), "digest").select("node", "text")
+        sightings = map_batches(texts, partial(_sightings, self._width), "shingle long, node long")
+        sole_owners = (
+            sightings.groupBy("shingle")
+            .agg(F.when(F.count("*") == 1, F.min("node")).alias("node"))
+            .groupBy("node")
+            .count()
+        )
+        shared = (F.col("n_shingles") - F.col("count")) / F.col("n_shingles")
+        return nodes.join(sole_owners, "node").where(shared < self._screen.threshold).select("node")
+
+    def _texts(self, nodes: DataFrame) -> DataFrame:
+        """The ``text`` for each of some nodes' digests."""
+        wanted = broadcast_if_small(materialize(nodes.select("locator").distinct()))
+        return (
+            self._docs.join(wanted, _locator() == F.col("locator"), "semi")
+            .select(_digest().alias("digest"), valid_text("text").alias("text"))
+            .distinct()
+        )
+
     def _links(self, tiles: DataFrame) -> DataFrame:
         """Thin the tiles out by their sketches, then compare the texts that remain."""
         screen, width = self._screen, self._width
@@ -173,14 +200,8 @@ class _Search:
                 lambda tile: plausible_rows(tile, screen), sketched.schema
             )
         )
-        wanted = broadcast_if_small(materialize(plausible.select("locator").distinct()))
-        texts = (
-            self._docs.join(wanted, _locator() == F.col("locator"), "semi")
-            .select(_digest().alias("digest"), valid_text("text").alias("text"))
-            .distinct()
-        )
         return materialize(
-            plausible.join(texts, "digest")
+            plausible.join(self._texts(plausible), "digest")
             .groupBy(*_TILE)
             .applyInArrow(lambda tile: confirmed_links(tile, screen, width), "one long, other long")
         )
@@ -239,8 +260,8 @@ def _tiles_of_outsiders(grouped: DataFrame) -> DataFrame:
     )
 
 
-def _blocks_for(weight: Column | str) -> Column:
-    return F.ceil(F.sum(weight))
+def _blocks_for(weight: Column) -> Column:
+    return F.zeroifnull(F.ceil(F.sum(weight)))
 
 
 def _block(blocks: str) -> Column:
@@ -263,6 +284,17 @@ def _sketch_texts(width: int, texts: pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(columns, ["n_shingles", "registers"])
 
 
+def _sightings(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each shingle of a slice of texts once, with its node unless several have it."""
+    for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
+        sets = [shingle_hashes(split_words(text), width) for text in rows["text"].to_pylist()]
+        owners = np.repeat(rows["node"].to_numpy(), [len(hashes) for hashes in sets])
+        hashes = np.concatenate(sets).view(np.int64)
+        shingles, first, counts = np.unique(hashes, return_index=True, return_counts=True)
+        nodes = pa.array(owners[first], mask=counts > 1)
+        yield pa.record_batch({"shingle": shingles, "node": nodes})
+
+
 def find_near_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.85) -> DataFrame:
     """Every document's group of near duplicates, and whether it is the one to keep."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), threshold)
