@@ -119,9 +119,12 @@ def fit_toxicity(
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int, seed: int) -> DataFrame:
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))
+    ticket = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(usable.count() or 1))
+    # The filter leaves the one task that applies the limit with few rows, however many there are.
     drawn = (
-        usable.select("doc_id", F.col("toxic").cast("int").alias("label"))
-        .orderBy(F.xxhash64(F.lit(seed), "doc_id"), "label")
+        usable.where(ticket < 2 * limit)
+        .select("doc_id", F.col("toxic").cast("int").alias("label"))
+        .orderBy(ticket, "doc_id", "label")
         .limit(limit)
     )
     return (
