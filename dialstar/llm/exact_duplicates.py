@@ -42,7 +42,7 @@ _STATE_SETTINGS = {
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
     # All the partitions on an executor share one budget of memory, and reserve no disk ahead.
     f"{_STATE}.rocksdb.boundedMemoryUsage": "true",
-    f"{_STATE}.rocksdb.maxMemoryUsageMB": "256",
+    f"{_STATE}.rocksdb.maxMemoryUsageMB": "128",
     f"{_STATE}.rocksdb.allowFAllocate": "false",
     f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
 }

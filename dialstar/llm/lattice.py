@@ -18,7 +18,7 @@ SEPARATOR = b"\xff"
 NO_PIECE = -1
 
 # Text is indexed in windows of this size, so that one huge word needs no more memory than many.
-WINDOW_BYTES = 1 << 17
+WINDOW_BYTES = 1 << 16
 
 # Suffixes are compared as unsigned 64-bit keys of this many bytes each.
 _KEY_BYTES = 8
@@ -114,7 +114,7 @@ class MergePath:
         self._pieces = pieces
         self._rank = rank
         self._history = cache(self._merge_history)
-        self._follows = lru_cache(1 << 17)(self._may_follow)
+        self._follows = lru_cache(1 << 16)(self._may_follow)
 
     def last_pieces(self, edges: Iterable[Edge], length: int) -> array:
         """For each position, the last piece of the encoding up to it, or ``NO_PIECE``."""

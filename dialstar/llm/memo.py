@@ -1,15 +1,16 @@
 """Tokenizing each distinct chunk of text once. Nine in ten chunks of a corpus are repeats."""
 
 from collections.abc import Callable, Sequence
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# What a memo may hold between slices, and what Python spends on an entry beside its content.
-CAPACITY_BYTES = 160 << 20
-_ENTRY_BYTES = 150
+# How many bytes of chunks and values a memo may hold between slices.
+CAPACITY_BYTES = 32 << 20
+
+_HASH_SLOTS = 1 << 22
+_ENTRY = pa.schema({"chunk": pa.large_string(), "value": pa.large_binary()})
 
 
 class ChunkMemo:
@@ -26,8 +27,10 @@ class ChunkMemo:
     ):
         self._find_cuts = find_cuts
         self._compute = compute
-        self._known: dict[str, bytes] = {}
-        self._size = 0
+        # As arrays, entries take a quarter of the memory that a dictionary would. A hash only says
+        # which entry to compare a chunk with. Entry 0 is empty, and so equals no chunk.
+        self._entries = pa.record_batch([[""], [b""]], _ENTRY)
+        self._entry_by_hash = np.zeros(_HASH_SLOTS, np.int32)
 
     def __call__(self, texts: Sequence[str]) -> list[bytes]:
         encoded = [text.encode() for text in texts]
@@ -37,25 +40,24 @@ class ChunkMemo:
         bounds = np.flatnonzero(is_bound)
         buffers = map(pa.py_buffer, (bounds, content))
         chunks = pa.LargeStringArray.from_buffers(len(bounds) - 1, *buffers).dictionary_encode()
-        values = pa.array(self._look_up(chunks.dictionary.to_pylist()), pa.large_binary())
+        values = self._look_up(chunks.dictionary)
         by_text = pa.LargeListArray.from_arrays(
             bounds.searchsorted(text_bounds), values.take(chunks.indices)
         )
         return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
 
-    def _look_up(self, chunks: list[str]) -> list[bytes]:
-        values = list(map(self._known.get, chunks))
-        if gaps := [index for index, value in enumerate(values) if value is None]:
-            new = [chunks[index] for index in gaps]
-            computed = self._compute(new)
-            for index, chunk, value in zip(gaps, new, computed, strict=True):
-                values[index] = self._known[chunk] = value
-            self._size += _ENTRY_BYTES * len(new) + sum(map(len, chain(new, computed)))
-        if self._size > CAPACITY_BYTES:
-            self._shrink_to(CAPACITY_BYTES * 3 // 4)
+    def _look_up(self, chunks: pa.Array) -> pa.Array:
+        slots = np.fromiter(map(hash, chunks.to_pylist()), np.int64, len(chunks)) % _HASH_SLOTS
+        numbers = self._entry_by_hash[slots]
+        is_new = np.asarray(pc.not_equal(self._entries["chunk"].take(numbers), chunks))
+        if is_new.any():
+            new = chunks.filter(is_new)
+            added = pa.record_batch([new, self._compute(new.to_pylist())], _ENTRY)
+            numbers[is_new] = len(self._entries) + np.arange(len(new))
+            self._entries = pa.concat_batches([self._entries, added])
+            self._entry_by_hash[slots] = numbers
+        values = self._entries["value"].take(numbers)
+        while self._entries.nbytes > CAPACITY_BYTES:
+            self._entries = self._entries.slice(0, len(self._entries) * 3 // 4)
+            self._entry_by_hash[self._entry_by_hash >= len(self._entries)] = 0
         return values
-
-    def _shrink_to(self, size: int) -> None:
-        while self._size > size:
-            chunk, value = self._known.popitem()
-            self._size -= _ENTRY_BYTES + len(chunk) + len(value)

@@ -28,7 +28,7 @@ from dialstar.llm.workers import (
     WorkerModel,
     int_lists,
     per_text,
-    ship_package,
+    prepare_workers,
     slices,
     tokenizer_file,
 )
@@ -54,7 +54,7 @@ class SentencePieces:
     """
 
     def __init__(self, spark: SparkSession, model_path: str):
-        ship_package(spark)
+        prepare_workers(spark)
         self._spark = spark
         self._model = WorkerModel(spark, model_path, PieceModel)
 
@@ -114,7 +114,7 @@ class PieceModel:
         trainer, normalizer = (
             dict(_message_fields(dict(fields).get(part, b""))) for part in (_TRAINER, _NORMALIZER)
         )
-        entries = [dict(_message_fields(value)) for number, value in fields if number == _PIECES]
+        entries = (dict(_message_fields(value)) for number, value in fields if number == _PIECES)
         types = [entry.get(_PIECE_TYPE, _NORMAL) for entry in entries]
         self._pieces = {
             id_: library.id_to_piece(id_).replace(_SPACE_MARK, " ")

@@ -5,7 +5,7 @@ import io
 import os
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
+from functools import cache, partial
 from pathlib import Path
 from typing import Generic, TypeVar
 
@@ -24,11 +24,13 @@ from dialstar.sources.scratch import shared_folder
 T = TypeVar("T")
 
 # Texts are worked on in slices of about this size, whatever the size of Spark's Arrow batches.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 # A model file up to this size may be sent to every executor.
 MAX_MODEL_BYTES = 64 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # The model that this worker process has built last, under its key.
 _resident: dict[tuple, object] = {}
 
@@ -65,15 +67,18 @@ def per_text(
     spark: SparkSession, text: ColumnLike, compute: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Column:
     """A column that ``compute`` derives from slices of texts, which are never null."""
-    ship_package(spark)
+    prepare_workers(spark)
 
-    @F.arrow_udf(result_type)
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for part in slices(texts):
                 yield compute(texts[part])
 
-    return in_slices(valid_text(text))
+    @F.arrow_udf(result_type)
+    def as_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _then_release(in_slices, batches)
+
+    return as_task(valid_text(text))
 
 
 def map_batches(
@@ -82,8 +87,8 @@ def map_batches(
     schema: str,
 ) -> DataFrame:
     """``mapInArrow`` for a function that needs this package."""
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(compute, schema)
+    prepare_workers(rows.sparkSession)
+    return rows.mapInArrow(partial(_then_release, compute), schema)
 
 
 def valid_text(text: ColumnLike) -> Column:
@@ -105,8 +110,25 @@ def int_lists(values: np.ndarray, lengths: Iterable[int]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, pa.int32()))
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this library importable on the executors, once per application."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable on the executors, and have them pass it small batches.
+
+    By default a task holds a batch of up to 64 MB several times over, outside the heap. The session
+    keeps the smaller size, unless it has chosen one itself.
+    """
+    if _BATCH_BYTES not in spark.conf.getAll:
+        spark.conf.set(_BATCH_BYTES, 4 * SLICE_BYTES)
+    _ship_package(spark)
+
+
+def _then_release(compute: Callable[[Iterator], Iterable], batches: Iterator) -> Iterator:
+    """Run a task, and give the memory that it has freed back to the system."""
+    yield from compute(batches)
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _ship_package(spark: SparkSession) -> None:
     shipped = _shipped_files(spark.sparkContext)
     package = Path(__file__).resolve().parents[1]
     # A package that runs from an archive was submitted with the application already.
