@@ -211,6 +211,8 @@ class Store:
         split_by: str | None,
         metrics: dict[str, Column],
     ) -> Written:
+        if kept and split_by != self._split(table):
+            raise ValueError(f"{table} is split by {self._split(table)}, not by {split_by}.")
         folder = f"{table}/write={uuid4().hex}"
         measured = write_measured(rows, f"{self.root}/{folder}", split_by, metrics)
         count = measured.pop("rows")

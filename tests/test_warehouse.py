@@ -15,10 +15,11 @@ from dialstar.plans.warehouse.customer_merge import merge_dim_customer
 from dialstar.plans.warehouse.dimensions import calendar_days
 from dialstar.plans.warehouse.full_load import load_dim_product, load_dim_service, master_etl_load
 from dialstar.plans.warehouse.incremental import load_increment
+from dialstar.plans.warehouse.layout import stored
 from dialstar.plans.warehouse.lineage import fact_lineage
 from dialstar.plans.warehouse.nightly import nightly_warehouse_load
 from dialstar.plans.warehouse.star import StoredStar
-from dialstar.sources.schemas import STAR_TABLES
+from dialstar.sources.schemas import DIM_PRODUCT, STAR_TABLES
 from dialstar.sources.store import Store
 from tests.support.compare import tuples
 from tests.support.faults import Stopped, stopped_at_commit
@@ -142,7 +143,7 @@ def test_what_cannot_be_loaded_is_stored_once_with_its_reason(loaded):
 
 def test_a_second_run_changes_nothing(spark, data, loaded, warehouse_dir):
     audit = master_etl_load(spark, data, warehouse_dir)
-    assert tuples(audit) == tuples(loaded.read("load_audit").drop("run"))
+    assert tuples(audit) == tuples(loaded.read("load_audit").select(*audit.columns))
     assert contents(Store(spark, warehouse_dir)) == contents(loaded)
 
 
@@ -182,7 +183,7 @@ def test_a_catalog_without_fees_loads_them_as_zero(spark, data, tmp_path):
 
 def test_the_integrity_check_finds_exactly_the_damage_done(spark, data, warehouse_dir):
     store = Store(spark, warehouse_dir)
-    store.append("dim_product", store.read("dim_product").where("product_id = 1"))
+    stored(DIM_PRODUCT).append(store, store.read("dim_product").where("product_id = 1"))
     store.publish("dim_customer", store.read("dim_customer").where("cust_sk <> 3"))
     report = check_warehouse_integrity(spark, data, warehouse_dir)
     assert tuples(report.where("violations > 0")) == [
