@@ -124,9 +124,9 @@ def _count_matches(strings: Column, pattern: str) -> Column:
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a repeated window. Sorting finds those in n log n for any length."""
 
-    def windows() -> Column:
-        starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-        return F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, REPEAT_WINDOW)))
+    def window(start: Column) -> Column:
+        # Within a lambda, ``slice`` would copy the whole array each time.
+        return F.concat_ws(" ", *(F.get(words, start + step) for step in range(REPEAT_WINDOW)))
 
     def repeated_starts(ranked: Column) -> Column:
         def start_if_repeated(entry: Column, index: Column) -> Column:
@@ -146,7 +146,8 @@ def _repeated_words(words: Column) -> Column:
         in_repeats = let(let(F.sort_array(entries), repeated_starts), covered)
         return F.when(F.size(F.array_distinct(found)) < F.size(found), in_repeats).otherwise(0)
 
-    return F.when(F.size(words) > REPEAT_WINDOW, let(windows(), count)).otherwise(0)
+    windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window)
+    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, count)).otherwise(0)
 
 
 def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:

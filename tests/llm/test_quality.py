@@ -72,3 +72,8 @@ def test_the_sample_documents_are_judged_in_one_pass_as_they_are_labelled(spark,
     labels = sample_rows(medium_sample, "labels")
     agreeing = [rows[label["doc_id"]].kept == label["quality"] for label in labels]
     assert sum(agreeing) >= 0.97 * len(labels)
+
+
+def test_half_a_million_words_take_no_quadratic_time(spark):
+    text = " ".join(map(str, range(500_000))) + " 0 1 2 3 4"
+    assert with_quality(documents(spark, [(1, text)])).select("n_repeat_words").first()[0] == 10
