@@ -126,13 +126,15 @@ LAYOUTS = (
 def with_turns(
     records: DataFrame, record: ColumnLike = "record", layouts: Sequence[Layout] = LAYOUTS
 ) -> DataFrame:
-    """Add each JSON record's ``fingerprint``, the ``layout`` that it selects, and its ``turns``.
+    """Add each record's ``fingerprint``, the ``layout`` that it selects, and its ``turns``.
 
     Fields that no layout knows are left out of the fingerprint, so metadata does not matter. A
     null role or text in a turn is empty. A record that is null, is not JSON, or fits no layout
     (mixing the fields of two, say) is not guessed at: its layout and turns are null. Every row is
     converted by itself and whole. Other columns are kept, unless they have a new one's name.
-    For a table with typed columns, pass ``F.to_json(F.struct("*"))``.
+
+    A record is a variant or JSON text; for typed columns, pass ``F.to_json(F.struct("*"))``. Only a
+    variant can hold a text of over 20 million characters.
     """
     known = sorted(set().union(*(layout.paths() for layout in layouts)))
     # Where two layouts claim the same paths, the earlier one gets them.
@@ -153,7 +155,7 @@ def with_turns(
         present = F.array_intersect(F.lit(known), field_paths(parsed))
         return let(F.sha2(F.array_join(present, "\n"), 256), select)
 
-    return with_fields(records, let(F.try_parse_json(column(record)), convert))
+    return with_fields(records, let(_as_variant(records, record), convert))
 
 
 def layout_census(
@@ -161,7 +163,7 @@ def layout_census(
 ) -> DataFrame:
     """How many ``records`` have each set of field ``paths``, and the ``layout`` that takes them."""
     converted = with_turns(records.select(column(record).alias("record")), layouts=layouts)
-    paths = F.sort_array(let(F.try_parse_json("record"), field_paths))
+    paths = F.sort_array(let(_as_variant(converted, "record"), field_paths))
     return converted.groupBy(paths.alias("paths"), "layout").agg(F.count("*").alias("records"))
 
 
@@ -202,6 +204,11 @@ def part_of(turn: ColumnLike) -> Column:
     return F.coalesce(F.floor(column(turn) / TURNS_PER_PART), F.lit(2**63 - 1))
 
 
+def _as_variant(records: DataFrame, record: ColumnLike) -> Column:
+    is_variant = records.select(record).dtypes[0][1] == "variant"
+    return column(record) if is_variant else F.try_parse_json(column(record))
+
+
 def _read_turns(record: Column, name: Column, layouts: Sequence[Layout]) -> Column:
     def turns(layout: Layout) -> Column:
         return F.concat(*(part.read(record) for part in layout.turns))

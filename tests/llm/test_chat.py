@@ -131,3 +131,10 @@ def test_rows_are_gathered_in_order_and_in_bounded_parts(spark):
         (1, ["later"]),
         (1, ["last"]),
     ]
+
+
+def test_a_variant_record_may_be_longer_than_json_allows(spark):
+    prompt = F.repeat(F.col("id").cast("string"), 21_000_000)
+    fields = prompt.alias("prompt"), F.lit("A").alias("response")
+    record = spark.range(1).select(F.to_variant_object(F.struct(*fields)).alias("record"))
+    assert tuple(format_chats(record).select(F.inline("loss_spans")).first()) == (21_000_060, 1)
