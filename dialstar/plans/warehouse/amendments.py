@@ -19,7 +19,7 @@ from dialstar.plans.warehouse.dimensions import bridged_assignments
 from dialstar.plans.warehouse.layout import rejects_of
 from dialstar.plans.warehouse.writer import StarWriter
 from dialstar.sources.schemas import DIM_CUSTOMER_PRODUCT, FACT_BILLING, FACT_USAGE
-from dialstar.sources.scratch import materialize, materialize_measured
+from dialstar.sources.scratch import materialize_measured
 
 
 def version_turns(versions: DataFrame) -> DataFrame:
@@ -55,13 +55,14 @@ def amend_bridge(
         reached.append(known.where(F.col("product_id").isin(product_ids)))
     if not reached:
         return None
-    ids, parts = ASSIGNMENTS.locate(stack(rows.select("cust_prod_id") for rows in reached))
-    assignments = materialize(ASSIGNMENTS.matching(store, ids, parts).drop("load_date"))
+    keys = stack(rows.select("cust_prod_id", "customer_id") for rows in reached)
+    scope, parts = ASSIGNMENTS.locate(keys.withColumn("source_id", F.col("cust_prod_id")))
+    assignments = ASSIGNMENTS.matching(store, scope, parts).drop("load_date")
     return writer.amend_placed(
         table,
-        with_keys_of(store.read(table.name, parts=parts), ids, ASSIGNMENTS.key),
-        rejects_of(table).matching(store, ids.toDF("source_id"), parts),
-        writer.place_assignments(assignments, few=True),
+        with_keys_of(store.read(table.name, parts=parts), scope, ASSIGNMENTS.key),
+        rejects_of(table).matching(store, scope, parts),
+        writer.place_assignments(assignments, scope),
     )
 
 

@@ -5,7 +5,7 @@ It then places again only those assignments, invoices and daily totals that eith
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -138,22 +138,32 @@ class _Increment:
         self._stale = Staleness(self._store)
         self._changed: dict[Table, list[DataFrame]] = {table: [] for table in MARKED_TABLES}
         self._turns = list(map(amendments.version_turns, self._stale.merged_versions()))
+        self._holding_turns: list[DataFrame] = []
 
     def run(self) -> None:
-        """Take all arrivals in side by side, and then update what depends on them."""
-        intake = {
-            schemas.STG_PRODUCT: self._take_products,
-            schemas.STG_CUSTOMER: self._take_customers,
-            schemas.STG_CUSTOMER_PRODUCT: self._take_assignments,
-            schemas.STG_BILLING: self._take_invoices,
-        }
-        steps = [step for table, step in intake.items() if table in self._arrivals]
+        """Take all arrivals in side by side, and then update the facts."""
+        spark = self._store.spark
+        feeds = {schemas.STG_BILLING: self._take_invoices, schemas.STG_CDR: self._take_usage}
+        run_together(spark, [self._update_dimensions, *self._with_arrivals(feeds)])
+        run_together(spark, [self._update_billing, self._update_usage])
+        self._stale.clear()
+
+    def _with_arrivals(self, steps: Mapping[Table, Callable]) -> list[Callable]:
+        return [step for table, step in steps.items() if table in self._arrivals]
+
+    def _update_dimensions(self) -> None:
+        steps = self._with_arrivals(
+            {
+                schemas.STG_PRODUCT: self._take_products,
+                schemas.STG_CUSTOMER: self._take_customers,
+                schemas.STG_CUSTOMER_PRODUCT: self._take_assignments,
+            }
+        )
         steps.append(lambda: self._update_catalog(schemas.DIM_SERVICE, self._services))
         if schemas.DIM_DATE.name not in self._store:
             steps.append(lambda: self._writer.write_calendar(CALENDAR))
         run_together(self._store.spark, steps)
-        run_together(self._store.spark, [self._update_bridge_and_billing, self._update_usage])
-        self._stale.clear()
+        self._update_bridge()
 
     def _take_products(self) -> None:
         state.absorb_latest(self._store, state.PRODUCTS, self._arrivals[schemas.STG_PRODUCT])
@@ -182,6 +192,11 @@ class _Increment:
         rows = self._arrivals[schemas.STG_BILLING]
         self._note(schemas.STG_BILLING, state.absorb_invoices(self._store, rows), rows)
 
+    def _take_usage(self) -> None:
+        rows = self._arrivals[schemas.STG_CDR]
+        dated = rows.withColumn("usage_date", day_of("usage_start"))
+        self._note(schemas.STG_CDR, state.absorb_usage(self._store, rows), dated)
+
     def _note(self, table: Table, changes: Changes | None, arrivals: DataFrame) -> None:
         if changes:
             self._changed[table].append(changes.rows)
@@ -189,24 +204,23 @@ class _Increment:
         if self._stale.is_ahead_of_marks:
             self._changed[table].append(arrivals)
 
-    def _update_bridge_and_billing(self) -> None:
-        writer, turns = self._writer, list(self._turns)
+    def _update_bridge(self) -> None:
         if self._needs_all(schemas.DIM_CUSTOMER_PRODUCT):
-            writer.write_bridge(self._store.read(state.ASSIGNMENTS.name).drop("load_date"))
-        else:
-            changed = self._changed[schemas.STG_CUSTOMER_PRODUCT]
-            products = self._stale.catalog_ids(schemas.DIM_PRODUCT)
-            if bridge := amendments.amend_bridge(writer, changed, turns, products):
-                turns.append(amendments.holding_turns(bridge))
+            self._writer.write_bridge(self._store.read(state.ASSIGNMENTS.name).drop("load_date"))
+            return
+        changed = self._changed[schemas.STG_CUSTOMER_PRODUCT]
+        products = self._stale.catalog_ids(schemas.DIM_PRODUCT)
+        if changes := amendments.amend_bridge(self._writer, changed, self._turns, products):
+            self._holding_turns.append(amendments.holding_turns(changes))
+
+    def _update_billing(self) -> None:
         if self._needs_all(schemas.FACT_BILLING):
-            writer.write_billing(self._store.read(state.INVOICES.name))
+            self._writer.write_billing(self._store.read(state.INVOICES.name))
         else:
-            amendments.amend_billing(writer, self._changed[schemas.STG_BILLING], turns)
+            changed = self._changed[schemas.STG_BILLING]
+            amendments.amend_billing(self._writer, changed, self._turns + self._holding_turns)
 
     def _update_usage(self) -> None:
-        if (records := self._arrivals.get(schemas.STG_CDR)) is not None:
-            dated = records.withColumn("usage_date", day_of("usage_start"))
-            self._note(schemas.STG_CDR, state.absorb_usage(self._store, records), dated)
         if self._needs_all(schemas.FACT_USAGE):
             self._writer.write_usage(self._store.read(state.DAILY_USAGE.name))
         else:

@@ -142,12 +142,10 @@ class StarWriter:
         self._report_changes(table, changes, rejected.inserted)
         return changes
 
-    def place_assignments(self, assignments: DataFrame, few: bool = False) -> DataFrame:
-        """Assignments with their keys. For a ``few``, only their customers' rows are joined."""
-        products = self._keys_of(DIM_PRODUCT)
-        placed = placement.place_assignments(assignments, self._read(DIM_DATE), products)
-        versions = self._read(DIM_CUSTOMER, assignments if few else None)
-        return placement.pair_with_versions(placed, versions)
+    def place_assignments(self, rows: DataFrame, customers: DataFrame | None = None) -> DataFrame:
+        """Assignments with their keys. If ``customers`` are named, only their rows are joined."""
+        placed = placement.place_assignments(rows, self._read(DIM_DATE), self._keys_of(DIM_PRODUCT))
+        return placement.pair_with_versions(placed, self._read(DIM_CUSTOMER, customers))
 
     def place_invoices(self, invoices: DataFrame, customers: DataFrame | None = None) -> DataFrame:
         """Invoices with their keys. If ``customers`` are named, only their rows are joined."""
