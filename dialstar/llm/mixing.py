@@ -23,7 +23,7 @@ from dialstar.operators.ordering import with_running
 from dialstar.operators.skew import broadcast_if_small
 from dialstar.sources.scratch import materialize
 
-_SHUFFLE_ROUNDS = 48
+_SHUFFLE_STEPS = 48
 
 # A draw finds its source through a table that cuts all draws' range into this many cells.
 _LOOKUP_CELLS = 4096
@@ -284,15 +284,15 @@ def permuted_index(index: Column, size: Column, key: Column) -> Column:
     """Where a pseudorandom permutation of 0 to ``size - 1``, chosen by ``key``, takes ``index``.
 
     This is the swap-or-not shuffle (Hoang, Morris and Rogaway, 2012), which suits any size and
-    needs no table. Each round pairs the indexes off, and a coin decides whether a pair swaps.
+    needs no table. Each step pairs the indexes off, and a coin decides whether a pair swaps.
     """
 
-    def one_round(current: Column, number: Column) -> Column:
+    def one_step(current: Column, number: Column) -> Column:
         partner = F.pmod(F.pmod(F.xxhash64(key, number), size) - current, size)
         swaps = F.xxhash64(key, number, F.greatest(current, partner)) < 0
         return F.when(swaps, partner).otherwise(current)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_SHUFFLE_ROUNDS)), index.cast("long"), one_round)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_SHUFFLE_STEPS)), index.cast("long"), one_step)
 
 
 def standard_recipe() -> Recipe:

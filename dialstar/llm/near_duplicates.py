@@ -1,7 +1,7 @@
 """Near-duplicate detection: banded HyperMinHash sketches, an estimate, then exact verification.
 
 Identical texts become one *node*. Nodes that agree in a band of registers share a *bucket*. No
-bucket is expanded into pairs; its nodes are dealt into tiles of bounded size, in two rounds:
+bucket is expanded into pairs; its nodes are dealt into tiles of bounded size, in two passes:
 
 1. Each node meets the bucket's first node and a tile's worth of others. That settles all small
    buckets, and connects most of a large group of copies at linear cost.
@@ -124,7 +124,7 @@ class _Search:
     def _components(self) -> DataFrame:
         members = self._bucket_members()
         grouped = self._with_weights(members.select("group", "node").distinct())
-        # In this round smaller blocks cost no more copies, and they save comparisons.
+        # In this pass smaller blocks cost no more copies, and they save comparisons.
         halves = _blocks_for(2 * F.col("weight")).alias("blocks")
         blocks = materialize(grouped.groupBy("group").agg(halves).where(F.col("blocks") > 1))
         links = self._links(_tiles_around_first(grouped, blocks))

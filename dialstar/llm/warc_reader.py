@@ -87,7 +87,7 @@ def _find_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _reachable_runs(candidates: DataFrame, longest_chain: int) -> DataFrame:
     """For each split that a file's chain enters, the ``offset`` where it does and its ``exit``.
 
-    Each round marks where the marked candidates jump to, and doubles the length of all jumps.
+    Each pass marks where the marked candidates jump to, and doubles the length of all jumps.
     """
     place, is_first = ["file", "offset"], F.col("offset") == 0
     exits = candidates.select("file", "exit").distinct().toDF(*place)
