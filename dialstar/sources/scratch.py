@@ -27,8 +27,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_shared_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing uses yet."""
-    return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
+    """An unused path in the shared folder. What is written there lasts as long as the application."""
+    return f"{TemporaryFolder(spark, shared_folder(spark)).path}/{label}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

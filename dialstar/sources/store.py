@@ -46,7 +46,7 @@ class Store:
     """The tables of the last commit, plus this job's own uncommitted writes.
 
     ``properties`` holds JSON values, such as high-water marks, that are committed with the
-    tables. Without a ``root``, the store is a new one in the cluster's shared folder.
+    tables. Without a ``root``, the store is a new one that lasts as long as the application.
 
     A table can be split by one column, each of whose values is a *part* with its own folders.
     Readers don't see that column if its name begins with an underscore.
