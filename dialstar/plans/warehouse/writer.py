@@ -171,7 +171,8 @@ class StarWriter:
         reject = F.when(~is_fact, F.struct(*placement.reject_columns(table))).alias("reject")
         named = [value.alias(name) for name, value in values.items()]
         rows = self._keyed_facts(table, placed.select(*named, reject), 1)
-        metrics = {"last_key": F.max(table.id), "amount": total(_AMOUNTS[table], REVENUE_TOTAL)}
+        loaded = F.when(F.col("reject").isNull(), F.col(_AMOUNTS[table]))
+        metrics = {"last_key": F.max(table.id), "amount": total(loaded, REVENUE_TOTAL)}
         written = self.store.replace(table.name, rows, split.name, **metrics)
         left_out = self.store.set_aside(table.name, "reject").select("reject.*")
         rejected = rejects_of(table).write(self.store, left_out).rows

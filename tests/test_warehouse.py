@@ -141,6 +141,14 @@ def test_what_cannot_be_loaded_is_stored_once_with_its_reason(loaded):
     ]
 
 
+def test_the_audit_counts_and_sums_only_what_was_loaded(loaded):
+    audit = loaded.read("load_audit").where("amount IS NOT NULL")
+    assert tuples(audit.select("table_name", "rows_loaded", "rows_rejected", "amount")) == [
+        ("fact_billing", 3, 2, 300),
+        ("fact_usage", 2, 3, Decimal("9.3")),
+    ]
+
+
 def test_a_second_run_changes_nothing(spark, data, loaded, warehouse_dir):
     audit = master_etl_load(spark, data, warehouse_dir)
     assert tuples(audit) == tuples(loaded.read("load_audit").select(*audit.columns))
