@@ -210,10 +210,11 @@ class _Search:
 def _tiles_around_first(grouped: DataFrame, blocks: DataFrame) -> DataFrame:
     """Cut each group into blocks, and put its first node into every one of them."""
     sized = lookup_join(grouped, blocks, ["group"], ["node"], "left").fillna({"blocks": 1})
-    every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
-    is_first = F.col("node") == F.col("group")
-    chosen = F.when(is_first, every_block).otherwise(F.array(_block("blocks")))
-    return sized.select("group", "node", F.explode(chosen).alias("row")).withColumns(
+    others = sized.where(F.col("node") != F.col("group")).select(
+        "group", "node", _block("blocks").alias("row")
+    )
+    firsts = others.withColumn("node", F.col("group")).distinct()
+    return others.union(firsts).withColumns(
         {"column": F.lit(0), "component": F.col("node"), "side": F.lit(BOTH_SIDES)}
     )
 
