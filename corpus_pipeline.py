@@ -2,6 +2,11 @@
 
 Each stage takes a session, the documents that its predecessor kept, and the folder of input
 tables. All but the last return rows with the columns of ``documents``.
+
+Every stage reads whole texts, takes an empty table, and passes further columns on as they are;
+only the last replaces those named like its own. A null or empty text is harmless, and the copy of
+any other such text; having no words, it is not taken into the mix. A null source is a source, and
+a null id gives way to any other in its group of duplicates. Of repeated rows, one stays.
 """
 
 from pyspark.sql import DataFrame, SparkSession

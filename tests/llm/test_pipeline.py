@@ -20,11 +20,13 @@ def corpus(tmp_path_factory):
     texts = {number: " ".join(prose(draw, 150)) for number in CLEAN}
     # A made-up insult marks the toxic texts.
     texts |= {number: " ".join([*prose(draw, 150), "grobnik"]) for number in TOXIC}
-    texts |= {COPY: texts[0].upper(), NEAR_COPY: texts[1] + " more", 202: None}
+    texts |= {COPY: texts[0].upper(), NEAR_COPY: texts[1] + " more", 202: None, None: ""}
     rows = [
         dict(doc_id=n, text=text, lang="en", source=source, n_chars=len(text or ""))
         for (n, text), source in zip(texts.items(), cycle(["a", "b", None]))
     ]
+    clashing = dict.fromkeys(["score", "features", "key", "locator", "size", "ids"], "other")
+    rows = [row | clashing for row in (*rows, rows[5])]
     labels = [dict(doc_id=number, toxic=int(number in TOXIC)) for number in (*CLEAN, *TOXIC)]
     pq.write_table(pa.Table.from_pylist(rows), folder / "documents.parquet")
     pq.write_table(pa.Table.from_pylist(labels), folder / "labels.parquet")
@@ -37,8 +39,9 @@ def test_the_stages_in_turn_and_a_resumed_run(spark, corpus, tmp_path, piece_lib
     assert all(table.schema == pq.read_schema(corpus / "documents.parquet") for table in tables)
 
     harmless, distinct, dissimilar, mixed = (Counter(t["doc_id"].to_pylist()) for t in tables)
-    assert harmless == Counter([*CLEAN, COPY, NEAR_COPY, 202])
-    assert harmless - distinct == Counter([0]) and distinct - dissimilar == Counter([NEAR_COPY])
+    assert harmless == Counter([*CLEAN, COPY, NEAR_COPY, 202, None, 5])
+    assert harmless - distinct == Counter([0, None, 5])
+    assert distinct - dissimilar == Counter([NEAR_COPY])
     assert set(mixed) < set(dissimilar) and max(mixed.values()) == 2
     texts = tables[-1]["text"].to_pylist()
     assert sum(len(words(text)) for text in texts) == pytest.approx(1.5 * 150 * len(CLEAN), abs=2)
