@@ -27,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_shared_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder. What is written there lasts as long as the application."""
+    """An unused path in the shared folder, whose content lasts as long as the application."""
     return f"{TemporaryFolder(spark, shared_folder(spark)).path}/{label}"
 
 
