@@ -3,29 +3,28 @@
 The labelled texts are dealt into folds. Each fold's features come from lexicons learned on the
 other folds, and its raw scores from trees fitted on them, so the calibration sees only scores like
 those of new texts. A new text is scored by the mean of all the folds' trees.
+
+Lexicons, features and scores are computed by Spark. Only the bounded sample's features, twenty
+numbers a row, are collected to fit the trees.
 """
 
 import logging
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialstar.functions.draws import DEFAULT_SEED
+from dialstar.llm.boosting import BoostedTrees, fit_isotonic, fit_trees
 from dialstar.llm.corpus import read_table
 from dialstar.llm.toxicity_features import ABUSIVE_WORDS, Lexicons, text_features
 from dialstar.llm.toxicity_lexicons import learn_lexicons
 from dialstar.llm.workers import per_text, valid_text
 from dialstar.operators.skew import broadcast_if_small
 from dialstar.operators.stacking import stack
-from dialstar.session import run_together
 from dialstar.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -34,10 +33,6 @@ THRESHOLD = 0.7
 MAX_TRAINING_ROWS = 50_000
 
 FOLDS = 4
-# Shallow trees and small steps keep a few hundred labels from being learned by heart.
-TREES = {"maxIter": 12, "maxDepth": 2, "stepSize": 0.1, "minInstancesPerNode": 5}
-
-_ROWS_PER_FITTING_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -45,8 +40,8 @@ class ToxicityModel:
     """Lexicons, boosted trees and their calibration. Without trees, every score is 0."""
 
     lexicons: Lexicons | None = None
-    boosters: Sequence[GBTClassificationModel] = ()
-    calibration: IsotonicRegressionModel | None = None
+    boosters: Sequence[BoostedTrees] = ()
+    calibration: tuple[np.ndarray, np.ndarray] | None = None
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the chance from 0 to 1 that the ``text`` is toxic.
@@ -54,23 +49,19 @@ class ToxicityModel:
         Only the text is an input, and all of it. Every row is scored by itself, so equal texts tie.
         A null text scores as an empty one. Other columns are kept, except one named ``score``.
         """
-        kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() != "score"]
-        return self._scored(docs).select(*kept, "score")
+        return docs.withColumn("score", self._score_column(docs.sparkSession))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows, with all their columns, that score below the threshold."""
-        return self._scored(docs).where(F.col("score") < threshold).select("row.*")
+        return docs.where(self._score_column(docs.sparkSession) < threshold)
+
+    def _score_column(self, spark: SparkSession) -> Column:
+        return per_text(spark, "text", self._scores, "double") if self.boosters else F.lit(0.0)
 
-    def _scored(self, docs: DataFrame) -> DataFrame:
-        """Each whole ``row`` beside its ``score``, where no working column can clash with it."""
-        row = F.struct("*").alias("row")
-        if not self.boosters:
-            return docs.select(row, F.lit(0.0).alias("score"))
-        features = _features(docs.sparkSession, self.lexicons)
-        # Behind a generator, a filter on the score cannot make Spark compute the features again.
-        rows = docs.select(row, F.explode(F.array(features)).alias("features"))
-        raw = _with_raw_score(rows, self.boosters)
-        return self.calibration.transform(raw).select("row", "score")
+    def _scores(self, texts: pa.Array) -> pa.Array:
+        features = _feature_matrix(texts, self.lexicons)
+        raw = np.mean([booster.chances(features) for booster in self.boosters], axis=0)
+        return pa.array(np.interp(raw, *self.calibration))
 
 
 def fit_toxicity(
@@ -102,19 +93,14 @@ def fit_toxicity(
             examples.where(F.col("fold") == fold).withColumn("features", _features(spark, view))
             for fold, view in enumerate(held_out)
         )
-        # Boosting runs hundreds of small jobs, so each gets few tasks. Rows in a fixed order
-        # give the same trees however the input was partitioned.
-        tasks = int(counts.sum()) // _ROWS_PER_FITTING_TASK + 1
-        rows = materialize(featured.drop("text")).coalesce(tasks).sortWithinPartitions("key")
-        trees = GBTClassifier(seed=seed, **TREES)
-        fits = [partial(trees.copy().fit, rows.where(F.col("fold") != n)) for n in range(FOLDS)]
-        boosters = run_together(spark, fits)
-        unseen = stack(
-            _with_raw_score(rows.where(F.col("fold") == fold), [booster])
-            for fold, booster in enumerate(boosters)
-        )
-        calibration = IsotonicRegression(featuresCol="raw", predictionCol="score").fit(unseen)
-    return ToxicityModel(lexicons, boosters, calibration)
+        # In a fixed order, the sample gives the same trees however it was partitioned.
+        sample = featured.drop("text").toArrow().sort_by("key")
+
+    features = np.stack(sample["features"].to_numpy())
+    label, fold = sample["label"].to_numpy(), sample["fold"].to_numpy()
+    boosters = [fit_trees(features[fold != n], label[fold != n]) for n in range(FOLDS)]
+    unseen = np.choose(fold, [booster.chances(features) for booster in boosters])
+    return ToxicityModel(lexicons, boosters, fit_isotonic(unseen, label))
 
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int, seed: int) -> DataFrame:
@@ -139,20 +125,15 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int, seed: int) -> Data
 
 def _features(spark: SparkSession, lexicons: Lexicons) -> Column:
     def compute(texts: pa.Array) -> pa.ListArray:
-        matrix = np.column_stack(list(text_features(texts, lexicons).values()))
+        matrix = _feature_matrix(texts, lexicons)
         offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
         return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
-    return array_to_vector(per_text(spark, "text", compute, "array<double>"))
+    return per_text(spark, "text", compute, "array<double>")
 
 
-def _with_raw_score(rows: DataFrame, boosters: Sequence[GBTClassificationModel]) -> DataFrame:
-    """Add ``raw``, the mean of the boosters' probabilities."""
-    names, rows = rows.columns, rows.withColumn("raw", F.lit(0.0))
-    for booster in boosters:
-        share = vector_to_array(F.col("probability"))[1] / len(boosters)
-        rows = booster.transform(rows).select(*names, (F.col("raw") + share).alias("raw"))
-    return rows
+def _feature_matrix(texts: pa.Array, lexicons: Lexicons) -> np.ndarray:
+    return np.column_stack(list(text_features(texts, lexicons).values()))
 
 
 def is_held_out() -> Column:

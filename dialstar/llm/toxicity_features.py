@@ -138,7 +138,9 @@ def text_features(texts: pa.Array, lexicons: Lexicons) -> dict[str, np.ndarray]:
     count, places = np.maximum(words.total(), 1), np.flatnonzero(hits["associated"])
 
     features = {"strongest_term": words.greatest(places, weights[places])}
-    features["term_weight"] = words.total(np.maximum(weights, hits["listed"] * LISTED_WEIGHT) ** 2)
+    # Merely associated terms are left out: a long text gathers many of them by chance.
+    gravity = np.maximum(hits["abusive"] * weights, hits["listed"] * LISTED_WEIGHT)
+    features["abusive_weight"] = words.total(gravity**2)
     for lexicon, is_hit in hits.items():
         features[f"{lexicon}_words"] = words.total(is_hit)
         features[f"{lexicon}_density"] = features[f"{lexicon}_words"] / count
