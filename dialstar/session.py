@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+DIRECT_LISTING = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+
 # Tuning only: results depend on none of these settings, nor on the session's time zone.
 TUNING = {
     # Split a skewed join partition even where that costs one more shuffle.
@@ -17,7 +19,7 @@ TUNING = {
     # Hash the smaller side of a join, rather than sort both, when its partitions are small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Listing some years of day folders directly is quicker than starting a job for it.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    DIRECT_LISTING: "1024",
     # One load compiles several hundred plan fragments, and uses many of them again.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the call site of every column expression slows down plan building.
@@ -31,6 +33,12 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return builder.config(map={**TUNING, **(settings or {})}).getOrCreate()
 
 
+def tune(spark: SparkSession, setting: str) -> None:
+    """Apply one tuning setting to a session that was built elsewhere, unless it has its own."""
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, TUNING[setting])
+
+
 def run_together(spark: SparkSession, steps: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent steps at once, so one's last tasks don't leave the cluster idle.
 

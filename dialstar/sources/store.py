@@ -19,6 +19,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from dialstar.session import DIRECT_LISTING, tune
 from dialstar.sources.folders import Folder
 from dialstar.sources.literals import literal_table
 from dialstar.sources.scratch import new_shared_path, write_measured
@@ -53,6 +54,7 @@ class Store:
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
+        tune(spark, DIRECT_LISTING)
         self.spark = spark
         self.root = str(root).rstrip("/") if root else new_shared_path(spark, "store")
         self._commits = Folder(spark, f"{self.root}/_commits")
