@@ -30,7 +30,8 @@ def covered_spans(intervals: DataFrame, keys: Sequence[str], start: str, end: st
     A null end is open, and an interval that ends before it starts covers nothing.
     """
     longest = _as_spans(intervals, start, end).groupBy(*keys, FROM).agg(F.max(TO).alias(TO))
-    return _without_days_of_earlier(longest, keys, F.col(FROM))
+    disjoint = longest.withColumn(FROM, _first_free_day(keys, F.col(FROM)))
+    return disjoint.where(F.col(FROM) <= F.col(TO))
 
 
 def winning_spans(
@@ -42,18 +43,16 @@ def winning_spans(
     An older interval resumes when a newer one ends first. A null end is open, and an interval
     that ends before it starts covers nothing. Other columns become the attributes.
 
-    The two rules are applied one after the other, so that no step holds more than one row per
-    calendar day for a key.
+    Intervals are shuffled twice: to keep one for each pair of dates, which spreads a heavy key
+    over many tasks, and then by key. The timeline stays partitioned by key.
     """
     spans = _as_spans(intervals, start, end)
-    distinct = latest_per_key(spans, [key, FROM, TO], tie_break).withColumn("_start", F.col(FROM))
-    among_equal_starts = _without_days_of_earlier(distinct, [key, "_start"], F.desc(tie_break))
-    return (
-        among_equal_starts.join(_leading_starts(spans, key), [key, "_start"])
-        .withColumns({FROM: F.greatest(FROM, "_leads_from"), TO: F.least(TO, "_leads_to")})
-        .where(F.col(FROM) <= F.col(TO))
-        .drop("_start", "_leads_from", "_leads_to")
-    )
+    attributes = [name for name in spans.columns if name not in (key, FROM, TO)]
+    distinct = latest_per_key(spans, [key, FROM, TO], tie_break).repartition(key)
+    entry = F.struct(FROM, tie_break, TO, F.struct(*attributes).alias("_attributes"))
+    ranked = F.sort_array(F.collect_list(entry)).alias("_ranked")
+    runs = _runs_of_winners(_contenders(distinct, key, tie_break).groupBy(key).agg(ranked), key)
+    return runs.select(key, "_attributes.*", FROM, TO)
 
 
 def in_force_on(timeline: DataFrame, day: date) -> DataFrame:
@@ -110,25 +109,33 @@ def _as_spans(intervals: DataFrame, start: str, end: str) -> DataFrame:
     return renamed.withColumn(TO, or_open_end(TO)).where(F.col(FROM) <= F.col(TO))
 
 
-def _without_days_of_earlier(spans: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
-    """Cut from each span the days up to the furthest end of the spans ordered before it."""
+def _first_free_day(keys: Sequence[str], order: Column) -> Column:
+    """A span's first day beyond the furthest end of the spans ordered before it."""
     earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    first_free = F.date_add(F.max(TO).over(earlier), 1)
-    return spans.withColumn(FROM, F.greatest(FROM, first_free)).where(F.col(FROM) <= F.col(TO))
+    return F.greatest(FROM, F.date_add(F.max(TO).over(earlier), 1))
 
 
-def _leading_starts(spans: DataFrame, key: str) -> DataFrame:
-    """The runs of days on which each start day is the latest with an interval still open.
+def _contenders(spans: DataFrame, key: str, tie_break: str) -> DataFrame:
+    """Leave out the spans that lose all their days to others with the same start or end.
 
-    The lead changes when an interval starts, and may change on the day after one ends. A key's
-    starts, one per day at most, are put in order once; each such day is then a binary search.
+    A span that stays is more than twice as long as the next shorter one with its start, or as the
+    next with its end. So a key with n days of history keeps at most 2n(1 + log2 n) spans.
     """
-    reaches = spans.groupBy(key, FROM).agg(F.max(TO).alias(TO))
-    in_order = F.sort_array(F.collect_list(F.struct(FROM, TO)))
-    per_key = reaches.groupBy(key).agg(in_order[FROM].alias("_starts"), in_order[TO].alias("_ends"))
-    starts, ends, maxima = F.col("_starts"), F.col("_ends"), F.col("_maxima")
+    next_start = F.lead(FROM).over(Window.partitionBy(key, TO).orderBy(FROM))
+    last_free_day = F.least(TO, F.date_sub(next_start, 1))
+    may_win = _first_free_day([key, FROM], F.desc(tie_break)) <= last_free_day
+    return spans.withColumn("_may_win", may_win).where("_may_win").drop("_may_win")
+
 
-    def latest_open_start(day: Column) -> Column:
+def _runs_of_winners(per_key: DataFrame, key: str) -> DataFrame:
+    """The runs of days on which each of a key's ``_ranked`` spans is the last that is open.
+
+    The winner can change only when a span starts, or on the day after one ends. Each such turn is
+    a binary search.
+    """
+    ranked, starts, maxima, turns = map(F.col, ("_ranked", "_starts", "_maxima", "_turns"))
+
+    def last_open(day: Column) -> Column:
         def skip_later(at: Column, level: Column) -> Column:
             back = at - single_bit(level).cast("int")
             return F.when(F.get(starts, back + 1) > day, back).otherwise(at)
@@ -139,21 +146,23 @@ def _leading_starts(spans: DataFrame, key: str) -> DataFrame:
 
         levels = F.sequence(F.size(maxima) - 1, F.lit(0))
         begun = F.aggregate(levels, F.size(starts) - 1, skip_later)
-        return F.get(starts, F.aggregate(levels, begun, skip_ended))
-
-    def change(day: Column, leader: Column) -> Column:
-        return F.struct(day.alias("_leads_from"), leader.alias("_start"))
-
-    resumptions = F.array_except(F.transform(ends, lambda end: F.date_add(end, 1)), starts)
-    changes = F.concat(
-        F.transform(starts, lambda day: change(day, day)),
-        F.transform(resumptions, lambda day: change(day, latest_open_start(day))),
+        return F.get(ranked, F.aggregate(levels, begun, skip_ended))
+
+    def run(day: Column, number: Column) -> Column:
+        last_day = F.date_sub(F.get(turns, number + 1), 1)
+        winner = last_open(day)["_attributes"]
+        return F.struct(day.alias(FROM), last_day.alias(TO), winner.alias("_attributes"))
+
+    days_after = F.transform(ranked[TO], lambda end: F.date_add(end, 1))
+    index = F.struct(
+        ranked[FROM].alias("_starts"),
+        _trailing_maxima(ranked[TO]).alias("_maxima"),
+        F.sort_array(F.array_union(ranked[FROM], days_after)).alias("_turns"),
     )
-    next_change = F.lead("_leads_from").over(Window.partitionBy(key).orderBy("_leads_from"))
-    # Behind a generator, the maxima are computed once per key and not for every search.
-    indexed = per_key.withColumn("_maxima", F.explode(F.array(_trailing_maxima(ends))))
-    leaders = indexed.select(key, F.inline(changes))
-    return leaders.withColumn("_leads_to", F.date_sub(next_change, 1))
+    # Behind a generator, the index is computed once per key and not for every search.
+    indexed = per_key.select(key, ranked, F.inline(F.array(index)))
+    runs = indexed.select(key, F.inline(F.transform(turns, run)))
+    return runs.where(F.col("_attributes").isNotNull())
 
 
 def _trailing_maxima(values: Column) -> Column:

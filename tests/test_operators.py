@@ -8,7 +8,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from dialstar.operators import skew
+from dialstar.operators import skew, timelines
 from dialstar.operators.components import connected_components
 from dialstar.operators.duplicates import later_copies
 from dialstar.operators.latest import earliest_per_key, latest_per_key
@@ -137,6 +137,26 @@ def test_events_find_the_winning_interval(spark, step, event_id):
     assert_same_rows(placed, [(*event, winner(*event[1:])) for event in events])
 
 
+def test_a_timeline_reads_its_intervals_once_and_shuffles_them_twice(spark):
+    intervals = frame(spark, INTERVALS, tangled_intervals(0, 1))
+    timeline = winning_spans(intervals, "key", "first", "last", "id")
+    plan = executed_plan(timeline.groupBy("key").count())
+    assert plan.count("Exchange") == 2
+    assert "Join" not in plan
+
+
+def test_a_key_with_every_pair_of_dates_shrinks_to_its_days(spark):
+    days = [ORIGIN + timedelta(number) for number in range(40)]
+    # Of equal starts the shortest has the greatest id, so none hides another.
+    pairs = [(first, last) for first in days for last in reversed(days) if first <= last]
+    intervals = [(0, row_id, *pair) for row_id, pair in enumerate(pairs)]
+    one_day_long = [row for row in intervals if row[2] == row[3]]
+    table = frame(spark, INTERVALS, intervals)
+    assert_same_rows(winning_spans(table, "key", "first", "last", "id"), one_day_long)
+    spans = table.toDF("key", "id", timelines.FROM, timelines.TO)
+    assert_same_rows(timelines._contenders(spans, "key", "id"), one_day_long)
+
+
 def test_covered_spans_count_each_day_once(spark):
     intervals = tangled_intervals(seed=3, step=1)
     spans = covered_spans(frame(spark, INTERVALS, intervals), ["key"], "first", "last").collect()
