@@ -13,12 +13,16 @@ from dialstar.business import BUSINESS_DATE, POSTPAID
 from dialstar.functions.amounts import INVOICE_TOTAL, REVENUE_TOTAL, total
 from dialstar.functions.columns import ColumnLike, first_label
 from dialstar.functions.dates import last_month_end, month_of
+from dialstar.operators.sizing import tasks_for
 from dialstar.operators.stacking import stack
 from dialstar.plans.billing.invoicing import monthly_usage_charges
 from dialstar.plans.billing.periods import MAX_BILLED_MONTHS, expand_periods, postpaid_assignments
 from dialstar.plans.staging.cleanse import Staging
 from dialstar.plans.warehouse.star import open_star
 
+# Nearly every invoice opens a total of its own, which takes far more room than the stored row.
+_INVOICE_GROWTH = 4
+
 
 def billing_completeness(
     spark: SparkSession,
@@ -64,7 +68,7 @@ def miscounted_months(due_periods: DataFrame, invoices: DataFrame) -> DataFrame:
     entries = stack(
         [
             _entries(due_periods, F.lit(True).alias("due")),
-            _entries(invoices, F.lit(False).alias("due")),
+            _invoice_entries(invoices, F.lit(False).alias("due")),
         ]
     )
     counts = entries.groupBy("customer_id", "month").agg(
@@ -80,7 +84,7 @@ def misbilled_months(periods: DataFrame, invoices: DataFrame, usage: DataFrame)
     """Customer-months with both invoices and usage that don't tally; underbilling is negative."""
     entries = stack(
         [
-            _entries(invoices, "total_charge"),
+            _invoice_entries(invoices, "total_charge"),
             _entries(periods, "monthly_fee"),
             _entries(monthly_usage_charges(usage), "usage_charge"),
         ]
@@ -106,3 +110,9 @@ def uninvoiced_months(daily_usage: DataFrame, invoices: DataFrame) -> DataFrame:
 
 def _entries(rows: DataFrame, *values: ColumnLike) -> DataFrame:
     return rows.select("customer_id", month_of("billing_period_start").alias("month"), *values)
+
+
+def _invoice_entries(invoices: DataFrame, value: ColumnLike) -> DataFrame:
+    """The invoices' entries, dealt out so that no task has to hold many totals."""
+    entries, tasks = _entries(invoices, value), tasks_for(invoices, _INVOICE_GROWTH)
+    return entries.repartition(tasks) if tasks > 1 else entries

@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from dialstar.business import BUSINESS_DATE, POSTPAID
 from dialstar.functions.dates import month_after, month_index, month_of
 from dialstar.operators.periods import explode_months
+from dialstar.operators.sizing import tasks_for
 from dialstar.operators.skew import broadcast_if_small
 from dialstar.plans.staging.cleanse import Staging
 
 # The longest term for which one assignment is billed.
 MAX_BILLED_MONTHS = 100
 
+# Tasks are sized for assignments that are billed about this long.
+_USUAL_MONTHS = 16
+
 
 def billing_periods(
     spark: SparkSession,
@@ -30,8 +34,11 @@ def expand_periods(
 ) -> DataFrame:
     """One row per assignment and month that begins before both ``as_of`` and its end date.
 
-    Part months count whole, and the invoice is dated the day after the month.
+    Part months count whole, and the invoice is dated the day after the month. Many assignments are
+    first dealt out over more tasks, since a step that follows may hold all of a task's periods.
     """
+    if (tasks := tasks_for(assignments, _USUAL_MONTHS)) > 1:
+        assignments = assignments.repartition(tasks, "cust_prod_id")
     eve_of_end = F.date_sub(F.least("end_date", F.lit(as_of)), 1)
     last_day = F.least(eve_of_end, F.add_months("start_date", max_months - 1))
     placed = ("cust_prod_id", "start_date", "end_date")

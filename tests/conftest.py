@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from dialstar.operators import skew
+from dialstar.operators import sizing, skew
 from dialstar.session import build_session
 from tests.support.awkward import write_awkward_tables
 
@@ -77,3 +77,10 @@ def as_if_large(configure, monkeypatch):
     monkeypatch.setattr(skew, "HEAVY_ROWS", 8)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 3)
     monkeypatch.setattr(skew, "MAX_HEAVY_KEYS", 5)
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Make even the smallest file more than one task's work."""
+    monkeypatch.setattr(sizing, "TASK_BYTES", 1 << 10)
+    monkeypatch.setattr(sizing, "MAX_TASKS", 40)

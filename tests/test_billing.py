@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from dialstar.plans.billing.adjustments import late_usage_adjustments
+from dialstar.plans.billing.audits import invoice_amount_audit
 from dialstar.plans.billing.invoicing import postpaid_billing_run
-from dialstar.plans.billing.periods import expand_periods
+from dialstar.plans.billing.periods import billing_periods, expand_periods
 from dialstar.sources.store import Store
 from tests.support.compare import tuples
+from tests.support.plans import executed_plan
 from tests.support.tables import assignment, customer, day, frame, invoice, record, write_inputs
 
 
@@ -95,3 +97,24 @@ def test_late_and_moved_usage_is_debited_and_credited_once(spark, tmp_path):
     postings = Store(spark, tmp_path / "out").read("adjustment_postings")
     expected = [(1, 1, Decimal("-2.01")), (1, 2, 3), (2, 2, -3)]
     assert tuples(postings.select("run", "customer_id", "amount")) == expected
+
+
+def test_no_task_gets_a_large_share_of_the_periods(spark, tmp_path, small_tasks):
+    assignments = [assignment(number, 1, "2024-01-01") for number in range(400)]
+    data = write_inputs(tmp_path, stg_customer_product=assignments)
+    periods = billing_periods(spark, data, day("2025-01-01"))
+    shares = [rows for _, rows in periods.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 400 * 12
+    assert max(shares) < sum(shares) / 10
+
+
+def test_invoices_that_are_dealt_out_still_add_up(spark, tmp_path, small_tasks):
+    data = write_inputs(
+        tmp_path,
+        stg_customer_product=[assignment(1, 1, "2024-01-01"), assignment(2, 1, "2024-12-31")],
+        stg_billing=[invoice(number, 1, "2025-01-01") for number in range(30)],
+        stg_cdr=[record(1, 1, "2024-12-05", charge="2.005")],
+    )
+    audit = invoice_amount_audit(spark, data)
+    assert "RoundRobinPartitioning" in executed_plan(audit)
+    assert tuples(audit) == [(1, day("2024-12-01"), 3000, 20, Decimal("2.01"), Decimal("2977.99"))]
