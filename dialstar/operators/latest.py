@@ -10,12 +10,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dialstar.operators.sieve import sift_repeats
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
     """Each key's row with the greatest ``order_by``."""
     return _first_per_key(rows, keys, F.desc(order_by))
 
 
+def sifted_latest(rows: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
+    """:func:`latest_per_key` of a stored table, without shuffling the rows that have no rival.
+
+    This runs a job at once. It pays where most keys occur once and several columns are used.
+    """
+    single, rest = sift_repeats(rows, keys)
+    return single.unionByName(latest_per_key(rest, keys, order_by))
+
+
 def earliest_per_key(rows: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
     """Each key's row with the smallest ``order_by``."""
     return _first_per_key(rows, keys, F.asc(order_by))

@@ -19,6 +19,9 @@ from dialstar.sources.store import Store, Written
 # Ranges of ids wrap around after this many, so that scattered ids cannot make endless folders.
 ID_RANGES = 1024
 
+# Up to this many parts, every task may write a file of its own to each.
+FEW_PARTS = 64
+
 
 @dataclass(frozen=True)
 class Split:
@@ -88,6 +91,15 @@ class KeyedTable:
         """Make the rows the whole table."""
         return store.replace(self.name, self._gathered(rows), self.split.name, **metrics)
 
+    def write_unshuffled(self, store: Store, rows: DataFrame) -> Written:
+        """:meth:`write`, for rows of which each task already holds only a few parts."""
+        name = self.split.name
+        return store.replace(self.name, rows.withColumn(name, self.split.value()), name)
+
+    def has_few_parts(self, rows: DataFrame) -> bool:
+        """Whether the rows fall in so few parts that they need no gathering."""
+        return rows.select(self.split.value()).distinct().count() <= FEW_PARTS
+
     def append(self, store: Store, rows: DataFrame, **metrics: Column) -> Written:
         """Add the rows."""
         return store.append(self.name, self._gathered(rows), self.split.name, **metrics)

@@ -5,10 +5,11 @@ whatever the order of the batches, and however often a row is repeated. Each ret
 changed, or None for its first batch, which makes the whole table.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialstar.operators.latest import latest_per_key
+from dialstar.operators.latest import latest_per_key, sifted_latest
+from dialstar.operators.sizing import is_large
 from dialstar.operators.upserts import Changes, KeyedTable, by_day, by_id_range, with_keys_of
 from dialstar.plans.staging.cleanse import trim_customers, with_payment_status
 from dialstar.plans.warehouse.dimensions import CUSTOMER_HISTORY
@@ -88,12 +89,12 @@ def absorb_usage(store: Store, staged: DataFrame) -> Changes | None:
     A log keeps what each record contributed. A correction subtracts that and adds its own
     values, even under another customer, service or day, and an emptied total is removed.
     """
-    latest = latest_per_key(staged.drop("usage_end", "source_system"), ["cdr_id"], "load_date")
-    arrivals = latest.withColumn("batch", F.lit(store.version))
+    records, batch = staged.drop("usage_end", "source_system"), F.lit(store.version)
     if USAGE_LOG.name not in store:
-        USAGE_LOG.append(store, arrivals)
-        return DAILY_USAGE.add_to_totals(store, daily_totals(store.read(USAGE_LOG.name)), "records")
+        _start_usage(store, records, batch)
+        return None
 
+    arrivals = latest_per_key(records, ["cdr_id"], "load_date").withColumn("batch", batch)
     arrivals, parts = USAGE_LOG.locate(arrivals)
     revisions = materialize(_revisions(USAGE_LOG.matching(store, arrivals, parts), arrivals))
     amounts = daily_totals(revisions, F.col("sign"))
@@ -104,6 +105,18 @@ def absorb_usage(store: Store, staged: DataFrame) -> Changes | None:
     return run_together(store.spark, steps)[0]
 
 
+def _start_usage(store: Store, records: DataFrame, batch: Column) -> None:
+    """Make the log and the totals. A first batch may be all of history, so shuffles are spared."""
+    latest = sifted_latest(records, ["cdr_id"], "load_date").withColumn("batch", batch)
+    if is_large(records) and USAGE_LOG.has_few_parts(records):
+        USAGE_LOG.write_unshuffled(store, latest)
+    else:
+        USAGE_LOG.write(store, latest)
+    log = store.read(USAGE_LOG.name)
+    write = DAILY_USAGE.write_unshuffled if is_large(log) else DAILY_USAGE.write
+    write(store, daily_totals(log, gather=True))
+
+
 def _revisions(log: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The arrivals that are news, with ``sign`` 1, and the rows they supersede, with -1.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from dialstar.functions.amounts import DAILY_REVENUE, QUANTITY, QUANTITY_TOTAL, REVENUE_TOTAL, total
 from dialstar.functions.columns import first_label
 from dialstar.functions.dates import day_of
+from dialstar.operators.sizing import tasks_for
 from dialstar.operators.skew import broadcast_if_small, lookup_join
 from dialstar.operators.timelines import join_in_force
 from dialstar.plans.warehouse.dimensions import CUSTOMER_HISTORY, version_timeline, with_date_key
@@ -18,6 +19,9 @@ from dialstar.sources.schemas import DIM_CUSTOMER_PRODUCT, FACT_BILLING, FACT_US
 
 DAILY_USAGE_KEYS = ("customer_id", "service_id", "usage_date")
 
+# Gathered totals have each day in one task for every so many tasks.
+_TASKS_PER_LANE = 32
+
 # For each load, the columns that become source_id, service_id, event_date and amount of a reject.
 _REJECT_COLUMNS = {
     DIM_CUSTOMER_PRODUCT.name: ("cust_prod_id", None, "start_date", None),
@@ -26,21 +30,29 @@ _REJECT_COLUMNS = {
 }
 
 
-def daily_totals(usage: DataFrame, sign: Column | None = None) -> DataFrame:
+def daily_totals(usage: DataFrame, sign: Column | None = None, gather: bool = False) -> DataFrame:
     """Records, quantity and revenue per customer, service and day.
 
-    A record counts wholly on the day it starts. One whose ``sign`` is -1 is subtracted.
+    A record counts wholly on the day it starts. One whose ``sign`` is -1 is subtracted. With
+    ``gather``, a large table is totalled in tasks of bounded size, by a shuffle that also brings
+    each day's totals together.
     """
 
     def signed(value: Column) -> Column:
         return value if sign is None else F.when(sign < 0, -value).otherwise(value)
 
     dated = usage.withColumn("usage_date", day_of("usage_start"))
-    return dated.groupBy(*DAILY_USAGE_KEYS).agg(
+    keys = list(DAILY_USAGE_KEYS)
+    if gather and (tasks := tasks_for(usage)) > 1:
+        lane = F.pmod(F.xxhash64("customer_id"), F.lit(tasks // _TASKS_PER_LANE + 1))
+        dated = dated.withColumn("_lane", lane).repartition(tasks, "usage_date", "_lane")
+        keys.append("_lane")
+    totals = dated.groupBy(*keys).agg(
         F.sum(signed(F.lit(1))).alias("records"),
         total(signed(F.col("quantity")), QUANTITY_TOTAL).alias("total_quantity"),
         total(signed(F.col("charge")), REVENUE_TOTAL).alias("total_revenue"),
     )
+    return totals.drop("_lane")
 
 
 def place_assignments(

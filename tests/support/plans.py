@@ -1,8 +1,40 @@
 """Reading physical plans."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from unittest.mock import patch
+
 from pyspark.sql import DataFrame
 
+from dialstar.sources import store
+
 
 def executed_plan(frame: DataFrame) -> str:
     """The physical plan with which Spark would start to run the DataFrame."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def written_plans() -> Iterator[dict[str, str]]:
+    """The plan of the last write to each stored table within the block, by table name."""
+    plans, write = {}, store.write_measured
+
+    def record(rows: DataFrame, path: str, *options) -> dict:
+        plans[path.split("/")[-2]] = executed_plan(rows)
+        return write(rows, path, *options)
+
+    with patch.object(store, "write_measured", record):
+        yield plans
+
+
+def shuffles_after_scans(plan: str, column: str) -> list[int]:
+    """For each scan of a column, how many shuffles its rows go through, fewest first."""
+    counts, above = [], []
+    for line in plan.splitlines():
+        step = line.lstrip(" :+-")
+        depth = len(line) - len(step)
+        above = [(level, other) for level, other in above if level < depth] + [(depth, step)]
+        is_lookup = any(other.startswith("BroadcastExchange") for _, other in above)
+        if step.startswith("FileScan") and f"{column}#" in step and not is_lookup:
+            counts.append(sum(other.startswith("Exchange") for _, other in above))
+    return sorted(counts)
