@@ -9,12 +9,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dialstar.operators.sizing import is_large, source_bytes
+
 SALT = "_salt"
 SALTS = "_salts"
 
 # A catalog or calendar up to this estimated size is sent to every executor.
 CATALOG_BYTES = 8 << 20
 
+# Part of a large table is broadcast only to spare a table this many times as large a shuffle.
+BROADCAST_GAIN = 4
+
 # A key's size is estimated from one row in PROBE_STEP. From HEAVY_ROWS on, it gets one salt per
 # ROWS_PER_SALT, so the copies of its lookup rows stay a tiny share of the data.
 PROBE_STEP = 100
@@ -26,13 +31,28 @@ MAX_SALTS = 20_000
 
 def broadcast_if_small(catalog: DataFrame) -> DataFrame:
     """Mark a catalog for broadcast if it is small; a larger one is joined by shuffle."""
-    return F.broadcast(catalog) if _estimated_bytes(catalog) <= CATALOG_BYTES else catalog
+    return F.broadcast(catalog) if estimated_bytes(catalog) <= CATALOG_BYTES else catalog
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Whether a table's estimated size is within the session's broadcast threshold."""
     settings = lookup.sparkSession._jsparkSession.sessionState().conf()
-    return _estimated_bytes(lookup) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(lookup) <= settings.autoBroadcastJoinThreshold()
+
+
+def is_wasteful_broadcast(lookup: DataFrame, rows: DataFrame) -> bool:
+    """Whether Spark would take much of a large table through the driver, and gain little by it.
+
+    It takes a few columns of a compressed table to be several times smaller than they are.
+    """
+    if not (is_large(lookup) and fits_broadcast(lookup)):
+        return False
+    return source_bytes(rows) < BROADCAST_GAIN * source_bytes(lookup)
+
+
+def shuffled_if(lookup: DataFrame, condition: bool) -> DataFrame:
+    """Mark a lookup to be joined by shuffle if the condition holds; otherwise Spark chooses."""
+    return lookup.hint("merge") if condition else lookup
 
 
 def lookup_join(
@@ -45,15 +65,17 @@ def lookup_join(
 ) -> DataFrame:
     """``rows.join(lookup, keys, how)`` for a lookup with few rows per key.
 
-    A lookup within the session's broadcast threshold is broadcast. Otherwise the rows of each
+    A lookup that fits a broadcast gets one, unless that is wasteful. Otherwise the rows of each
     heavy key are spread by ``row_id`` over many tasks, each with a copy of the key's lookup
     rows. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If the rows are costly
     to compute, ``like`` names a cheaper table in which to look for their heavy keys.
     """
-    if fits_broadcast(lookup):
+    is_wasteful = is_wasteful_broadcast(lookup, rows)
+    if fits_broadcast(lookup) and not is_wasteful:
         return rows.join(F.broadcast(lookup), list(keys), how)
     heavy = HeavyKeys(rows if like is None else like, keys, row_id)
-    joined = heavy.spread(rows).join(heavy.replicate(lookup).drop(SALTS), [*keys, SALT], how)
+    copies = shuffled_if(heavy.replicate(lookup).drop(SALTS), is_wasteful)
+    joined = heavy.spread(rows).join(copies, [*keys, SALT], how)
     return joined.drop(SALT, SALTS)
 
 
@@ -101,6 +123,6 @@ class HeavyKeys:
         return rows.join(F.broadcast(self._heaviest), matches, "left").drop("_key")
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate, which it derives from the sizes of the files read."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

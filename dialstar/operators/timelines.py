@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from dialstar.functions.columns import ColumnLike, single_bit
 from dialstar.functions.dates import month_of, or_open_end
 from dialstar.operators.latest import latest_per_key
-from dialstar.operators.skew import SALT, SALTS, HeavyKeys, fits_broadcast
+from dialstar.operators.skew import (
+    SALT,
+    SALTS,
+    HeavyKeys,
+    fits_broadcast,
+    is_wasteful_broadcast,
+    shuffled_if,
+)
 
 FROM = "valid_from"
 TO = "valid_to"
@@ -84,9 +91,10 @@ def join_in_force(
     many tasks, and each of its events is compared only with the spans near its own day. Events
     are shuffled once for all timelines.
     """
-    if event_id is None or all(map(fits_broadcast, timelines)):
+    is_wasteful = any(is_wasteful_broadcast(timeline, events) for timeline in timelines)
+    if event_id is None or (all(map(fits_broadcast, timelines)) and not is_wasteful):
         for timeline in timelines:
-            events = _join_span(events, timeline, [key], day)
+            events = _join_span(events, shuffled_if(timeline, is_wasteful), [key], day)
         return events
 
     # Lanes already divide a heavy key, so it needs fewer salts, and fewer copies of its spans.
@@ -100,7 +108,7 @@ def join_in_force(
             .withColumn("_lane", F.pmod("_lane", LANES))
             .drop(SALTS)
         )
-        routed = _join_span(routed, spans, [key, SALT, "_lane"], day)
+        routed = _join_span(routed, shuffled_if(spans, is_wasteful), [key, SALT, "_lane"], day)
     return routed.drop(SALT, "_lane")
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialstar.functions.dates import day_of, month_of
-from dialstar.operators.skew import broadcast_if_small
+from dialstar.operators.sieve import Sieve
+from dialstar.operators.skew import broadcast_if_small, estimated_bytes
 from dialstar.sources.scratch import materialize_measured
 from dialstar.sources.store import Store, Written
 
@@ -22,6 +23,12 @@ ID_RANGES = 1024
 # Up to this many parts, every task may write a file of its own to each.
 FEW_PARTS = 64
 
+# Keys compress so well that a few megabytes of files hold millions, and a broadcast takes them all
+# through the driver. Beyond this estimated size they are counted.
+UNCOUNTED_KEY_BYTES = 512 << 10
+# The most counted keys to broadcast. An anti join keeps most rows, so no sieve can stand in there.
+BROADCAST_KEYS = {"left_semi": 100_000, "left_anti": 1_000_000}
+
 
 @dataclass(frozen=True)
 class Split:
@@ -188,7 +195,10 @@ class KeyedTable:
 
 
 def with_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key is among the others'. If those are few, the rows are not shuffled."""
+    """The rows whose key is among the others', which must be cheap to reread.
+
+    If those are few, the rows are not shuffled. Otherwise only those that pass a sieve are.
+    """
     return _filter_by_keys(rows, others, key, "left_semi")
 
 
@@ -200,4 +210,13 @@ def without_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> D
 def _filter_by_keys(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     keys = others.select(*(F.col(name).alias(f"_other_{name}") for name in key))
     matches = [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key]
-    return rows.join(broadcast_if_small(keys), matches, how)
+    key_bytes = estimated_bytes(keys)
+    if key_bytes <= UNCOUNTED_KEY_BYTES:
+        return rows.join(broadcast_if_small(keys), matches, how)
+    count = keys.agg(F.approx_count_distinct(F.xxhash64(*keys.columns))).first()[0]
+    if count <= BROADCAST_KEYS[how]:
+        return rows.join(F.broadcast(keys.distinct()), matches, how)
+    if how == "left_semi" and estimated_bytes(rows) > key_bytes:
+        rows = Sieve(keys, count).passing(rows, key)
+    # Without the hint, Spark would go by the size of the files and broadcast the keys after all.
+    return rows.join(keys.distinct().hint("merge"), matches, how)

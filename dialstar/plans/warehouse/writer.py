@@ -13,6 +13,7 @@ from dialstar.functions.amounts import REVENUE_TOTAL, total
 from dialstar.operators.keys import KEY_DAYS, carry_keys, fill_keys, with_dated_keys
 from dialstar.operators.ordering import number_rows
 from dialstar.operators.periods import Period
+from dialstar.operators.skew import is_wasteful_broadcast, shuffled_if
 from dialstar.operators.timelines import FROM, TO
 from dialstar.operators.upserts import Changes, with_keys_of
 from dialstar.plans.warehouse import dimensions, placement
@@ -247,9 +248,10 @@ def _keyed_holdings(bridge: DataFrame, versions: DataFrame) -> DataFrame:
     materialized so that the join knows their size.
     """
     holdings = dimensions.product_holdings(dimensions.bridged_assignments(bridge))
+    periods = versions.select("cust_sk", "effective_from", "effective_to")
     return materialize(
         holdings.join(bridge.select("cust_prod_id", "cust_prod_sk", "cust_sk"), "cust_prod_id")
-        .join(versions.select("cust_sk", "effective_from", "effective_to"), "cust_sk")
+        .join(shuffled_if(periods, is_wasteful_broadcast(periods, bridge)), "cust_sk")
         .withColumns({FROM: F.greatest(FROM, "effective_from"), TO: F.least(TO, "effective_to")})
         .where(F.col(FROM) <= F.col(TO))
         .drop("cust_sk", "effective_from", "effective_to")
