@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dialstar.functions.amounts import REVENUE_TOTAL, or_zero
-from dialstar.functions.dates import day_of
+from dialstar.functions.dates import date_key, day_of
+from dialstar.operators.sieve import sift_repeats
 from dialstar.operators.skew import lookup_join
 from dialstar.operators.stacking import labelled, stack
 from dialstar.plans.staging.cleanse import Staging
 from dialstar.plans.warehouse.full_load import loaded_warehouse
 from dialstar.plans.warehouse.layout import rejects_of
 from dialstar.sources.schemas import FACT_BILLING, FACT_USAGE, STG_BILLING, STG_CDR, Table
+from dialstar.sources.scratch import scratch_scope
 from dialstar.sources.store import Store
 
 FACT_LINEAGE = "fact_lineage"
@@ -34,11 +36,12 @@ def fact_lineage(
     invoice = {"billing_id": F.col("billing_id")}
     daily_total = {name: F.col(name) for name in ("customer_id", "service_id")}
     daily_total["usage_date"] = day_of("usage_start")
-    traces = [
-        _trace(staging, STG_BILLING, "total_charge", invoice, store, FACT_BILLING),
-        _trace(staging, STG_CDR, "charge", daily_total, store, FACT_USAGE),
-    ]
-    return Store(spark, output_dir).publish(FACT_LINEAGE, stack(traces))
+    with scratch_scope(spark):
+        traces = [
+            _trace(staging, STG_BILLING, "total_charge", invoice, store, FACT_BILLING),
+            _trace(staging, STG_CDR, "charge", daily_total, store, FACT_USAGE),
+        ]
+        return Store(spark, output_dir).publish(FACT_LINEAGE, stack(traces))
 
 
 def _trace(
@@ -57,23 +60,20 @@ def _trace(
         or_zero(amount, REVENUE_TOTAL).alias("amount"),
         _item(item).alias("item"),
     )
-    is_latest = F.col("load_date") == F.max("load_date").over(Window.partitionBy("source_id"))
-    counted = staged.groupBy(*staged.columns).agg(F.count("*").alias("copies"))
-
     loaded = store.read(fact.name).select(
         _item({name: F.col(name) for name in item}).alias("item"),
         F.lit("loaded").alias("outcome"),
         F.col(fact.id).alias("fact_sk"),
-        F.concat_ws("|", *fact.natural_key).alias("fact_key"),
     )
     rejects = rejects_of(fact)
     rejected = store.read(rejects.name).select(
         _item(dict(zip(item, map(F.col, rejects.key), strict=True))).alias("item"),
         F.col("reason").alias("outcome"),
     )
-    ranked, outcomes = counted.withColumn("is_latest", is_latest), stack([loaded, rejected])
+    ranked, outcomes = _count_and_rank(staged), stack([loaded, rejected])
     traced = lookup_join(ranked, outcomes, ["item"], ["source_id"], "left", like=staged)
     outcome = F.when(F.col("is_latest"), F.coalesce("outcome", F.lit("pending")))
+    feeds_fact = F.col("is_latest") & F.col("fact_sk").isNotNull()
     lines = traced.select(
         "source_id",
         "load_date",
@@ -81,11 +81,30 @@ def _trace(
         "copies",
         "amount",
         outcome.otherwise("superseded").alias("outcome"),
-        *(F.when(F.col("is_latest"), F.col(name)).alias(name) for name in ("fact_sk", "fact_key")),
+        F.when(feeds_fact, F.col("fact_sk")).alias("fact_sk"),
+        F.when(feeds_fact, _fact_key(F.col("item"), fact)).alias("fact_key"),
     )
     return labelled(lines, table_name=source.name)
 
 
+def _count_and_rank(staged: DataFrame) -> DataFrame:
+    """Each distinct row with its ``copies`` and ``is_latest``. An id's only row is not shuffled."""
+    single, rest = sift_repeats(staged, ["source_id"])
+    is_latest = F.col("load_date") == F.max("load_date").over(Window.partitionBy("source_id"))
+    counted = rest.groupBy(*rest.columns).agg(F.count("*").alias("copies"))
+    alone = {"copies": F.lit(1), "is_latest": F.col("load_date").isNotNull()}
+    return stack([single.withColumns(alone), counted.withColumn("is_latest", is_latest)])
+
+
+def _fact_key(item: Column, fact: Table) -> Column:
+    """The natural key of an item's fact, as text. Made after the join, it is never shuffled."""
+    parts = (
+        date_key(item["usage_date"]) if name == "date_sk" else item[name]
+        for name in fact.natural_key
+    )
+    return F.concat_ws("|", *parts)
+
+
 def _item(parts: Mapping[str, Column]) -> Column:
     """As one struct, keys match even where a part is null."""
     return F.struct(*(value.alias(name) for name, value in parts.items()))
