@@ -42,7 +42,7 @@ def with_dated_keys(
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bucket = F.pmod(order_by[0], F.lit(KEY_BUCKETS))
     lane = bucket % (tasks // _TASKS_PER_LANE + 1)
-    dealt = rows.withColumns({"_bucket": bucket, "_lane": lane}).repartition(day, "_lane")
+    dealt = rows.withColumn("_lane", lane).repartition(day, "_lane").withColumn("_bucket", bucket)
     peers = Window.partitionBy(day, "_lane", "_bucket").orderBy(*order_by)
     within_day = (F.row_number().over(peers).cast("long") - 1) * KEY_BUCKETS + F.col("_bucket")
     value = start + within_day * KEY_DAYS + F.pmod(F.unix_date(day), F.lit(KEY_DAYS))

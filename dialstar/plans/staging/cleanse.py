@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dialstar.functions.amounts import CHARGE, INVOICE_AMOUNT, or_zero
 from dialstar.functions.telecom import payment_status
-from dialstar.operators.latest import latest_per_key
+from dialstar.operators.latest import latest_per_key, sifted_latest
 from dialstar.plans.staging.rulings import drop_overruled
 from dialstar.sources import schemas
 from dialstar.sources.inputs import Inputs
@@ -17,9 +17,10 @@ CUSTOMER_TEXT = ("msisdn", "customer_name", "region", "customer_type")
 BOOKKEEPING = ("last_updated", "load_date", "source_system")
 
 
-def present_state(staged: DataFrame, table: Table) -> DataFrame:
+def present_state(staged: DataFrame, table: Table, sift: bool = False) -> DataFrame:
     """Each id's most recently loaded row, whole, without the bookkeeping columns."""
-    return latest_per_key(staged, [table.id], "load_date").drop(*BOOKKEEPING)
+    latest = sifted_latest if sift else latest_per_key
+    return latest(staged, [table.id], "load_date").drop(*BOOKKEEPING)
 
 
 def trim_customers(customers: DataFrame) -> DataFrame:
@@ -64,10 +65,10 @@ class Staging(Inputs):
     def services(self) -> DataFrame:
         return self.present(schemas.STG_SERVICE)
 
-    def present(self, table: Table) -> DataFrame:
-        """One row per id, as staged."""
+    def present(self, table: Table, sift: bool = False) -> DataFrame:
+        """One row per id, as staged. ``sift`` runs a job now, to shuffle only repeated ids."""
         rows = self.without_overruled(table, self.read(table))
-        return present_state(rows, table) if table.is_append_only else rows
+        return present_state(rows, table, sift) if table.is_append_only else rows
 
     def without_overruled(self, table: Table, rows: DataFrame) -> DataFrame:
         """Some staged rows, except those that another of the same id and load has overruled."""

@@ -159,7 +159,8 @@ def _load(writer: StarWriter, staging: Staging, table: Table, calendar: Period)
         case schemas.FACT_BILLING:
             writer.write_billing(staging.invoices)
         case schemas.FACT_USAGE:
-            writer.write_usage(daily_totals(staging.usage))
+            records = staging.present(schemas.STG_CDR, sift=True)
+            writer.write_usage(daily_totals(records, gather=True))
 
 
 def _load_catalog(writer: StarWriter, table: Table, rows: DataFrame) -> None:
